@@ -1,0 +1,98 @@
+"""The small numerical steps that run inside Spark tasks, on data that Spark has already reduced.
+
+The module imports nothing from the library and travels with the tasks, so executors need NumPy
+and pandas but no copy of this package.
+"""
+
+import sys
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+MAX_DENSE_TERMS = 2000
+
+
+class NormalEquations:
+    """``X'WX`` and ``X'Wy`` of one weighted least-squares problem, from sparse entries.
+
+    ``entries`` has a row per pair of terms in the upper triangle: ``row``, ``col``,
+    ``importance``, ``weighted_cost`` and ``examples``.
+    """
+
+    def __init__(self, entries: pd.DataFrame):
+        row, col = entries["row"].to_numpy(), entries["col"].to_numpy()
+        order = np.lexsort((col, row))
+        on, off = order[row[order] == col[order]], order[row[order] != col[order]]
+        self.terms = row[on]
+        self.examples = entries["examples"].to_numpy()[on]
+        self.target = entries["weighted_cost"].to_numpy()[on]
+        values = entries["importance"].to_numpy()
+        self.diagonal = values[on]
+        self._rows = np.searchsorted(self.terms, np.concatenate([row[order], col[off]]))
+        self._cols = np.searchsorted(self.terms, np.concatenate([col[order], row[off]]))
+        self._values = np.concatenate([values[order], values[off]])
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """``X'WX`` times a vector of weights."""
+        return np.bincount(self._rows, self._values * weights[self._cols], len(self.terms))
+
+    def solve(
+        self, target: np.ndarray, penalties: np.ndarray, used: np.ndarray | None = None
+    ) -> np.ndarray:
+        """Solve ``(X'WX + diag(penalties)) w = target`` for the used terms; the rest stay 0."""
+        size = len(self.terms)
+        used = np.ones(size, bool) if used is None else used
+        if size > MAX_DENSE_TERMS:
+            return conjugate_gradient(
+                lambda weights: used * (self.times(weights) + penalties * weights),
+                used * target,
+                self.diagonal + penalties,
+            )
+        matrix = np.diag(penalties.astype(float))
+        matrix[self._rows, self._cols] += self._values
+        weights = np.zeros(size)
+        weights[used] = np.linalg.solve(matrix[np.ix_(used, used)], target[used])
+        return weights
+
+    def solve_near(self, start: np.ndarray, stiffness: float) -> np.ndarray:
+        """The best weights when squared changes from ``start`` cost ``stiffness`` each."""
+        penalties = np.full(len(self.terms), stiffness)
+        return start + self.solve(self.target - self.times(start), penalties)
+
+
+def conjugate_gradient(
+    times: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
+) -> np.ndarray:
+    """Solve a symmetric positive definite system given as a product, scaled by its diagonal."""
+    solution, residual = np.zeros(len(target)), target.astype(float)
+    direction = residual / diagonal
+    size = residual @ direction
+    goal = size * 1e-26
+    for _ in range(10 * len(target) + 100):
+        if size <= goal:
+            return solution
+        image = times(direction)
+        step = size / (direction @ image)
+        solution += step * direction
+        residual -= step * image
+        previous, size = size, residual @ (residual / diagonal)
+        direction = residual / diagonal + size / previous * direction
+    raise ArithmeticError("the least-squares solution did not converge")
+
+
+def never_rising(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The non-increasing sequence nearest to the values, by pooling adjacent violators."""
+    pools: list[tuple[float, float, int]] = []
+    for mean, weight in zip(values.tolist(), weights.tolist()):
+        length = 1
+        while pools and pools[-1][0] < mean:
+            last_mean, last_weight, last_length = pools.pop()
+            mean = (mean * weight + last_mean * last_weight) / (weight + last_weight)
+            weight, length = weight + last_weight, length + last_length
+        pools.append((mean, weight, length))
+    means, _, lengths = zip(*pools)
+    return np.repeat(means, lengths)

@@ -17,7 +17,9 @@ def schedule_changes(archive: DataFrame) -> DataFrame:
 
     Null and non-finite entries count as absent.
     """
-    links = with_previous(archive.select("adunit", *_PUBLICATION), _PUBLICATION, "previous", ["adunit"])
+    links = with_previous(
+        archive.select("adunit", *_PUBLICATION), _PUBLICATION, "previous", ["adunit"]
+    )
     previous_id = F.col("previous.schedule_id")
     before = archive.selectExpr("schedule_id AS compared_id", "floors AS compared")
     # First schedules look themselves up, since a null key would send them all to one task.
@@ -28,7 +30,9 @@ def schedule_changes(archive: DataFrame) -> DataFrame:
         .withColumn("before", F.when(previous_id.isNotNull(), F.col("compared")))
     )
     steps = F.zip_with(
-        "floors", "before", lambda new, old: F.zip_with(new, old, lambda a, b: finite(a) - finite(b))
+        "floors",
+        "before",
+        lambda new, old: F.zip_with(new, old, lambda a, b: finite(a) - finite(b)),
     )
     compared = paired.withColumn("steps", F.array_compact(_entries(steps)))
     shared = F.size("steps")

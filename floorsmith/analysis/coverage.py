@@ -82,7 +82,10 @@ def floor_mix_drift(earlier: DataFrame, new: DataFrame) -> DataFrame:
         .groupBy("adunit", "upr")
         .agg(
             *[F.sum(flag(applies)).alias(f"{side}_rows") for side, applies in sides.items()],
-            *[F.sum(F.when(applies, reward())).alias(f"{side}_sum") for side, applies in sides.items()],
+            *[
+                F.sum(F.when(applies, reward())).alias(f"{side}_sum")
+                for side, applies in sides.items()
+            ],
         )
     )
     unit = Window.partitionBy("adunit")

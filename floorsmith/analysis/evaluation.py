@@ -18,8 +18,9 @@ from floorsmith.operators.cleaning import rows_after
 from floorsmith.operators.encoding import encode_slots
 from floorsmith.operators.exploration import EXPLORATION_RATE
 from floorsmith.operators.features import with_holiday_flag, with_placement
+from floorsmith.operators.pricing import price_slots
 from floorsmith.operators.propensity import floor_cells
-from floorsmith.operators.scoring import predict_own_floor, price_slots
+from floorsmith.operators.scoring import predict_own_floor
 from floorsmith.plans.joins import broadcast_if_small
 from floorsmith.plans.materialize import checkpoint, spread
 from floorsmith.policy import Policy
@@ -144,7 +145,9 @@ def prediction_errors(rows: DataFrame, policy: Policy) -> DataFrame:
 
     The predicted figures are null for a floor that the policy does not have.
     """
-    encoded = encode_slots(with_holiday_flag(rows, policy.rules), policy.feature_vocab, policy.rules)
+    encoded = encode_slots(
+        with_holiday_flag(rows, policy.rules), policy.feature_vocab, policy.rules
+    )
     error = F.col("predicted") - cost()
     figures = {
         "mean_predicted": F.avg("predicted"),

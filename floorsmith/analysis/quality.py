@@ -10,7 +10,7 @@ from floorsmith.functions.adunits import segment_count
 from floorsmith.functions.calendar import weekend_flag
 from floorsmith.functions.parsing import is_missing
 from floorsmith.operators.cleaning import all_present, parse_report, well_formed_rows
-from floorsmith.operators.features import public_calendar, with_placement
+from floorsmith.operators.features import with_placement
 from floorsmith.schema import FEEDBACK_COLUMNS, PLACEMENT_FEATURES, REQUEST_COLUMNS, SLOT
 from floorsmith.settings import DEFAULT_RULES, FeatureRules
 
@@ -20,7 +20,7 @@ def null_counts(feedback: DataFrame) -> DataFrame:
 
     ``bad_after_filter`` counts both kinds among the rows that have a yield and a fill rate.
     """
-    blanks = F.struct(*[is_missing(F.col(name)).alias(name) for name in FEEDBACK_COLUMNS])
+    blanks = F.struct(*[is_missing(name).alias(name) for name in FEEDBACK_COLUMNS])
     parsed = parse_report(feedback.withColumn("blank", blanks), FEEDBACK_COLUMNS, keep=["blank"])
     has_metrics = all_present(["yield", "fill_rate"])
     counts = [
@@ -50,7 +50,8 @@ def register_views(reports: Mapping[str, DataFrame]) -> None:
 def summarise_views(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     """:func:`summarise_report` for each named view, with the name as ``source``."""
     summaries = [
-        summarise_report(spark.table(name)).select(F.lit(name).alias("source"), "*") for name in names
+        summarise_report(spark.table(name)).select(F.lit(name).alias("source"), "*")
+        for name in names
     ]
     return reduce(DataFrame.unionByName, summaries)
 
@@ -64,7 +65,9 @@ def summarise_report(report: DataFrame) -> DataFrame:
         parse_report(report, columns)
         .groupBy(*columns)
         .count()
-        .groupBy(F.when(is_clean, F.col("adunit")).alias("unit"), F.when(is_clean, floor).alias("floor"))
+        .groupBy(
+            F.when(is_clean, F.col("adunit")).alias("unit"), F.when(is_clean, floor).alias("floor")
+        )
         .agg(
             F.sum("count").alias("raw"),
             F.sum(F.when(~is_clean, F.col("count"))).alias("incomplete"),
@@ -126,14 +129,12 @@ def weekday_audit(feedback: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> D
     )
 
 
-def holiday_feedback(feedback: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
-    """Each public holiday with the number of raw feedback rows dated on it."""
+def holiday_feedback(feedback: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each ``(date, holiday)`` of a calendar with the number of raw feedback rows dated on it."""
     dated = well_formed_rows(feedback.groupBy("date").count(), ["date"], keep=["count"])
     counts = dated.groupBy("date").agg(F.sum("count").alias("rows"))
-    return (
-        public_calendar(feedback.sparkSession, rules)
-        .join(counts, "date", "left")
-        .select("date", "holiday", F.zeroifnull("rows").alias("feedback_rows"))
+    return calendar.join(counts, "date", "left").select(
+        "date", "holiday", F.zeroifnull("rows").alias("feedback_rows")
     )
 
 

@@ -3,19 +3,17 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from floorsmith.numerics import SCORE_SCALE
 from floorsmith.operators.cleaning import well_formed_rows
 from floorsmith.operators.encoding import encode_slots
 from floorsmith.operators.features import with_holiday_flag
 from floorsmith.operators.preparation import requested_features
-from floorsmith.operators.propensity import floor_cells
-from floorsmith.operators.scoring import (
-    SCORE_SCALE,
-    predict_own_floor,
-    price_requests,
-    price_slots,
-    score_blocks,
-)
+from floorsmith.operators.pricing import price_requests, price_slots
+from floorsmith.operators.propensity import cell_totals
+from floorsmith.operators.scoring import predict_own_floor, with_scores
+from floorsmith.plans.joins import broadcast_if_small
 from floorsmith.plans.materialize import checkpoint, spread
+from floorsmith.plans.ordering import with_rank
 from floorsmith.policy import Policy
 from floorsmith.schema import CONTEXT, DAYS, HOURS, REQUEST_COLUMNS, SLOT
 
@@ -35,20 +33,22 @@ def floor_counts(requests: DataFrame, policy: Policy) -> DataFrame:
 def top_floors(requests: DataFrame, policy: Policy, places: int = 3) -> DataFrame:
     """The best floors for each requested feature combination, with their margin to the winner."""
     features = policy.rules.features
-    scored = score_blocks(requested_features(requests, policy.feature_vocab, policy.rules), policy)
-    ranking = Window.partitionBy(*features).orderBy("score", "action")
-    # Only scores up to a block's own last place can be placed overall.
-    last_place = F.array_max(F.slice(F.sort_array("scores"), 1, places))
+    scored = with_scores(requested_features(requests, policy.feature_vocab, policy.rules), policy)
+    floors = broadcast_if_small(with_rank(policy.action_vocab, ["action"], "position"))
+    ranking = Window.partitionBy(*features).orderBy("score", "position")
+    # Only scores up to the last place's need ranking. As a generator's output, that limit is
+    # worked out once per combination instead of once per score.
+    last_place = F.explode(F.array(F.array_max(F.slice(F.sort_array("scores"), 1, places))))
     return (
-        scored.withColumn("last_place", F.explode(F.array(last_place)))
-        .select("*", F.posexplode("scores").alias("index", "score"))
+        scored.withColumn("last_place", last_place)
+        .select("*", F.posexplode_outer("scores").alias("position", "score"))
         .where(F.col("score") <= F.col("last_place"))
-        .withColumns({"action": F.get("actions", "index"), "upr": F.get("floors", "index")})
+        .join(floors, "position")
         .select(
             *features,
             F.row_number().over(ranking).alias("place"),
             "upr",
-            (F.col("score") / SCORE_SCALE + 0.0).alias("predicted_cost"),
+            (F.col("score") / SCORE_SCALE).alias("predicted_cost"),
             ((F.col("score") - F.first("score").over(ranking)) / SCORE_SCALE).alias("margin"),
             "requests",
         )
@@ -63,7 +63,7 @@ def history_coverage(requests: DataFrame, history: DataFrame, policy: Policy) ->
     """
     by_floor = F.map_from_entries(F.collect_list(F.struct("upr", "examples")))
     contexts = (
-        floor_cells(history, policy.rules)
+        cell_totals(history, policy.rules)
         .groupBy(*CONTEXT)
         .agg(F.sum("examples").alias("context_rows"), by_floor.alias("by_floor"))
     )
@@ -142,4 +142,6 @@ def coming_week(requests: DataFrame, policy: Policy) -> DataFrame:
     hourly = with_holiday_flag(grid, policy.rules).withColumn(
         "hour", F.explode(F.sequence(F.lit(0), F.lit(HOURS - 1)))
     )
-    return price_slots(hourly, policy).select(*REQUEST_COLUMNS, "is_holiday", "upr", "predicted_cost")
+    return price_slots(hourly, policy).select(
+        *REQUEST_COLUMNS, "is_holiday", "upr", "predicted_cost"
+    )

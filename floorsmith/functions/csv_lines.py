@@ -46,9 +46,10 @@ def report_positions(names: Column) -> Column:
     return F.when(named_once, positions)
 
 
-def narrowest_type(field: Column) -> Column:
-    """The index in :data:`FIELD_TYPES` of the first type that fits the field."""
-    is_double = is_finite(parse_number(field)) | F.trim(field).isin("NaN", "Infinity", "-Infinity")
+def narrowest_type(name: str) -> Column:
+    """The index in :data:`FIELD_TYPES` of the first type that fits the column's text."""
+    field = F.col(name)
+    is_double = is_finite(parse_number(name)) | F.trim(field).isin("NaN", "Infinity", "-Infinity")
     return (
         F.when(field == "", FIELD_TYPES.index("empty"))
         .when(field.rlike(r"^ *+[+-]?[0-9]++ *+\z"), FIELD_TYPES.index("integer"))

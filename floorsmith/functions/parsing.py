@@ -11,22 +11,38 @@ _NOT_NUMERIC = "[^0-9 .eE+-]"
 _ISO_DATE = r"^ *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
 
 
-def is_missing(value: Column) -> Column:
-    """True for null and for the empty string."""
-    return value.isNull() | (value.cast("string") == "")
+def is_missing(name: str) -> Column:
+    """True where the column is null or the empty string."""
+    return F.expr(f"coalesce(string({name}), '') = ''")
 
 
-def parse_date(text: Column) -> Column:
-    """A real date written ``yyyy-MM-dd``; spaces around it are ignored."""
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+def parse_date(name: str) -> Column:
+    """The column's text as a real date written ``yyyy-MM-dd``; spaces around it are ignored."""
+    return F.expr(f"CASE WHEN {name} RLIKE r'{_ISO_DATE}' THEN try_cast({name} AS DATE) END")
 
 
-def parse_number(text: Column) -> Column:
-    """A decimal in ASCII digits, with optional sign, point, exponent and spaces around it.
+def parse_number(name: str) -> Column:
+    """The column's text as a decimal in ASCII digits, with optional sign, point and exponent.
 
-    A value too large for a double gives infinity; see :func:`finite`.
+    Spaces around it are ignored. A value too large for a double gives infinity.
     """
-    return F.when(~text.rlike(_NOT_NUMERIC), text.try_cast("double"))
+    return F.expr(
+        f"CASE WHEN {name} NOT RLIKE '{_NOT_NUMERIC}' THEN try_cast({name} AS DOUBLE) END"
+    )
+
+
+def parse_small_number(name: str, limit: int) -> Column:
+    """:func:`parse_number`, several times faster for plainly written integers below the limit."""
+    plain = ", ".join(f"'{number}'" for number in range(limit))
+    return F.when(F.expr(f"{name} IN ({plain})"), F.expr(f"int({name})")).otherwise(
+        parse_number(name)
+    )
+
+
+def whole_below(name: str, limit: int) -> Column:
+    """The column's number as an int if it is whole and lies in ``[0, limit)``, else null."""
+    is_valid = f"{name} >= 0 AND {name} < {limit} AND {name} = rint({name})"
+    return F.expr(f"CASE WHEN {is_valid} THEN int({name}) END")
 
 
 def is_finite(number: Column) -> Column:
@@ -37,8 +53,3 @@ def is_finite(number: Column) -> Column:
 def finite(number: Column) -> Column:
     """The number if it is finite, else null. Negative zero becomes zero."""
     return F.when(is_finite(number), number + 0.0)
-
-
-def whole_below(number: Column, limit: int) -> Column:
-    """The number as an int if it is whole and lies in ``[0, limit)``, else null."""
-    return F.when(number.between(0, limit - 1) & (number == F.rint(number)), number.cast("int"))

@@ -8,7 +8,7 @@ COST_SCALE = 1e4
 
 def reward() -> Column:
     """Revenue per thousand ad calls: the yield times the share of calls that were filled."""
-    return F.col("yield") * F.col("fill_rate")
+    return F.expr("yield * fill_rate")
 
 
 def cost_units() -> Column:

@@ -21,30 +21,32 @@ def term_range(features: Sequence[str], feature: str) -> range:
     return range(first, first + TERMS_PER_FEATURE)
 
 
-def row_term(features: Sequence[str], feature: str) -> Column:
-    """The term that an encoded row has for this feature; null if its code is unknown."""
-    if feature == INTERCEPT:
-        return F.lit(INTERCEPT_TERM).cast("bigint")
-    return _term(F.lit(term_range(features, feature).start), F.col(feature))
+def row_terms(features: Sequence[str]) -> dict[str, Column]:
+    """An encoded row's terms as named columns, from the intercept up; null for an unknown code."""
+    terms = {
+        f"_{name}_term": _term(f"{term_range(features, name).start}L", name) for name in features
+    }
+    return {f"_{INTERCEPT}_term": F.expr(f"{INTERCEPT_TERM}L"), **terms}
 
 
 def stored_term(features: Sequence[str]) -> Column:
     """The term named by the columns ``feature`` and ``code``; null if no row can have it."""
-    number = F.array_position(_names(features), F.col("feature")) - 1
-    return F.when(number >= 0, _term(number * TERMS_PER_FEATURE, F.col("code")))
+    number = f"(nullif(array_position({_names(features)}, feature), 0) - 1)"
+    return _term(f"{number} * {TERMS_PER_FEATURE}", "code")
 
 
-def feature_and_code(features: Sequence[str], term: Column) -> list[Column]:
-    """The columns ``feature`` and ``code`` that name a term."""
-    code = F.shiftright(F.shiftleft(term, 32), 32).cast("int")
-    feature = F.get(_names(features), F.shiftright(term, 32).cast("int"))
-    return [feature.alias("feature"), code.alias("code")]
+def feature_and_code(features: Sequence[str]) -> list[Column]:
+    """The columns ``feature`` and ``code`` that name the column ``term``."""
+    return [
+        F.expr(f"{_names(features)}[int(shiftright(term, 32))] AS feature"),
+        F.expr("int(shiftright(shiftleft(term, 32), 32)) AS code"),
+    ]
 
 
-def _term(first: Column, code: Column) -> Column:
-    low_half = code.cast("bigint").bitwiseAND(TERMS_PER_FEATURE - 1)
-    return F.when(code != UNKNOWN_CODE, first + low_half)
+def _term(first: str, code: str) -> Column:
+    low_half = f"(bigint({code}) & {TERMS_PER_FEATURE - 1})"
+    return F.expr(f"CASE WHEN {code} != {UNKNOWN_CODE} THEN {first} + {low_half} END")
 
 
-def _names(features: Sequence[str]) -> Column:
-    return F.lit([INTERCEPT, *features])
+def _names(features: Sequence[str]) -> str:
+    return f"array({', '.join(map(repr, [INTERCEPT, *features]))})"

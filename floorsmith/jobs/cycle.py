@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from floorsmith.jobs.publishing import publish_slots
 from floorsmith.jobs.training import retrain
 from floorsmith.operators.cleaning import date_range
-from floorsmith.operators.scoring import scheduled_slots
+from floorsmith.operators.pricing import scheduled_slots
 from floorsmith.settings import DEFAULT_RIDGE, RidgeSettings
 from floorsmith.sources.bundles import Bundle, find_bundle
 from floorsmith.sources.storage import Storage
@@ -60,6 +60,8 @@ def run_weekly_cycle(
         dates = date_range(read_report(spark, requests_path))
         publication = publish_slots(slots.read(), dates, output_path)
         made_by = {"bundle_version": bundle.version, "bundle_path": bundle.path}
-        storage.write_json(receipt, {"schedule_path": publication.path, **made_by, **dates.as_text()})
+        storage.write_json(
+            receipt, {"schedule_path": publication.path, **made_by, **dates.as_text()}
+        )
 
     return CycleResult(bundle, slots.read(), storage.read_json(receipt)["schedule_path"])

@@ -28,7 +28,9 @@ def export_training_examples(
     label = label_text(action, F.col("cost"), F.col("action_rows"), F.col("context_rows"))
     lines = table.counted_rows.select(F.concat_ws(" ", label, feature_text(FEATURES, named)))
     lines.write.text(f"{folder}/examples")
-    table.action_vocab.withColumn("action", action).write.parquet(table_path(folder, "action_vocab"))
+    table.action_vocab.withColumn("action", action).write.parquet(
+        table_path(folder, "action_vocab")
+    )
     return lines.sparkSession.read.text(f"{folder}/examples").toDF("example")
 
 

@@ -69,9 +69,9 @@ def _keep_latest_deliveries(stored: DataFrame, incoming: DataFrame) -> DataFrame
     latest = (
         rows.groupBy(*RESTATEMENT_KEY)
         .agg(F.max("delivered_at").alias("latest"), F.count("*").alias("size"))
-        .where((F.col("size") > 1))
+        .where((F.col("size") > 1) & F.isnotnull("latest"))
     )
-    # A key with a single row has nothing to settle, and is left out of the join's second side.
+    # A key with a single row or without a delivery has nothing to settle, and finds no match.
     return salted_join(rows, latest, RESTATEMENT_KEY, size="size", how="left").where(
         F.isnull("latest") | (F.col("delivered_at") == F.col("latest"))
     )

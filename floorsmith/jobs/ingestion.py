@@ -55,16 +55,17 @@ class ExportStore:
 
     def _lines(self, table: str, schema: str) -> DataFrame:
         loads = [load for load in self._loads if table in load.manifest["tables"]]
-        return read_parquet(self._spark, [f"{load.path}/lines/table={table}" for load in loads], schema)
+        return read_parquet(
+            self._spark, [f"{load.path}/lines/table={table}" for load in loads], schema
+        )
 
     def _load(self, lines: DataFrame) -> None:
         is_ok = F.col("status") == "ok"
-        table = F.when(F.col("line_no") == 1, "headers").when(is_ok, "feedback").otherwise("quarantine")
-        routed = (
-            classify_lines(lines.join(self.load_record(), "file_name", "left_anti"))
-            .withColumns({"table": table, "text": F.when(~is_ok, F.col("text"))})
-            .drop("names", "fields")
+        table = (
+            F.when(F.col("line_no") == 1, "headers").when(is_ok, "feedback").otherwise("quarantine")
         )
+        new_lines = classify_lines(lines.join(self.load_record(), "file_name", "left_anti"))
+        routed = new_lines.withColumns({"table": table, "text": F.when(~is_ok, F.col("text"))})
 
         def write(path: str) -> Manifest:
             routed.write.partitionBy("table").parquet(f"{path}/lines")

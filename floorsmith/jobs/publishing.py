@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorsmith.operators.cleaning import DateRange, date_range
+from floorsmith.operators.pricing import scheduled_slots
 from floorsmith.operators.schedules import last_published, schedule_slots, weekly_lists
-from floorsmith.operators.scoring import scheduled_slots
 from floorsmith.plans.concurrency import side_by_side
 from floorsmith.schema import SLOT
 from floorsmith.sources.bundles import load_policy
@@ -69,8 +69,9 @@ class LiveFloors:
         return self._table.read()
 
     def start_from(self, archive: DataFrame) -> None:
-        """Fill the table from each ad unit's last published schedule."""
-        self.upsert(schedule_slots(last_published(archive, ["adunit"])))
+        """Create the table from each ad unit's last published schedule, unless it exists."""
+        if not self._table.exists():
+            self.upsert(schedule_slots(last_published(archive, ["adunit"])))
 
     def upsert(self, slots: DataFrame) -> None:
         """Set the floors of these slots, and keep those of all others."""

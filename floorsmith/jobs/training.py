@@ -9,7 +9,6 @@ import logging
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from floorsmith.analysis.quality import null_counts
 from floorsmith.learning.first_policy import fit_first_policy, fit_policy_to_exports
@@ -17,8 +16,7 @@ from floorsmith.learning.ridge import fit_policy, training_pools
 from floorsmith.learning.selection import search_penalty
 from floorsmith.learning.updates import WARM_START_STIFFNESS, warm_start
 from floorsmith.operators.cleaning import clean_feedback, date_range, require_columns
-from floorsmith.operators.encoding import extend_feature_vocab, value_counts
-from floorsmith.operators.features import with_placement
+from floorsmith.operators.encoding import extend_feature_vocab, placement_counts
 from floorsmith.plans.concurrency import side_by_side
 from floorsmith.plans.materialize import pin
 from floorsmith.schema import FEEDBACK_COLUMNS
@@ -99,7 +97,9 @@ def update_policy(
     base = open_bundle(spark, base_path or bundle_path)
     policy = base.policy()
     rows = clean_feedback(read_report(spark, new_path))
-    updated = warm_start(training_pools(rows, policy.feature_vocab, policy.rules), policy, stiffness)
+    updated = warm_start(
+        training_pools(rows, policy.feature_vocab, policy.rules), policy, stiffness
+    )
     return save_bundle(updated, bundle_path, base=base.path, settings={"stiffness": stiffness})
 
 
@@ -136,8 +136,7 @@ def extend_vocabulary(
     base = open_bundle(spark, base_path or bundle_path)
     policy = base.policy()
     rows = clean_feedback(*[read_report(spark, path) for path in feedback_paths])
-    units = with_placement(rows.groupBy("adunit").agg(F.count("*").alias("examples")), base.rules)
-    extended = pin(extend_feature_vocab(policy.feature_vocab, value_counts(units)))
+    extended = pin(extend_feature_vocab(policy.feature_vocab, placement_counts(rows, base.rules)))
     vocab = extended.select(*policy.feature_vocab.columns)
     save_bundle(replace(policy, feature_vocab=vocab), bundle_path, base=base.path)
     return extended

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from floorsmith.functions.rewards import reward
 from floorsmith.plans.joins import broadcast_if_small
-from floorsmith.plans.materialize import checkpoint
+from floorsmith.plans.materialize import checkpoint, pin
+from floorsmith.plans.ordering import with_rank
 from floorsmith.schema import HOURS
 
 _MAX_ITERATIONS = 300
@@ -42,10 +43,15 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> D
     """Add each profile's k-means ``cluster`` and its squared ``distance`` to the cluster's mean."""
     # The starting centres are sampled by position, so a fixed order makes reruns agree.
     points = checkpoint(profiles.sortWithinPartitions("adunit"))
-    if points.isEmpty():
-        return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
-    vectors = points.withColumn("features", array_to_vector(F.col("profile")))
-    assigned = _fit(vectors, clusters, seed).transform(vectors).drop("features")
+    distinct = pin(points.select("profile").distinct().limit(clusters + 1))
+    if distinct.count() <= clusters:
+        numbered = with_rank(distinct, ["profile"], "rank").selectExpr(
+            "profile", "int(rank) AS cluster"
+        )
+        assigned = points.join(broadcast_if_small(numbered), "profile")
+    else:
+        vectors = points.withColumn("features", array_to_vector(F.col("profile")))
+        assigned = _fit(vectors, clusters, seed).transform(vectors)
     centres = assigned.groupBy("cluster").agg(
         F.array(*[F.avg(F.get("profile", hour)) for hour in range(HOURS)]).alias("centre")
     )
@@ -57,17 +63,13 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> D
 
 
 def _fit(vectors: DataFrame, clusters: int, seed: int) -> KMeansModel:
-    """Run k-means to convergence, starting afresh if a cluster that could be used ends up empty."""
+    """Run k-means to convergence, starting afresh if a cluster ends up empty."""
+    # A sampling step per cluster finds enough distinct centres even among many equal profiles.
+    kmeans = KMeans(
+        predictionCol="cluster", k=clusters, initSteps=clusters, maxIter=_MAX_ITERATIONS
+    )
     for start in range(_MAX_STARTS):
-        model = KMeans(
-            predictionCol="cluster",
-            k=clusters,
-            initSteps=2 + start,
-            maxIter=_MAX_ITERATIONS,
-            tol=1e-4,
-            seed=seed + start,
-        ).fit(vectors)
-        used = sum(size > 0 for size in model.summary.clusterSizes)
-        if used == clusters or used == vectors.select("profile").distinct().count():
+        model = kmeans.setSeed(seed + start).fit(vectors)
+        if all(model.summary.clusterSizes):
             return model
     raise ArithmeticError(f"k-means left a cluster empty in each of {_MAX_STARTS} starts")

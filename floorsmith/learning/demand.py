@@ -4,7 +4,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorsmith.learning.numerics import never_rising
+from floorsmith.numerics import never_rising
 
 
 def monotone_fill_curves(rows: DataFrame) -> DataFrame:
@@ -22,7 +22,11 @@ def monotone_fill_curves(rows: DataFrame) -> DataFrame:
         rows.groupBy("adunit", "upr")
         .agg(F.count("*").alias("examples"), F.avg("fill_rate").alias("mean_fill_rate"))
         .groupBy("adunit")
-        .agg(F.sort_array(F.collect_list(F.struct("upr", "examples", "mean_fill_rate"))).alias("point"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("upr", "examples", "mean_fill_rate"))).alias(
+                "point"
+            )
+        )
         .withColumn("fitted_fill_rate", fitted("point.mean_fill_rate", "point.examples"))
         .select("adunit", F.inline(F.arrays_zip("point", "fitted_fill_rate")))
         .select("adunit", "point.*", "fitted_fill_rate")

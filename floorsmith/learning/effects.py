@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorsmith.functions.rewards import reward
-from floorsmith.learning.numerics import conjugate_gradient
+from floorsmith.numerics import conjugate_gradient
 from floorsmith.plans.joins import broadcast_if_small
 from floorsmith.plans.materialize import SMALL_TABLE_ROWS, checkpoint, local_frame
 
@@ -84,7 +84,9 @@ def _solve_floors(cells: DataFrame, floors: pd.DataFrame, penalty: float) -> np.
     size = len(floors)
     if size == 0:
         return np.zeros(0)
-    positions = local_frame(cells.sparkSession, enumerate(floors["upr"]), "position int, upr double")
+    positions = local_frame(
+        cells.sparkSession, enumerate(floors["upr"]), "position int, upr double"
+    )
     loading = (F.col("examples") / F.sqrt("unit_weight")).alias("loading")
     units = (
         cells.join(broadcast_if_small(positions), "upr")

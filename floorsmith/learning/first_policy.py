@@ -9,7 +9,7 @@ from floorsmith.functions.parsing import finite, parse_number
 from floorsmith.learning.ridge import as_policy, fit_weights, pool_cells
 from floorsmith.operators.cleaning import first_training_rows
 from floorsmith.operators.encoding import encode_features, fit_feature_vocab, value_counts
-from floorsmith.operators.exports import classify_lines
+from floorsmith.operators.exports import bind_fields
 from floorsmith.operators.features import with_slot_features
 from floorsmith.operators.propensity import floor_cells
 from floorsmith.plans.materialize import checkpoint
@@ -43,7 +43,7 @@ def fit_policy_to_exports(
     rows where it is empty, get no weight for it.
     """
     extras = _extra_features(lines)
-    rows = classify_lines(lines).where(F.col("line_no") > 1)
+    rows = bind_fields(lines).where(F.col("line_no") > 1)
     for feature, spellings in extras.items():
         position = F.greatest(F.lit(0), *[F.array_position("names", name) for name in spellings])
         rows = rows.withColumn(feature, F.get("fields", position.cast("int") - 1))
@@ -82,5 +82,5 @@ def _as_category(rows: DataFrame, feature: str) -> DataFrame:
         .when(number.isNotNull(), F.concat_ws("e", leading_digit, exponent))
         .when(text != "", text)
     )
-    numbered = rows.withColumn("_number", finite(parse_number(text)))
+    numbered = rows.withColumn("_number", finite(parse_number(feature)))
     return numbered.withColumn(feature, category).drop("_number")

@@ -57,7 +57,9 @@ def weekly_backtest(rows: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> Dat
         .repartition(*SLOT)
         .withColumns(
             {
-                "standing": _preference(F.sum("cost_units").over(so_far), F.sum(examples).over(so_far)),
+                "standing": _preference(
+                    F.sum("cost_units").over(so_far), F.sum(examples).over(so_far)
+                ),
                 "stands_until": F.lead(week).over(so_far),
                 "slot_weeks": F.collect_set(week).over(Window.partitionBy(*SLOT)),
             }

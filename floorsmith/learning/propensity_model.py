@@ -48,7 +48,9 @@ def smoothed_probabilities(
 
     estimates = contexts
     for number, level in enumerate(levels):
-        estimates = estimates.join(_evidence(placed, level.keys, f"_level{number}"), level.keys, "left")
+        estimates = estimates.join(
+            _evidence(placed, level.keys, f"_level{number}"), level.keys, "left"
+        )
     probabilities = shares.scalar()
     estimates = spread(estimates).withColumn("probabilities", probabilities)
     estimates = estimates.where(F.size("probabilities") > 0)

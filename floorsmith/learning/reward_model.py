@@ -106,7 +106,9 @@ def fit_reward_model(rows: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> Re
 
     # Rewards are measured in mean rewards from here on, so an average row observes 1.
     observed = F.try_divide(F.sum("reward_sum"), F.lit(mean_reward).cast("double"))
-    times = pin(cells.groupBy(*_TIME).agg(_factor(observed, F.sum("examples")).alias("time_factor")))
+    times = pin(
+        cells.groupBy(*_TIME).agg(_factor(observed, F.sum("examples")).alias("time_factor"))
+    )
 
     unit = Window.partitionBy("adunit")
     points = checkpoint(
@@ -171,4 +173,6 @@ def load_reward_model(spark: SparkSession, folder: str) -> RewardModel:
         for name, schema in _TABLES.items()
     }
     saved = version.manifest
-    return RewardModel(tables, saved["mean_reward"], saved["last_date"], tuple(saved["holiday_years"]))
+    return RewardModel(
+        tables, saved["mean_reward"], saved["last_date"], tuple(saved["holiday_years"])
+    )

@@ -12,19 +12,17 @@ from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorsmith.functions.rewards import COST_SCALE
-from floorsmith.functions.terms import INTERCEPT_TERM, feature_and_code, row_term, term_range
-from floorsmith.learning.numerics import NormalEquations
+from floorsmith.functions.terms import INTERCEPT_TERM, feature_and_code, row_terms, term_range
+from floorsmith.numerics import NormalEquations
 from floorsmith.operators.encoding import encode_actions, encode_slots, fit_action_vocab
 from floorsmith.operators.propensity import floor_cells
 from floorsmith.plans.materialize import pin, spread
 from floorsmith.policy import Policy
-from floorsmith.schema import INTERCEPT
 from floorsmith.settings import DEFAULT_RIDGE, DEFAULT_RULES, FeatureRules, RidgeSettings
 
 _FRACTION_SCALE = float(1 << 20)
@@ -85,9 +83,10 @@ def normal_equations(
     pools: DataFrame, features: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """The upper triangle of each floor's normal equations, as sums per ``row`` and ``col`` term."""
-    terms = {f"_term{i}": row_term(features, name) for i, name in enumerate([INTERCEPT, *features])}
+    terms = row_terms(features)
     entries = ", ".join(
-        f"struct({row} AS row, {col} AS col)" for row, col in combinations_with_replacement(terms, 2)
+        f"struct({row} AS row, {col} AS col)"
+        for row, col in combinations_with_replacement(terms, 2)
     )
     summed = ["examples", "importance", "weighted_whole", "weighted_fraction", "weighted_squares"]
     return with_weighted_cost(
@@ -117,7 +116,9 @@ def fit_variants(
         fitted = {"upr": entries["upr"].iat[0], "term": terms, "examples": equations.examples}
         for name, (penalty, dropped) in plans.items():
             used = (terms < dropped.start) | (terms >= dropped.stop)
-            fitted[name] = equations.solve(equations.target, penalty * (terms != INTERCEPT_TERM), used)
+            fitted[name] = equations.solve(
+                equations.target, penalty * (terms != INTERCEPT_TERM), used
+            )
         is_eligible = equations.examples.max() >= min_examples
         return pd.DataFrame(fitted).head(len(terms) if is_eligible else 0)
 
@@ -134,7 +135,9 @@ def fit_weights(
     pools: DataFrame, features: Sequence[str], settings: RidgeSettings = DEFAULT_RIDGE
 ) -> DataFrame:
     """``(upr, term, examples, weight)`` for every term that occurs with an eligible floor."""
-    return fit_variants(pools, features, {"weight": Variant(settings.penalty)}, settings.min_examples)
+    return fit_variants(
+        pools, features, {"weight": Variant(settings.penalty)}, settings.min_examples
+    )
 
 
 def as_policy(
@@ -146,7 +149,7 @@ def as_policy(
     """Turn weights by floor and term into a policy; by default its floors are numbered afresh."""
     action_vocab = fit_action_vocab(weights) if action_vocab is None else action_vocab
     named = encode_actions(weights, action_vocab).select(
-        "action", *feature_and_code(rules.features, F.col("term")), "weight", "examples"
+        "action", *feature_and_code(rules.features), "weight", "examples"
     )
     return Policy(named, vocab, action_vocab, rules)
 

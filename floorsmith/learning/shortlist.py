@@ -3,11 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorsmith.operators.scoring import SCORE_SCALE, score_blocks
+from floorsmith.numerics import SCORE_SCALE
+from floorsmith.operators.scoring import with_scores
 from floorsmith.plans.materialize import checkpoint, local_frame
 from floorsmith.plans.ordering import with_rank
 from floorsmith.policy import Policy
 
+# Totals outgrow a double's 53 bits. Split at this number, both parts of a score add up exactly
+# over a hundred billion requests, and far faster than decimals would.
+_SPLIT = 1 << 17
+
 
 def shortlist_floors(combinations: DataFrame, policy: Policy, size: int = 10) -> DataFrame:
     """Greedily list the actions that lower the total predicted cost most, ties to the lower one.
@@ -18,13 +23,7 @@ def shortlist_floors(combinations: DataFrame, policy: Policy, size: int = 10) ->
     Returns a row per ``pick_no``, with the ``mean_predicted_cost`` of the list up to there and
     the ``requests`` that the action serves in the final list.
     """
-    blocks = F.sort_array(F.collect_list(F.struct("block", "scores")))
-    scored = checkpoint(
-        score_blocks(combinations, policy)
-        .groupBy(*combinations.columns)
-        .agg(F.flatten(blocks["scores"]).alias("scores"))
-        .select("requests", "scores")
-    )
+    scored = checkpoint(with_scores(combinations, policy).select("requests", "scores"))
     action_count, request_count = scored.agg(F.max(F.size("scores")), F.sum("requests")).first()
 
     listed: list[int] = []
@@ -36,39 +35,50 @@ def shortlist_floors(combinations: DataFrame, policy: Policy, size: int = 10) ->
         total += change
         picks.append((pick_no, position, total / request_count / SCORE_SCALE))
 
-    served = scored.groupBy(_winner(listed).alias("position")).agg(F.sum("requests").alias("served"))
+    served = scored.groupBy(_winner(listed).alias("position")).agg(
+        F.sum("requests").alias("served")
+    )
     return (
-        local_frame(scored.sparkSession, picks, "pick_no int, position int, mean_predicted_cost double")
+        local_frame(
+            scored.sparkSession, picks, "pick_no int, position int, mean_predicted_cost double"
+        )
         .join(with_rank(policy.action_vocab, ["action"], "position"), "position")
         .join(served, "position", "left")
         .select(
-            "pick_no", "action", "upr", "mean_predicted_cost", F.zeroifnull("served").alias("requests")
+            "pick_no",
+            "action",
+            "upr",
+            "mean_predicted_cost",
+            F.zeroifnull("served").alias("requests"),
         )
     )
 
 
 def _best_addition(scored: DataFrame, listed: list[int]) -> tuple[int, int]:
     """The position of the action to list next, and the exact change it makes to the total."""
-    current = F.array_min(_listed_scores(listed)) if listed else F.lit(0.0)
-    changes = scored.select("requests", current.alias("current"), F.posexplode("scores")).select(
-        "requests", "pos", (F.col("col") - F.col("current")).alias("change")
+    listed_scores = ", ".join(f"scores[{position}]" for position in listed) or "0D"
+    best = (
+        scored.selectExpr("*", f"explode(array(array_min(array({listed_scores})))) AS current")
+        .selectExpr("requests", "current", "posexplode(scores) AS (position, score)")
+        .selectExpr("requests", "position", "score - current AS change")
+        .where("change < 0" if listed else "true")
+        .selectExpr("*", f"rint(change / {_SPLIT}) AS high")
+        .groupBy("position")
+        .agg(
+            F.expr("sum(high * requests) AS high"),
+            F.expr(f"sum((change - high * {_SPLIT}) * requests) AS low"),
+        )
+        .orderBy(F.expr(f"high + floor(low / {_SPLIT})"), F.pmod("low", _SPLIT), "position")
+        .first()
     )
-    if listed:
-        changes = changes.where(F.col("change") < 0)
-    exact = F.col("change").cast("decimal(23,0)") * F.col("requests").cast("decimal(14,0)")
-    best = changes.groupBy("pos").agg(F.sum(exact).alias("change")).orderBy("change", "pos").first()
     if best is None:
         return min(set(range(len(listed) + 1)) - set(listed)), 0
-    return best.pos, int(best.change)
-
-
-def _listed_scores(listed: list[int]) -> Column:
-    return F.array(*[F.get("scores", position) for position in sorted(listed)])
+    return best.position, int(best.high) * _SPLIT + int(best.low)
 
 
 def _winner(listed: list[int]) -> Column:
     """The position of the listed action with the lowest score."""
-    if not listed:
-        return F.lit(None).cast("int")
-    scores = _listed_scores(listed)
-    return F.element_at(F.lit(sorted(listed)), F.array_position(scores, F.array_min(scores)).cast("int"))
+    entries = [
+        F.struct(F.get("scores", p).alias("score"), F.lit(p).alias("position")) for p in listed
+    ]
+    return F.array_min(F.array(*entries))["position"] if listed else F.lit(None).cast("int")

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorsmith.functions.rewards import COST_SCALE
-from floorsmith.learning.numerics import NormalEquations
 from floorsmith.learning.ridge import as_policy, normal_equations
+from floorsmith.numerics import NormalEquations
 from floorsmith.operators.encoding import extend_action_vocab
 from floorsmith.plans.joins import broadcast_if_small
 from floorsmith.plans.materialize import checkpoint, pin, spread
@@ -63,7 +63,9 @@ def warm_start(pools: DataFrame, policy: Policy, stiffness: float = WARM_START_S
     return _with_weights(policy, updated)
 
 
-def learn_online(pools: DataFrame, policy: Policy, stiffness: float = ONLINE_STIFFNESS) -> OnlinePass:
+def learn_online(
+    pools: DataFrame, policy: Policy, stiffness: float = ONLINE_STIFFNESS
+) -> OnlinePass:
     """Go through training pools in the order of their ``step``: score each, then learn from it.
 
     Floors have separate weights, so each goes through all its steps independently of the others.
@@ -86,7 +88,9 @@ def learn_online(pools: DataFrame, policy: Policy, stiffness: float = ONLINE_STI
             weights[seen] = equations.solve_near(weights[seen], stiffness)
             examples[seen] += equations.examples
         learned = list(zip(terms, examples, weights))
-        return pd.DataFrame({"upr": entries["upr"].iat[0], "weights": [learned], "losses": [losses]})
+        return pd.DataFrame(
+            {"upr": entries["upr"].iat[0], "weights": [learned], "losses": [losses]}
+        )
 
     loss_columns = "examples bigint, importance double, error double, initial_error double"
     entries = normal_equations(pools, policy.rules.features, by=["step"])

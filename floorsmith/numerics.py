@@ -5,7 +5,7 @@ and pandas but no copy of this package.
 """
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -13,9 +13,57 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+SCORE_SCALE = 1e9
 MAX_DENSE_TERMS = 2000
 
 
+class WeightMatrices:
+    """A policy's weights as one matrix per feature, with a row per code and a column per action.
+
+    ``codes`` has the sorted codes of the intercept and then of each feature.
+    """
+
+    def __init__(self, weights: pd.DataFrame, actions: pd.DataFrame, codes: dict[str, np.ndarray]):
+        ordered = actions.sort_values("action")
+        self.actions = ordered["action"].to_numpy(np.int64)
+        self.floors = ordered["upr"].to_numpy(float)
+        self.codes = codes
+        self._intercepts, *self._matrices = (
+            weights[weights["feature"] == feature]
+            .pivot(index="code", columns="action", values="weight")
+            .reindex(index=known, columns=self.actions)
+            .to_numpy(float, na_value=0.0)
+            .copy(order="C")
+            for feature, known in codes.items()
+        )
+
+    def scores(self, columns: Sequence[np.ndarray]) -> np.ndarray:
+        """Every action's score for each row, given a column of codes per feature."""
+        return np.rint(self._add(self._intercepts, columns, 0) * SCORE_SCALE) + 0.0
+
+    def best_for_pairs(
+        self, leading: Sequence[np.ndarray], trailing: Sequence[np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The best action, its floor and its cost, when the features are split into two groups.
+
+        Each result has a row for each row of trailing codes, and a column for each leading one.
+        """
+        started = self._add(self._intercepts, leading, 0)
+        winners, lowest = [], []
+        for codes in zip(*trailing):
+            scores = np.rint(self._add(started, codes, len(leading)) * SCORE_SCALE)
+            winners.append(scores.argmin(axis=1))
+            lowest.append(scores[np.arange(len(scores)), winners[-1]])
+        best = np.array(winners)
+        return self.actions[best], self.floors[best], np.array(lowest) / SCORE_SCALE + 0.0
+
+    def _add(self, total: np.ndarray, columns: Sequence[np.ndarray], first: int) -> np.ndarray:
+        known_codes = list(self.codes.values())[1 + first :]
+        for column, known, matrix in zip(columns, known_codes, self._matrices[first:]):
+            total = total + matrix[np.searchsorted(known, column)]
+        return total
+
+
 class NormalEquations:
     """``X'WX`` and ``X'Wy`` of one weighted least-squares problem, from sparse entries.
 

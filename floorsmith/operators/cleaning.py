@@ -12,9 +12,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorsmith.functions.parsing import finite, parse_date, parse_number, whole_below
+from floorsmith.functions.parsing import (
+    finite,
+    parse_date,
+    parse_number,
+    parse_small_number,
+    whole_below,
+)
 from floorsmith.schema import DAYS, FEEDBACK_COLUMNS, HOURS, REQUEST_COLUMNS
 
+_LIMITS = {"day": DAYS, "hour": HOURS}
+
 
 class DateRange(NamedTuple):
     """The first and last date of a report; both are None if it has no usable date."""
@@ -22,10 +30,6 @@ class DateRange(NamedTuple):
     start_date: date | None
     end_date: date | None
 
-    def as_columns(self) -> dict[str, Column]:
-        """Both dates as literal columns."""
-        return {name: F.lit(day).cast("date") for name, day in self.as_text().items()}
-
     def as_text(self) -> dict[str, str | None]:
         """Both dates as ``yyyy-MM-dd``."""
         return {name: day and day.isoformat() for name, day in self._asdict().items()}
@@ -45,37 +49,37 @@ def parse_report(report: DataFrame, columns: Sequence[str], keep: Sequence[str]
     """
     require_columns(report, [*columns, *keep])
     types = dict(report.dtypes)
-    values = [_converted(name, types[name]).alias(name) for name in columns]
+    typed = report.select(*columns, *keep).withColumns(
+        {name: _converted(name, types[name]) for name in columns}
+    )
     if any(types[name] == "string" for name in columns if name != "adunit"):
         # Filters are pushed through a projection, where they would parse every text again,
         # but not through a generator.
-        values = [F.inline(F.array(F.struct(*values)))]
-    return report.select(*values, *keep).select(*map(_checked, columns), *keep)
+        typed = typed.selectExpr(f"inline(array(struct({', '.join(columns)})))", *keep)
+    return typed.withColumns({name: _checked(name) for name in columns})
 
 
 def _converted(name: str, data_type: str) -> Column:
-    value = F.col(name)
     if name == "adunit":
-        return value.cast("string")
+        return F.expr("string(adunit)")
+    if data_type != "string":
+        return F.col(name).cast("date" if name == "date" else "double")
     if name == "date":
-        return value if data_type == "date" else parse_date(value.cast("string"))
-    return parse_number(value) if data_type == "string" else value.cast("double")
+        return parse_date(name)
+    return parse_small_number(name, _LIMITS[name]) if name in _LIMITS else parse_number(name)
 
 
 def _checked(name: str) -> Column:
-    value = F.col(name)
-    if name == "date":
-        return value
     if name == "adunit":
-        return F.when(value != "", value).alias(name)
-    if name in ("day", "hour"):
-        return whole_below(value, DAYS if name == "day" else HOURS).alias(name)
-    return finite(value).alias(name)
+        return F.expr("CASE WHEN adunit != '' THEN adunit END")
+    if name == "date":
+        return F.col(name)
+    return whole_below(name, _LIMITS[name]) if name in _LIMITS else finite(F.col(name))
 
 
 def all_present(columns: Sequence[str]) -> Column:
     """True if none of the parsed columns is null."""
-    return reduce(lambda left, right: left & right, map(F.isnotnull, columns))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
 def well_formed_rows(

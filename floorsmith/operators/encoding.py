@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorsmith.operators.features import with_slot_features
+from floorsmith.operators.features import with_placement, with_slot_features
 from floorsmith.plans.joins import broadcast_if_small
 from floorsmith.plans.materialize import pin
 from floorsmith.plans.ordering import with_rank
@@ -23,6 +23,12 @@ def value_counts(groups: DataFrame, features: Sequence[str] = PLACEMENT_FEATURES
     )
 
 
+def placement_counts(rows: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
+    """:func:`value_counts` of the page types and positions in rows; each path is parsed once."""
+    units = rows.groupBy("adunit").agg(F.count("*").alias("examples"))
+    return value_counts(with_placement(units, rules))
+
+
 def fit_feature_vocab(values: DataFrame) -> DataFrame:
     """Number the distinct values of each feature from 0, in code point order."""
     ranked = with_rank(values, ["value"], "code", by=["feature"])
@@ -47,20 +53,16 @@ def encode_features(
     vocab = broadcast_if_small(vocab)
     encoded = rows
     for feature in features:
-        codes = vocab.where(F.col("feature") == feature).select(
-            F.col("value").alias(feature), F.col("code").alias(f"_{feature}_code")
+        codes = vocab.where(f"feature = '{feature}'")
+        encoded = encoded.join(
+            codes.selectExpr(f"value AS {feature}", f"code AS _{feature}_code"), feature, "left"
         )
-        encoded = encoded.join(codes, feature, "left")
         if strict:
             message = F.format_string(f"{feature} '%s' is not in the feature vocabulary", feature)
             is_known = F.assert_true(F.isnotnull(f"_{feature}_code"), message)
             encoded = encoded.where(is_known.isNull())
-    return encoded.select(
-        *[
-            F.coalesce(f"_{name}_code", F.lit(UNKNOWN_CODE)).alias(name) if name in features else name
-            for name in rows.columns
-        ]
-    )
+    coded = {name: F.expr(f"coalesce(_{name}_code, {UNKNOWN_CODE})") for name in features}
+    return encoded.withColumns(coded).selectExpr(*rows.columns)
 
 
 def encode_slots(
@@ -78,12 +80,16 @@ def encode_slots(
 
 def encode_actions(rows: DataFrame, action_vocab: DataFrame) -> DataFrame:
     """Add the ``action`` of each row's ``upr``; null for a floor outside the vocabulary."""
-    return rows.join(broadcast_if_small(action_vocab), "upr", "left").select(*rows.columns, "action")
+    return rows.join(broadcast_if_small(action_vocab), "upr", "left").select(
+        *rows.columns, "action"
+    )
 
 
 def decode_actions(rows: DataFrame, action_vocab: DataFrame) -> DataFrame:
     """Add the ``upr`` of each row's ``action``; null for an action outside the vocabulary."""
-    return rows.join(broadcast_if_small(action_vocab), "action", "left").select(*rows.columns, "upr")
+    return rows.join(broadcast_if_small(action_vocab), "action", "left").select(
+        *rows.columns, "upr"
+    )
 
 
 def extend_feature_vocab(vocab: DataFrame, counts: DataFrame) -> DataFrame:

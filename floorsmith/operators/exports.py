@@ -11,30 +11,35 @@ from floorsmith.operators.cleaning import all_present, parse_report
 from floorsmith.schema import FEEDBACK_COLUMNS
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Bind each line's ``fields`` to the feedback columns by name and give it a ``status``.
+def bind_fields(lines: DataFrame) -> DataFrame:
+    """Add each line's ``fields``, and from them the feedback columns as text, found by name.
 
-    The status is the first that applies: ``bad_header`` (misquoted, or a column absent or
-    doubled), ``bad_line`` (misquoted, or a field count unlike the header's), ``bad_value``
-    (a value missing or malformed) or ``ok``. Values are null where they could not be read.
+    Those columns are null unless the header is sound and the line ``fits`` it.
     """
-    fields = lines.withColumn("fields", split_fields(F.col("text")))
-    fitted = fields.withColumn("fits", _fits_header())
-    bound = fitted.withColumns(
+    split = lines.withColumn("fields", split_fields(F.col("text")))
+    return split.withColumn("fits", _fits_header()).withColumns(
         {
-            name: F.when(F.col("fits"), F.get("fields", F.get("positions", index)))
+            name: F.expr(f"CASE WHEN fits THEN fields[positions[{index}]] END")
             for index, name in enumerate(FEEDBACK_COLUMNS)
         }
     )
+
+
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Parse each line into the feedback columns and give it a ``status``.
+
+    The status is the first that applies: ``bad_header`` (misquoted, or a column absent or
+    doubled), ``bad_line`` (misquoted, or a field count unlike the header's), ``bad_value``
+    (a value missing or malformed) or ``ok``. Values are null where they could not be read.
+    """
     status = (
         F.when(F.isnull("positions"), "bad_header")
         .when(~F.col("fits"), "bad_line")
         .when(all_present(FEEDBACK_COLUMNS), "ok")
         .otherwise("bad_value")
     )
-    return parse_report(bound, FEEDBACK_COLUMNS, keep=fitted.columns).select(
-        "file_name", "line_no", status.alias("status"), *FEEDBACK_COLUMNS, "text", "names", "fields"
-    )
+    parsed = parse_report(bind_fields(lines), FEEDBACK_COLUMNS, keep=[*lines.columns, "fits"])
+    return parsed.select("file_name", "line_no", status.alias("status"), *FEEDBACK_COLUMNS, "text")
 
 
 def _fits_header() -> Column:
@@ -62,7 +67,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     """
     is_data = F.col("line_no") > 1
     is_empty = F.col("field") == ""
-    widest = F.max(F.when(is_data, narrowest_type(F.col("field"))).otherwise(0))
+    widest = F.max(F.when(is_data, narrowest_type("field")).otherwise(0))
     return (
         lines.withColumn("fields", split_fields(F.col("text")))
         .select(

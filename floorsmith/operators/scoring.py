@@ -1,160 +1,139 @@
-"""Applying a policy.
+"""Scoring actions.
 
 An action's score is the sum of its weights for the intercept and a row's feature codes, to nine
-decimals. The lowest score wins, and ties go to the lower action.
-
-Scores depend on the features alone, so only the distinct feature combinations are scored. The
-weights of a term are laid out as one array per block of actions, and scoring adds up arrays: no
-row is ever made per combination and action, and nothing leaves the JVM.
+decimals. Absent and non-finite weights, and unknown codes, add nothing. Scores are kept as whole
+numbers, in units of ``1 / SCORE_SCALE``, so that float noise never settles a tie.
 """
 
-import math
-from collections import Counter
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorsmith.functions.terms import row_term
-from floorsmith.operators.encoding import encode_slots
-from floorsmith.operators.preparation import prepare_requests, requested_slots
+from floorsmith.functions.terms import INTERCEPT_TERM, row_terms, term_range
+from floorsmith.numerics import SCORE_SCALE, WeightMatrices
+from floorsmith.plans.concurrency import side_by_side
 from floorsmith.plans.joins import broadcast_if_small
-from floorsmith.plans.materialize import pin, spread
+from floorsmith.plans.materialize import fetch_if_small, pin, spread
 from floorsmith.policy import Policy
-from floorsmith.schema import CALENDAR_FEATURES, FIXED_CODE_COUNTS, INTERCEPT
+from floorsmith.schema import FIXED_CODE_COUNTS, INTERCEPT, UNKNOWN_CODE
 
-SCORE_SCALE = 1e9
+# A policy within both limits is sent to the tasks as dense matrices; a larger one is joined.
+MAX_DENSE_ACTIONS = 1000
+MAX_DENSE_WEIGHTS = 2_000_000
 
 # Actions are unique, so those that agree in all but their last eight bits number at most 256.
 _BLOCK_BITS = 8
-_VECTOR_BYTES = 8 << _BLOCK_BITS
-
-# Decisions are narrow rows of numbers; up to this many may be broadcast.
-MAX_BROADCAST_DECISIONS = 1_000_000
+_BLOCK_BYTES = 3 * 8 << _BLOCK_BITS
+
+
+def weight_matrices(policy: Policy) -> WeightMatrices | None:
+    """The policy as dense matrices, or None if its measured size rules that out."""
+    tables = (policy.weights, policy.feature_vocab, policy.action_vocab)
+    fetched = side_by_side(tables[0].sparkSession, *[partial(fetch_if_small, t) for t in tables])
+    if any(table is None for table in fetched):
+        return None
+    weights, vocab, actions = (table.to_pandas() for table in fetched)
+    codes = {feature: np.arange(count) for feature, count in FIXED_CODE_COUNTS.items()}
+    for feature in policy.rules.text_features:
+        codes[feature] = np.union1d(vocab["code"][vocab["feature"] == feature], [UNKNOWN_CODE])
+    dense_weights = len(actions) * sum(map(len, codes.values()))
+    if not 0 < len(actions) <= MAX_DENSE_ACTIONS or dense_weights > MAX_DENSE_WEIGHTS:
+        return None
+    usable = weights[np.isfinite(weights["weight"]) & (weights["code"] != UNKNOWN_CODE)]
+    return WeightMatrices(
+        usable, actions, {f: codes[f] for f in [INTERCEPT, *policy.rules.features]}
+    )
 
 
-def score_blocks(combinations: DataFrame, policy: Policy) -> DataFrame:
-    """Score every action for each distinct combination of feature codes.
+def with_scores(combinations: DataFrame, policy: Policy) -> DataFrame:
+    """Add ``scores`` to distinct combinations of codes: one per action, lowest action first.
 
-    Returns a row per combination and ``block``, with the parallel arrays ``actions`` (ascending),
-    ``floors`` and ``scores``. Scores are whole multiples of ``1 / SCORE_SCALE``.
+    A policy without actions gives no rows.
     """
     features = policy.rules.features
-    blocks = _action_blocks(policy)
-    vectors = broadcast_if_small(_weight_vectors(policy, blocks), _VECTOR_BYTES)
-
-    # The calendar has few combinations, so its part of each score is summed ahead of time.
-    calendar = blocks.withColumn("scores", F.array_repeat(F.lit(0.0), F.size("actions")))
-    for feature in CALENDAR_FEATURES:
-        codes = F.sequence(F.lit(0), F.lit(FIXED_CODE_COUNTS[feature] - 1))
-        calendar = calendar.withColumn(feature, F.explode(codes))
-    calendar = _add_weights(calendar, vectors, features, [INTERCEPT, *CALENDAR_FEATURES])
-
-    started = spread(combinations, *features).join(
-        broadcast_if_small(calendar, 3 * _VECTOR_BYTES), CALENDAR_FEATURES, "left"
-    )
-    summed = _add_weights(started, vectors, features, policy.rules.text_features)
-    return summed.withColumn(
-        "scores", F.transform("scores", lambda score: F.rint(score * SCORE_SCALE))
-    )
+    matrices = weight_matrices(policy)
+    if matrices is None:
+        ordered = F.sort_array(F.collect_list(F.struct("action", "score")))
+        scored = joined_scores(combinations, policy).groupBy(*combinations.columns)
+        return scored.agg(ordered["score"].alias("scores"))
 
+    # Spark has no vector addition, and its array lambdas are interpreted element by element.
+    @F.arrow_udf("array<double>")
+    def scores(*codes: pa.Array) -> pa.Array:
+        table = matrices.scores([column.to_numpy() for column in codes])
+        return pa.ListArray.from_arrays(np.arange(0, table.size + 1, table.shape[1]), table.ravel())
 
-def _action_blocks(policy: Policy) -> DataFrame:
-    return (
-        policy.action_vocab.groupBy(F.shiftright("action", _BLOCK_BITS).alias("block"))
-        .agg(F.sort_array(F.collect_list(F.struct("action", "upr"))).alias("members"))
-        .selectExpr("block", "members.action AS actions", "members.upr AS floors")
-    )
+    return spread(combinations).withColumn("scores", scores(*features))
 
 
-def _weight_vectors(policy: Policy, blocks: DataFrame) -> DataFrame:
-    """Each term's weights in the order of a block's actions, with 0 where there is none."""
-    by_action = F.map_from_entries(F.collect_list(F.struct("action", "weight")))
-    vector = F.transform(
-        "actions", lambda action: F.coalesce(F.try_element_at("by_action", action), F.lit(0.0))
+def joined_scores(combinations: DataFrame, policy: Policy) -> DataFrame:
+    """Add each ``action``, its ``upr`` and its ``score`` to distinct combinations of codes.
+
+    This works for a policy of any size. A term's weights are joined as one array per block of
+    actions, so a combination costs a few lookups however many actions there are.
+    """
+    features = policy.rules.features
+    terms = row_terms(features)
+    intercept, *others = terms
+    vectors = pin(_weight_vectors(policy), _BLOCK_BYTES)
+    is_text = F.col("term") >= term_range(features, policy.rules.text_features[0]).start
+    calendar, texts = (
+        broadcast_if_small(vectors.where(c), _BLOCK_BYTES) for c in (~is_text, is_text)
     )
-    return (
-        policy.term_weights()
-        .groupBy(F.shiftright("action", _BLOCK_BITS).alias("block"), "term")
-        .agg(by_action.alias("by_action"))
-        .join(blocks, "block")
-        .select("block", "term", vector.alias("vector"))
+    scored = (
+        spread(combinations, *features)
+        .withColumn("blocks", calendar.agg(F.collect_set("block")).scalar())
+        .withColumn("block", F.explode("blocks"))
+        .withColumns(terms)
+        .join(calendar.withColumnRenamed("term", intercept), ["block", intercept])
     )
-
-
-def _add_weights(
-    scored: DataFrame, vectors: DataFrame, features: Sequence[str], added: Sequence[str]
-) -> DataFrame:
-    """Add the weight vector of each of the ``added`` features to ``scores``."""
-    total = F.coalesce(F.zip_with("scores", "vector", lambda a, b: a + b), "scores").alias("scores")
-    columns = [name for name in scored.columns if name != "scores"]
-    for feature in added:
-        scored = (
-            scored.withColumn("term", row_term(features, feature))
-            .join(vectors, ["block", "term"], "left")
-            .select(*columns, total)
-        )
-    return scored
-
-
-def choose_floors(combinations: DataFrame, policy: Policy) -> DataFrame:
-    """Add the winning ``action``, its ``upr`` and ``predicted_cost`` to distinct combinations."""
-    lowest = F.array_min("scores")
-    position = F.array_position("scores", lowest).cast("int")
-    block_winner = F.struct(
-        (lowest / SCORE_SCALE + 0.0).alias("predicted_cost"),
-        F.element_at("actions", position).alias("action"),
-        F.element_at("floors", position).alias("upr"),
+    for feature, term in zip(features, others):
+        lookup = calendar if feature in FIXED_CODE_COUNTS else texts
+        matches = lookup.selectExpr("block", f"term AS {term}", f"weights AS {term}_weights")
+        scored = scored.join(matches, ["block", term], "left")
+    total = " + ".join(
+        ["first_weight", *[f"coalesce({term}_weights[index], 0D)" for term in others]]
     )
-    return (
-        score_blocks(combinations, policy)
-        .select(*combinations.columns, block_winner.alias("winner"))
-        .groupBy(*combinations.columns)
-        .agg(F.min("winner").alias("winner"))
-        .select(*combinations.columns, "winner.action", "winner.upr", "winner.predicted_cost")
+    return scored.selectExpr("*", "posexplode(weights) AS (index, first_weight)").selectExpr(
+        *combinations.columns,
+        "actions[index] AS action",
+        "floors[index] AS upr",
+        f"rint(({total}) * {SCORE_SCALE}D) + 0D AS score",
     )
 
 
-def price(rows: DataFrame, policy: Policy, floor: str = "upr") -> DataFrame:
-    """Add the policy's ``action``, its floor and its ``predicted_cost`` to encoded rows.
+def _weight_vectors(policy: Policy) -> DataFrame:
+    """Per block and term: its ``weights`` in action order, with 0 where there is none.
 
-    No row is lost or doubled; a policy without actions leaves the three columns null.
+    Every block has an intercept row, which also lists the block's ``actions`` and ``floors``.
     """
-    features = policy.rules.features
-    decisions = choose_floors(rows.select(*features).distinct(), policy)
-    decisions = decisions.withColumnRenamed("upr", floor)
-    if _most_combinations(policy) <= MAX_BROADCAST_DECISIONS:
-        decisions = F.broadcast(decisions)
-    return rows.join(decisions, features, "left").select(
-        *rows.columns, "action", floor, "predicted_cost"
+    block = F.shiftright("action", _BLOCK_BITS).alias("block")
+    members = policy.action_vocab.groupBy(block).agg(
+        F.sort_array(F.collect_list(F.struct("action", "upr"))).alias("members")
+    )
+    zero_intercepts = policy.action_vocab.select(
+        "action", F.lit(INTERCEPT_TERM).alias("term"), F.lit(0.0).alias("weight")
+    )
+    return (
+        policy.term_weights()
+        .unionByName(zero_intercepts)
+        .groupBy(block, "term", "action")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("block", "term")
+        .agg(F.map_from_entries(F.collect_list(F.struct("action", "weight"))).alias("by_action"))
+        .join(members, "block")
+        .selectExpr(
+            "block",
+            "term",
+            "transform(members.action, a -> coalesce(try_element_at(by_action, a), 0D)) AS weights",
+            f"CASE WHEN term = {INTERCEPT_TERM} THEN members.action END AS actions",
+            f"CASE WHEN term = {INTERCEPT_TERM} THEN members.upr END AS floors",
+        )
     )
-
-
-def _most_combinations(policy: Policy) -> float:
-    """How many feature combinations the vocabulary allows, however many rows are priced."""
-    vocab = pin(policy.feature_vocab)
-    if not vocab.isLocal():
-        return math.inf
-    values = Counter(row.feature for row in vocab.collect())
-    text_codes = [values[feature] + 1 for feature in policy.rules.text_features]
-    return math.prod([*FIXED_CODE_COUNTS.values(), *text_codes])
-
-
-def price_requests(requests: DataFrame, policy: Policy) -> DataFrame:
-    """Price each clean row of a raw request report."""
-    return price(prepare_requests(requests, policy.feature_vocab, policy.rules), policy)
-
-
-def price_slots(slots: DataFrame, policy: Policy, floor: str = "upr") -> DataFrame:
-    """Encode and price rows that have a slot and ``is_holiday``."""
-    return price(encode_slots(slots, policy.feature_vocab, policy.rules), policy, floor)
-
-
-def scheduled_slots(requests: DataFrame, policy: Policy) -> DataFrame:
-    """The floor that a weekly schedule holds for each slot in a raw request report."""
-    priced = price_slots(requested_slots(requests, policy.rules), policy)
-    return priced.where(F.col("upr").isNotNull()).drop("first_date", "last_date")
 
 
 def sum_weights(
@@ -168,27 +147,20 @@ def sum_weights(
         features: The features that the terms were numbered by.
         names: The columns of weights; each one's sum is added to the rows under its name.
     """
-    lookup = broadcast_if_small(weights).select("upr", "term", F.struct(*names).alias("weights"))
-    joined = rows
-    matched = []
-    for feature in [INTERCEPT, *features]:
-        matched.append(f"_{feature}_weights")
-        joined = (
-            joined.withColumn("term", row_term(features, feature))
-            .join(lookup, ["upr", "term"], "left")
-            .withColumnRenamed("weights", matched[-1])
-        )
-    sums = [
-        F.expr(" + ".join(f"coalesce({match}.{name}, 0D)" for match in matched)).alias(name)
-        for name in names
-    ]
-    return joined.select(*rows.columns, *sums)
+    terms = row_terms(features)
+    lookup = broadcast_if_small(weights).select("upr", "term", *names)
+    joined = rows.withColumns(terms)
+    for term in terms:
+        matches = lookup.toDF("upr", term, *[f"{term}_{name}" for name in names])
+        joined = joined.join(matches, ["upr", term], "left")
+    sums = [" + ".join(f"coalesce({term}_{name}, 0D)" for term in terms) for name in names]
+    return joined.selectExpr(*rows.columns, *sums).toDF(*rows.columns, *names)
 
 
 def predict_own_floor(rows: DataFrame, **policies: Policy) -> DataFrame:
-    """Add each named policy's score for an encoded row's own ``upr``, picked or not.
+    """Add each named policy's predicted cost for an encoded row's own ``upr``, picked or not.
 
-    The policies must have the same features. A floor without weights scores 0.
+    The policies must have the same features. A floor without weights is predicted to cost 0.
     """
     weights = reduce(
         lambda left, right: left.join(right, ["upr", "term"], "full"),

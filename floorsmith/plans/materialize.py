@@ -42,20 +42,28 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def fetch_if_small(frame: DataFrame, row_bytes: int = 1) -> pa.Table | None:
+    """All rows of the table if it proves to be small, else None.
+
+    ``row_bytes`` says how wide its rows can be, so that the check itself fetches little.
+    """
+    max_rows = min(SMALL_TABLE_ROWS, SMALL_TABLE_BYTES // row_bytes)
+    head = frame.limit(max_rows + 1).toArrow()
+    return head if head.num_rows <= max_rows and head.nbytes <= SMALL_TABLE_BYTES else None
+
+
 def pin(frame: DataFrame, row_bytes: int = 1) -> DataFrame:
     """Materialise a table that is usually small, such as a vocabulary or a set of weights.
 
-    If it proves to be small it becomes a local relation, for which ``isLocal()`` is true.
-    Otherwise it is checkpointed whole. ``row_bytes`` says how wide its rows can be, so that
-    the size check never fetches much more than a small table.
+    If it is small it becomes a local relation, for which ``isLocal()`` is true. Otherwise it is
+    checkpointed whole.
     """
     if frame.isLocal():
         return frame
-    max_rows = min(SMALL_TABLE_ROWS, SMALL_TABLE_BYTES // row_bytes)
-    head = frame.limit(max_rows + 1).toArrow()
-    if head.num_rows <= max_rows and head.nbytes <= SMALL_TABLE_BYTES:
-        return frame.sparkSession.createDataFrame(head, frame.schema)
-    return checkpoint(frame)
+    rows = fetch_if_small(frame, row_bytes)
+    return checkpoint(frame) if rows is None else frame.sparkSession.createDataFrame(
+        rows, frame.schema
+    )
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -56,4 +56,6 @@ def _in_blocks(pinned: DataFrame, order: Sequence[str]) -> DataFrame:
     if pinned.isLocal():
         return pinned.coalesce(1).withColumn("_block", F.spark_partition_id())
     # Range bounds are sampled anew on every evaluation, so the blocks are fixed before use.
-    return checkpoint(pinned.repartitionByRange(*order).withColumn("_block", F.spark_partition_id()))
+    return checkpoint(
+        pinned.repartitionByRange(*order).withColumn("_block", F.spark_partition_id())
+    )

@@ -6,6 +6,7 @@ from floorsmith.analysis import coverage, quality
 from floorsmith.jobs.history import RestatedFeedback, TrainingHistory
 from floorsmith.jobs.ingestion import ExportStore
 from floorsmith.operators.exports import infer_column_types
+from floorsmith.operators.features import public_calendar
 from floorsmith.plans.materialize import scratch_folder
 from floorsmith.queries import inputs
 from floorsmith.sources.exports import lines_of_contents
@@ -64,7 +65,8 @@ def weekday_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Dutch public holidays, and how much of the earlier log falls on each."""
-    return quality.holiday_feedback(inputs.earlier_feedback(spark, data_dir))
+    feedback = inputs.earlier_feedback(spark, data_dir)
+    return quality.holiday_feedback(feedback, public_calendar(spark))
 
 
 def adunit_features(spark: SparkSession, data_dir: str) -> DataFrame:

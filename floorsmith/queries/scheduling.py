@@ -10,8 +10,8 @@ from floorsmith.learning.shortlist import shortlist_floors
 from floorsmith.operators import features, preparation
 from floorsmith.operators.cleaning import clean_requests
 from floorsmith.operators.exploration import explore
+from floorsmith.operators.pricing import price_requests, scheduled_slots
 from floorsmith.operators.schedules import dense_weekly_lists
-from floorsmith.operators.scoring import price_requests, scheduled_slots
 from floorsmith.plans.materialize import scratch_folder
 from floorsmith.queries import inputs
 from floorsmith.schema import REQUEST_COLUMNS

@@ -12,7 +12,8 @@ from floorsmith.learning import ridge
 from floorsmith.learning.selection import ablate_features
 from floorsmith.learning.updates import WARM_START_STIFFNESS, warm_start
 from floorsmith.operators import encoding, preparation
-from floorsmith.operators.scoring import choose_floors, predict_own_floor
+from floorsmith.operators.pricing import price
+from floorsmith.operators.scoring import predict_own_floor
 from floorsmith.plans.materialize import checkpoint, scratch_folder
 from floorsmith.queries import inputs
 from floorsmith.schema import FEATURES
@@ -74,7 +75,7 @@ def guarded_floor_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     guards = RidgeSettings(max_importance=10, min_examples=30)
     policy = ridge.fit_policy(inputs.earlier_rows(spark, data_dir), vocab, settings=guards)
     requested = preparation.requested_features(inputs.requests(spark, data_dir), vocab)
-    return choose_floors(requested, policy).drop("action")
+    return price(requested, policy).drop("action")
 
 
 def warm_start_policy(spark: SparkSession, data_dir: str) -> DataFrame:

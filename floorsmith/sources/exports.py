@@ -11,7 +11,7 @@ from floorsmith.functions.csv_lines import header_names, report_positions
 
 LINE_COLUMNS = ["file_name", "line_no", "text", "names", "positions"]
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 _LINES_PER_CHUNK = 1000
 
 
@@ -23,13 +23,16 @@ def lines_of_contents(files: DataFrame) -> DataFrame:
         F.sequence(F.lit(1), F.size("lines"), F.lit(_LINES_PER_CHUNK)),
         lambda first: F.slice("lines", first, _LINES_PER_CHUNK),
     )
+    # No array here is empty. A plain explode would check that by splitting each file twice.
     spread_chunks = (
         files.select("file_name", F.split(unmarked.otherwise(content), r"\r?\n").alias("lines"))
         .select("file_name", F.get("lines", 0).alias("header"), chunks.alias("chunks"))
-        .select("file_name", "header", F.posexplode("chunks").alias("chunk_no", "chunk"))
+        .select("file_name", "header", F.posexplode_outer("chunks").alias("chunk_no", "chunk"))
         .repartition("file_name", "chunk_no")
     )
-    lines = _with_header(spread_chunks).select("*", F.posexplode("chunk").alias("index", "text"))
+    lines = _with_header(spread_chunks).select(
+        "*", F.posexplode_outer("chunk").alias("index", "text")
+    )
     line_no = F.col("chunk_no") * _LINES_PER_CHUNK + F.col("index") + 1
     return _without_blanks(lines.withColumn("line_no", line_no))
 

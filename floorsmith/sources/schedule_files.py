@@ -46,7 +46,9 @@ def write_schedule_files(schedules: DataFrame, folder: str, prefix: str = FILE_P
     """Publish one file per ``start_date`` and ``end_date`` in the rows; return their paths."""
     spark = schedules.sparkSession
     storage = Storage(spark)
-    lines = schedules.select(_entry_line(), F.concat_ws("_", "start_date", "end_date").alias("dates"))
+    lines = schedules.select(
+        _entry_line(), F.concat_ws("_", "start_date", "end_date").alias("dates")
+    )
     with storage.staging(folder) as staging:
         parts = f"{staging}/parts"
         lines.write.partitionBy("dates").text(parts, compression="none")

@@ -42,6 +42,23 @@ class Storage:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
+    def first_bytes(self, pattern: str, count: int) -> bytes:
+        """The start of the first data file at or under a path or pattern, if there is one."""
+        system, location = self._locate(pattern)
+        pending = [iter(system.globStatus(location) or [])]
+        while pending:
+            status = next(pending[-1], None)
+            if status is None:
+                pending.pop()
+            elif len(pending) > 1 and status.getPath().getName().startswith(("_", ".")):
+                continue
+            elif status.isDirectory():
+                pending.append(iter(system.listStatus(status.getPath())))
+            elif status.getLen() > 0:
+                with closing(system.open(status.getPath())) as stream:
+                    return bytes(stream.readNBytes(count))
+        return b""
+
     def partition_values(self, folder: str, column: str) -> list[str]:
         """The values for which a write partitioned by ``column`` made a subfolder."""
         prefix = f"{column}="

@@ -82,7 +82,9 @@ class StoredTable:
             fresh = unseen_rows(incoming, self.read(touched), keys)
             version = self._commit(fresh, self._parts(), batch_id)
         parts = version.manifest["parts"]
-        return self._read({name: [version.number] for name in parts if version.number in parts[name]})
+        return self._read(
+            {name: [version.number] for name in parts if version.number in parts[name]}
+        )
 
     def _written_by(self, batch_id: int) -> Version | None:
         latest = self._versions.latest()

@@ -1,6 +1,5 @@
 """Reading reports and tables."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from floorsmith.plans.materialize import local_frame
 from floorsmith.sources.storage import Storage
 
-_CSV_NAME = re.compile(r"\.csv(\.(gz|bz2|zst|lz4|snappy|deflate))?/?$", re.IGNORECASE)
+_PARQUET_MAGIC = b"PAR1"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -40,10 +39,10 @@ def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataF
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """A feedback or request report: CSV if it or its files are named so, else Parquet."""
-    if any(_CSV_NAME.search(name) for name in [path, *Storage(spark).names(path)]):
-        return read_csv(spark, path)
-    return spark.read.parquet(path)
+    """A feedback or request report in Parquet or header CSV, told apart by its content."""
+    if Storage(spark).first_bytes(path, len(_PARQUET_MAGIC)) in (_PARQUET_MAGIC, b""):
+        return spark.read.parquet(path)
+    return read_csv(spark, path)
 
 
 def read_stream(

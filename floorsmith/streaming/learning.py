@@ -1,5 +1,6 @@
 """Keeping a policy current as feedback arrives. Every batch adds a version to ``bundle_path``."""
 
+from collections.abc import Mapping
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,6 +13,7 @@ from floorsmith.learning.updates import ONLINE_STIFFNESS, learn_online
 from floorsmith.operators.cleaning import well_formed_rows
 from floorsmith.operators.encoding import encode_slots
 from floorsmith.operators.propensity import CELL_TOTALS, add_cell_totals, cell_totals, weigh_cells
+from floorsmith.plans.materialize import pin
 from floorsmith.policy import Policy
 from floorsmith.schema import FEEDBACK, FEEDBACK_COLUMNS
 from floorsmith.settings import DEFAULT_RIDGE, DEFAULT_RULES, FeatureRules, RidgeSettings
@@ -73,9 +75,9 @@ class OnlineLearner:
     day. Redelivered rows are not learned again.
     """
 
-    _LOSSES = (
-        "batch_id bigint, step date, examples bigint, importance double, error double, "
-        "initial_error double"
+    SCHEMA = (
+        "batch_id bigint, delivered_on date, examples bigint, loss double, "
+        "progressive_loss double, stale_loss double"
     )
 
     def __init__(
@@ -91,7 +93,7 @@ class OnlineLearner:
         self._stiffness = stiffness
         partition = period_start(F.col("date"), period)
         self._seen = StoredTable(spark, f"{folder}/rows", f"{FEEDBACK}, step date", partition)
-        self._losses = StoredTable(spark, f"{folder}/losses", self._LOSSES)
+        self._progress = StoredTable(spark, f"{folder}/progress", self.SCHEMA)
 
     def start(
         self, feedback: DataFrame, policy: Policy, interval: str | None = None
@@ -111,10 +113,19 @@ class OnlineLearner:
         fresh = self._seen.append_unseen(batch, FEEDBACK_COLUMNS, batch_id)
         pools = training_pools(fresh, policy.feature_vocab, policy.rules, by=["step"])
         learned = learn_online(pools, policy, self._stiffness)
-        losses = learned.losses.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        self._losses.upsert(losses, ["batch_id", "step"])
-        settings = {"stiffness": self._stiffness}
-        save_bundle(learned.policy, self.bundle_path, settings=settings, batch_id=batch_id)
+
+        before = latest.manifest["totals"] if latest else {"error": 0.0, "importance": 0.0}
+        self._progress.upsert(_progress(learned.losses, batch_id, before), ["batch_id"])
+        totals = learned.losses.agg(
+            *[(F.zeroifnull(F.sum(name)) + total).alias(name) for name, total in before.items()]
+        )
+        save_bundle(
+            learned.policy,
+            self.bundle_path,
+            settings={"stiffness": self._stiffness},
+            batch_id=batch_id,
+            totals=totals.first().asDict(),
+        )
 
     def progress(self) -> DataFrame:
         """Per batch and delivery date: importance-weighted mean squared errors of the cost.
@@ -122,13 +133,18 @@ class OnlineLearner:
         ``loss`` is measured before learning from those rows, and ``progressive_loss`` is the same
         over all rows so far. ``stale_loss`` is what the weights from before the batch give.
         """
-        so_far = Window.orderBy("batch_id", "step")
-        importance = F.col("importance")
-        return self._losses.read().select(
-            "batch_id",
-            F.col("step").alias("delivered_on"),
-            "examples",
-            (F.col("error") / importance).alias("loss"),
-            (F.sum("error").over(so_far) / F.sum(importance).over(so_far)).alias("progressive_loss"),
-            (F.col("initial_error") / importance).alias("stale_loss"),
-        )
+        return self._progress.read()
+
+
+def _progress(losses: DataFrame, batch_id: int, before: Mapping[str, float]) -> DataFrame:
+    """A batch's progress rows, given the summed ``error`` and ``importance`` of earlier batches."""
+    so_far = Window.partitionBy("batch_id").orderBy("step")
+    running = {name: F.sum(name).over(so_far) + total for name, total in before.items()}
+    return pin(losses.withColumn("batch_id", F.lit(batch_id).cast("bigint"))).select(
+        "batch_id",
+        F.col("step").alias("delivered_on"),
+        "examples",
+        (F.col("error") / F.col("importance")).alias("loss"),
+        (running["error"] / running["importance"]).alias("progressive_loss"),
+        (F.col("initial_error") / F.col("importance")).alias("stale_loss"),
+    )

@@ -11,7 +11,7 @@ from floorsmith.functions.rewards import reward
 from floorsmith.operators.cleaning import well_formed_rows
 from floorsmith.operators.features import with_holiday_flag
 from floorsmith.operators.preparation import requested_slots
-from floorsmith.operators.scoring import price_slots
+from floorsmith.operators.pricing import price_slots
 from floorsmith.plans.materialize import checkpoint
 from floorsmith.policy import Policy
 from floorsmith.schema import FEEDBACK, FEEDBACK_COLUMNS, REQUEST_COLUMNS, REQUESTS, SLOT

@@ -82,11 +82,11 @@ HEADER = ",".join(FEEDBACK_COLUMNS)
 GOOD_LINE = f"2023-05-29,{HOT_UNIT},0,9,0.5,2.0,0.9"
 EXPORTS = {
     "empty.csv": "",
-    "mark_only.csv": "﻿",
+    "mark_only.csv": "\ufeff",
     "header_only.csv": HEADER,
     "blank_first_line.csv": f"\n{HEADER}\n{GOOD_LINE}\n",
     "plain.csv": f"{HEADER}\n{GOOD_LINE}\n{GOOD_LINE}\n\n \n{HEADER}\n,,,,,,\n{GOOD_LINE},extra",
-    "marked.csv": f"﻿{HEADER}\r\n{GOOD_LINE}\r\n\r\n2023-05-30,a\rb,1,24,1,NaN, 1 \r\n",
+    "marked.csv": f"\ufeff{HEADER}\r\n{GOOD_LINE}\r\n\r\n2023-05-30,a\rb,1,24,1,NaN, 1 \r\n",
     "nested/reordered.csv": "hour,upr,yield,fill_rate,date,adunit,day\n7,2,3,1,2023-06-01,/x/y,3\n",
     "quoted.csv": '"date","adunit","day","hour","upr","yield","fill_rate"\n'
     '"2023-05-30","/a/28"" b, c/é","1","2","1","2",".5"\n'
@@ -121,7 +121,9 @@ def _reports(rng: random.Random, count: int, first: date, days: int, units: list
         unit = HOT_UNIT if rng.random() < 1 / 3 else rng.choice(units)
         floor, hour = rng.choice(FLOORS), rng.choice([0, 1, 2, 9, 10, 23])
         fill_rate = 0 if unit == "/1" else round(rng.random() / (1 + float(floor) / 4), 2)
-        values = [day, unit, day.weekday(), hour, floor, rng.randint(1, 4) + float(floor), fill_rate]
+        values = [
+            day, unit, day.weekday(), hour, floor, rng.randint(1, 4) + float(floor), fill_rate
+        ]
         row = list(map(str, values))
         if rng.random() < 0.25:
             column = rng.randrange(len(row))
@@ -140,7 +142,9 @@ def _deliveries(rng: random.Random, earlier: list) -> list:
         except (TypeError, ValueError, OverflowError):
             start = datetime(2023, 5, 15)
         day_end = start.replace(hour=0) + timedelta(1)
-        limit = rng.choice([start, start + timedelta(3), day_end + timedelta(2), start + timedelta(9)])
+        limit = rng.choice(
+            [start, start + timedelta(3), day_end + timedelta(2), start + timedelta(9)]
+        )
         delivered.append((*row, limit + timedelta(microseconds=rng.choice([-1, 0, 0, 1]))))
     return delivered
 
@@ -169,7 +173,9 @@ def _weights(rng: random.Random) -> list:
     # Few distinct values make for many tied scores. Action 7 has no weights, and 5 no floor.
     values = [-0.3, -0.2, -0.1, 0.1, 0.2] * 4 + [math.nan, -math.inf]
     actions = [action for action, _ in ACTIONS if action != 7] + [5]
-    return [(a, *term, rng.choice(values)) for a in actions for term in terms if rng.random() < 0.85]
+    return [
+        (a, *term, rng.choice(values)) for a in actions for term in terms if rng.random() < 0.85
+    ]
 
 
 def awkward_rows() -> dict[str, list]:

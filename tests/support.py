@@ -1,8 +1,10 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pandas as pd
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
 
 from floorsmith.queries import sql
+from floorsmith.sources.storage import Storage
 
 TABLES = [
     "floor_feedback",
@@ -25,6 +28,25 @@ TABLES = [
 ]
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopping_at(fragment: str, after: bool = False) -> Iterator[None]:
+    """Stop a job just before, or just after, it records a finished step under a matching path."""
+    write_json = Storage.write_json
+
+    def write_or_stop(storage: Storage, path: str, content: dict) -> None:
+        if after or fragment not in path:
+            write_json(storage, path, content)
+        if fragment in path:
+            raise Stopped(path)
+
+    with mock.patch.object(Storage, "write_json", write_or_stop):
+        yield
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a complete statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -1,15 +1,16 @@
 """The archive of published schedules: how they changed, and whether they were followed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorsmith.functions.calendar import flag, hour_start
-from floorsmith.functions.parsing import finite, is_finite
+from floorsmith.functions.parsing import finite
 from floorsmith.functions.rewards import reward
 from floorsmith.operators.cleaning import clean_feedback, report_dates
 from floorsmith.plans.ordering import with_previous
 
 _PUBLICATION = ["published_at", "schedule_id"]
+_LONG_RANGE_DAYS = 31
 
 
 def schedule_changes(archive: DataFrame) -> DataFrame:
@@ -17,41 +18,38 @@ def schedule_changes(archive: DataFrame) -> DataFrame:
 
     Null and non-finite entries count as absent.
     """
-    links = with_previous(
-        archive.select("adunit", *_PUBLICATION), _PUBLICATION, "previous", ["adunit"]
+    publications = archive.select("adunit", *_PUBLICATION)
+    links = with_previous(publications, _PUBLICATION, "previous", by=["adunit"]).selectExpr(
+        "schedule_id", "adunit", "previous.schedule_id AS previous_id"
     )
-    previous_id = F.col("previous.schedule_id")
-    before = archive.selectExpr("schedule_id AS compared_id", "floors AS compared")
     # First schedules look themselves up, since a null key would send them all to one task.
+    floors = _never_broadcast(archive).select("schedule_id", "floors")
     paired = (
-        links.withColumn("compared_id", F.coalesce(previous_id, "schedule_id"))
-        .join(before, "compared_id")
-        .join(archive.select("schedule_id", "floors"), "schedule_id")
-        .withColumn("before", F.when(previous_id.isNotNull(), F.col("compared")))
+        links.withColumn("compared_id", F.coalesce("previous_id", "schedule_id"))
+        .join(floors.toDF("compared_id", "old"), "compared_id")
+        .join(floors.toDF("schedule_id", "new"), "schedule_id")
+        .withColumn("old", F.when(F.isnotnull("previous_id"), F.col("old")))
     )
-    steps = F.zip_with(
-        "floors",
-        "before",
-        lambda new, old: F.zip_with(new, old, lambda a, b: finite(a) - finite(b)),
-    )
-    compared = paired.withColumn("steps", F.array_compact(_entries(steps)))
-    shared = F.size("steps")
-    return compared.select(
-        "schedule_id",
-        "adunit",
-        previous_id.alias("previous_id"),
-        F.size(F.filter("steps", lambda step: step > 0)).alias("raised"),
-        F.size(F.filter("steps", lambda step: step < 0)).alias("lowered"),
-        F.size(F.filter("steps", lambda step: step == 0)).alias("unchanged"),
-        (F.size(F.filter(_entries(F.col("floors")), is_finite)) - shared).alias("added"),
-        (F.size(F.filter(_entries(F.col("before")), is_finite)) - shared).alias("removed"),
-        F.greatest(F.abs(F.array_min("steps")), F.abs(F.array_max("steps"))).alias("max_change"),
+    unnest = "inline_outer(arrays_zip(nvl(new, array()), nvl(old, array()))) AS (new, old)"
+    positions = paired.selectExpr("schedule_id", unnest).selectExpr("schedule_id", unnest)
+    new, old = finite(F.col("new")), finite(F.col("old"))
+    outcomes = {
+        "raised": new > old,
+        "lowered": new < old,
+        "unchanged": new == old,
+        "added": new.isNotNull() & old.isNull(),
+        "removed": new.isNull() & old.isNotNull(),
+    }
+    counts = positions.groupBy("schedule_id").agg(
+        *[F.count_if(applies).cast("int").alias(name) for name, applies in outcomes.items()],
+        F.max(F.abs(new - old)).alias("max_change"),
     )
+    return links.join(counts, "schedule_id")
 
 
-def _entries(lists: Column) -> Column:
-    """The entries of all lists; null lists have none."""
-    return F.coalesce(F.flatten(F.array_compact(lists)), F.array().cast("array<double>"))
+def _never_broadcast(archive: DataFrame) -> DataFrame:
+    """Schedules compress so well that a file Spark takes for small can be huge in memory."""
+    return archive.hint("merge")
 
 
 def schedule_compliance(archive: DataFrame, *feedback: DataFrame) -> DataFrame:
@@ -82,7 +80,7 @@ def schedule_compliance(archive: DataFrame, *feedback: DataFrame) -> DataFrame:
         .otherwise("deviated")
     )
     return (
-        by_schedule.join(archive, ["adunit", "schedule_id"], "left")
+        by_schedule.join(_never_broadcast(archive), ["adunit", "schedule_id"], "left")
         .groupBy("adunit", status.alias("status"))
         .agg(*sums)
         .withColumn("mean_reward", F.col("reward_sum") / F.col("examples"))
@@ -94,17 +92,22 @@ def _daily_offers(archive: DataFrame, dates: DataFrame) -> DataFrame:
     """Per ad unit and date: the last publication to take effect in each hour, so at most 24.
 
     This turns an as-of join on ranges into an equi-join whose matches do not grow with the
-    archive. Ranges are expanded only to the given dates, so an open end costs nothing.
+    archive. Long ranges are expanded only to the given dates, so an open end costs nothing.
     """
     date, published_at = F.col("date"), F.col("published_at")
     published_on, published_hour = published_at.cast("date"), F.hour(published_at)
-    covered = F.filter(
-        "dates", lambda day: day.between(F.greatest("start_date", published_on), F.col("end_date"))
+    first, last = F.col("first_date"), F.col("end_date")
+    length = F.datediff(last, first)
+    every_day = F.transform(F.sequence(F.lit(0), length), lambda days: F.date_add(first, days))
+    covered = F.when(length < _LONG_RANGE_DAYS, every_day).otherwise(
+        F.filter("dates", lambda day: day.between(first, last))
     )
     next_hour = published_hour + flag(published_at > hour_start(date, published_hour))
     first_hour = F.when(date > published_on, 0).otherwise(next_hour)
     return (
-        archive.withColumn("dates", dates.agg(F.collect_list("date")).scalar())
+        archive.withColumn("first_date", F.greatest("start_date", published_on))
+        .where(first <= last)
+        .withColumn("dates", dates.agg(F.collect_list("date")).scalar())
         .select("adunit", *_PUBLICATION, F.explode(covered).alias("date"))
         .groupBy("adunit", "date", first_hour.alias("first_hour"))
         .agg(F.max(F.struct(*_PUBLICATION)).alias("latest"))

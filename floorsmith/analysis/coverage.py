@@ -8,6 +8,7 @@ from floorsmith.functions.rewards import reward
 from floorsmith.operators.cleaning import all_present, parse_report, well_formed_rows
 from floorsmith.operators.features import with_holiday_flag
 from floorsmith.operators.propensity import floor_cells
+from floorsmith.plans.keys import hash_led
 from floorsmith.schema import CONTEXT, FEEDBACK_COLUMNS
 from floorsmith.settings import DEFAULT_RULES, FeatureRules
 
@@ -36,7 +37,7 @@ def compare_propensity_rules(feedback: DataFrame, rules: FeatureRules = DEFAULT_
         .groupBy(*CONTEXT, "upr")
         .agg(F.sum("first").alias("first_rows"), F.sum("retrain").alias("retrain_rows"))
     )
-    context = Window.partitionBy(*CONTEXT)
+    context = Window.partitionBy(*hash_led(*CONTEXT))
     shares = {}
     for rule in ("first", "retrain"):
         rows = F.col(f"{rule}_rows")
@@ -47,15 +48,15 @@ def compare_propensity_rules(feedback: DataFrame, rules: FeatureRules = DEFAULT_
 def exploration_coverage(rows: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
     """Per ad unit: how varied its floors were, and its effective sample size once weighted."""
     examples, importance = F.col("examples"), F.col("importance")
-    lowest_floor = F.min("upr").over(Window.partitionBy(*CONTEXT))
+    # The probabilities of a context's floors sum to 1.
+    contexts = F.rint(F.sum("action_probability")).cast("bigint")
     effective = F.sum(importance) ** 2 / F.sum(importance**2 / examples)
     return (
         floor_cells(rows, rules)
-        .withColumn("opens_context", F.col("upr") == lowest_floor)
         .groupBy("adunit")
         .agg(
             F.sum(examples).alias("examples"),
-            F.count_if("opens_context").alias("contexts"),
+            contexts.alias("contexts"),
             F.count_if(examples == F.col("context_examples")).alias("single_floor_contexts"),
             F.count_distinct("upr").alias("floors"),
             F.min("action_probability").alias("min_probability"),

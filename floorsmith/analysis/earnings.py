@@ -9,7 +9,8 @@ from floorsmith.functions.adunits import ancestors
 from floorsmith.functions.rewards import ratio_to_positive, reward
 from floorsmith.operators.cleaning import well_formed_rows
 from floorsmith.operators.features import with_holiday_flag, with_placement
-from floorsmith.operators.propensity import floor_cells
+from floorsmith.operators.propensity import cell_totals
+from floorsmith.plans.keys import hash_led
 from floorsmith.plans.median import aggregate_with_median
 from floorsmith.schema import CONTEXT, PLACEMENT_FEATURES, SLOT
 from floorsmith.settings import DEFAULT_RULES, FeatureRules
@@ -19,7 +20,7 @@ def adunit_regret(rows: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataF
     """What each ad unit ``earned``, against its best logged floor per context in ``hindsight``."""
     earned, hindsight = F.sum("earned"), F.sum(F.col("examples") * F.col("best_mean"))
     return (
-        floor_cells(rows, rules)
+        cell_totals(rows, rules)
         .groupBy(*CONTEXT)
         .agg(
             F.sum("examples").alias("examples"),
@@ -99,7 +100,7 @@ def holiday_uplift(rows: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> Data
 
     Holiday rows whose slot has no ordinary date are left out.
     """
-    slot = Window.partitionBy(*SLOT)
+    slot = Window.partitionBy(*hash_led(*SLOT))
     examples = F.sum("examples")
     ordinary_mean = F.when(F.isnull("date"), F.col("reward_sum") / F.col("examples"))
     holidays = (

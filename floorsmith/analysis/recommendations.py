@@ -12,7 +12,7 @@ from floorsmith.operators.pricing import price_requests, price_slots
 from floorsmith.operators.propensity import cell_totals
 from floorsmith.operators.scoring import predict_own_floor, with_scores
 from floorsmith.plans.joins import broadcast_if_small
-from floorsmith.plans.materialize import checkpoint, spread
+from floorsmith.plans.materialize import checkpoint, spread, with_computed_once
 from floorsmith.plans.ordering import with_rank
 from floorsmith.policy import Policy
 from floorsmith.schema import CONTEXT, DAYS, HOURS, REQUEST_COLUMNS, SLOT
@@ -36,11 +36,10 @@ def top_floors(requests: DataFrame, policy: Policy, places: int = 3) -> DataFram
     scored = with_scores(requested_features(requests, policy.feature_vocab, policy.rules), policy)
     floors = broadcast_if_small(with_rank(policy.action_vocab, ["action"], "position"))
     ranking = Window.partitionBy(*features).orderBy("score", "position")
-    # Only scores up to the last place's need ranking. As a generator's output, that limit is
-    # worked out once per combination instead of once per score.
-    last_place = F.explode(F.array(F.array_max(F.slice(F.sort_array("scores"), 1, places))))
+    # Only the scores up to that of the last place need ranking.
+    last_place = F.array_max(F.slice(F.sort_array("scores"), 1, places))
     return (
-        scored.withColumn("last_place", last_place)
+        with_computed_once(scored, "last_place", last_place)
         .select("*", F.posexplode_outer("scores").alias("position", "score"))
         .where(F.col("score") <= F.col("last_place"))
         .join(floors, "position")

@@ -69,6 +69,12 @@ def tune(spark: SparkSession, args: argparse.Namespace) -> Summary:
     return {"penalties": [row.asDict() for row in errors.collect()]}
 
 
+def extend_vocabulary(spark: SparkSession, args: argparse.Namespace) -> Summary:
+    """Add unseen page types and positions to the vocabulary; retrain with it through --base."""
+    extended = training.extend_vocabulary(spark, [args.earlier, args.new], args.output, args.base)
+    return {"added": extended.where("is_new").count()}
+
+
 def validate(spark: SparkSession, args: argparse.Namespace) -> Summary:
     """Count the mismatches between a policy's weights and vocabularies; fail if there are any."""
     problems = policy_problems(load_policy(spark, args.bundles))
@@ -139,7 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     ridge.add_argument("--penalty", type=float, default=DEFAULT_RIDGE.penalty)
     ridge.add_argument("--max-importance", type=float, help="cap on 1 / logging probability")
     ridge.add_argument("--min-examples", type=int, default=DEFAULT_RIDGE.min_examples)
-    base.add_argument("--base", help="the policy to build on (default: the newest in --bundles)")
+    base.add_argument("--base", help="the bundle to build on (default: the last one written)")
 
     parser = argparse.ArgumentParser("floorsmith", description="Learn and publish floor prices.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -159,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     add(retrain, "earlier new bundles", base, ridge)
     add(update, "new bundles", base)
     add(tune, "earlier new bundles", base)
+    add(extend_vocabulary, "earlier new output", base)
     add(validate, "bundles")
     add(publish, "requests bundles output")
     weekly = add(cycle, "earlier new requests bundles output", base, ridge)

@@ -7,6 +7,8 @@ recognised, and a path with too few or too many segments has no features.
 
 import re
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,16 +22,21 @@ def segment_count(adunit: Column) -> Column:
     return F.octet_length(adunit) - F.octet_length(F.replace(adunit, F.lit("/")))
 
 
-def page_type(adunit: Column, prefixes: Iterable[str]) -> Column:
+def segment_from_end(adunit: Column, place: int) -> Column:
+    """The last segment for place 1, the next-to-last for place 2, and so on."""
+    return F.substring_index(F.substring_index(adunit, "/", -place), "/", 1)
+
+
+def page_type(segment: Column, segments: Column, prefixes: Iterable[str]) -> Column:
     """The next-to-last segment; in a short path it must start with a prefix, case included."""
-    segment = F.substring_index(F.substring_index(adunit, "/", -2), "/", 1)
-    return _checked(adunit, segment, f"^{_any_of(prefixes)}")
+    has_prefix = reduce(or_, map(segment.startswith, prefixes), F.lit(False))
+    return _checked(segment, segments, has_prefix)
 
 
-def ad_position(adunit: Column, positions: Iterable[str]) -> Column:
+def ad_position(segment: Column, segments: Column, positions: Iterable[str]) -> Column:
     """The last segment; in a short path it must be a known position, ignoring ASCII case."""
-    segment = F.substring_index(adunit, "/", -1)
-    return _checked(adunit, segment, rf"(?i)^{_any_of(positions)}\z")
+    any_position = "|".join(map(re.escape, positions)) or "(?!)"
+    return _checked(segment, segments, segment.rlike(rf"(?i)^(?:{any_position})\z"))
 
 
 def ancestors(adunit: Column) -> Column:
@@ -40,14 +47,7 @@ def ancestors(adunit: Column) -> Column:
     )
 
 
-def _checked(adunit: Column, segment: Column, pattern: str) -> Column:
-    segments = segment_count(adunit)
-    accepted = (segments == FULL_PATH_SEGMENTS) | segment.rlike(pattern)
-    return F.when(
-        segments.between(2, FULL_PATH_SEGMENTS), F.when(accepted, segment).otherwise(NOT_AVAILABLE)
-    )
-
-
-def _any_of(words: Iterable[str]) -> str:
-    """A pattern for any of the words, which matches nothing if there are none."""
-    return f"(?:{'|'.join(map(re.escape, words)) or '(?!)'})"
+def _checked(segment: Column, segments: Column, is_recognised: Column) -> Column:
+    is_accepted = (segments == FULL_PATH_SEGMENTS) | is_recognised
+    value = F.when(is_accepted, segment).otherwise(NOT_AVAILABLE)
+    return F.when(segments.between(2, FULL_PATH_SEGMENTS), value)

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PROBABILITY_SCALE = 10**12
+from floorsmith.functions.rewards import COST_SCALE
+
+_MILLION = 10**6
 
 
 def feature_text(features: Sequence[str], named: bool = False) -> Column:
@@ -22,8 +24,22 @@ def label_text(action: Column, cost: Column, action_rows: Column, context_rows:
     """The action, the cost to 4 decimals and the logging probability to 12.
 
     The probability is rounded half up from the two counts, because their quotient as a double
-    can fall on the wrong side of a half.
+    can fall on the wrong side of a half. Dividing six decimals at a time avoids an overflow.
     """
-    doubled = action_rows.cast("decimal(20,0)") * (2 * _PROBABILITY_SCALE) + context_rows
-    probability = F.call_function("div", doubled, 2 * context_rows) / float(_PROBABILITY_SCALE)
-    return F.format_string("%d:%.4f:%.12f", action, cost, probability)
+    scaled = action_rows * _MILLION
+    rest = _div(scaled % context_rows * (2 * _MILLION) + context_rows, 2 * context_rows)
+    probability = _fixed_point(_div(scaled, context_rows) * _MILLION + rest, 12)
+    units = F.rint(cost * COST_SCALE).cast("bigint")
+    cost_text = F.when(F.abs(cost) < 1e11, _fixed_point(units, 4))
+    return F.concat_ws(":", action, cost_text.otherwise(F.format_string("%.4f", cost)), probability)
+
+
+def _fixed_point(units: Column, decimals: int) -> Column:
+    """``units / 10**decimals`` as text; integer arithmetic is far faster than ``format_string``."""
+    size, scale = F.abs(units), F.lit(10**decimals)
+    sign = F.when(units < 0, "-").otherwise("")
+    return F.concat(sign, _div(size, scale), F.lit("."), F.lpad(size % scale, decimals, "0"))
+
+
+def _div(dividend: Column, divisor: Column) -> Column:
+    return F.call_function("div", dividend, divisor)

@@ -6,7 +6,7 @@ is the newest version in ``bundle_path``.
 """
 
 import logging
-from dataclasses import asdict, replace
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +21,7 @@ from floorsmith.plans.concurrency import side_by_side
 from floorsmith.plans.materialize import pin
 from floorsmith.schema import FEEDBACK_COLUMNS
 from floorsmith.settings import DEFAULT_RIDGE, DEFAULT_RULES, FeatureRules, RidgeSettings
-from floorsmith.sources.bundles import Bundle, open_bundle, save_bundle
+from floorsmith.sources.bundles import Bundle, open_bundle, save_bundle, save_vocabulary
 from floorsmith.sources.tables import read_report
 
 logger = logging.getLogger(__name__)
@@ -126,17 +126,18 @@ def tune_penalty(
 
 
 def extend_vocabulary(
-    spark: SparkSession, feedback_paths: list[str], bundle_path: str, base_path: str | None = None
+    spark: SparkSession, feedback_paths: list[str], vocab_path: str, base_path: str | None = None
 ) -> DataFrame:
-    """Store the base policy with codes added for the page types and positions that it lacks.
+    """Add codes for the page types and positions that the base vocabulary lacks.
+
+    Stored codes stay as they are. The result becomes the next version in ``vocab_path``, which a
+    retraining can take as its base; keep that folder apart from the policy bundles.
 
-    Stored codes stay, so its weights remain valid; the next retraining learns the new ones.
     Returns the extended vocabulary with what the feedback says about each value.
     """
-    base = open_bundle(spark, base_path or bundle_path)
-    policy = base.policy()
+    base = open_bundle(spark, base_path or vocab_path)
     rows = clean_feedback(*[read_report(spark, path) for path in feedback_paths])
-    extended = pin(extend_feature_vocab(policy.feature_vocab, placement_counts(rows, base.rules)))
-    vocab = extended.select(*policy.feature_vocab.columns)
-    save_bundle(replace(policy, feature_vocab=vocab), bundle_path, base=base.path)
+    stored = base.feature_vocab()
+    extended = pin(extend_feature_vocab(stored, placement_counts(rows, base.rules)))
+    save_vocabulary(extended.select(*stored.columns), base.rules, vocab_path, base=base.path)
     return extended

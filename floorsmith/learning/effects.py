@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from floorsmith.functions.rewards import reward
 from floorsmith.numerics import conjugate_gradient
+from floorsmith.operators.encoding import collect_floors
 from floorsmith.plans.joins import broadcast_if_small
-from floorsmith.plans.materialize import SMALL_TABLE_ROWS, checkpoint, local_frame
+from floorsmith.plans.materialize import checkpoint, local_frame
 
 # Up to this many floors the system is formed in one pass; beyond, it is solved by iteration.
 MAX_DIRECT_FLOORS = 1000
@@ -73,10 +74,7 @@ def _floor_totals(cells: DataFrame) -> pd.DataFrame:
         F.sum(examples - examples / unit_weight * examples).alias("diagonal"),
         F.sum(F.col("reward_sum") - examples / unit_weight * F.col("unit_reward")).alias("target"),
     )
-    floors = totals.orderBy("upr").limit(SMALL_TABLE_ROWS + 1).toArrow().to_pandas()
-    if len(floors) > SMALL_TABLE_ROWS:
-        raise ValueError(f"more than {SMALL_TABLE_ROWS} floors; snap them to a price ladder first")
-    return floors
+    return collect_floors(totals)
 
 
 def _solve_floors(cells: DataFrame, floors: pd.DataFrame, penalty: float) -> np.ndarray:

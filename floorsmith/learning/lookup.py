@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from floorsmith.functions.calendar import period_start
 from floorsmith.functions.rewards import COST_SCALE, mean_order
-from floorsmith.operators.propensity import floor_cells
-from floorsmith.schema import CONTEXT, SLOT
+from floorsmith.operators.propensity import cell_totals
+from floorsmith.plans.keys import hash_led
+from floorsmith.schema import SLOT
 from floorsmith.settings import DEFAULT_RULES, FeatureRules
 
 
@@ -23,7 +24,7 @@ def best_floors(cells: DataFrame) -> DataFrame:
     preference = _preference(F.col("cost_units"), F.col("examples")).alias("preference")
     is_holiday = F.col("best.preference.is_holiday")
     return (
-        cells.groupBy(*SLOT)
+        cells.groupBy(*hash_led(*SLOT))
         .agg(
             F.min(F.struct(preference, "cost_units", "examples")).alias("best"),
             F.count_if(F.col("is_holiday") == 0).alias("ordinary_floors"),
@@ -51,17 +52,19 @@ def weekly_backtest(rows: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> Dat
     """
     week, examples, earned = F.col("week_start"), F.col("examples"), F.col("reward_sum")
     weekly = rows.withColumn("week_start", period_start(F.col("date"), "week"))
-    so_far = Window.partitionBy(*CONTEXT, "upr").orderBy(week)
+    slot = ["slot_hash", *SLOT]
+    so_far = Window.partitionBy(*slot, "is_holiday", "upr").orderBy(week)
     standings = (
-        floor_cells(weekly, rules, by=["week_start"])
-        .repartition(*SLOT)
+        cell_totals(weekly, rules, by=["week_start"])
+        .withColumn("slot_hash", hash_led(*SLOT)[0])
+        .repartition(*slot)
         .withColumns(
             {
                 "standing": _preference(
                     F.sum("cost_units").over(so_far), F.sum(examples).over(so_far)
                 ),
                 "stands_until": F.lead(week).over(so_far),
-                "slot_weeks": F.collect_set(week).over(Window.partitionBy(*SLOT)),
+                "slot_weeks": F.collect_set(week).over(Window.partitionBy(*slot)),
             }
         )
     )
@@ -73,7 +76,7 @@ def weekly_backtest(rows: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> Dat
     winner = F.min(F.when(F.col("judged_week") > week, F.col("standing")))
     judged = (
         standings.withColumn("judged_week", F.explode(involved))
-        .withColumn("pick", winner.over(Window.partitionBy(*SLOT, "judged_week"))["upr"])
+        .withColumn("pick", winner.over(Window.partitionBy(*slot, "judged_week"))["upr"])
         .where(F.col("judged_week") == week)
     )
     is_covered, is_match = F.isnotnull("pick"), F.col("pick") == F.col("upr")

@@ -8,15 +8,17 @@ unit, its hour, and the full context. A level without rows passes the coarser es
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floorsmith.numerics import as_list_array
 from floorsmith.operators.cleaning import rows_after
+from floorsmith.operators.encoding import collect_floors
 from floorsmith.operators.features import with_holiday_flag
-from floorsmith.operators.propensity import floor_cells
-from floorsmith.plans.joins import broadcast_if_small
-from floorsmith.plans.materialize import checkpoint, pin, spread
-from floorsmith.plans.ordering import with_rank
+from floorsmith.operators.propensity import cell_totals
+from floorsmith.plans.materialize import checkpoint
 from floorsmith.schema import CONTEXT
 from floorsmith.settings import DEFAULT_RULES, FeatureRules
 
@@ -38,56 +40,40 @@ def smoothed_probabilities(
 
     They are positive and sum to 1. Without cells there is nothing to predict, and no rows.
     """
-    totals = cells.groupBy("upr").agg(F.sum("examples").alias("floor_examples"))
-    floors = pin(with_rank(totals, ["upr"], "position"))
-    counts = F.sort_array(F.collect_list(F.struct("position", "floor_examples")))["floor_examples"]
-    shares = floors.agg(counts.alias("counts"), F.sum("floor_examples").alias("total")).select(
-        F.transform("counts", lambda count: count / F.col("total"))
-    )
-    placed = cells.join(broadcast_if_small(floors), "upr")
-
-    estimates = contexts
-    for number, level in enumerate(levels):
-        estimates = estimates.join(
-            _evidence(placed, level.keys, f"_level{number}"), level.keys, "left"
-        )
-    probabilities = shares.scalar()
-    estimates = spread(estimates).withColumn("probabilities", probabilities)
-    estimates = estimates.where(F.size("probabilities") > 0)
-    for number, level in enumerate(levels):
-        estimates = estimates.withColumn(
-            "probabilities", _shrunk(F.col(f"_level{number}"), level.prior_rows)
-        )
-    return estimates.select(*contexts.columns, "probabilities")
-
-
-def _evidence(placed: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Per key: its rows in ``total``, and ``counts`` by floor position."""
-    position = F.col("position").cast("int").alias("position")
-    counts = F.map_from_entries(F.collect_list(F.struct("position", "examples")))
-    return (
-        placed.groupBy(*keys, position)
-        .agg(F.sum("examples").alias("examples"))
-        .groupBy(*keys)
-        .agg(F.struct(F.sum("examples").alias("total"), counts.alias("counts")).alias(name))
-    )
-
-
-def _shrunk(evidence: Column, prior_rows: float) -> Column:
-    def posterior(prior: Column, position: Column) -> Column:
-        count = F.coalesce(F.try_element_at(evidence["counts"], position), F.lit(0))
-        return (count + prior_rows * prior) / (evidence["total"] + prior_rows)
-
-    return F.when(evidence.isNull(), F.col("probabilities")).otherwise(
-        F.transform("probabilities", posterior)
-    )
+    totals = collect_floors(cells.groupBy("upr").agg(F.sum("examples").alias("examples")))
+    floors = totals["upr"].to_numpy()
+    shares = (totals["examples"] / totals["examples"].sum()).to_numpy()
+    priors = [level.prior_rows for level in levels]
+
+    @F.arrow_udf("array<double>")
+    def estimate(*evidence: pa.Array) -> pa.Array:
+        table = np.tile(shares, (len(evidence[0]), 1))
+        for counts, prior_rows in zip(evidence, priors):
+            logged, examples = (field.to_numpy() for field in counts.flatten().flatten())
+            table *= prior_rows
+            table[counts.value_parent_indices().to_numpy(), floors.searchsorted(logged)] += examples
+            table /= table.sum(axis=1, keepdims=True)
+        return as_list_array(table)
+
+    names = [f"_level{number}" for number in range(len(levels))]
+    joined = contexts if len(floors) else contexts.limit(0)
+    for name, level in zip(names, levels):
+        joined = joined.join(_floor_counts(cells, level.keys, name), level.keys, "left")
+    return joined.select(*contexts.columns, estimate(*names).alias("probabilities"))
+
+
+def _floor_counts(cells: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Per key: a list of the floors it logged, each with its number of rows."""
+    if keys != CONTEXT:
+        cells = cells.groupBy(*keys, "upr").agg(F.sum("examples").alias("examples"))
+    return cells.groupBy(*keys).agg(F.collect_list(F.struct("upr", "examples")).alias(name))
 
 
 def predict_later_contexts(
     earlier: DataFrame, later: DataFrame, rules: FeatureRules = DEFAULT_RULES
 ) -> DataFrame:
     """Train on the earlier clean rows, and predict for the contexts of rows dated after them."""
-    cells = checkpoint(floor_cells(earlier, rules).select(*CONTEXT, "upr", "examples", "last_date"))
+    cells = checkpoint(cell_totals(earlier, rules).select(*CONTEXT, "upr", "examples", "last_date"))
     test_rows = with_holiday_flag(rows_after(later, cells), rules)
     return smoothed_probabilities(
         cells, test_rows.groupBy(*CONTEXT).agg(F.count("*").alias("test_rows"))

@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 
 from floorsmith.functions.rewards import reward
 from floorsmith.operators.features import with_holiday_flag
-from floorsmith.operators.propensity import floor_cells
+from floorsmith.operators.propensity import cell_totals
 from floorsmith.plans.joins import broadcast_if_small, join_lookup
 from floorsmith.plans.materialize import checkpoint, pin
 from floorsmith.schema import CONTEXT
 from floorsmith.settings import DEFAULT_RULES, FeatureRules
-from floorsmith.sources.bundles import write_tables
-from floorsmith.sources.tables import read_parquet, table_path
+from floorsmith.sources.tables import read_parquet, table_path, write_tables
 from floorsmith.sources.versions import Manifest, Versions
 
 PRIOR_ROWS = 5.0
@@ -99,7 +98,7 @@ def _factor(observed: Column, expected: Column) -> Column:
 def fit_reward_model(rows: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> RewardModel:
     """Fit the model to clean rows, in one pass over them."""
     cells = checkpoint(
-        floor_cells(rows, rules).select(*CONTEXT, "upr", "examples", "reward_sum", "last_date")
+        cell_totals(rows, rules).select(*CONTEXT, "upr", "examples", "reward_sum", "last_date")
     )
     mean = F.sum("reward_sum") / F.sum("examples")
     mean_reward, last_date = cells.agg(mean, F.max("last_date").cast("string")).first()

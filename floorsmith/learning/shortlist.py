@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from floorsmith.numerics import SCORE_SCALE
 from floorsmith.operators.scoring import with_scores
-from floorsmith.plans.materialize import checkpoint, local_frame
+from floorsmith.plans.materialize import checkpoint, local_frame, with_computed_once
 from floorsmith.plans.ordering import with_rank
 from floorsmith.policy import Policy
 
@@ -58,7 +58,7 @@ def _best_addition(scored: DataFrame, listed: list[int]) -> tuple[int, int]:
     """The position of the action to list next, and the exact change it makes to the total."""
     listed_scores = ", ".join(f"scores[{position}]" for position in listed) or "0D"
     best = (
-        scored.selectExpr("*", f"explode(array(array_min(array({listed_scores})))) AS current")
+        with_computed_once(scored, "current", F.expr(f"array_min(array({listed_scores}))"))
         .selectExpr("requests", "current", "posexplode(scores) AS (position, score)")
         .selectExpr("requests", "position", "score - current AS change")
         .where("change < 0" if listed else "true")

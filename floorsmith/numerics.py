@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -17,6 +18,11 @@ SCORE_SCALE = 1e9
 MAX_DENSE_TERMS = 2000
 
 
+def as_list_array(table: np.ndarray) -> pa.ListArray:
+    """A matrix as an Arrow column with one list per row."""
+    return pa.ListArray.from_arrays(np.arange(len(table) + 1) * table.shape[1], table.ravel())
+
+
 class WeightMatrices:
     """A policy's weights as one matrix per feature, with a row per code and a column per action.
 

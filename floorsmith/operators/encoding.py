@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorsmith.operators.features import with_placement, with_slot_features
 from floorsmith.plans.joins import broadcast_if_small
-from floorsmith.plans.materialize import pin
+from floorsmith.plans.materialize import fetch_if_small, pin
 from floorsmith.plans.ordering import with_rank
 from floorsmith.schema import PLACEMENT_FEATURES, UNKNOWN_CODE
 from floorsmith.settings import DEFAULT_RULES, FeatureRules
@@ -40,6 +41,14 @@ def fit_action_vocab(rows: DataFrame) -> DataFrame:
     return pin(with_rank(rows.select("upr").distinct(), ["upr"], "action").select("action", "upr"))
 
 
+def collect_floors(per_floor: DataFrame) -> pd.DataFrame:
+    """A table with one row per floor, in ascending order, for models with a parameter per floor."""
+    floors = fetch_if_small(per_floor)
+    if floors is None:
+        raise ValueError("too many distinct floors for this model; snap them to a price ladder")
+    return floors.sort_by("upr").to_pandas()
+
+
 def encode_features(
     rows: DataFrame,
     vocab: DataFrame,

@@ -23,13 +23,17 @@ def with_weekend_flag(rows: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> D
 
 def with_placement(rows: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
     """Add the texts ``page_type`` and ``ad_position``, parsed from the ``adunit``."""
-    adunit = F.col("adunit")
-    return rows.withColumns(
-        {
-            "page_type": adunits.page_type(adunit, rules.page_prefixes),
-            "ad_position": adunits.ad_position(adunit, rules.ad_positions),
-        }
-    )
+    adunit, segments = F.col("adunit"), F.col("_segments")
+    pieces = {
+        "_segments": adunits.segment_count(adunit),
+        "page_type": adunits.segment_from_end(adunit, 2),
+        "ad_position": adunits.segment_from_end(adunit, 1),
+    }
+    checked = {
+        "page_type": adunits.page_type(F.col("page_type"), segments, rules.page_prefixes),
+        "ad_position": adunits.ad_position(F.col("ad_position"), segments, rules.ad_positions),
+    }
+    return rows.withColumns(pieces).withColumns(checked).drop("_segments")
 
 
 def with_slot_features(rows: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:

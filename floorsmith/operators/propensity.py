@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from floorsmith.functions.rewards import cost_units, reward
 from floorsmith.operators.features import with_holiday_flag
 from floorsmith.plans.joins import salted_join
+from floorsmith.plans.keys import hash_led
 from floorsmith.schema import CONTEXT
 from floorsmith.settings import DEFAULT_RULES, FeatureRules
 
@@ -73,12 +74,13 @@ def weigh_cells(totals: DataFrame, by: Sequence[str] = (), is_split: bool = Fals
 
     ``is_split`` says that extra features divide a context and floor into several cells.
     """
+    context = hash_led(*by, *CONTEXT)
     examples = floor_examples = F.col("examples")
     if is_split:
-        floor_examples = F.sum(examples).over(Window.partitionBy(*by, *CONTEXT, "upr"))
+        floor_examples = F.sum(examples).over(Window.partitionBy(*context, "upr"))
     importance = examples / floor_examples * F.col("context_examples")
     return totals.withColumn(
-        "context_examples", F.sum(examples).over(Window.partitionBy(*by, *CONTEXT))
+        "context_examples", F.sum(examples).over(Window.partitionBy(*context))
     ).withColumns(
         {
             "action_probability": floor_examples / F.col("context_examples"),
@@ -101,5 +103,5 @@ def with_propensity(rows: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> Dat
 def with_context_share(counts: DataFrame) -> DataFrame:
     """Add ``context_rows`` and ``action_probability`` to the ``action_rows`` of each cell."""
     return counts.withColumn(
-        "context_rows", F.sum("action_rows").over(Window.partitionBy(*CONTEXT))
+        "context_rows", F.sum("action_rows").over(Window.partitionBy(*hash_led(*CONTEXT)))
     ).withColumn("action_probability", F.col("action_rows") / F.col("context_rows"))

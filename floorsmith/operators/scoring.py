@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorsmith.functions.terms import INTERCEPT_TERM, row_terms, term_range
-from floorsmith.numerics import SCORE_SCALE, WeightMatrices
+from floorsmith.numerics import SCORE_SCALE, WeightMatrices, as_list_array
 from floorsmith.plans.concurrency import side_by_side
 from floorsmith.plans.joins import broadcast_if_small
 from floorsmith.plans.materialize import fetch_if_small, pin, spread
@@ -64,8 +64,7 @@ def with_scores(combinations: DataFrame, policy: Policy) -> DataFrame:
     # Spark has no vector addition, and its array lambdas are interpreted element by element.
     @F.arrow_udf("array<double>")
     def scores(*codes: pa.Array) -> pa.Array:
-        table = matrices.scores([column.to_numpy() for column in codes])
-        return pa.ListArray.from_arrays(np.arange(0, table.size + 1, table.shape[1]), table.ravel())
+        return as_list_array(matrices.scores([column.to_numpy() for column in codes]))
 
     return spread(combinations).withColumn("scores", scores(*features))
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floorsmith.plans.keys import hash_led
 from floorsmith.plans.materialize import pin
 
 ROWS_PER_SALT = 250_000
@@ -36,9 +37,11 @@ def salted_join(
         .limit(MAX_SALTED_KEYS)
     )
     salt = F.coalesce(F.pmod(F.xxhash64(*rows.columns), "_salts"), F.lit(0))
-    salted_rows = rows.join(F.broadcast(hot_keys), list(keys), "left").withColumn("_salt", salt)
+    salted = rows.join(F.broadcast(hot_keys), list(keys), "left").withColumn("_salt", salt)
     copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted_rows.join(copies, [*keys, "_salt"], how).drop("_salt", "_salts")
+    key_hash, *salted_keys = hash_led(*keys, "_salt")
+    left, right = (side.withColumn("_hash", key_hash) for side in (salted, copies))
+    return left.join(right, ["_hash", *salted_keys], how).drop("_hash", "_salt", "_salts")
 
 
 def join_lookup(

@@ -6,7 +6,8 @@ import uuid
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # A table within both limits is small: it may be held in the plan and broadcast.
@@ -79,3 +80,12 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution sizes partitions by bytes and would leave such a table to one task.
     """
     return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def with_computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a costly value.
+
+    Spark copies a projected expression into every filter and loop that uses it, but leaves the
+    output of a generator alone.
+    """
+    return frame.withColumn(name, F.explode(F.array(value)))

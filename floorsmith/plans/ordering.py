@@ -18,44 +18,39 @@ def with_rank(
 ) -> DataFrame:
     """Add ``name``: the row's position from 0 in its group. Keys must be unique and not null."""
     frame = pin(frame)
-    blocks = _in_blocks(frame, [*by, *order])
     rank = F.row_number().over(Window.partitionBy(*by, "_block").orderBy(*order)).cast("bigint") - 1
-    if not frame.isLocal():
-        earlier = Window.partitionBy(*by).orderBy("_block")
-        offsets = (
-            blocks.groupBy(*by, "_block")
-            .agg(F.count("*").alias("_rows"))
-            .withColumn("_offset", F.sum("_rows").over(earlier) - F.col("_rows"))
-        )
-        blocks = blocks.join(offsets, [*by, "_block"])
-        rank += F.col("_offset")
-    return blocks.select(*frame.columns, rank.alias(name))
+    if frame.isLocal():
+        blocks = frame.coalesce(1).withColumn("_block", F.spark_partition_id())
+        return blocks.select(*frame.columns, rank.alias(name))
+    blocks = _in_blocks(frame, [*by, *order])
+    through = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_block"))
+    offsets = (
+        blocks.groupBy(*by, "_block")
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_offset", through - F.col("_rows"))
+    )
+    return blocks.join(offsets, [*by, "_block"]).select(
+        *frame.columns, (rank + F.col("_offset")).alias(name)
+    )
 
 
 def with_previous(
     frame: DataFrame, order: Sequence[str], name: str, by: Sequence[str]
 ) -> DataFrame:
     """Add ``name``: a struct of the ``order`` columns of the group's previous row, or null."""
-    frame = pin(frame)
     blocks = _in_blocks(frame, [*by, *order])
+    handovers = (
+        blocks.groupBy(*by, "_block")
+        .agg(F.max(F.struct(*order)).alias("_last"))
+        .withColumn("_before", F.lag("_last").over(Window.partitionBy(*by).orderBy("_block")))
+    )
     previous = F.lag(F.struct(*order)).over(Window.partitionBy(*by, "_block").orderBy(*order))
-    if not frame.isLocal():
-        earlier = Window.partitionBy(*by).orderBy("_block")
-        handovers = (
-            blocks.groupBy(*by, "_block")
-            .agg(F.max(F.struct(*order)).alias("_last"))
-            .withColumn("_before", F.lag("_last").over(earlier))
-        )
-        blocks = blocks.join(handovers, [*by, "_block"])
-        previous = F.coalesce(previous, "_before")
-    return blocks.select(*frame.columns, previous.alias(name))
-
-
-def _in_blocks(pinned: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``_block``, which never falls along the order. A small table is a single block."""
-    if pinned.isLocal():
-        return pinned.coalesce(1).withColumn("_block", F.spark_partition_id())
-    # Range bounds are sampled anew on every evaluation, so the blocks are fixed before use.
-    return checkpoint(
-        pinned.repartitionByRange(*order).withColumn("_block", F.spark_partition_id())
+    return blocks.join(handovers, [*by, "_block"]).select(
+        *frame.columns, F.coalesce(previous, "_before").alias(name)
     )
+
+
+def _in_blocks(frame: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``_block``, a number that never falls along the order."""
+    # Range bounds are sampled anew on every evaluation, so the blocks are fixed before use.
+    return checkpoint(frame.repartitionByRange(*order).withColumn("_block", F.spark_partition_id()))

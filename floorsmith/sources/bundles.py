@@ -7,18 +7,16 @@ training run's floors or applied to features derived by other rules.
 import logging
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from floorsmith import schema
-from floorsmith.plans.concurrency import side_by_side
 from floorsmith.plans.materialize import pin
 from floorsmith.policy import Policy
 from floorsmith.settings import FeatureRules
 from floorsmith.sources.storage import Storage
-from floorsmith.sources.tables import read_parquet, table_path
+from floorsmith.sources.tables import read_parquet, table_path, write_tables
 from floorsmith.sources.versions import Manifest, Versions, version_number
 
 logger = logging.getLogger(__name__)
@@ -79,27 +77,29 @@ class Bundle:
         return read_parquet(self.spark, [table_path(self.path, name)], columns)
 
 
-def write_tables(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> None:
-    """Write named Parquet tables into a new folder; a local relation goes into a single file."""
-
-    def write(name: str, table: DataFrame) -> None:
-        (table.coalesce(1) if table.isLocal() else table).write.parquet(table_path(folder, name))
-
-    side_by_side(spark, *[partial(write, name, table) for name, table in tables.items()])
-
-
 def save_bundle(policy: Policy, folder: str, **details: Any) -> Bundle:
     """Store the policy as the folder's next version, with the details in its manifest."""
-    spark = policy.weights.sparkSession
     tables = {
         "policy_weights": policy.weights,
         "feature_vocab": policy.feature_vocab,
         "action_vocab": policy.action_vocab,
     }
+    return _add_version(tables, policy.rules, folder, details)
+
+
+def save_vocabulary(vocab: DataFrame, rules: FeatureRules, folder: str, **details: Any) -> Bundle:
+    """Store a feature vocabulary alone as the folder's next version, for a refit to build on."""
+    return _add_version({"feature_vocab": vocab}, rules, folder, details)
+
+
+def _add_version(
+    tables: Mapping[str, DataFrame], rules: FeatureRules, folder: str, details: Manifest
+) -> Bundle:
+    spark = tables["feature_vocab"].sparkSession
 
     def write(path: str) -> Manifest:
         write_tables(spark, path, tables)
-        return {"rules": asdict(policy.rules), **details}
+        return {"rules": asdict(rules), **details}
 
     version = Versions(spark, folder).add(write)
     logger.info("Wrote %s", ", ".join(table_path(version.path, name) for name in tables))

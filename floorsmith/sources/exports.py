@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floorsmith.functions.csv_lines import header_names, report_positions
+from floorsmith.plans.materialize import with_computed_once
 
 LINE_COLUMNS = ["file_name", "line_no", "text", "names", "positions"]
 
@@ -66,8 +67,8 @@ def lines_of_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _with_header(frame: DataFrame) -> DataFrame:
-    named = frame.withColumn("names", header_names(F.col("header")))
-    return named.withColumn("positions", report_positions(F.col("names")))
+    named = with_computed_once(frame, "names", header_names(F.col("header")))
+    return with_computed_once(named, "positions", report_positions(F.col("names")))
 
 
 def _without_blanks(lines: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
-"""Reading reports and tables."""
+"""Reading reports, and reading and writing plain Parquet tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from floorsmith.plans.concurrency import side_by_side
 from floorsmith.plans.materialize import local_frame
 from floorsmith.sources.storage import Storage
 
@@ -27,6 +29,15 @@ def read_parquet(spark: SparkSession, paths: Sequence[str], schema: str) -> Data
     return spark.read.schema(schema).parquet(*paths)
 
 
+def write_tables(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> None:
+    """Write named Parquet tables into a new folder; a local relation goes into a single file."""
+
+    def write(name: str, table: DataFrame) -> None:
+        (table.coalesce(1) if table.isLocal() else table).write.parquet(table_path(folder, name))
+
+    side_by_side(spark, *[partial(write, name, table) for name, table in tables.items()])
+
+
 def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
     """A header CSV file or folder; every column is a string unless types are inferred.
 

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from floorsmith.cli import main
+from floorsmith.sources.bundles import open_bundle
 from tests.awkward_tables import GOOD_LINE, HEADER, HOT_UNIT
 
 
@@ -41,6 +42,14 @@ def test_a_policy_with_extra_features_can_publish_and_is_checked(run):
     assert run("validate --bundles @bundles", status=1) == {"problems": {"unweighted_code": 31}}
 
 
+def test_retraining_builds_on_an_extended_vocabulary(run, spark, sample_dir):
+    logs = "--earlier @in --new @in"
+    assert run(f"extend-vocabulary {logs} --base {sample_dir} --output @vocab") == {"added": 1}
+    retrained = run(f"retrain {logs} --base @vocab --bundles @bundles")
+    weights = open_bundle(spark, retrained["bundle"]).described_weights()
+    assert weights.where("feature = 'page_type'").first().value == "AT_cars"
+
+
 def test_ingest_and_merge_twice(run):
     for _ in range(2):
         assert run("ingest --exports @in --output @store") == {

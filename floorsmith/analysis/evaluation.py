@@ -21,6 +21,7 @@ from floorsmith.operators.features import with_holiday_flag, with_placement
 from floorsmith.operators.pricing import price_slots
 from floorsmith.operators.propensity import floor_cells
 from floorsmith.operators.scoring import predict_own_floor
+from floorsmith.plans.concurrency import side_by_side
 from floorsmith.plans.joins import broadcast_if_small
 from floorsmith.plans.materialize import checkpoint, spread
 from floorsmith.policy import Policy
@@ -124,7 +125,7 @@ def gain_interval(
     is_original = resample == 0
     summed = ["examples", "matches", "reward_sum", "matched_importance", "matched_reward"]
     gains = (
-        spread(_picked_cells(rows, policy).groupBy("adunit", "day").agg(*_totals()))
+        spread(_picked_cells(rows, policy).groupBy("adunit", "day").agg(*_totals()), "adunit")
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
         .withColumn("draw", uniform(seed, "adunit", resample))
         .withColumn("copies", F.when(is_original, 1).otherwise(unit_poisson(F.col("draw"))))
@@ -177,10 +178,12 @@ def compare_challengers(earlier: DataFrame, later: DataFrame, stored: Policy) ->
     vocab, rules = stored.feature_vocab, stored.rules
     history = checkpoint(floor_cells(earlier, rules))
     pools = pool_cells(encode_slots(history, vocab, rules), rules.features)
-    refitted = as_policy(fit_weights(pools, rules.features), vocab, rules)
+    refitted, test = side_by_side(
+        earlier.sparkSession,
+        lambda: as_policy(fit_weights(pools, rules.features), vocab, rules),
+        lambda: checkpoint(floor_cells(rows_after(later, history), rules)),
+    )
     lookup = best_floors(history).select(*SLOT, F.col("upr").alias("pick"))
-
-    test = checkpoint(floor_cells(rows_after(later, history), rules))
     picks = {
         "stored": price_slots(test, stored, floor="pick"),
         "refitted": price_slots(test, refitted, floor="pick"),

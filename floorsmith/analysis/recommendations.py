@@ -133,7 +133,7 @@ def coming_week(requests: DataFrame, policy: Policy) -> DataFrame:
     )
     last_date = units.agg(F.max("last_date")).scalar()
     grid = (
-        spread(units.select("adunit"))
+        spread(units.select("adunit"), F.xxhash64("adunit"))
         .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(DAYS))))
         .withColumn("date", F.date_add(last_date, "ahead"))
         .withColumn("day", F.weekday("date"))

@@ -14,9 +14,6 @@ from floorsmith.schema import FEEDBACK_COLUMNS
 _FIELD = r'(?>"(?:[^"]++|"")*+"|[^",]*+)'
 _LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 
-# From narrow to wide: each type can hold the values of those before it.
-FIELD_TYPES = ["empty", "integer", "double", "string"]
-
 
 def split_fields(line: Column) -> Column:
     """The line's fields, unquoted; null if the line is misquoted."""
@@ -46,13 +43,12 @@ def report_positions(names: Column) -> Column:
     return F.when(named_once, positions)
 
 
-def narrowest_type(name: str) -> Column:
-    """The index in :data:`FIELD_TYPES` of the first type that fits the column's text."""
+def type_tests(name: str) -> dict[str, Column]:
+    """Whether the column's text fits each type that is narrower than string, narrowest first."""
     field = F.col(name)
-    is_double = is_finite(parse_number(name)) | F.trim(field).isin("NaN", "Infinity", "-Infinity")
-    return (
-        F.when(field == "", FIELD_TYPES.index("empty"))
-        .when(field.rlike(r"^ *+[+-]?[0-9]++ *+\z"), FIELD_TYPES.index("integer"))
-        .when(is_double, FIELD_TYPES.index("double"))
-        .otherwise(FIELD_TYPES.index("string"))
-    )
+    is_special = F.trim(field).isin("NaN", "Infinity", "-Infinity")
+    return {
+        "empty": field == "",
+        "integer": field.rlike(r"^ *+[+-]?[0-9]++ *+\z"),
+        "double": F.coalesce(is_finite(parse_number(name)), is_special),
+    }

@@ -1,5 +1,7 @@
 """Loading CSV exports into a typed feedback table, a quarantine and a per-file load record."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,26 +40,27 @@ class ExportStore:
 
     def feedback(self) -> DataFrame:
         """The typed rows of the lines that were ``ok``, with their file and line number."""
-        return self._lines("feedback", _LINES).drop("status")
+        return self._read("feedback", _LINES).drop("status")
 
     def quarantine(self) -> DataFrame:
         """All other lines, with their ``status``, their ``text`` and any values that were read."""
-        return self._lines("quarantine", f"{_LINES}, text string")
+        return self._read("quarantine", f"{_LINES}, text string")
 
     def lines(self) -> DataFrame:
         """Every loaded line after a header, accepted or not, with its status and values."""
-        return self._lines("feedback", _LINES).unionByName(self._lines("quarantine", _LINES))
+        return self._read("feedback", _LINES).unionByName(self._read("quarantine", _LINES))
 
     def load_record(self) -> DataFrame:
         """One row per loaded file, with the state of its header and its line counts."""
-        paths = [f"{load.path}/files" for load in self._loads]
-        return read_parquet(self._spark, paths, _LOAD_RECORD)
+        return self._read("files", _LOAD_RECORD)
 
-    def _lines(self, table: str, schema: str) -> DataFrame:
-        loads = [load for load in self._loads if table in load.manifest["tables"]]
-        return read_parquet(
-            self._spark, [f"{load.path}/lines/table={table}" for load in loads], schema
-        )
+    def _folders(self) -> dict[str, list[str]]:
+        """The folders that make up each table."""
+        latest = self._loads.latest()
+        return defaultdict(list, latest.manifest["tables"] if latest else {})
+
+    def _read(self, table: str, schema: str) -> DataFrame:
+        return read_parquet(self._spark, self._loads.resolve(self._folders()[table]), schema)
 
     def _load(self, lines: DataFrame) -> None:
         is_ok = F.col("status") == "ok"
@@ -71,6 +74,12 @@ class ExportStore:
             routed.write.partitionBy("table").parquet(f"{path}/lines")
             written = read_parquet(self._spark, [f"{path}/lines"], _LINES)
             load_record(written).write.parquet(f"{path}/files")
-            return {"tables": Storage(self._spark).partition_values(f"{path}/lines", "table")}
+
+            tables, load = self._folders(), self._loads.relative(path)
+            tables["files"].append(f"{load}/files")
+            for name in Storage(self._spark).partition_values(f"{path}/lines", "table"):
+                tables[name].append(f"{load}/lines/table={name}")
+            # The schema and parts let other jobs read the store's folder as a feedback report.
+            return {"tables": tables, "schema": FEEDBACK, "parts": {"all": tables["feedback"]}}
 
         self._loads.add(write)

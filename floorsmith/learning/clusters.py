@@ -1,5 +1,7 @@
 """Grouping ad units by the daily rhythm of their reward."""
 
+import math
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -13,6 +15,7 @@ from floorsmith.schema import HOURS
 
 _MAX_ITERATIONS = 300
 _MAX_STARTS = 10
+_PROFILES_PER_TASK = 50_000
 
 
 def hourly_profiles(rows: DataFrame) -> DataFrame:
@@ -41,8 +44,7 @@ def hourly_profiles(rows: DataFrame) -> DataFrame:
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
     """Add each profile's k-means ``cluster`` and its squared ``distance`` to the cluster's mean."""
-    # The starting centres are sampled by position, so a fixed order makes reruns agree.
-    points = checkpoint(profiles.sortWithinPartitions("adunit"))
+    points = checkpoint(profiles)
     distinct = pin(points.select("profile").distinct().limit(clusters + 1))
     if distinct.count() <= clusters:
         numbered = with_rank(distinct, ["profile"], "rank").selectExpr(
@@ -64,12 +66,15 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> D
 
 def _fit(vectors: DataFrame, clusters: int, seed: int) -> KMeansModel:
     """Run k-means to convergence, starting afresh if a cluster ends up empty."""
+    # Starting centres are sampled by position, so reruns agree only if the layout is fixed.
+    tasks = math.ceil(vectors.count() / _PROFILES_PER_TASK)
+    laid_out = checkpoint(vectors.repartition(tasks, "adunit").sortWithinPartitions("adunit"))
     # A sampling step per cluster finds enough distinct centres even among many equal profiles.
     kmeans = KMeans(
         predictionCol="cluster", k=clusters, initSteps=clusters, maxIter=_MAX_ITERATIONS
     )
     for start in range(_MAX_STARTS):
-        model = kmeans.setSeed(seed + start).fit(vectors)
+        model = kmeans.setSeed(seed + start).fit(laid_out)
         if all(model.summary.clusterSizes):
             return model
     raise ArithmeticError(f"k-means left a cluster empty in each of {_MAX_STARTS} starts")

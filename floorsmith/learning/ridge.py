@@ -9,7 +9,7 @@ vocabulary but not on the number of rows. Only those reach Python, one floor per
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations_with_replacement
+from itertools import combinations
 from typing import NamedTuple
 
 import pandas as pd
@@ -82,12 +82,11 @@ def with_weighted_cost(sums: DataFrame) -> DataFrame:
 def normal_equations(
     pools: DataFrame, features: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """The upper triangle of each floor's normal equations, as sums per ``row`` and ``col`` term."""
+    """Each floor's normal equations, as sums for every two terms that occur in a row together."""
     terms = row_terms(features)
-    entries = ", ".join(
-        f"struct({row} AS row, {col} AS col)"
-        for row, col in combinations_with_replacement(terms, 2)
-    )
+    intercept = next(iter(terms))
+    pairs = [(intercept, intercept), *combinations(terms, 2)]
+    entries = ", ".join(f"struct({row} AS row, {col} AS col)" for row, col in pairs)
     summed = ["examples", "importance", "weighted_whole", "weighted_fraction", "weighted_squares"]
     return with_weighted_cost(
         pools.withColumns(terms)

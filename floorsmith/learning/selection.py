@@ -14,6 +14,7 @@ from floorsmith.functions.rewards import COST_SCALE
 from floorsmith.learning.ridge import Variant, as_policy, fit_variants, training_pools
 from floorsmith.operators.cleaning import rows_after
 from floorsmith.operators.scoring import sum_weights
+from floorsmith.plans.concurrency import side_by_side
 from floorsmith.plans.materialize import checkpoint, pin
 from floorsmith.policy import Policy
 from floorsmith.settings import DEFAULT_RIDGE, DEFAULT_RULES, FeatureRules
@@ -84,8 +85,11 @@ def _compare(
     """The variants' weights, as ``weight_0`` and so on, and a row of errors for each."""
     names = [f"weight_{number}" for number in range(len(variants))]
     train = checkpoint(training_pools(earlier, vocab, rules))
-    weights = fit_variants(train, rules.features, dict(zip(names, variants)))
-    test = training_pools(rows_after(later, train), vocab, rules)
+    weights, test = side_by_side(
+        earlier.sparkSession,
+        lambda: fit_variants(train, rules.features, dict(zip(names, variants))),
+        lambda: checkpoint(training_pools(rows_after(later, train), vocab, rules)),
+    )
     test = test.join(weights.select("upr").distinct(), "upr", "left_semi")
     pools = train.withColumn("is_test", F.lit(False)).unionByName(
         test.withColumn("is_test", F.lit(True))

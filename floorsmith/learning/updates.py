@@ -44,7 +44,7 @@ def warm_start(pools: DataFrame, policy: Policy, stiffness: float = WARM_START_S
 
     def solve(entries: pd.DataFrame) -> pd.DataFrame:
         equations = NormalEquations(entries)
-        start = entries.groupby("row")["start"].first().to_numpy()
+        start = entries.groupby("col")["start"].first().to_numpy()
         return pd.DataFrame(
             {
                 "upr": entries["upr"].iat[0],
@@ -72,7 +72,7 @@ def learn_online(
     """
 
     def run_steps(entries: pd.DataFrame) -> pd.DataFrame:
-        start = entries.groupby("row")["start"].first()
+        start = entries.groupby("col")["start"].first()
         terms, initial = start.index.to_numpy(), start.to_numpy()
         weights, examples = initial.copy(), np.zeros(len(terms), np.int64)
         losses = []
@@ -93,7 +93,7 @@ def learn_online(
         )
 
     loss_columns = "examples bigint, importance double, error double, initial_error double"
-    entries = normal_equations(pools, policy.rules.features, by=["step"])
+    entries = normal_equations(spread(pools, "step", "upr"), policy.rules.features, by=["step"])
     floors = checkpoint(
         _with_start_weights(entries, policy)
         .groupBy("upr")
@@ -111,9 +111,9 @@ def learn_online(
 
 
 def _with_start_weights(entries: DataFrame, policy: Policy) -> DataFrame:
-    """Add ``start``, the current weight of each entry's ``row`` term, and spread the floors."""
-    current = broadcast_if_small(policy.floor_weights()).withColumnRenamed("term", "row")
-    started = entries.join(current, ["upr", "row"], "left")
+    """Add ``start``, the current weight of each entry's ``col`` term, and spread the floors."""
+    current = broadcast_if_small(policy.floor_weights()).withColumnRenamed("term", "col")
+    started = entries.join(current, ["upr", "col"], "left")
     return spread(started.withColumn("start", F.zeroifnull("weight")).drop("weight"), "upr")
 
 

@@ -36,7 +36,7 @@ class WeightMatrices:
         self.codes = codes
         self._intercepts, *self._matrices = (
             weights[weights["feature"] == feature]
-            .pivot(index="code", columns="action", values="weight")
+            .pivot_table("weight", index="code", columns="action", aggfunc="sum")
             .reindex(index=known, columns=self.actions)
             .to_numpy(float, na_value=0.0)
             .copy(order="C")
@@ -73,26 +73,27 @@ class WeightMatrices:
 class NormalEquations:
     """``X'WX`` and ``X'Wy`` of one weighted least-squares problem, from sparse entries.
 
-    ``entries`` has a row per pair of terms in the upper triangle: ``row``, ``col``,
-    ``importance``, ``weighted_cost`` and ``examples``.
+    ``entries`` has the summed ``importance``, ``weighted_cost`` and ``examples`` of the rows that
+    have both the terms ``row`` and ``col``, with ``row`` the lower one. Every row has term 0, the
+    intercept, so the entries of row 0 are each term's own sums and double as the diagonal.
     """
 
     def __init__(self, entries: pd.DataFrame):
-        row, col = entries["row"].to_numpy(), entries["col"].to_numpy()
+        row, col, values = (entries[name].to_numpy() for name in ("row", "col", "importance"))
         order = np.lexsort((col, row))
-        on, off = order[row[order] == col[order]], order[row[order] != col[order]]
-        self.terms = row[on]
-        self.examples = entries["examples"].to_numpy()[on]
-        self.target = entries["weighted_cost"].to_numpy()[on]
-        values = entries["importance"].to_numpy()
-        self.diagonal = values[on]
-        self._rows = np.searchsorted(self.terms, np.concatenate([row[order], col[off]]))
-        self._cols = np.searchsorted(self.terms, np.concatenate([col[order], row[off]]))
-        self._values = np.concatenate([values[order], values[off]])
+        own, pairs = order[row[order] == 0], order[row[order] != col[order]]
+        self.terms = col[own]
+        self.examples = entries["examples"].to_numpy()[own]
+        self.target = entries["weighted_cost"].to_numpy()[own]
+        self.diagonal = values[own]
+        self._rows = np.searchsorted(self.terms, np.concatenate([row[pairs], col[pairs]]))
+        self._cols = np.roll(self._rows, len(pairs))
+        self._values = np.tile(values[pairs], 2)
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """``X'WX`` times a vector of weights."""
-        return np.bincount(self._rows, self._values * weights[self._cols], len(self.terms))
+        products = self._values * weights[self._cols]
+        return self.diagonal * weights + np.bincount(self._rows, products, len(self.terms))
 
     def solve(
         self, target: np.ndarray, penalties: np.ndarray, used: np.ndarray | None = None
@@ -106,8 +107,8 @@ class NormalEquations:
                 used * target,
                 self.diagonal + penalties,
             )
-        matrix = np.diag(penalties.astype(float))
-        matrix[self._rows, self._cols] += self._values
+        matrix = np.diag(self.diagonal + penalties)
+        matrix[self._rows, self._cols] = self._values
         weights = np.zeros(size)
         weights[used] = np.linalg.solve(matrix[np.ix_(used, used)], target[used])
         return weights

@@ -6,7 +6,7 @@ These operators take the line table made by :mod:`floorsmith.sources.exports`.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorsmith.functions.csv_lines import FIELD_TYPES, narrowest_type, split_fields
+from floorsmith.functions.csv_lines import split_fields, type_tests
 from floorsmith.operators.cleaning import all_present, parse_report
 from floorsmith.schema import FEEDBACK_COLUMNS
 
@@ -67,7 +67,10 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     """
     is_data = F.col("line_no") > 1
     is_empty = F.col("field") == ""
-    widest = F.max(F.when(is_data, narrowest_type("field")).otherwise(0))
+    fitting_types = [
+        F.when(F.bool_and(~is_data | is_empty | fits), name)
+        for name, fits in type_tests("field").items()
+    ]
     return (
         lines.withColumn("fields", split_fields(F.col("text")))
         .select(
@@ -82,7 +85,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
             F.get("names", "index").alias("column_name"),
         )
         .agg(
-            F.get(F.lit(FIELD_TYPES), widest).alias("inferred_type"),
+            F.coalesce(*fitting_types, F.lit("string")).alias("inferred_type"),
             F.count_if(is_data & ~is_empty).alias("present"),
             F.count_if(is_data & is_empty).alias("missing"),
         )

@@ -66,7 +66,7 @@ def with_scores(combinations: DataFrame, policy: Policy) -> DataFrame:
     def scores(*codes: pa.Array) -> pa.Array:
         return as_list_array(matrices.scores([column.to_numpy() for column in codes]))
 
-    return spread(combinations).withColumn("scores", scores(*features))
+    return spread(combinations, F.xxhash64(*features)).withColumn("scores", scores(*features))
 
 
 def joined_scores(combinations: DataFrame, policy: Policy) -> DataFrame:

@@ -74,10 +74,11 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.table(dict(zip(struct.names, map(list, columns)))), struct)
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
+def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
     """Give every core a share of a table whose rows are few but costly to process.
 
-    Adaptive execution sizes partitions by bytes and would leave such a table to one task.
+    Adaptive execution sizes partitions by bytes and would leave such a table to one task. Right
+    after grouping by the same keys, pass their hash, or Spark skips the step as redundant.
     """
     return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
 

@@ -11,7 +11,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Reports compress to a few bytes per row, so even a small file deserves several tasks.
     "spark.sql.files.openCostInBytes": str(512 << 10),
-    # Recording a call site for every column expression triples the time to build a plan.
+    # The jobs have many stages in common, which can then share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Recording a call site for every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

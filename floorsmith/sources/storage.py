@@ -35,6 +35,11 @@ class Storage:
         system, location = self._locate(path)
         return system.isDirectory(location)
 
+    def matches(self, pattern: str) -> bool:
+        """Whether any path matches the glob pattern."""
+        system, location = self._locate(pattern)
+        return bool(system.globStatus(location))
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         system, location = self._locate(folder)

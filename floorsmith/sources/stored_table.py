@@ -1,23 +1,27 @@
 """A partitioned Parquet table whose changes take effect all at once or not at all.
 
-A change writes only the partitions it touches, as a new version whose manifest says which
-versions now make up each partition.
+Overwriting partitions in place would leave a stopped job's table half old and half new. Here a
+change writes the partitions it touches as a new version, whose manifest lists the folders that now
+make up each partition.
 """
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from floorsmith.plans.joins import unseen_rows
+from floorsmith.plans.joins import overlay, unseen_rows
 from floorsmith.plans.materialize import checkpoint
 from floorsmith.sources.storage import Storage
 from floorsmith.sources.tables import read_parquet
-from floorsmith.sources.versions import Manifest, Version, Versions, version_number
+from floorsmith.sources.versions import Manifest, Version, Versions
 
-Parts = Mapping[str, list[int]]
+# A partition that appends have split into more folders than this is rewritten as one.
+MAX_FOLDERS_PER_PARTITION = 32
+
+Parts = Mapping[str, list[str]]
 
 
 class StoredTable:
@@ -39,9 +43,8 @@ class StoredTable:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the named ones."""
         parts = self._parts()
-        if partitions is not None:
-            parts = {name: parts[name] for name in partitions if name in parts}
-        return self._read(parts)
+        names = parts if partitions is None else partitions
+        return self._read(folder for name in names for folder in parts.get(name, []))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that these rows belong to."""
@@ -49,7 +52,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        self._commit(rows, kept={})
+        self._commit(rows, replaced=self._parts())
 
     def merge(
         self,
@@ -64,11 +67,10 @@ class StoredTable:
         if batch_id is not None and self._written_by(batch_id):
             return
         incoming, touched = self._touching(incoming)
-        kept = {name: numbers for name, numbers in self._parts().items() if name not in touched}
-        self._commit(combine(self.read(touched), incoming), kept, batch_id)
+        self._commit(combine(self.read(touched), incoming), touched, batch_id)
 
     def upsert(self, incoming: DataFrame, keys: Sequence[str]) -> None:
-        """Insert rows with unique keys, in place of any stored row with the same key."""
+        """Insert the rows in place of the stored rows with the same keys."""
         self.merge(incoming.select(*self._columns), partial(overlay, keys=keys))
 
     def append_unseen(self, incoming: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
@@ -78,13 +80,16 @@ class StoredTable:
         """
         version = self._written_by(batch_id)
         if version is None:
+            self._compact()
             incoming, touched = self._touching(incoming)
-            fresh = unseen_rows(incoming, self.read(touched), keys)
-            version = self._commit(fresh, self._parts(), batch_id)
-        parts = version.manifest["parts"]
-        return self._read(
-            {name: [version.number] for name in parts if version.number in parts[name]}
-        )
+            version = self._commit(unseen_rows(incoming, self.read(touched), keys), [], batch_id)
+        return self._read(version.manifest["written"])
+
+    def _compact(self) -> None:
+        parts = self._parts()
+        scattered = [name for name in parts if len(parts[name]) > MAX_FOLDERS_PER_PARTITION]
+        if scattered:
+            self._commit(self.read(scattered), scattered)
 
     def _written_by(self, batch_id: int) -> Version | None:
         latest = self._versions.latest()
@@ -101,27 +106,24 @@ class StoredTable:
         version = self._versions.latest()
         return version.manifest["parts"] if version else {}
 
-    def _read(self, parts: Parts) -> DataFrame:
-        paths = [
-            f"{self._versions.path(number)}/rows/part={name}"
-            for name, numbers in parts.items()
-            for number in numbers
-        ]
-        return read_parquet(self._spark, paths, self._schema)
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        return read_parquet(self._spark, self._versions.resolve(folders), self._schema)
+
+    def _commit(
+        self, rows: DataFrame, replaced: Collection[str], batch_id: int | None = None
+    ) -> Version:
+        """Drop the replaced partitions from the table and add the rows."""
 
-    def _commit(self, rows: DataFrame, kept: Parts, batch_id: int | None = None) -> Version:
         def write(path: str) -> Manifest:
             labelled = rows.select(*self._columns, self._partition.alias("part"))
             labelled.write.partitionBy("part").parquet(f"{path}/rows")
-            parts = dict(kept)
+            parts = {name: part for name, part in self._parts().items() if name not in replaced}
+            written = []
             for name in Storage(self._spark).partition_values(f"{path}/rows", "part"):
-                parts[name] = [*parts.get(name, []), version_number(path)]
-            return {"parts": parts, "batch_id": batch_id}
+                written.append(self._versions.relative(f"{path}/rows/part={name}"))
+                parts.setdefault(name, []).append(written[-1])
+            return {
+                "schema": self._schema, "parts": parts, "written": written, "batch_id": batch_id
+            }
 
         return self._versions.add(write)
-
-
-def overlay(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The incoming rows, and the stored rows whose key is not among them."""
-    untouched = stored.join(incoming, list(keys), "left_anti")
-    return untouched.select(*incoming.columns).unionByName(incoming)

@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from floorsmith.plans.concurrency import side_by_side
 from floorsmith.plans.materialize import local_frame
 from floorsmith.sources.storage import Storage
+from floorsmith.sources.versions import MANIFEST_PATTERN, Versions
 
 _PARQUET_MAGIC = b"PAR1"
 
@@ -50,8 +52,17 @@ def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataF
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """A feedback or request report in Parquet or header CSV, told apart by its content."""
-    if Storage(spark).first_bytes(path, len(_PARQUET_MAGIC)) in (_PARQUET_MAGIC, b""):
+    """A feedback or request report in Parquet or header CSV, told apart by its content.
+
+    The path may also be a table that a job keeps, such as loaded exports or the training history.
+    """
+    storage = Storage(spark)
+    if storage.matches(f"{path}/{MANIFEST_PATTERN}"):
+        versions = Versions(spark, path)
+        manifest = versions.latest().manifest
+        folders = versions.resolve(chain.from_iterable(manifest["parts"].values()))
+        return read_parquet(spark, folders, manifest["schema"])
+    if storage.first_bytes(path, len(_PARQUET_MAGIC)) in (_PARQUET_MAGIC, b""):
         return spark.read.parquet(path)
     return read_csv(spark, path)
 

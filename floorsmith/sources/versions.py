@@ -6,7 +6,7 @@ overwritten or deleted. A folder of versions must have one writer at a time.
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import Any
 
@@ -19,6 +19,8 @@ Manifest = dict[str, Any]
 _MANIFEST = "manifest.json"
 _VERSION_NAME = re.compile(r"v([0-9]{8})")
 
+MANIFEST_PATTERN = f"v{'[0-9]' * 8}/{_MANIFEST}"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -46,6 +48,14 @@ class Versions:
         """The folder of a version."""
         return f"{self._folder}/v{number:08d}"
 
+    def relative(self, path: str) -> str:
+        """A path inside the folder as a manifest records it, so that the folder can be moved."""
+        return path.removeprefix(f"{self._folder}/")
+
+    def resolve(self, recorded: Iterable[str]) -> list[str]:
+        """The full paths for paths recorded in a manifest."""
+        return [f"{self._folder}/{path}" for path in recorded]
+
     def get(self, number: int) -> Version | None:
         """The version with this number, unless it is absent or unfinished."""
         manifest = f"{self.path(number)}/{_MANIFEST}"

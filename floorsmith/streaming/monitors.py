@@ -15,9 +15,10 @@ from floorsmith.functions.rewards import reward
 from floorsmith.operators.cleaning import first_training_rows, well_formed_rows
 from floorsmith.operators.features import with_holiday_flag
 from floorsmith.operators.propensity import with_context_share
+from floorsmith.plans.joins import overlay
 from floorsmith.schema import CONTEXT, FEEDBACK, FEEDBACK_COLUMNS, HOURS
 from floorsmith.settings import DEFAULT_RULES, FeatureRules
-from floorsmith.sources.stored_table import StoredTable, overlay
+from floorsmith.sources.stored_table import StoredTable
 from floorsmith.sources.tables import read_parquet
 from floorsmith.streaming.runner import start, start_batches
 

@@ -80,6 +80,7 @@ SCHEMAS = {
 
 HEADER = ",".join(FEEDBACK_COLUMNS)
 GOOD_LINE = f"2023-05-29,{HOT_UNIT},0,9,0.5,2.0,0.9"
+LONG_FIELD = "x," * 20_000
 EXPORTS = {
     "empty.csv": "",
     "mark_only.csv": "\ufeff",
@@ -95,12 +96,13 @@ EXPORTS = {
     '2023-05-30,/a/28" b,1,2,1,2,1\n'
     '2023-05-30,"/open,1,2,1,2,1\n'
     '2023-05-30,"/a" ,1,2,1,2,1\n'
-    f'2023-05-30,"{"x," * 20000}",1,2,1,2,1',
+    f'2023-05-30,"{LONG_FIELD}",1,2,1,2,1',
     "misquoted_header.csv": f'{HEADER},"note\n{GOOD_LINE},x\n',
     "capitals.csv": f"{HEADER.upper()}\n{GOOD_LINE}\n",
     "semicolons.csv": f"{HEADER}\n{GOOD_LINE}\n".replace(",", ";"),
     "doubled.csv": f"{HEADER},upr\n{GOOD_LINE},1\n",
     "doubled_extra.csv": f"{HEADER},note,note,\n{GOOD_LINE},a,-Infinity,\n{GOOD_LINE},1e999, +7,\n",
+    "huge_numbers.csv": f"a,b\n{'9' * 400},{'9' * 400}\n1,1.5\n",
     "short.csv": "date,adunit\n2023-05-29,/a/b\n",
     "extras.csv": f"Device,{HEADER},ad requests\nphone,{GOOD_LINE},2159\n,{GOOD_LINE},0\n",
 }

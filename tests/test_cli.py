@@ -50,14 +50,15 @@ def test_retraining_builds_on_an_extended_vocabulary(run, spark, sample_dir):
     assert weights.where("feature = 'page_type'").first().value == "AT_cars"
 
 
-def test_ingest_and_merge_twice(run):
+def test_loaded_exports_feed_the_history_and_the_history_feeds_training(run):
     for _ in range(2):
         assert run("ingest --exports @in --output @store") == {
             "files": 1,
             "ok_lines": 1,
             "rejected_lines": 1,
         }
-        assert run("merge --feedback @in --output @history") == {"rows": 1}
+        assert run("merge --feedback @store --output @history") == {"rows": 1}
+    assert not any(run("train --feedback @history --bundles @bundles")["nulls"].values())
 
 
 def test_query(run, spark, sample_dir):

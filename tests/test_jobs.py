@@ -18,6 +18,7 @@ from floorsmith.jobs.publishing import LiveFloors, publish_schedule, publish_slo
 from floorsmith.operators.cleaning import DateRange, clean_feedback
 from floorsmith.plans.materialize import local_frame
 from floorsmith.queries import inputs, sql
+from floorsmith.sources import stored_table
 from floorsmith.sources.bundles import load_policy, open_bundle, save_bundle
 from floorsmith.sources.exports import lines_of_contents, lines_of_folder
 from floorsmith.sources.schedule_files import read_schedule_files
@@ -209,6 +210,16 @@ def test_restatements_may_arrive_twice_and_in_any_order(spark, awkward_dir, tmp_
     assert_matches_sql(table.read(), awkward_dir, sql.statement("upsert_restated_feedback"))
 
 
+def test_appends_are_compacted_and_can_be_replayed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_FOLDERS_PER_PARTITION", 1)
+    table = stored_table.StoredTable(spark, str(tmp_path), "id bigint")
+    for batch_id in (0, 1, 1, 2, 3, 3):
+        appended = table.append_unseen(spark.range(batch_id + 1), ["id"], batch_id)
+        assert rows_of(appended) == [(batch_id,)]
+    assert rows_of(table.read()) == rows_of(spark.range(4))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+
+
 def test_exports_are_loaded_once(spark, awkward_dir, tmp_path):
     store, files = ExportStore(spark, str(tmp_path)), inputs.export_files(spark, awkward_dir)
     store.load_contents(files.where("file_name < 'n'"))

@@ -91,7 +91,8 @@ def test_clusters_have_converged(spark, awkward_dir, earlier):
     distances = ((profiles[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == table["cluster"]).all()
     assert table["distance"].to_numpy() == pytest.approx(distances.min(axis=1))
-    assert_same_rows(models.adunit_hour_clusters(spark, awkward_dir), result)
+    scattered = result.select("adunit", "examples", "profile").repartition(5)
+    assert_same_rows(cluster_profiles(scattered), result)
 
 
 @pytest.mark.parametrize("levels", [[1.0], [1.0, 2.0], [1.0, 1.001, 1.002, 900.0]])

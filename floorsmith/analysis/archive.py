@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floorsmith.functions.aggregates import summed
 from floorsmith.functions.calendar import flag, hour_start
 from floorsmith.functions.parsing import finite
-from floorsmith.functions.rewards import reward
+from floorsmith.functions.rewards import reward_totals
 from floorsmith.operators.cleaning import clean_feedback, report_dates
 from floorsmith.plans.ordering import with_previous
 
@@ -22,14 +23,15 @@ def schedule_changes(archive: DataFrame) -> DataFrame:
     links = with_previous(publications, _PUBLICATION, "previous", by=["adunit"]).selectExpr(
         "schedule_id", "adunit", "previous.schedule_id AS previous_id"
     )
-    # First schedules look themselves up, since a null key would send them all to one task.
     floors = _never_broadcast(archive).select("schedule_id", "floors")
+    # First schedules look themselves up, since a null key would send them all to one task.
     paired = (
         links.withColumn("compared_id", F.coalesce("previous_id", "schedule_id"))
         .join(floors.toDF("compared_id", "old"), "compared_id")
         .join(floors.toDF("schedule_id", "new"), "schedule_id")
         .withColumn("old", F.when(F.isnotnull("previous_id"), F.col("old")))
     )
+    # Unnest both schedules in step: first into days, then into hours.
     unnest = "inline_outer(arrays_zip(nvl(new, array()), nvl(old, array()))) AS (new, old)"
     positions = paired.selectExpr("schedule_id", unnest).selectExpr("schedule_id", unnest)
     new, old = finite(F.col("new")), finite(F.col("old"))
@@ -57,19 +59,19 @@ def schedule_compliance(archive: DataFrame, *feedback: DataFrame) -> DataFrame:
 
     The ``status`` is ``no_schedule``, ``no_slot``, ``followed`` or ``deviated``.
     """
-    sums = [F.sum("examples").alias("examples"), F.sum("reward_sum").alias("reward_sum")]
+    sums = summed("examples", "reward_sum")
     logged = ["day", "hour", "upr"]
     in_force = F.array_max(F.filter("offers", lambda offer: offer["first_hour"] <= F.col("hour")))
     has_schedule = F.isnotnull("schedule_id")
+    # Rows without a schedule have nothing to compare, and collapse into one per ad unit.
+    to_compare = [F.when(has_schedule, F.col(name)).alias(name) for name in logged]
     by_schedule = (
         clean_feedback(*feedback)
         .groupBy("adunit", "date", *logged)
-        .agg(F.count("*").alias("examples"), F.sum(reward()).alias("reward_sum"))
+        .agg(*reward_totals())
         .join(_daily_offers(archive, report_dates(*feedback)), ["adunit", "date"], "left")
         .withColumn("schedule_id", in_force["schedule_id"])
-        .groupBy(
-            "adunit", "schedule_id", *[F.when(has_schedule, F.col(n)).alias(n) for n in logged]
-        )
+        .groupBy("adunit", "schedule_id", *to_compare)
         .agg(*sums)
     )
     scheduled = finite(F.get(F.get("floors", "day"), "hour"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorsmith.functions.adunits import ancestors
-from floorsmith.functions.rewards import ratio_to_positive, reward
+from floorsmith.functions.rewards import ratio_to_positive, reward, reward_totals
 from floorsmith.operators.cleaning import well_formed_rows
 from floorsmith.operators.features import with_holiday_flag, with_placement
 from floorsmith.operators.propensity import cell_totals
@@ -79,11 +79,7 @@ def adunit_tree_rollup(rows: DataFrame) -> DataFrame:
     """
     return (
         rows.groupBy("adunit", F.trunc("date", "month").alias("month_start"))
-        .agg(
-            F.count("*").alias("examples"),
-            F.sum(reward()).alias("reward_sum"),
-            F.sum("upr").alias("upr_sum"),
-        )
+        .agg(*reward_totals(), F.sum("upr").alias("upr_sum"))
         .select("*", F.posexplode(ancestors(F.col("adunit"))).alias("depth", "node"))
         .groupBy("node", "month_start", "depth")
         .agg(
@@ -106,7 +102,7 @@ def holiday_uplift(rows: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> Data
     holidays = (
         with_holiday_flag(rows, rules)
         .groupBy(*SLOT, F.when(F.col("is_holiday") == 1, F.col("date")).alias("date"))
-        .agg(F.count("*").alias("examples"), F.sum(reward()).alias("reward_sum"))
+        .agg(*reward_totals())
         .withColumn("baseline", F.max(ordinary_mean).over(slot))
         .where(F.isnotnull("date") & F.isnotnull("baseline"))
     )
@@ -128,11 +124,7 @@ def daily_reward_trend(rows: DataFrame, days: int = 7) -> DataFrame:
     prior_examples = F.sum("examples").over(before)
     return (
         rows.groupBy("adunit", "date")
-        .agg(
-            F.count("*").alias("examples"),
-            F.avg("upr").alias("mean_upr"),
-            F.sum(reward()).alias("reward_sum"),
-        )
+        .agg(*reward_totals(), F.avg("upr").alias("mean_upr"))
         .withColumns(
             {
                 "mean_reward": F.col("reward_sum") / F.col("examples"),

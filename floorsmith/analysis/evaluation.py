@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floorsmith.functions.aggregates import sum_where
 from floorsmith.functions.draws import uniform, unit_poisson
 from floorsmith.functions.rewards import cost
 from floorsmith.learning.lookup import best_floors
@@ -32,18 +33,17 @@ def _picked_cells(rows: DataFrame, policy: Policy) -> DataFrame:
     return price_slots(floor_cells(rows, policy.rules), policy, floor="pick")
 
 
-def _matched(value: Column) -> Column:
-    """The sum of a value over the matching cells; 0 if there are none."""
-    return F.coalesce(F.sum(F.when(F.col("upr") == F.col("pick"), value)), F.lit(0))
+def _matched(value: str) -> Column:
+    return sum_where(F.expr("upr = pick"), value)
 
 
 def _totals() -> list[Column]:
     return [
         F.coalesce(F.sum("examples"), F.lit(0)).alias("examples"),
-        _matched(F.col("examples")).alias("matches"),
+        _matched("examples").alias("matches"),
         F.sum("reward_sum").alias("reward_sum"),
-        _matched(F.col("importance")).alias("matched_importance"),
-        _matched(F.col("weighted_reward")).alias("matched_reward"),
+        _matched("importance").alias("matched_importance"),
+        _matched("weighted_reward").alias("matched_reward"),
     ]
 
 
@@ -68,7 +68,7 @@ def inverse_propensity_value(
     examples = F.col("examples")
     greedy = F.col("matched_reward") / examples
     uniform_choice = F.try_divide(F.col("offered_reward") / examples, floor_count)
-    offered_reward = F.sum(F.when(F.col("is_offered"), F.col("weighted_reward")).otherwise(0))
+    offered_reward = sum_where(F.col("is_offered"), "weighted_reward")
     return (
         with_placement(_picked_cells(rows, policy), policy.rules)
         .join(floors, "upr", "left")
@@ -96,11 +96,12 @@ def doubly_robust_value(rows: DataFrame, policy: Policy) -> DataFrame:
     surprise = F.col("weighted_reward") - F.col("importance") * predicted
     return (
         _picked_cells(rows, policy)
+        .withColumn("surprise", surprise)
         .groupBy("adunit")
         .agg(
             *_totals(),
             F.sum(examples * predicted).alias("predicted"),
-            _matched(surprise).alias("correction"),
+            _matched("surprise").alias("correction"),
         )
         .select(
             "adunit",
@@ -189,7 +190,7 @@ def compare_challengers(earlier: DataFrame, later: DataFrame, stored: Policy) ->
         "refitted": price_slots(test, refitted, floor="pick"),
         "lookup": test.join(lookup, SLOT, "left"),
     }
-    covered = F.coalesce(F.sum(F.when(F.isnotnull("pick"), F.col("examples"))), F.lit(0))
+    covered = sum_where(F.isnotnull("pick"), "examples")
     values = [
         cells.agg(*_totals(), covered.alias("covered")).select(
             F.lit(name).alias("policy"),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorsmith.functions.adunits import segment_count
+from floorsmith.functions.aggregates import sum_where
 from floorsmith.functions.calendar import weekend_flag
 from floorsmith.functions.parsing import is_missing
 from floorsmith.operators.cleaning import all_present, parse_report, well_formed_rows
@@ -120,12 +121,7 @@ def weekday_audit(feedback: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> D
     return (
         counted.where(F.isnotnull("date"))
         .groupBy("date", true_day.alias("true_day"))
-        .agg(
-            *[
-                F.sum(F.when(applies, F.col("count")).otherwise(0)).alias(name)
-                for name, applies in findings.items()
-            ]
-        )
+        .agg(*[sum_where(applies, "count").alias(name) for name, applies in findings.items()])
     )
 
 

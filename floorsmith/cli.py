@@ -83,7 +83,9 @@ def validate(spark: SparkSession, args: argparse.Namespace) -> Summary:
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> Summary:
     """Price the requests and publish the weekly schedule."""
-    publication = publish_schedule(spark, args.requests, args.bundles, args.output)
+    publication = publish_schedule(
+        spark, args.requests, args.bundles, args.output, args.dense, args.explore
+    )
     return {"schedule": publication.path, **publication.dates.as_text()}
 
 
@@ -131,7 +133,7 @@ def _described(bundle: Bundle) -> Summary:
 
 
 def _rules(args: argparse.Namespace) -> FeatureRules:
-    return FeatureRules(tuple(args.holiday_years), tuple(args.weekend_days))
+    return FeatureRules(*map(tuple, (args.holiday_years, args.weekend_days, args.own_holidays)))
 
 
 def _ridge(args: argparse.Namespace) -> RidgeSettings:
@@ -142,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     rules, ridge, base = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     rules.add_argument("--holiday-years", type=int, nargs="*", default=DEFAULT_RULES.holiday_years)
     rules.add_argument("--weekend-days", type=int, nargs="*", default=DEFAULT_RULES.weekend_days)
+    rules.add_argument("--own-holidays", nargs="*", default=(), metavar="YYYY-MM-DD")
     ridge.add_argument("--penalty", type=float, default=DEFAULT_RIDGE.penalty)
     ridge.add_argument("--max-importance", type=float, help="cap on 1 / logging probability")
     ridge.add_argument("--min-examples", type=int, default=DEFAULT_RIDGE.min_examples)
@@ -167,7 +170,9 @@ def _parser() -> argparse.ArgumentParser:
     add(tune, "earlier new bundles", base)
     add(extend_vocabulary, "earlier new output", base)
     add(validate, "bundles")
-    add(publish, "requests bundles output")
+    publishing = add(publish, "requests bundles output")
+    publishing.add_argument("--dense", action="store_true", help="keep gaps as null, in 7 by 24")
+    publishing.add_argument("--explore", type=float, default=0.0, help="share of random floors")
     weekly = add(cycle, "earlier new requests bundles output", base, ridge)
     weekly.add_argument("--run-id", required=True, help="names the run, such as 2023-w22")
     add(ingest, "exports output")

@@ -41,10 +41,10 @@ def _kings_day(year: int) -> date:
     return birthday - timedelta(1) if birthday.weekday() == SUNDAY else birthday
 
 
-def holiday_flag(name: str, years: Iterable[int]) -> Column:
-    """1 if the column's date is a public holiday of one of these years, else 0."""
-    holidays = ", ".join(f"DATE '{holiday}'" for holiday, _ in public_holidays(years))
-    return flag(F.expr(f"{name} IN ({holidays or 'NULL'})"))
+def holiday_flag(name: str, holidays: Iterable[date]) -> Column:
+    """1 if the column's date is one of the holidays, else 0."""
+    listed = ", ".join(f"DATE '{holiday}'" for holiday in holidays)
+    return flag(F.expr(f"{name} IN ({listed or 'NULL'})"))
 
 
 def weekend_flag(weekday: Column, weekend_days: Iterable[int]) -> Column:

@@ -11,6 +11,11 @@ def reward() -> Column:
     return F.expr("yield * fill_rate")
 
 
+def reward_totals() -> list[Column]:
+    """The aggregates ``examples`` and ``reward_sum``, from which means can be rolled up."""
+    return [F.expr("count(*) AS examples"), F.sum(reward()).alias("reward_sum")]
+
+
 def cost_units() -> Column:
     """Minus the reward in whole ten-thousandths, rounded half to even.
 

@@ -7,8 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorsmith.operators.cleaning import DateRange, date_range
+from floorsmith.operators.exploration import EXPLORED_SLOTS, explore
 from floorsmith.operators.pricing import scheduled_slots
-from floorsmith.operators.schedules import last_published, schedule_slots, weekly_lists
+from floorsmith.operators.schedules import (
+    dense_weekly_lists,
+    last_published,
+    schedule_slots,
+    weekly_lists,
+)
 from floorsmith.plans.concurrency import side_by_side
 from floorsmith.schema import SLOT
 from floorsmith.sources.bundles import load_policy
@@ -28,24 +34,50 @@ class Publication:
 
 
 def publish_schedule(
-    spark: SparkSession, requests_path: str, bundle_path: str, output_path: str
+    spark: SparkSession,
+    requests_path: str,
+    bundle_path: str,
+    output_path: str,
+    dense: bool = False,
+    exploration_rate: float = 0.0,
 ) -> Publication:
-    """Price the requests (Parquet or header CSV) and publish the weekly JSON schedule."""
-    requests = read_report(spark, requests_path)
+    """Price the requests (Parquet or header CSV) and publish the weekly JSON schedule.
+
+    With an ``exploration_rate``, that share of the slots gets a random floor, drawn afresh for
+    each start date. :func:`exploration_record` then has the probability of every chosen floor.
+    """
+    requests, policy = read_report(spark, requests_path), load_policy(spark, bundle_path)
     slots, dates = side_by_side(
-        spark,
-        lambda: scheduled_slots(requests, load_policy(spark, bundle_path)),
-        lambda: date_range(requests),
+        spark, lambda: scheduled_slots(requests, policy), lambda: date_range(requests)
     )
-    return publish_slots(slots, dates, output_path)
+    if dates.end_date and dates.end_date.year not in policy.rules.holiday_years:
+        logger.warning("The policy knows no public holidays in %s", dates.end_date.year)
+    if exploration_rate and dates.start_date:
+        seed = dates.start_date.toordinal()
+        record = exploration_record(spark, output_path, dates)
+        record.replace(explore(slots, policy.action_vocab, exploration_rate, seed))
+        slots = record.read()
+    return publish_slots(slots, dates, output_path, dense)
+
+
+def exploration_record(spark: SparkSession, output_path: str, dates: DateRange) -> StoredTable:
+    """The slots of an exploring schedule, with the probability of each published floor."""
+    folder = f"{output_path}/exploration/{dates.start_date}_{dates.end_date}"
+    return StoredTable(spark, folder, EXPLORED_SLOTS)
 
 
-def publish_slots(slots: DataFrame, dates: DateRange, output_path: str) -> Publication:
-    """Publish priced slots as the schedule for these dates, in place of any earlier one."""
+def publish_slots(
+    slots: DataFrame, dates: DateRange, output_path: str, dense: bool = False
+) -> Publication:
+    """Publish priced slots as the schedule for these dates, in place of any earlier one.
+
+    Slots that were not priced close up, or with ``dense`` stay in place as null.
+    """
     if dates.start_date is None:
         logger.warning("The requests have no usable date, so nothing was published")
         return Publication(dates, None)
-    path = write_schedule_file(weekly_lists(slots), dates, output_path)
+    schedule = dense_weekly_lists(slots) if dense else weekly_lists(slots)
+    path = write_schedule_file(schedule, dates, output_path)
     logger.info("Published the floors for %s to %s as %s", *dates, path)
     return Publication(dates, path)
 

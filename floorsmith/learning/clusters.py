@@ -7,7 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorsmith.functions.rewards import reward
+from floorsmith.functions.aggregates import summed
+from floorsmith.functions.rewards import reward_totals
 from floorsmith.plans.joins import broadcast_if_small
 from floorsmith.plans.materialize import checkpoint, pin
 from floorsmith.plans.ordering import with_rank
@@ -30,11 +31,10 @@ def hourly_profiles(rows: DataFrame) -> DataFrame:
     )
     return (
         rows.groupBy("adunit", "hour")
-        .agg(F.count("*").alias("examples"), F.sum(reward()).alias("reward_sum"))
+        .agg(*reward_totals())
         .groupBy("adunit")
         .agg(
-            F.sum("examples").alias("examples"),
-            F.sum("reward_sum").alias("reward_sum"),
+            *summed("examples", "reward_sum"),
             F.map_from_entries(F.collect_list(F.struct("hour", mean_reward))).alias("by_hour"),
         )
         .where(F.col("reward_sum") > 0)
@@ -47,9 +47,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> D
     points = checkpoint(profiles)
     distinct = pin(points.select("profile").distinct().limit(clusters + 1))
     if distinct.count() <= clusters:
-        numbered = with_rank(distinct, ["profile"], "rank").selectExpr(
-            "profile", "int(rank) AS cluster"
-        )
+        ranked = with_rank(distinct, ["profile"], "rank")
+        numbered = ranked.selectExpr("profile", "int(rank) AS cluster")
         assigned = points.join(broadcast_if_small(numbered), "profile")
     else:
         vectors = points.withColumn("features", array_to_vector(F.col("profile")))

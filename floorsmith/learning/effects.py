@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from floorsmith.functions.rewards import reward
+from floorsmith.functions.rewards import reward_totals
 from floorsmith.numerics import conjugate_gradient
 from floorsmith.operators.encoding import collect_floors
 from floorsmith.plans.joins import broadcast_if_small
@@ -30,7 +30,7 @@ def adunit_floor_effects(rows: DataFrame, penalty: float = 1.0) -> DataFrame:
     unit = Window.partitionBy("adunit")
     cells = checkpoint(
         rows.groupBy("adunit", "upr")
-        .agg(F.count("*").alias("examples"), F.sum(reward()).alias("reward_sum"))
+        .agg(*reward_totals())
         .withColumns(
             {
                 "unit_weight": F.sum("examples").over(unit) + penalty,

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from floorsmith.functions.aggregates import sum_where
 from floorsmith.functions.calendar import period_start
 from floorsmith.functions.rewards import COST_SCALE, mean_order
 from floorsmith.operators.propensity import cell_totals
@@ -50,19 +51,18 @@ def weekly_backtest(rows: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> Dat
     logged the lookup's floor. Running sums give every week's lookup from one pass over the log.
     A slot's window holds a row per week and floor, however many log rows the slot has.
     """
-    week, examples, earned = F.col("week_start"), F.col("examples"), F.col("reward_sum")
+    week, examples = F.col("week_start"), F.col("examples")
     weekly = rows.withColumn("week_start", period_start(F.col("date"), "week"))
     slot = ["slot_hash", *SLOT]
     so_far = Window.partitionBy(*slot, "is_holiday", "upr").orderBy(week)
+    standing = _preference(F.sum("cost_units").over(so_far), F.sum(examples).over(so_far))
     standings = (
         cell_totals(weekly, rules, by=["week_start"])
         .withColumn("slot_hash", hash_led(*SLOT)[0])
         .repartition(*slot)
         .withColumns(
             {
-                "standing": _preference(
-                    F.sum("cost_units").over(so_far), F.sum(examples).over(so_far)
-                ),
+                "standing": standing,
                 "stands_until": F.lead(week).over(so_far),
                 "slot_weeks": F.collect_set(week).over(Window.partitionBy(*slot)),
             }
@@ -80,12 +80,12 @@ def weekly_backtest(rows: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> Dat
         .where(F.col("judged_week") == week)
     )
     is_covered, is_match = F.isnotnull("pick"), F.col("pick") == F.col("upr")
-    covered = F.sum(F.when(is_covered, examples).otherwise(0))
-    matches = F.sum(F.when(is_match, examples).otherwise(0))
+    covered = sum_where(is_covered, "examples")
+    matches = sum_where(is_match, "examples")
     return judged.groupBy("week_start").agg(
         F.sum(examples).alias("examples"),
         covered.alias("covered"),
         matches.alias("matches"),
-        F.try_divide(F.sum(F.when(is_covered, earned)), covered).alias("covered_reward"),
-        F.try_divide(F.sum(F.when(is_match, earned)), matches).alias("matched_reward"),
+        F.try_divide(sum_where(is_covered, "reward_sum"), covered).alias("covered_reward"),
+        F.try_divide(sum_where(is_match, "reward_sum"), matches).alias("matched_reward"),
     )

@@ -11,7 +11,7 @@ Each factor is observed over expected reward, shrunk towards 1 by a few rows' wo
 thin evidence moves a prediction little and anything unseen leaves it as it is.
 """
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,13 +48,13 @@ class RewardModel:
             floor's plain mean reward.
         mean_reward: The mean training reward; None if there were no training rows.
         last_date: The date of the latest training row, as ``yyyy-MM-dd``.
-        holiday_years: The years whose holidays were flagged.
+        rules: Which dates counted as holidays.
     """
 
     tables: dict[str, DataFrame]
     mean_reward: float | None
     last_date: str | None
-    holiday_years: tuple[int, ...]
+    rules: FeatureRules
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_reward``, and the floor's plain mean as ``baseline``, to typed rows."""
@@ -68,7 +68,7 @@ class RewardModel:
             predicted *= F.coalesce(factor, F.lit(1.0))
         with_adunits = join_lookup(rows, self.tables["adunits"], ["adunit"], row_bytes=1024)
         return (
-            with_holiday_flag(with_adunits, FeatureRules(self.holiday_years))
+            with_holiday_flag(with_adunits, self.rules)
             .withColumn("band", _band())
             .join(times, _TIME, "left")
             .join(bands, "band", "left")
@@ -134,7 +134,7 @@ def fit_reward_model(rows: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> Re
         "bands": bands,
         "floors": cells.groupBy("upr").agg(mean.alias("floor_reward")),
     }
-    return RewardModel(tables, mean_reward, last_date, rules.holiday_years)
+    return RewardModel(tables, mean_reward, last_date, rules)
 
 
 def _adunit_curves(points: DataFrame) -> DataFrame:
@@ -157,7 +157,11 @@ def save_reward_model(model: RewardModel, folder: str) -> str:
 
     def write(path: str) -> Manifest:
         write_tables(spark, path, model.tables)
-        return {name: value for name, value in vars(model).items() if name != "tables"}
+        return {
+            "mean_reward": model.mean_reward,
+            "last_date": model.last_date,
+            "rules": asdict(model.rules),
+        }
 
     return Versions(spark, folder).add(write).path
 
@@ -172,6 +176,5 @@ def load_reward_model(spark: SparkSession, folder: str) -> RewardModel:
         for name, schema in _TABLES.items()
     }
     saved = version.manifest
-    return RewardModel(
-        tables, saved["mean_reward"], saved["last_date"], tuple(saved["holiday_years"])
-    )
+    rules = FeatureRules.from_json(saved["rules"])
+    return RewardModel(tables, saved["mean_reward"], saved["last_date"], rules)

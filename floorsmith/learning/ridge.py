@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floorsmith.functions.aggregates import summed
 from floorsmith.functions.rewards import COST_SCALE
 from floorsmith.functions.terms import INTERCEPT_TERM, feature_and_code, row_terms, term_range
 from floorsmith.numerics import NormalEquations
@@ -25,7 +26,7 @@ from floorsmith.plans.materialize import pin, spread
 from floorsmith.policy import Policy
 from floorsmith.settings import DEFAULT_RIDGE, DEFAULT_RULES, FeatureRules, RidgeSettings
 
-_FRACTION_SCALE = float(1 << 20)
+_FRACTIONS = 1 << 20
 
 
 class Variant(NamedTuple):
@@ -46,18 +47,16 @@ def pool_cells(
     Weighted costs are summed as a whole and a fractional part. Both sums are exact, so the
     fit is the same to the last bit for any row order and any number of executors.
     """
-    importance = F.col("importance")
     if max_importance is not None:
-        importance = F.least(importance, F.col("examples") * float(max_importance))
-    row_weight = importance / F.col("examples")
-    weighted = F.col("cost_units") * row_weight
+        capped = F.least("importance", F.col("examples") * float(max_importance))
+        cells = cells.withColumn("importance", capped)
+    weighted = "cost_units * (importance / examples)"
     return cells.groupBy(*by, "upr", *features).agg(
-        *[F.sum(name).alias(name) for name in ("examples", "cost_units", "cost_squares")],
-        F.sum(importance).alias("importance"),
-        F.sum(F.rint(weighted)).alias("weighted_whole"),
-        F.sum(F.rint((weighted - F.rint(weighted)) * _FRACTION_SCALE)).alias("weighted_fraction"),
-        F.sum(F.col("cost_squares") * row_weight).alias("weighted_squares"),
-        F.max("last_date").alias("last_date"),
+        *summed("examples", "importance", "cost_units", "cost_squares"),
+        F.expr(f"sum(rint({weighted})) AS weighted_whole"),
+        F.expr(f"sum(rint(({weighted} - rint({weighted})) * {_FRACTIONS})) AS weighted_fraction"),
+        F.expr("sum(cost_squares * (importance / examples)) AS weighted_squares"),
+        F.expr("max(last_date) AS last_date"),
     )
 
 
@@ -75,7 +74,7 @@ def training_pools(
 
 def with_weighted_cost(sums: DataFrame) -> DataFrame:
     """Add ``weighted_cost``: the sum of cost times importance, from its two exact parts."""
-    units = F.col("weighted_whole") + F.col("weighted_fraction") / _FRACTION_SCALE
+    units = F.expr(f"weighted_whole + weighted_fraction / {_FRACTIONS}")
     return sums.withColumn("weighted_cost", units / COST_SCALE)
 
 
@@ -87,13 +86,13 @@ def normal_equations(
     intercept = next(iter(terms))
     pairs = [(intercept, intercept), *combinations(terms, 2)]
     entries = ", ".join(f"struct({row} AS row, {col} AS col)" for row, col in pairs)
-    summed = ["examples", "importance", "weighted_whole", "weighted_fraction", "weighted_squares"]
+    totals = ["examples", "importance", "weighted_whole", "weighted_fraction", "weighted_squares"]
     return with_weighted_cost(
         pools.withColumns(terms)
-        .select(*by, "upr", *summed, F.expr(f"inline(array({entries}))"))
+        .select(*by, "upr", *totals, F.expr(f"inline(array({entries}))"))
         .where(F.isnotnull("row") & F.isnotnull("col"))
         .groupBy(*by, "upr", "row", "col")
-        .agg(*[F.sum(name).alias(name) for name in summed])
+        .agg(*summed(*totals))
     ).drop("weighted_whole", "weighted_fraction")
 
 
@@ -115,9 +114,8 @@ def fit_variants(
         fitted = {"upr": entries["upr"].iat[0], "term": terms, "examples": equations.examples}
         for name, (penalty, dropped) in plans.items():
             used = (terms < dropped.start) | (terms >= dropped.stop)
-            fitted[name] = equations.solve(
-                equations.target, penalty * (terms != INTERCEPT_TERM), used
-            )
+            penalties = penalty * (terms != INTERCEPT_TERM)
+            fitted[name] = equations.solve(equations.target, penalties, used)
         is_eligible = equations.examples.max() >= min_examples
         return pd.DataFrame(fitted).head(len(terms) if is_eligible else 0)
 
@@ -134,9 +132,8 @@ def fit_weights(
     pools: DataFrame, features: Sequence[str], settings: RidgeSettings = DEFAULT_RIDGE
 ) -> DataFrame:
     """``(upr, term, examples, weight)`` for every term that occurs with an eligible floor."""
-    return fit_variants(
-        pools, features, {"weight": Variant(settings.penalty)}, settings.min_examples
-    )
+    variants = {"weight": Variant(settings.penalty)}
+    return fit_variants(pools, features, variants, settings.min_examples)
 
 
 def as_policy(

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floorsmith.functions.aggregates import summed
 from floorsmith.numerics import SCORE_SCALE
 from floorsmith.operators.scoring import with_scores
 from floorsmith.plans.materialize import checkpoint, local_frame, with_computed_once
@@ -35,22 +36,14 @@ def shortlist_floors(combinations: DataFrame, policy: Policy, size: int = 10) ->
         total += change
         picks.append((pick_no, position, total / request_count / SCORE_SCALE))
 
-    served = scored.groupBy(_winner(listed).alias("position")).agg(
-        F.sum("requests").alias("served")
-    )
+    schema = "pick_no int, position int, mean_predicted_cost double"
+    served = scored.groupBy(_winner(listed).alias("position")).agg(*summed("requests"))
     return (
-        local_frame(
-            scored.sparkSession, picks, "pick_no int, position int, mean_predicted_cost double"
-        )
+        local_frame(scored.sparkSession, picks, schema)
         .join(with_rank(policy.action_vocab, ["action"], "position"), "position")
         .join(served, "position", "left")
-        .select(
-            "pick_no",
-            "action",
-            "upr",
-            "mean_predicted_cost",
-            F.zeroifnull("served").alias("requests"),
-        )
+        .select("pick_no", "action", "upr", "mean_predicted_cost", "requests")
+        .fillna(0, "requests")
     )
 
 
@@ -72,6 +65,7 @@ def _best_addition(scored: DataFrame, listed: list[int]) -> tuple[int, int]:
         .first()
     )
     if best is None:
+        # Nothing improves the list, so all actions tie and the lowest unlisted one is next.
         return min(set(range(len(listed) + 1)) - set(listed)), 0
     return best.position, int(best.high) * _SPLIT + int(best.low)
 

@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floorsmith.functions.aggregates import summed
 from floorsmith.functions.rewards import COST_SCALE
 from floorsmith.learning.ridge import as_policy, normal_equations
 from floorsmith.numerics import NormalEquations
@@ -106,7 +107,7 @@ def learn_online(
     losses = floors.select(F.inline("losses"))
     return OnlinePass(
         _with_weights(policy, floors.select("upr", F.inline("weights"))),
-        losses.groupBy("step").agg(*[F.sum(name).alias(name) for name in losses.columns[1:]]),
+        losses.groupBy("step").agg(*summed(*losses.columns[1:])),
     )
 
 

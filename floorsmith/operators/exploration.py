@@ -9,6 +9,10 @@ from floorsmith.plans.ordering import with_rank
 from floorsmith.schema import SLOT
 
 EXPLORATION_RATE = 0.6
+EXPLORED_SLOTS = (
+    "adunit string, day int, hour int, greedy_upr double, explored boolean, upr double, "
+    "probability double"
+)
 
 
 def explore(

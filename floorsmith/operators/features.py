@@ -13,7 +13,7 @@ from floorsmith.settings import DEFAULT_RULES, FeatureRules
 
 def with_holiday_flag(rows: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
     """Add ``is_holiday``, the one feature that needs the ``date``."""
-    return rows.withColumn("is_holiday", holiday_flag("date", rules.holiday_years))
+    return rows.withColumn("is_holiday", holiday_flag("date", rules.holidays))
 
 
 def with_weekend_flag(rows: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from floorsmith.functions.rewards import cost_units, reward
+from floorsmith.functions.aggregates import summed
+from floorsmith.functions.rewards import cost_units, reward_totals
 from floorsmith.operators.features import with_holiday_flag
 from floorsmith.plans.joins import salted_join
 from floorsmith.plans.keys import hash_led
@@ -45,8 +46,7 @@ def cell_totals(
         with_holiday_flag(rows, rules)
         .groupBy(*by, *CONTEXT, "upr")
         .agg(
-            F.count("*").alias("examples"),
-            F.sum(reward()).alias("reward_sum"),
+            *reward_totals(),
             F.sum(units).alias("cost_units"),
             F.sum(units * units).alias("cost_squares"),
             F.max("date").alias("last_date"),
@@ -56,11 +56,11 @@ def cell_totals(
 
 def add_cell_totals(first: DataFrame, second: DataFrame) -> DataFrame:
     """The totals of two sets of rows taken together."""
-    summed = ("examples", "reward_sum", "cost_units", "cost_squares")
+    sums = summed("examples", "reward_sum", "cost_units", "cost_squares")
     return (
         first.unionByName(second)
         .groupBy(*CONTEXT, "upr")
-        .agg(*[F.sum(name).alias(name) for name in summed], F.max("last_date").alias("last_date"))
+        .agg(*sums, F.max("last_date").alias("last_date"))
     )
 
 

@@ -19,7 +19,7 @@ from floorsmith.plans.concurrency import side_by_side
 from floorsmith.plans.joins import broadcast_if_small
 from floorsmith.plans.materialize import fetch_if_small, pin, spread
 from floorsmith.policy import Policy
-from floorsmith.schema import FIXED_CODE_COUNTS, INTERCEPT, UNKNOWN_CODE
+from floorsmith.schema import CALENDAR_FEATURES, FIXED_CODE_COUNTS, INTERCEPT, UNKNOWN_CODE
 
 # A policy within both limits is sent to the tasks as dense matrices; a larger one is joined.
 MAX_DENSE_ACTIONS = 1000
@@ -37,16 +37,14 @@ def weight_matrices(policy: Policy) -> WeightMatrices | None:
     if any(table is None for table in fetched):
         return None
     weights, vocab, actions = (table.to_pandas() for table in fetched)
-    codes = {feature: np.arange(count) for feature, count in FIXED_CODE_COUNTS.items()}
+    codes = {name: np.arange(FIXED_CODE_COUNTS[name]) for name in [INTERCEPT, *CALENDAR_FEATURES]}
     for feature in policy.rules.text_features:
         codes[feature] = np.union1d(vocab["code"][vocab["feature"] == feature], [UNKNOWN_CODE])
     dense_weights = len(actions) * sum(map(len, codes.values()))
     if not 0 < len(actions) <= MAX_DENSE_ACTIONS or dense_weights > MAX_DENSE_WEIGHTS:
         return None
     usable = weights[np.isfinite(weights["weight"]) & (weights["code"] != UNKNOWN_CODE)]
-    return WeightMatrices(
-        usable, actions, {f: codes[f] for f in [INTERCEPT, *policy.rules.features]}
-    )
+    return WeightMatrices(usable, actions, codes)
 
 
 def with_scores(combinations: DataFrame, policy: Policy) -> DataFrame:
@@ -80,9 +78,8 @@ def joined_scores(combinations: DataFrame, policy: Policy) -> DataFrame:
     intercept, *others = terms
     vectors = pin(_weight_vectors(policy), _BLOCK_BYTES)
     is_text = F.col("term") >= term_range(features, policy.rules.text_features[0]).start
-    calendar, texts = (
-        broadcast_if_small(vectors.where(c), _BLOCK_BYTES) for c in (~is_text, is_text)
-    )
+    calendar = broadcast_if_small(vectors.where(~is_text), _BLOCK_BYTES)
+    texts = broadcast_if_small(vectors.where(is_text), _BLOCK_BYTES)
     scored = (
         spread(combinations, *features)
         .withColumn("blocks", calendar.agg(F.collect_set("block")).scalar())

@@ -1,7 +1,11 @@
 """Settings that are stored with a policy, so that scoring sees the features that training saw."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
+from typing import Self
 
+from floorsmith.functions.calendar import public_holidays
 from floorsmith.schema import CALENDAR_FEATURES, PLACEMENT_FEATURES
 
 # The page type prefixes and the ad positions that are recognised in short ad unit paths.
@@ -31,6 +35,7 @@ class FeatureRules:
     Attributes:
         holiday_years: Years whose Dutch public holidays set ``is_holiday``.
         weekend_days: Weekdays (Monday is 0) that set ``is_weekend``; only Sunday by default.
+        own_holidays: Further dates, as ``yyyy-MM-dd``, that set ``is_holiday``.
         page_prefixes: Prefixes that mark a page type in a short ad unit path.
         ad_positions: Positions recognised in a short ad unit path.
         extra_features: Further text columns that the policy uses as categorical features.
@@ -38,10 +43,22 @@ class FeatureRules:
 
     holiday_years: tuple[int, ...] = (2022, 2023)
     weekend_days: tuple[int, ...] = (6,)
+    own_holidays: tuple[str, ...] = ()
     page_prefixes: tuple[str, ...] = PAGE_PREFIXES
     ad_positions: tuple[str, ...] = AD_POSITIONS
     extra_features: tuple[str, ...] = ()
 
+    @classmethod
+    def from_json(cls, recorded: Mapping[str, Sequence]) -> Self:
+        """The rules that were recorded with ``asdict``; defaults for any that were not."""
+        return cls(**{name: tuple(values) for name, values in recorded.items()})
+
+    @property
+    def holidays(self) -> list[date]:
+        """Every date that sets ``is_holiday``."""
+        public = {day for day, _ in public_holidays(self.holiday_years)}
+        return sorted(public.union(map(date.fromisoformat, self.own_holidays)))
+
     @property
     def text_features(self) -> list[str]:
         """The features whose values are numbered by the feature vocabulary."""

@@ -41,8 +41,7 @@ class Bundle:
     @property
     def rules(self) -> FeatureRules:
         """The feature rules that it was trained with; the defaults if none were recorded."""
-        recorded = self.manifest.get("rules", {})
-        return FeatureRules(**{name: tuple(values) for name, values in recorded.items()})
+        return FeatureRules.from_json(self.manifest.get("rules", {}))
 
     def feature_vocab(self) -> DataFrame:
         """The feature vocabulary alone, which is all that a refit takes from a bundle."""

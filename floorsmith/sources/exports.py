@@ -31,9 +31,8 @@ def lines_of_contents(files: DataFrame) -> DataFrame:
         .select("file_name", "header", F.posexplode_outer("chunks").alias("chunk_no", "chunk"))
         .repartition("file_name", "chunk_no")
     )
-    lines = _with_header(spread_chunks).select(
-        "*", F.posexplode_outer("chunk").alias("index", "text")
-    )
+    headed = _with_header(spread_chunks)
+    lines = headed.select("*", F.posexplode_outer("chunk").alias("index", "text"))
     line_no = F.col("chunk_no") * _LINES_PER_CHUNK + F.col("index") + 1
     return _without_blanks(lines.withColumn("line_no", line_no))
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from floorsmith.functions.calendar import period_start
 from floorsmith.jobs.ingestion import ExportStore
-from floorsmith.operators.cleaning import well_formed_rows
+from floorsmith.operators.cleaning import parse_report, well_formed_rows
 from floorsmith.plans.joins import unseen_rows
 from floorsmith.plans.materialize import checkpoint
 from floorsmith.schema import FEEDBACK, FEEDBACK_COLUMNS
@@ -48,13 +48,13 @@ class FeedbackDeduplicator:
         The history may be raw. If it is typed Parquet, its files from before a batch's first date
         are not read.
         """
-        known = well_formed_rows(history, FEEDBACK_COLUMNS)
+        dated = parse_report(history, ["date"], keep=FEEDBACK_COLUMNS[1:])
 
         def append(batch: DataFrame, batch_id: int) -> None:
             rows = checkpoint(batch)
             first_date = rows.agg(F.min("date").cast("string")).first()[0]
-            recent = known.where(F.col("date") >= F.lit(first_date).cast("date"))
-            fresh = unseen_rows(rows, recent, FEEDBACK_COLUMNS)
+            recent = dated.where(F.col("date") >= F.lit(first_date).cast("date"))
+            fresh = unseen_rows(rows, well_formed_rows(recent, FEEDBACK_COLUMNS), FEEDBACK_COLUMNS)
             self._table.append_unseen(fresh, FEEDBACK_COLUMNS, batch_id)
 
         rows = well_formed_rows(feedback, FEEDBACK_COLUMNS)

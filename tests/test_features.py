@@ -71,6 +71,12 @@ def test_only_the_chosen_years_have_holidays(spark, years, expected):
     assert with_holiday_flag(christmas, FeatureRules(years)).first().is_holiday == expected
 
 
+def test_a_publishers_own_holidays_count_too(spark):
+    days = local_frame(spark, [(date(2023, 5, day),) for day in (5, 6, 7)], "date date")
+    flagged = with_holiday_flag(days, FeatureRules(own_holidays=("2023-05-06",)))
+    assert [is_holiday for _, is_holiday in rows_of(flagged)] == [1, 1, 0]
+
+
 def test_ad_unit_paths(spark):
     expected = [
         ("/1/site/app/search/banner", "search", "banner"),

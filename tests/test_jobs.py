@@ -14,7 +14,12 @@ from floorsmith.analysis.policy_checks import policy_problems
 from floorsmith.jobs import cycle, training
 from floorsmith.jobs.history import RestatedFeedback, TrainingHistory
 from floorsmith.jobs.ingestion import ExportStore
-from floorsmith.jobs.publishing import LiveFloors, publish_schedule, publish_slots
+from floorsmith.jobs.publishing import (
+    LiveFloors,
+    exploration_record,
+    publish_schedule,
+    publish_slots,
+)
 from floorsmith.operators.cleaning import DateRange, clean_feedback
 from floorsmith.plans.materialize import local_frame
 from floorsmith.queries import inputs, sql
@@ -42,7 +47,7 @@ SMALL_CSV = (
 def test_from_csv_to_schedule_with_the_stored_rules(spark, tmp_path):
     report, bundles = tmp_path / "report.txt", f"{tmp_path}/bundles"
     report.write_text(SMALL_CSV, encoding="utf-8")
-    rules = FeatureRules(weekend_days=(5, 6))
+    rules = FeatureRules(weekend_days=(5, 6), own_holidays=("2023-05-27",))
     first = training.train_first_policy(spark, str(report), bundles, rules)
     assert {name for name, count in first.manifest["nulls"].items() if count} == {"adunit", "upr"}
 
@@ -134,6 +139,18 @@ def test_a_schedule_is_replaced_whole_or_not_at_all(spark, tmp_path):
     assert [path for path in tmp_path.iterdir() if path.suffix != ".crc"] == [file]
 
 
+def test_an_exploring_schedule_records_what_it_published(spark, awkward_dir, tmp_path):
+    paths = table_path(awkward_dir, "floor_requests"), awkward_dir, str(tmp_path)
+    published = publish_schedule(spark, *paths, dense=True, exploration_rate=0.5)
+    grids = json.loads(Path(published.path).read_text(encoding="utf-8"))
+    recorded = exploration_record(spark, str(tmp_path), published.dates).read().collect()
+    assert all(grids[row.adunit][row.day][row.hour] == row.upr for row in recorded)
+    assert any(row.upr != row.greedy_upr for row in recorded)
+
+    publish_schedule(spark, *paths, dense=True, exploration_rate=0.5)
+    assert json.loads(Path(published.path).read_text(encoding="utf-8")) == grids
+
+
 @pytest.mark.parametrize("indent", [None, 2])
 def test_schedules_from_other_writers_can_be_read(spark, tmp_path, indent):
     schedule = {'{a",': [[1.0, None], []], "b": []}

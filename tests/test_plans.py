@@ -3,11 +3,15 @@
 import math
 import random
 import statistics
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from floorsmith import numerics
 from floorsmith.functions.rewards import mean_order
 from floorsmith.plans import joins
 from floorsmith.plans.concurrency import side_by_side
@@ -123,6 +127,12 @@ def test_a_failure_in_a_side_action_propagates(spark):
         side_by_side(spark, spark.range(2).count, lambda: 1 / 0)
 
 
+def test_task_code_travels_without_the_package(tmp_path):
+    script = "import pickle, sys; sys.modules['floorsmith'] = None; pickle.load(sys.stdin.buffer)"
+    pickled = cloudpickle.dumps([numerics.WeightMatrices, numerics.NormalEquations])
+    subprocess.run([sys.executable, "-c", script], input=pickled, cwd=tmp_path, check=True)
+
+
 def test_pricing_adds_no_shuffle_to_the_requests(wide_spark, sample_dir, final_plan):
     plan = final_plan(scheduling.score_requests(wide_spark, sample_dir))
     assert plan.count("Exchange hashpartitioning") == 1

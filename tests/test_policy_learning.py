@@ -1,5 +1,7 @@
 """The policy learners, against row-level NumPy solutions and a planted policy."""
 
+from datetime import date, datetime
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -11,10 +13,10 @@ from floorsmith.learning.ridge import fit_policy, normal_equations, training_poo
 from floorsmith.operators.pricing import price_requests, price_slots
 from floorsmith.plans.materialize import local_frame
 from floorsmith.queries import evaluation, inputs, scheduling, stages, streams, training
-from floorsmith.schema import FEATURES, PLACEMENT_FEATURES, RAW_FEEDBACK, SLOT
+from floorsmith.schema import FEATURES, FEEDBACK_COLUMNS, PLACEMENT_FEATURES, RAW_FEEDBACK, SLOT
 from floorsmith.sources.exports import lines_of_contents
 from tests import brute_force
-from tests.awkward_tables import HEADER, HOT_UNIT
+from tests.awkward_tables import HEADER, HOT_UNIT, write_tables
 from tests.support import as_pandas, assert_same_rows, rows_of, select
 
 TOLERANCE = 1e-7
@@ -270,6 +272,20 @@ def test_training_on_exports_uses_every_usable_line(spark, awkward_dir):
     assert weights[weights["feature"] == "extra_device"]["value"].tolist() == ["phone"]
 
 
+def test_weights_with_an_extra_column(spark, tmp_path, earlier):
+    rows = earlier[earlier["adunit"] == HOT_UNIT]
+    rows = rows[rows["day"] == rows["date"].map(date.weekday)]
+    codes = np.random.default_rng(2).integers(-1, 2, len(rows))
+    export = rows[FEEDBACK_COLUMNS].assign(device=np.array(["phone", "tablet", ""])[codes])
+    files = [("log.csv", datetime(2023, 6, 5), export.to_csv(index=False))]
+    data_dir = write_tables(tmp_path, {"feedback_files": files})
+
+    encoded = rows.assign(page_type=0, ad_position=0, extra_device=codes)
+    features = [*FEATURES, "extra_device"]
+    expected = brute_force.fit(brute_force.with_probability(encoded), features=features)
+    assert_same_weights(training.train_with_extra_columns(spark, data_dir), expected)
+
+
 def test_a_penalty_must_be_positive():
     with pytest.raises(ValueError, match="penalty"):
         RidgeSettings(penalty=0)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from floorsmith.functions.example_lines import feature_text, label_text
 from floorsmith.operators.encoding import decode_actions
 from floorsmith.operators.preparation import TrainingTable
+from floorsmith.plans.joins import join_lookup
 from floorsmith.schema import FEATURES, REQUEST_COLUMNS, REQUESTS
 from floorsmith.sources.tables import read_parquet, table_path
 
@@ -49,6 +50,5 @@ def attach_predictions(
     ``predictions`` has one ``action`` per distinct ``example``. Joining by the line, not by
     position, keeps the result right however either side is ordered or split.
     """
-    return examples.join(decode_actions(predictions, action_vocab), "example", "left").select(
-        *examples.columns, "action", "upr"
-    )
+    attached = join_lookup(examples, decode_actions(predictions, action_vocab), ["example"])
+    return attached.select(*examples.columns, "action", "upr")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorsmith.functions.calendar import period_start
-from floorsmith.operators.cleaning import well_formed_rows
+from floorsmith.operators.cleaning import all_present, well_formed_rows
 from floorsmith.plans.joins import salted_join
 from floorsmith.schema import FEEDBACK, FEEDBACK_COLUMNS
 from floorsmith.sources.stored_table import StoredTable
@@ -57,21 +57,24 @@ class RestatedFeedback:
 
     def upsert(self, feedback: DataFrame) -> None:
         """Apply raw feedback. Without ``delivered_at`` it counts as older than any delivery."""
-        if "delivered_at" not in feedback.columns:
-            feedback = feedback.withColumn("delivered_at", F.lit(None))
-        stamped = feedback.withColumn("delivered_at", F.col("delivered_at").cast("timestamp_ntz"))
+        is_delivery = "delivered_at" in feedback.columns
+        delivered_at = F.col("delivered_at") if is_delivery else F.lit(None)
+        stamped = feedback.withColumn("delivered_at", delivered_at.cast("timestamp_ntz"))
         rows = well_formed_rows(stamped, FEEDBACK_COLUMNS, keep=["delivered_at"])
-        self._table.merge(rows, _keep_latest_deliveries)
+        if is_delivery or self._table.exists():
+            self._table.merge(rows, _keep_latest_deliveries)
+        else:
+            self._table.replace(rows.distinct())
 
 
 def _keep_latest_deliveries(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    rows = stored.unionByName(incoming).distinct()
-    latest = (
+    # Spark infers this filter for one side of the join; stated for both, they share a shuffle.
+    rows = stored.unionByName(incoming).where(all_present(RESTATEMENT_KEY)).distinct()
+    contested = (
         rows.groupBy(*RESTATEMENT_KEY)
         .agg(F.max("delivered_at").alias("latest"), F.count("*").alias("size"))
-        .where((F.col("size") > 1) & F.isnotnull("latest"))
+        .where(F.col("size") > 1)
     )
-    # A key with a single row or without a delivery has nothing to settle, and finds no match.
-    return salted_join(rows, latest, RESTATEMENT_KEY, size="size", how="left").where(
+    return salted_join(rows, contested, RESTATEMENT_KEY, size="size").where(
         F.isnull("latest") | (F.col("delivered_at") == F.col("latest"))
     )

@@ -17,6 +17,8 @@ from floorsmith.numerics import SCORE_SCALE
 from floorsmith.operators.encoding import encode_slots
 from floorsmith.operators.preparation import prepare_requests, requested_slots
 from floorsmith.operators.scoring import joined_scores, weight_matrices
+from floorsmith.plans.joins import salted_join
+from floorsmith.plans.materialize import checkpoint
 from floorsmith.policy import Policy
 from floorsmith.schema import DAYS, HOURS
 
@@ -34,13 +36,7 @@ def price(rows: DataFrame, policy: Policy, floor: str = "upr") -> DataFrame:
     """
     prices = _price_list(policy)
     if prices is None:
-        features = policy.rules.features
-        winners = (
-            joined_scores(rows.select(*features).distinct(), policy)
-            .groupBy(*features)
-            .agg(F.min(F.struct("score", "action", "upr")).alias("_winner"))
-        )
-        joined = rows.join(winners, features, "left")
+        joined = _with_scored_winner(rows, policy)
         picks = ["_winner.action", "_winner.upr", f"_winner.score / {SCORE_SCALE}D"]
     else:
         joined = rows.join(F.broadcast(prices), policy.rules.text_features, "left")
@@ -51,6 +47,19 @@ def price(rows: DataFrame, policy: Policy, floor: str = "upr") -> DataFrame:
     )
 
 
+def _with_scored_winner(rows: DataFrame, policy: Policy) -> DataFrame:
+    """Add ``_winner`` by scoring the combinations that occur, one of which may be very common."""
+    features = policy.rules.features
+    combinations = rows.groupBy(*features).agg(F.count("*").alias("_size"))
+    winners = (
+        joined_scores(combinations, policy)
+        .groupBy(*combinations.columns)
+        .agg(F.min(F.struct("score", "action", "upr")).alias("_winner"))
+    )
+    exact_columns = [name for name, data_type in rows.dtypes if data_type != "double"]
+    return salted_join(rows, checkpoint(winners), features, "_size", salt_by=exact_columns)
+
+
 def _price_list(policy: Policy) -> DataFrame | None:
     """A row per combination of text codes, with its picks for every day, hour and holiday flag.
 

@@ -22,12 +22,19 @@ def broadcast_if_small(lookup: DataFrame, row_bytes: int = 1) -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], size: str, how: str = "inner"
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    size: str,
+    salt_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Attach a summary with one row per key to the rows, splitting hot keys over many tasks.
+    """Left-join a summary with one row per key to the rows, splitting hot keys over many tasks.
 
     The summary's column ``size`` counts the key's rows. The hottest keys, of which a bounded
     number are broadcast, get one salt per :data:`ROWS_PER_SALT` rows; all others join unsalted.
+
+    A row's salt is hashed from ``salt_by``, by default all its columns. They must come out the
+    same if a task is run again, which sums of doubles do not.
     """
     salts = F.greatest(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(1))
     hot_keys = (
@@ -36,12 +43,12 @@ def salted_join(
         .orderBy(F.desc("_salts"), *keys)
         .limit(MAX_SALTED_KEYS)
     )
-    salt = F.coalesce(F.pmod(F.xxhash64(*rows.columns), "_salts"), F.lit(0))
+    salt = F.coalesce(F.pmod(F.xxhash64(*(salt_by or rows.columns)), "_salts"), F.lit(0))
     salted = rows.join(F.broadcast(hot_keys), list(keys), "left").withColumn("_salt", salt)
     copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     key_hash, *salted_keys = hash_led(*keys, "_salt")
     left, right = (side.withColumn("_hash", key_hash) for side in (salted, copies))
-    return left.join(right, ["_hash", *salted_keys], how).drop("_hash", "_salt", "_salts")
+    return left.join(right, ["_hash", *salted_keys], "left").drop("_hash", "_salt", "_salts")
 
 
 def join_lookup(
@@ -52,7 +59,7 @@ def join_lookup(
     if lookup.isLocal():
         return rows.join(F.broadcast(lookup), list(keys), "left")
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    return salted_join(rows, lookup.join(sizes, list(keys)), keys, "_size", "left").drop("_size")
+    return salted_join(rows, sizes.join(lookup, list(keys), "left"), keys, "_size").drop("_size")
 
 
 def unseen_rows(incoming: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -103,6 +103,7 @@ EXPORTS = {
     "doubled.csv": f"{HEADER},upr\n{GOOD_LINE},1\n",
     "doubled_extra.csv": f"{HEADER},note,note,\n{GOOD_LINE},a,-Infinity,\n{GOOD_LINE},1e999, +7,\n",
     "huge_numbers.csv": f"a,b\n{'9' * 400},{'9' * 400}\n1,1.5\n",
+    "named_day.csv": f"{HEADER}\n2023-05-29,{HOT_UNIT},Mon,9,0.5,2.0,0.9\n",
     "short.csv": "date,adunit\n2023-05-29,/a/b\n",
     "extras.csv": f"Device,{HEADER},ad requests\nphone,{GOOD_LINE},2159\n,{GOOD_LINE},0\n",
 }

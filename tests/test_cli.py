@@ -1,10 +1,12 @@
 """The command line."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
-from floorsmith.cli import main
+from floorsmith.cli import main, ready_made_queries
 from floorsmith.sources.bundles import open_bundle
 from tests.awkward_tables import GOOD_LINE, HEADER, HOT_UNIT
 
@@ -64,3 +66,8 @@ def test_loaded_exports_feed_the_history_and_the_history_feeds_training(run):
 def test_query(run, spark, sample_dir):
     summary = run(f"query holiday_calendar --data {sample_dir} --output @result")
     assert spark.read.parquet(summary["result"]).count() == 22
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == set(ready_made_queries())

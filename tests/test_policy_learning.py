@@ -267,8 +267,9 @@ def test_extra_columns_become_features(spark):
 
 def test_training_on_exports_uses_every_usable_line(spark, awkward_dir):
     weights = as_pandas(training.train_with_extra_columns(spark, awkward_dir))
-    ok_lines = select(awkward_dir, "SELECT * FROM export_lines WHERE status = 'ok'")
-    assert weights[weights["feature"] == "intercept"]["examples"].sum() == len(ok_lines)
+    usable = select(awkward_dir, "FROM export_lines WHERE COLUMNS(* EXCLUDE (day)) IS NOT NULL")
+    assert usable["day"].isna().any()
+    assert weights[weights["feature"] == "intercept"]["examples"].sum() == len(usable)
     assert weights[weights["feature"] == "extra_device"]["value"].tolist() == ["phone"]
 
 

@@ -25,6 +25,7 @@ def compare_propensity_rules(feedback: DataFrame, rules: FeatureRules = DEFAULT_
     usable = parse_report(feedback, FEEDBACK_COLUMNS).where(
         all_present([name for name in FEEDBACK_COLUMNS if name != "day"])
     )
+    # Each distinct row is read once per rule, as (day, first-training rows, retraining rows).
     readings = F.stack(
         F.lit(2),
         *(F.weekday("date"), F.col("count"), F.lit(0)),

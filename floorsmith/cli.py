@@ -1,4 +1,4 @@
-"""The command line: one subcommand per batch job, and ``query`` for the ready-made queries."""
+"""The command line: a subcommand per batch job, and ``stream`` and ``query`` for the rest."""
 
 import argparse
 import inspect
@@ -23,6 +23,8 @@ from floorsmith.settings import DEFAULT_RIDGE, DEFAULT_RULES, FeatureRules, Ridg
 from floorsmith.sources.bundles import Bundle, load_policy
 from floorsmith.sources.exports import lines_of_folder
 from floorsmith.sources.tables import read_report
+from floorsmith.streaming.launch import STREAMING_JOBS, Launch
+from floorsmith.streaming.runner import await_all
 
 Summary = dict[str, Any]
 
@@ -36,6 +38,13 @@ _PATH_HELP = {
     "output": "the folder to write to",
     "data": "the folder with the standard tables",
 }
+_STREAM_INPUT_HELP = {
+    "exports": "the folder where CSV exports arrive",
+    "feedback": "the folder where Parquet feedback with delivered_at arrives",
+    "requests": "the folder where Parquet requests arrive",
+    "earlier": "the feedback that dedupe treats as known",
+    "bundles": "the policy to price with or start from",
+}
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> Summary:
@@ -111,6 +120,13 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> Summary:
     return {"rows": history.read().count()}
 
 
+def stream(spark: SparkSession, args: argparse.Namespace) -> Summary:
+    """Start or resume a streaming job."""
+    inputs = {name: getattr(args, name) for name in _STREAM_INPUT_HELP}
+    await_all(*STREAMING_JOBS[args.job](Launch(spark, args.output, inputs, args.interval)))
+    return {"result": args.output}
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> Summary:
     """Run a ready-made query and write its result as Parquet."""
     ready_made_queries()[args.name](spark, args.data).write.parquet(args.output)
@@ -179,6 +195,11 @@ def _parser() -> argparse.ArgumentParser:
     add(merge, "feedback output").add_argument(
         "--origin", choices=["earlier", "new"], default="new"
     )
+    streaming = add(stream, "output")
+    streaming.add_argument("job", choices=STREAMING_JOBS)
+    streaming.add_argument("--interval", help="such as '10 minutes'; default: catch up and stop")
+    for name, description in _STREAM_INPUT_HELP.items():
+        streaming.add_argument(f"--{name}", help=description)
     add(query, "data output").add_argument("name", choices=sorted(ready_made_queries()))
     return parser
 

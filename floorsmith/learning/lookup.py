@@ -53,12 +53,13 @@ def weekly_backtest(rows: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> Dat
     """
     week, examples = F.col("week_start"), F.col("examples")
     weekly = rows.withColumn("week_start", period_start(F.col("date"), "week"))
+    # All windows share one shuffle by slot, whose hash leads the keys so that they sort quickly.
     slot = ["slot_hash", *SLOT]
     so_far = Window.partitionBy(*slot, "is_holiday", "upr").orderBy(week)
     standing = _preference(F.sum("cost_units").over(so_far), F.sum(examples).over(so_far))
     standings = (
         cell_totals(weekly, rules, by=["week_start"])
-        .withColumn("slot_hash", hash_led(*SLOT)[0])
+        .withColumn("slot_hash", F.hash(*SLOT))
         .repartition(*slot)
         .withColumns(
             {

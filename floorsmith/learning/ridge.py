@@ -22,7 +22,7 @@ from floorsmith.functions.terms import INTERCEPT_TERM, feature_and_code, row_ter
 from floorsmith.numerics import NormalEquations
 from floorsmith.operators.encoding import encode_actions, encode_slots, fit_action_vocab
 from floorsmith.operators.propensity import floor_cells
-from floorsmith.plans.materialize import pin, spread
+from floorsmith.plans.materialize import checkpoint, pin, spread
 from floorsmith.policy import Policy
 from floorsmith.settings import DEFAULT_RIDGE, DEFAULT_RULES, FeatureRules, RidgeSettings
 
@@ -44,8 +44,9 @@ def pool_cells(
 ) -> DataFrame:
     """Add up the cells that the model cannot tell apart: those with equal floor and features.
 
-    Weighted costs are summed as a whole and a fractional part. Both sums are exact, so the
-    fit is the same to the last bit for any row order and any number of executors.
+    Weighted costs are summed as a whole and a fractional part. Both sums are exact up to tens of
+    billions of rows per floor, so the fit is the same to the last bit for any row order and any
+    number of executors.
     """
     if max_importance is not None:
         capped = F.least("importance", F.col("examples") * float(max_importance))
@@ -121,11 +122,13 @@ def fit_variants(
 
     columns = ", ".join(f"{name} double" for name in variants)
     entries = normal_equations(pools, features).drop("weighted_squares")
-    return pin(
+    weights = (
         spread(entries, "upr")
         .groupBy("upr")
         .applyInPandas(solve, f"upr double, term bigint, examples bigint, {columns}")
     )
+    # Checkpointed first, so that weights which prove too many to pin are not fitted twice.
+    return pin(checkpoint(weights))
 
 
 def fit_weights(

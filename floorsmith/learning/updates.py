@@ -80,6 +80,8 @@ def learn_online(
         for step, step_entries in entries.groupby("step"):
             equations = NormalEquations(step_entries)
             seen = np.searchsorted(terms, equations.terms)
+            # The intercept's entry covers every row, so it has the largest sum. The squared error
+            # of weights w is then y'Wy - 2 w'X'Wy + w'X'WXw.
             squares = step_entries["weighted_squares"].max() / COST_SCALE**2
             errors = [
                 squares + tried @ (equations.times(tried) - 2 * equations.target)

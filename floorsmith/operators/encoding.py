@@ -87,18 +87,24 @@ def encode_slots(
     return encode_features(with_slot_features(rows, rules), vocab, rules.text_features, strict)
 
 
+def actions_by_floor(action_vocab: DataFrame) -> DataFrame:
+    """``(upr, action)``, once per floor; a floor listed twice goes by its lower action."""
+    return action_vocab.groupBy("upr").agg(F.min("action").alias("action"))
+
+
 def encode_actions(rows: DataFrame, action_vocab: DataFrame) -> DataFrame:
-    """Add the ``action`` of each row's ``upr``; null for a floor outside the vocabulary."""
-    return rows.join(broadcast_if_small(action_vocab), "upr", "left").select(
-        *rows.columns, "action"
-    )
+    """Add the ``action`` of each row's ``upr``, from a vocabulary that lists no floor twice.
+
+    A floor outside the vocabulary gets null.
+    """
+    encoded = rows.join(broadcast_if_small(action_vocab), "upr", "left")
+    return encoded.select(*rows.columns, "action")
 
 
 def decode_actions(rows: DataFrame, action_vocab: DataFrame) -> DataFrame:
     """Add the ``upr`` of each row's ``action``; null for an action outside the vocabulary."""
-    return rows.join(broadcast_if_small(action_vocab), "action", "left").select(
-        *rows.columns, "upr"
-    )
+    decoded = rows.join(broadcast_if_small(action_vocab), "action", "left")
+    return decoded.select(*rows.columns, "upr")
 
 
 def extend_feature_vocab(vocab: DataFrame, counts: DataFrame) -> DataFrame:
@@ -145,7 +151,7 @@ def action_vocab_changes(action_vocab: DataFrame, rows: DataFrame) -> DataFrame:
         .when(old == new, "same")
         .otherwise("renumbered")
     )
-    return action_vocab.join(logged, "upr", "full").select(
+    return actions_by_floor(action_vocab).join(logged, "upr", "full").select(
         "upr",
         old.alias("old_action"),
         new,

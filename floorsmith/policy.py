@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from floorsmith.functions.parsing import is_finite
 from floorsmith.functions.terms import stored_term
+from floorsmith.operators.encoding import actions_by_floor
 from floorsmith.settings import DEFAULT_RULES, FeatureRules
 
 
@@ -34,8 +35,8 @@ class Policy:
         )
 
     def floors(self) -> DataFrame:
-        """``(upr, action)``, once per floor; a floor listed twice goes by its lower action."""
-        return self.action_vocab.groupBy("upr").agg(F.min("action").alias("action"))
+        """``(upr, action)``, once per floor."""
+        return actions_by_floor(self.action_vocab)
 
     def floor_weights(self) -> DataFrame:
         """``(upr, term, weight)``: the weights by floor, which outlasts any action numbering."""

@@ -79,8 +79,8 @@ def fit_action_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean rows of the new log with the stored policy's action for their floor, if any."""
-    rows = inputs.new_rows(spark, data_dir)
-    return encoding.encode_actions(rows, inputs.action_vocab(spark, data_dir))
+    actions = encoding.actions_by_floor(inputs.action_vocab(spark, data_dir))
+    return encoding.encode_actions(inputs.new_rows(spark, data_dir), actions)
 
 
 def fit_policy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,13 @@ LINE_COLUMNS = ["file_name", "line_no", "text", "names", "positions"]
 
 _BYTE_ORDER_MARK = "\ufeff"
 _LINES_PER_CHUNK = 1000
+_CSV_FILES = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": True}
+
+
+def arriving_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``.csv`` files that arrive under a folder, as a stream of ``(file_name, content)``."""
+    files = spark.readStream.text(folder, wholetext=True, **_CSV_FILES)
+    return files.selectExpr("_metadata.file_path AS file_name", "value AS content")
 
 
 def lines_of_contents(files: DataFrame) -> DataFrame:
@@ -43,9 +50,7 @@ def lines_of_folder(spark: SparkSession, folder: str) -> DataFrame:
     A first pass counts the lines of every split, from which the second numbers them.
     """
     split = ["file_name", "split_start"]
-    texts = spark.read.text(
-        folder, lineSep="\n", pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True
-    ).select(
+    texts = spark.read.text(folder, lineSep="\n", **_CSV_FILES).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("serial"),

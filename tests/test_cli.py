@@ -8,6 +8,8 @@ import pytest
 
 from floorsmith.cli import main, ready_made_queries
 from floorsmith.sources.bundles import open_bundle
+from floorsmith.streaming.ingestion import ExportLoader
+from floorsmith.streaming.launch import STREAMING_JOBS
 from tests.awkward_tables import GOOD_LINE, HEADER, HOT_UNIT
 
 
@@ -63,6 +65,24 @@ def test_loaded_exports_feed_the_history_and_the_history_feeds_training(run):
     assert not any(run("train --feedback @history --bundles @bundles")["nulls"].values())
 
 
+def test_exports_are_streamed_from_a_folder(run, spark, tmp_path):
+    run("stream ingest --exports @in --output @job")
+    (tmp_path / "in/next.csv").write_text(f"{HEADER}\n{GOOD_LINE}\n")
+    run("stream ingest --exports @in --output @job")
+    store = ExportLoader(spark, f"{tmp_path}/job").store
+    assert (store.feedback().count(), store.quarantine().count()) == (2, 1)
+
+
+@pytest.mark.parametrize("job", STREAMING_JOBS)
+def test_every_stream_starts_from_paths_and_names_a_missing_one(run, sample_dir, tmp_path, job):
+    (tmp_path / "idle").mkdir()
+    arrivals = "--exports @idle --feedback @idle --requests @idle"
+    run(f"stream {job} {arrivals} --earlier @in --bundles {sample_dir} --output @job")
+    assert (tmp_path / "job/checkpoint").is_dir()
+    with pytest.raises(ValueError, match="needs the path"):
+        run(f"stream {job} --output @job")
+
+
 def test_query(run, spark, sample_dir):
     summary = run(f"query holiday_calendar --data {sample_dir} --output @result")
     assert spark.read.parquet(summary["result"]).count() == 22

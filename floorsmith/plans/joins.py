@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from floorsmith.plans.keys import hash_led
 from floorsmith.plans.materialize import pin
 
-ROWS_PER_SALT = 250_000
+ROWS_PER_SALT = 10_000
+MAX_SALTS = 100_000
 MAX_SALTED_KEYS = 10_000
 
 
@@ -36,7 +37,7 @@ def salted_join(
     A row's salt is hashed from ``salt_by``, by default all its columns. They must come out the
     same if a task is run again, which sums of doubles do not.
     """
-    salts = F.greatest(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(1))
+    salts = F.least(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(MAX_SALTS))
     hot_keys = (
         summary.where(F.col(size) > ROWS_PER_SALT)
         .select(*keys, salts.alias("_salts"))

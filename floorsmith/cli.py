@@ -62,9 +62,9 @@ def train_on_exports(spark: SparkSession, args: argparse.Namespace) -> Summary:
 
 def retrain(spark: SparkSession, args: argparse.Namespace) -> Summary:
     """Refit the policy to earlier and new feedback."""
-    return _described(
-        training.retrain(spark, args.earlier, args.new, args.bundles, args.base, _ridge(args))
-    )
+    paths = args.earlier, args.new, args.bundles, args.base
+    bundle = training.retrain(spark, *paths, _ridge(args), holiday_years=args.holiday_years)
+    return _described(bundle)
 
 
 def update(spark: SparkSession, args: argparse.Namespace) -> Summary:
@@ -181,7 +181,8 @@ def _parser() -> argparse.ArgumentParser:
 
     add(train, "feedback bundles", rules, ridge)
     add(train_on_exports, "exports bundles", rules, ridge)
-    add(retrain, "earlier new bundles", base, ridge)
+    refit = add(retrain, "earlier new bundles", base, ridge)
+    refit.add_argument("--holiday-years", type=int, nargs="+", help="default: those of the base")
     add(update, "new bundles", base)
     add(tune, "earlier new bundles", base)
     add(extend_vocabulary, "earlier new output", base)
@@ -192,9 +193,8 @@ def _parser() -> argparse.ArgumentParser:
     weekly = add(cycle, "earlier new requests bundles output", base, ridge)
     weekly.add_argument("--run-id", required=True, help="names the run, such as 2023-w22")
     add(ingest, "exports output")
-    add(merge, "feedback output").add_argument(
-        "--origin", choices=["earlier", "new"], default="new"
-    )
+    merging = add(merge, "feedback output")
+    merging.add_argument("--origin", choices=["earlier", "new"], default="new")
     streaming = add(stream, "output")
     streaming.add_argument("job", choices=STREAMING_JOBS)
     streaming.add_argument("--interval", help="such as '10 minutes'; default: catch up and stop")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floorsmith.jobs.publishing import publish_slots
+from floorsmith.jobs.publishing import check_holiday_years, publish_slots
 from floorsmith.jobs.training import retrain
 from floorsmith.operators.cleaning import date_range
 from floorsmith.operators.pricing import scheduled_slots
@@ -58,6 +58,7 @@ def run_weekly_cycle(
     storage, receipt = Storage(spark), f"{run_folder}/receipt.json"
     if not storage.exists(receipt):
         dates = date_range(read_report(spark, requests_path))
+        check_holiday_years(bundle.rules, dates)
         publication = publish_slots(slots.read(), dates, output_path)
         made_by = {"bundle_version": bundle.version, "bundle_path": bundle.path}
         storage.write_json(

@@ -17,6 +17,7 @@ from floorsmith.operators.schedules import (
 )
 from floorsmith.plans.concurrency import side_by_side
 from floorsmith.schema import SLOT
+from floorsmith.settings import FeatureRules
 from floorsmith.sources.bundles import load_policy
 from floorsmith.sources.schedule_files import write_schedule_file, write_schedule_files
 from floorsmith.sources.stored_table import StoredTable
@@ -50,8 +51,7 @@ def publish_schedule(
     slots, dates = side_by_side(
         spark, lambda: scheduled_slots(requests, policy), lambda: date_range(requests)
     )
-    if dates.end_date and dates.end_date.year not in policy.rules.holiday_years:
-        logger.warning("The policy knows no public holidays in %s", dates.end_date.year)
+    check_holiday_years(policy.rules, dates)
     if exploration_rate and dates.start_date:
         seed = dates.start_date.toordinal()
         record = exploration_record(spark, output_path, dates)
@@ -60,6 +60,12 @@ def publish_schedule(
     return publish_slots(slots, dates, output_path, dense)
 
 
+def check_holiday_years(rules: FeatureRules, dates: DateRange) -> None:
+    """Warn if a schedule reaches into a year whose holidays would be priced as ordinary dates."""
+    if dates.end_date and dates.end_date.year not in rules.holiday_years:
+        logger.warning("The policy knows no public holidays in %s", dates.end_date.year)
+
+
 def exploration_record(spark: SparkSession, output_path: str, dates: DateRange) -> StoredTable:
     """The slots of an exploring schedule, with the probability of each published floor."""
     folder = f"{output_path}/exploration/{dates.start_date}_{dates.end_date}"

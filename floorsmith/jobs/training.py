@@ -6,7 +6,8 @@ is the newest version in ``bundle_path``.
 """
 
 import logging
-from dataclasses import asdict
+from collections.abc import Sequence
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,16 +69,19 @@ def retrain(
     base_path: str | None = None,
     settings: RidgeSettings = DEFAULT_RIDGE,
     run_id: str | None = None,
+    holiday_years: Sequence[int] | None = None,
 ) -> Bundle:
     """Refit floors and weights to both logs, keeping the base policy's feature codes and rules.
 
+    ``holiday_years`` replaces those of the base policy, for when the logs reach into a new year.
     The manifest has the logs' ``start_date`` and ``end_date``, and the ``run_id``.
     """
     base = open_bundle(spark, base_path or bundle_path)
+    rules = replace(base.rules, holiday_years=tuple(holiday_years or base.rules.holiday_years))
     logs = [read_report(spark, path) for path in (earlier_path, new_path)]
     policy, dates = side_by_side(
         spark,
-        lambda: fit_policy(clean_feedback(*logs), base.feature_vocab(), base.rules, settings),
+        lambda: fit_policy(clean_feedback(*logs), base.feature_vocab(), rules, settings),
         lambda: date_range(*logs),
     )
     logger.info("Retrained on feedback from %s to %s", *dates)

@@ -26,7 +26,7 @@ class PolicyRefresher:
     """After each batch, stores the policy that a full refit on all clean rows so far would give.
 
     It keeps the totals of every context and floor. A batch adds its unseen rows to them, and the
-    refit starts from the totals, so its cost does not grow with the length of the log.
+    refit starts from the totals, so it never reads the earlier rows again.
     """
 
     def __init__(

@@ -15,7 +15,7 @@ from tests.awkward_tables import GOOD_LINE, HEADER, HOT_UNIT
 
 @pytest.fixture
 def run(spark, tmp_path, capsys):
-    """Runs a command, in which ``@`` stands for a folder that holds a small CSV export."""
+    """Runs a command, in which ``@`` stands for a folder that holds a small, made-up CSV export."""
     (tmp_path / "in").mkdir()
     (tmp_path / "in/log.csv").write_text(f"{HEADER},device\n{GOOD_LINE},phone\nbroken\n")
 

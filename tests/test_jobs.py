@@ -60,6 +60,17 @@ def test_from_csv_to_schedule_with_the_stored_rules(spark, tmp_path):
     assert json.loads(Path(published.path).read_text()) == {'/1/AT_28" a, b\\/top': [[2.0]]}
 
 
+def test_retraining_can_move_the_holidays_on_to_a_new_year(spark, sample_dir, tmp_path, caplog):
+    report, bundles = str(tmp_path / "report.csv"), f"{tmp_path}/bundles"
+    Path(report).write_text(f"{HEADER}\n{GOOD_LINE.replace('2023-05-29', '2024-01-01')}\n")
+    publish_schedule(spark, report, sample_dir, f"{tmp_path}/out")
+    assert "no public holidays in 2024" in caplog.text
+
+    bundle = training.retrain(spark, report, report, bundles, sample_dir, holiday_years=[2024])
+    assert bundle.rules.holiday_years == (2024,)
+    assert bundle.trained_weights().where("feature = 'is_holiday'").first().code == 1
+
+
 def test_csv_types_can_be_inferred(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"{HEADER}\n{GOOD_LINE}\n")
     inferred, texts = (read_csv(spark, str(tmp_path), infer) for infer in (True, False))

@@ -52,7 +52,9 @@ class TokenLayout:
             "parquet.block.size": self.row_group_bytes,
             "parquet.page.size": self.page_bytes,
             "parquet.page.row.count.limit": self.page_rows,
+            # Documents differ so much in length that sizes have to be checked every few rows.
             "parquet.page.size.row.check.min": 1,
+            "parquet.page.size.row.check.max": 16,
             "compression": "zstd",
         }
 

@@ -22,9 +22,9 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """
     while True:
         local = _contract(links.select("id", "root"))
-        stars = store(_contract(local.repartition("id").sortWithinPartitions("id")))
+        stars = store.compact(_contract(local.repartition("id").sortWithinPartitions("id")))
         as_root = stars.select(F.col("root").alias("id"), F.lit(None).alias("root"))
-        unsettled = store(
+        unsettled = store.compact(
             stars.unionByName(as_root)
             .groupBy("id")
             .agg(
@@ -36,7 +36,7 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
             .select(F.col("id").alias("root"), "parent")
         )
         if unsettled.count() == 0:
-            return store(stars.distinct())
+            return store.compact(stars.distinct())
         links = join_hot_keys(stars, unsettled, ["root"], "id", "left").select(
             "id", F.coalesce("parent", "root").alias("root")
         )

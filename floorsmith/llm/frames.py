@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from floorsmith.plans.materialize import shared_folder
+from floorsmith.plans.materialize import shared_folder, spread
 from floorsmith.sources.storage import Storage
 
 BROADCAST_BYTES = 16 << 20
@@ -18,24 +18,29 @@ MAX_SALTED_KEYS = 100_000
 OFFSET_SLICES = 1024
 _SEGMENT_BYTES = 1 << 15
 
-Store = Callable[[DataFrame], DataFrame]
 
+class Store:
+    """Keeps intermediate tables in a folder, where they are computed once and survive failures."""
 
-@contextmanager
-def workspace(spark: SparkSession) -> Iterator[Store]:
-    """Yields a function that writes a table to the shared folder and returns it as read back.
+    def __init__(self, folder: str):
+        self._folder = folder
 
-    Such a table is computed once and survives lost executors. All of them are removed on exit,
-    so a result that is to outlast the block has to be checkpointed within it.
-    """
-    with Storage(spark).staging(shared_folder(spark)) as folder:
+    def __call__(self, frame: DataFrame) -> DataFrame:
+        """Write the table, and return it as read back."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        frame.write.parquet(path)
+        return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
-        def store(frame: DataFrame) -> DataFrame:
-            path = f"{folder}/{uuid.uuid4().hex}"
-            frame.write.parquet(path)
-            return spark.read.schema(frame.schema).parquet(path)
+    def compact(self, frame: DataFrame) -> DataFrame:
+        """Store a narrow result of a shuffle in a file per core, not a tiny one per partition."""
+        return self(spread(frame))
 
-        yield store
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """A store in the shared folder. It is removed on exit, so checkpoint a result within it."""
+    with Storage(spark).staging(shared_folder(spark)) as folder:
+        yield Store(folder)
 
 
 def fits_broadcast(stored: DataFrame, row_bytes: int = 64) -> bool:

@@ -73,7 +73,7 @@ def near_duplicate_classes(
     with workspace(documents.sparkSession) as store:
         signed = store(texts.mapInArrow(partial(_sign, settings), _SIGNED))
         identified = signed.where(F.col("doc_id").isNotNull())
-        copied = store(
+        copied = store.compact(
             identified.groupBy(*_CONTENT)
             .agg(F.min("doc_id").alias("id"), F.max("doc_id").alias("last"))
             .where(F.col("id") < F.col("last"))
@@ -115,7 +115,7 @@ def _families(signed: DataFrame, settings: MinHashSettings, store: Store) -> Dat
     """The texts that may have a near duplicate, in groups that no likely link leaves."""
     entries = signed.select("id", F.explode("buckets").alias("group"))
     # Similar texts meet in many bands; of buckets with the same members, one is enough.
-    buckets = store(
+    buckets = store.compact(
         entries.groupBy("group")
         .agg(
             F.count("*").alias("total_load"),
@@ -127,20 +127,20 @@ def _families(signed: DataFrame, settings: MinHashSettings, store: Store) -> Dat
         .agg(F.min("group").alias("group"))
         .drop("membership")
     )
-    candidates = store(
+    candidates = store.compact(
         join_hot_keys(entries, buckets, ["group"], "id")
         .join(signed.select("id", "sketch", F.col("load").alias("text_load")), "id")
         .withColumn("load", F.lit(1))
     )
     likely = spanning_links(candidates, partial(_similar_sketches, settings), store)
     # The text in the fullest buckets is the most typical of its family, and so the best leader.
-    relatives = store(
+    relatives = store.compact(
         candidates.groupBy("id")
         .agg(F.sum("total_load").alias("company"), F.max("text_load").alias("load"))
         .join(connected_components(likely, store), "id", "left")
         .select(F.coalesce("root", "id").alias("group"), "id", "company", "load")
     )
-    families = store(
+    families = store.compact(
         relatives.groupBy("group")
         .agg(
             F.sum("load").alias("total_load"),

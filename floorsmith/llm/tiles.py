@@ -39,7 +39,7 @@ def count_links(members: DataFrame, comparison: Comparison, store: Store) -> Dat
     to) and ``links``, the copies of its direct partners in that tile.
     """
     sizes = members.groupBy("group").agg(blocks_for(F.count("*")).alias("blocks"))
-    large = store(sizes.where(F.col("blocks") > 1))
+    large = store.compact(sizes.where(F.col("blocks") > 1))
     sized = join_hot_keys(members.withColumn("load", F.lit(1)), large, ["group"], "id", "left")
     return _compare(sized, comparison, F.lit(True), F.coalesce("blocks", F.lit(1)), F.lit(0))
 
@@ -56,18 +56,21 @@ def spanning_links(members: DataFrame, comparison: Comparison, store: Store) ->
     blocks = blocks_for(F.col("total_load"))
     leads = (blocks == 1) | (F.col("id") == F.col("leader"))
     passive_blocks = F.when(blocks > 1, blocks).otherwise(0)
-    first = store(_compare(members, comparison, leads, F.lit(1), passive_blocks))
+    first = store.compact(_compare(members, comparison, leads, F.lit(1), passive_blocks))
 
     followers = members.where(~leads)
-    strays = store(followers.select("group", "id", "load").join(first, ["group", "id"], "anti"))
+    unlinked = followers.join(first, ["group", "id"], "anti")
+    strays = store.compact(unlinked.select("group", "id", "load"))
     if strays.count() == 0:
         return first
-    stray_blocks = store(strays.groupBy("group").agg(blocks_for(F.sum("load")).alias("blocks")))
+    stray_blocks = store.compact(
+        strays.groupBy("group").agg(blocks_for(F.sum("load")).alias("blocks"))
+    )
     marked = join_hot_keys(followers, stray_blocks, ["group"], "id").join(
         strays.select("group", "id", F.lit(True).alias("stray")), ["group", "id"], "left"
     )
     second = _compare(marked, comparison, F.col("stray").isNotNull(), F.col("blocks"), blocks)
-    return first.unionByName(second)
+    return first.unionByName(store.compact(second))
 
 
 def _compare(

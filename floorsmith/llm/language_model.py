@@ -198,7 +198,8 @@ def _local_update(
     """Per row, the change in its weights times its evidence, and the evidence gained."""
     encoder = _Encoder(vocabulary)
     first_weights, first_evidence = start.value
-    weights, evidence = first_weights.copy(), first_evidence.copy()
+    # Unpickled arrays carry a copy of their dtype, which puts ``np.add.at`` on its slow path.
+    weights, evidence = first_weights.astype(np.float32), first_evidence.astype(np.float64)
     for chunk in text_chunks(batches):
         tokens, bounds = _tokens(chunk["text"])
         features = context_features(tokens, np.diff(bounds))

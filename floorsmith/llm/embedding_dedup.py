@@ -111,9 +111,9 @@ def near_duplicate_vectors(
             .withColumn("group", F.xxhash64("scope", "table", "code"))
             .drop("scope", "code")
         )
-        links = store(count_links(members, partial(_close_vectors, threshold), store))
+        links = store.compact(count_links(members, partial(_close_vectors, threshold), store))
         partners = links.groupBy("id").agg(F.sum("links").alias("partners"))
-        findings = store(
+        findings = store.compact(
             distinct.join(partners, "id", "left")
             .join(connected_components(links, store), "id", "left")
             .select(

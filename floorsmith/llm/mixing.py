@@ -87,14 +87,14 @@ def plan_mix(
                 }
             )
         )
-        memberships = store(
+        memberships = store.compact(
             rows.groupBy("pattern", "sources")
             .agg(F.sum("size").alias("words"))
             .select("*", F.explode("sources").alias("source"))
             .withColumns({"id": _key(F.array("source")), "root": _key(F.slice("sources", 1, 1))})
         )
         targets = _targets(memberships, weights, settings, store)
-        stretches = store(_route(memberships, targets, settings.max_epochs, store))
+        stretches = store.compact(_route(memberships, targets, settings.max_epochs, store))
         widest = stretches.agg(F.max(F.octet_length(F.to_json("stretches")))).first()[0] or 0
         lined_up = with_offset(rows, ["pattern"], F.col("size"))
         placed = join_hot_keys(lined_up, stretches, ["pattern"], "draw", row_bytes=64 + 2 * widest)
@@ -119,7 +119,7 @@ def _targets(
         .groupBy(_key(F.array(F.col("source").cast("string"))).alias("id"))
         .agg(F.max("weight").cast("double").alias("weight"))
     )
-    sources = store(
+    sources = store.compact(
         memberships.groupBy("id", "source")
         .agg(
             F.sum("words").alias("source_size"),

@@ -38,12 +38,12 @@ def equal_value_links(rows: DataFrame, column: str) -> DataFrame:
     twice, so pass a stored table of digests, not of texts.
     """
     values = rows.select("doc_id", F.col(column).alias("value")).dropna()
-    firsts = checkpoint(
+    firsts = (
         values.groupBy("value")
         .agg(F.min("doc_id").alias("neighbour"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
-    linked = join_hot_keys(values, firsts, ["value"], "doc_id", row_bytes=128)
+    linked = join_hot_keys(values, checkpoint(spread(firsts)), ["value"], "doc_id", row_bytes=128)
     return linked.where(F.col("doc_id") != F.col("neighbour")).select("doc_id", "neighbour")
 
 
@@ -74,7 +74,7 @@ def assign_shards(
         total = rows.agg(F.sum("load")).first()[0] or 0
         labels = _propagate(rows, links, total / settings.shards, settings, store)
         labelled = store(rows.join(broadcast_if_fits(labels), "id", "left"))
-        placed = store(_level(labelled, total, settings.shards, store))
+        placed = store.compact(_level(labelled, total, settings.shards, store))
         kept = [name for name in documents.columns if name.lower() not in ("shard", "slot")]
         return checkpoint(
             with_offset(placed, ["shard"], F.lit(1)).select(
@@ -91,22 +91,23 @@ def _propagate(
     """``id``, ``shard`` and ``loose`` (minus its neighbours there) of every linked document."""
     ends = F.col("doc_id"), F.col("neighbour")
     both_ways = [F.struct(a.alias("id"), b.alias("neighbour")) for a, b in (ends, ends[::-1])]
-    edges = store(links.where(ends[0] != ends[1]).select(F.inline(F.array(*both_ways))).distinct())
+    directed = links.where(ends[0] != ends[1]).select(F.inline(F.array(*both_ways)))
+    edges = store.compact(directed.distinct())
     hashed = F.pmod(F.xxhash64(F.lit(settings.seed), "id"), F.lit(settings.shards))
-    labels = store(
+    labels = store.compact(
         rows.groupBy("id")
         .agg(F.sum("load").alias("load"))
         .join(edges.select("id").distinct(), "id")
         .withColumn("shard", hashed)
     )
     negligible = settings.tolerance * (labels.agg(F.sum("load")).first()[0] or 0)
-    wishes = store(_wishes(labels, edges))
+    wishes = store.compact(_wishes(labels, edges))
     quiet_passes = 0
     for number in range(settings.max_passes):
         # Following only lower ids, then only higher ones, keeps neighbours from trading places.
         target = "towards_higher" if number % 2 else "towards_lower"
         asking = wishes.select("id", "load", "shard", F.col(target).alias("target"))
-        quotas = store(_quotas(asking, capacity * (1 + settings.slack)))
+        quotas = store.compact(_quotas(asking, capacity * (1 + settings.slack)))
         granted = quotas.agg(F.sum("quota")).first()[0] or 0
         quiet_passes = quiet_passes + 1 if granted <= negligible else 0
         if quiet_passes == 2:
@@ -116,7 +117,7 @@ def _propagate(
             admitted = luck / (1 << 30) * F.col("wanted") < F.col("quota")
             moved = F.when(admitted, F.col("target")).otherwise(F.col("shard")).alias("shard")
             answered = join_hot_keys(asking, quotas, ["shard", "target"], "id", "left")
-            wishes = store(_wishes(store(answered.select("id", "load", moved)), edges))
+            wishes = store.compact(_wishes(store(answered.select("id", "load", moved)), edges))
     return wishes.select("id", "shard", (-F.col("at_home")).alias("loose"))
 
 
@@ -161,7 +162,8 @@ def _quotas(asking: DataFrame, capacity: float) -> DataFrame:
     swapped = F.least("wanted", F.coalesce("returning", F.lit(0)))
     waiting = F.col("wanted") - swapped
     room = F.greatest(capacity - F.coalesce("held", F.lit(0)), F.lit(0.0))
-    served = F.least(F.try_divide(room, F.sum(waiting).over(Window.partitionBy("target"))), F.lit(1))
+    all_waiting = F.sum(waiting).over(Window.partitionBy("target"))
+    served = F.least(F.try_divide(room, all_waiting), F.lit(1))
     return (
         lanes.where(F.col("target").isNotNull())
         .join(opposite, ["shard", "target"], "left")
@@ -176,13 +178,14 @@ def _level(labelled: DataFrame, total: int, shards: int, store: Store) -> DataFr
     capacity = share + (F.col("shard") < larger_shards).cast("bigint")
     linked = labelled.where(F.col("shard").isNotNull())
     ranked = with_offset(linked, ["shard"], F.col("load"), tiers=["loose"])
-    trimmed = store(ranked.withColumn("fits", F.col("offset") + F.col("load") <= capacity))
+    trimmed = store.compact(ranked.withColumn("fits", F.col("offset") + F.col("load") <= capacity))
     held = dict(trimmed.where("fits").groupBy("shard").agg(F.sum("load")).collect())
     rooms = [share + (shard < larger_shards) - held.get(shard, 0) for shard in range(shards)]
 
     carried = ["row", "load", "draw"]
     unplaced = labelled.where(F.col("shard").isNull()).select(carried)
-    poured = with_offset(unplaced.union(trimmed.where("not fits").select(carried)), [], F.col("load"))
+    overflow = trimmed.where("not fits").select(carried)
+    poured = with_offset(unplaced.union(overflow), [], F.col("load"))
     middle = F.col("offset") + F.shiftright("load", 1)
     shard = _count_not_above(list(accumulate(rooms[:-1])), middle).alias("shard")
     return trimmed.where("fits").select(*carried, "shard").union(poured.select(*carried, shard))

@@ -74,12 +74,15 @@ def write_tokens(
     gives a set without rows.
     """
     spark = documents.sparkSession
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A worker keeps a broadcast value between tasks, and with it the encoder that it adds.
+    shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = None, 0
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = TextEncoder(shared.value["definition"])
+        encoder, written = shared.value["encoder"], 0
         for chunk in text_chunks(batches, _CHUNK_BYTES):
-            encoder = encoder or TextEncoder(definition.value)
             ids, bounds = encoder.encode(chunk["text"])
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
             yield pa.record_batch(
@@ -94,10 +97,10 @@ def write_tokens(
 
     order = "doc_id", F.xxhash64("text")
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-    tokens = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(encode, _TOKENS)
-    writer = tokens.withColumn("shard", F.spark_partition_id()).write
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    writer = ordered.mapInArrow(encode, _TOKENS).withColumn("shard", F.spark_partition_id()).write
     writer.options(**layout.writer_options()).parquet(f"{path}/tokens")
-    definition.unpersist()
+    shared.unpersist()
 
     # This window sees one row per shard.
     through = F.sum("n_tokens").over(Window.partitionBy(F.col("shard") >= 0).orderBy("shard"))

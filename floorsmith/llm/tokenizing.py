@@ -2,17 +2,17 @@
 
 import codecs
 from collections.abc import Iterable, Iterator
-from itertools import chain, count, repeat
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from floorsmith.llm.arrays import as_binary, as_lists, bounds_of, bytes_of
+from floorsmith.llm.arrays import as_binary, as_lists, bytes_of
 
-MAX_REMEMBERED_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 130
+# The pieces whose ids are remembered have at most so many bytes of text.
+MAX_REMEMBERED_BYTES = 8 << 20
 _TEXTS_AT_ONCE = 512
 # A word of Latin or Cyrillic letters, which the tokenizer's own pattern would not split further.
 _ONE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
@@ -61,45 +61,32 @@ class TextEncoder:
             and not splitter.add_prefix_space
             and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
         )
-        self._forget()
+        self._known = pa.array([], pa.binary())
+        self._ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text's. Null is empty."""
         if not self._by_piece:
             return _flatten(self._encode_each(texts.fill_null("").to_pylist()))
-        if self._remembered_bytes > MAX_REMEMBERED_BYTES:
-            self._forget()
         data, text_bounds = bytes_of(texts)
         cuts = _piece_bounds(data, text_bounds)
-        pieces = as_binary(data, cuts).dictionary_encode()
-        numbers = self._numbers_of(pieces.dictionary)[pieces.indices.to_numpy()]
-        encoded = as_lists(self._ids, self._bounds).take(numbers)
+        # The known pieces come first, and so keep their numbers.
+        numbered = pa.concat_arrays([self._known, as_binary(data, cuts)]).dictionary_encode()
+        pieces, new = numbered.dictionary, slice(len(self._known), None)
+        ids = pa.concat_arrays([self._ids, self._encode_pieces(pieces[new])])
+        encoded = ids.take(numbered.indices[new])
+        # Common pieces turn up early, so the ones to forget are those that were met last.
+        kept = np.searchsorted(bytes_of(pieces)[1][1:], MAX_REMEMBERED_BYTES)
+        self._known, self._ids = pieces[:kept], ids[:kept]
         bounds = encoded.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
         return encoded.flatten().to_numpy(), bounds.astype(np.int64)
 
-    def _forget(self) -> None:
-        self._numbers: dict[bytes, int] = {}
-        self._ids, self._bounds = np.empty(0, np.int32), np.zeros(1, np.int64)
-        self._remembered_bytes = 0
-
-    def _numbers_of(self, distinct: pa.Array) -> np.ndarray:
-        """Each piece's number among the remembered ones, to which new pieces are added."""
-        pieces = distinct.to_numpy(zero_copy_only=False)
-        numbers = np.fromiter(map(self._numbers.get, pieces, repeat(-1)), np.int64, len(pieces))
-        unknown = np.flatnonzero(numbers < 0)
-        spelt = distinct.take(unknown).view(pa.string())
-        is_word = pc.match_substring_regex(spelt, _ONE_WORD).to_numpy(zero_copy_only=False)
-        words, others = unknown[is_word], unknown[~is_word]
-        texts = [piece.decode(errors="replace") for piece in pieces[others]]
-        ids, bounds = _flatten(chain(self._encode_words(pieces[words]), self._encode_each(texts)))
-        unknown = np.concatenate([words, others])
-        new = pieces[unknown]
-        numbers[unknown] = new_numbers = range(len(self._numbers), len(self._numbers) + len(new))
-        self._numbers.update(zip(new, new_numbers))
-        self._bounds = np.concatenate([self._bounds, len(self._ids) + bounds[1:]])
-        self._ids = np.concatenate([self._ids, ids])
-        self._remembered_bytes += _BYTES_PER_ENTRY * len(new) + sum(map(len, new)) + ids.nbytes
-        return numbers
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        is_word = pc.match_substring_regex(pieces.view(pa.string()), _ONE_WORD)
+        is_word, pieces = (each.to_numpy(zero_copy_only=False) for each in (is_word, pieces))
+        others = [piece.decode(errors="replace") for piece in pieces[~is_word]]
+        words_first = chain(self._encode_words(pieces[is_word]), self._encode_each(others))
+        return as_lists(*_flatten(words_first)).take(np.argsort(~is_word, kind="stable").argsort())
 
     def _encode_words(self, words: Iterable[bytes]) -> Iterator[list[int]]:
         merge = self._tokenizer.model.tokenize
@@ -124,7 +111,7 @@ def _flatten(lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
 def _piece_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Places where the tokenizer splits whatever surrounds them."""
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = _SAFE_CUTS.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+    cut[1:-1] = _SAFE_CUTS.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
     # No character that starts with a byte from C3 to DF, and so has two bytes, is white space.
     cut[2:-1] |= (data[2:] == ord(" ")) & (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
     lone_breaks = np.flatnonzero(cut[:-2] & (data[:-1] == ord("\n")))

@@ -31,12 +31,12 @@ class ExportStore:
         self._loads = Versions(spark, folder)
 
     def load_folder(self, folder: str) -> None:
-        """Load the ``.csv`` files under a folder."""
-        self._load(lines_of_folder(self._spark, folder))
+        """Load the plain and compressed ``.csv`` files under a folder."""
+        self._load(lines_of_folder(self._spark, folder, skip=self.load_record()))
 
     def load_contents(self, files: DataFrame) -> None:
         """Load files that are held as ``(file_name, content)`` rows with unique names."""
-        self._load(lines_of_contents(files))
+        self._load(lines_of_contents(files.join(self.load_record(), "file_name", "left_anti")))
 
     def feedback(self) -> DataFrame:
         """The typed rows of the lines that were ``ok``, with their file and line number."""
@@ -67,8 +67,8 @@ class ExportStore:
         table = (
             F.when(F.col("line_no") == 1, "headers").when(is_ok, "feedback").otherwise("quarantine")
         )
-        new_lines = classify_lines(lines.join(self.load_record(), "file_name", "left_anti"))
-        routed = new_lines.withColumns({"table": table, "text": F.when(~is_ok, F.col("text"))})
+        rejected_text = F.when(~is_ok, F.col("text"))
+        routed = classify_lines(lines).withColumns({"table": table, "text": rejected_text})
 
         def write(path: str) -> Manifest:
             routed.write.partitionBy("table").parquet(f"{path}/lines")

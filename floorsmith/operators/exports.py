@@ -8,16 +8,28 @@ from pyspark.sql import functions as F
 
 from floorsmith.functions.csv_lines import split_fields, type_tests
 from floorsmith.operators.cleaning import all_present, parse_report
+from floorsmith.plans.materialize import with_computed_once
 from floorsmith.schema import FEEDBACK_COLUMNS
 
 
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add each line's ``fields``, and whether it ``fits``: is well quoted and as wide as line 1."""
+    split = with_computed_once(lines, "fields", split_fields(F.col("text")))
+    return split.withColumn("fits", _fits_header())
+
+
+def field_named(name: str) -> Column:
+    """The field under the first header column of exactly that name; null if empty or absent."""
+    position = F.array_position("names", name).cast("int") - 1
+    return F.nullif(F.get("fields", position), F.lit(""))
+
+
 def bind_fields(lines: DataFrame) -> DataFrame:
     """Add each line's ``fields``, and from them the feedback columns as text, found by name.
 
     Those columns are null unless the header is sound and the line ``fits`` it.
     """
-    split = lines.withColumn("fields", split_fields(F.col("text")))
-    return split.withColumn("fits", _fits_header()).withColumns(
+    return with_fields(lines).withColumns(
         {
             name: F.expr(f"CASE WHEN fits THEN fields[positions[{index}]] END")
             for index, name in enumerate(FEEDBACK_COLUMNS)

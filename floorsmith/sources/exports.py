@@ -8,19 +8,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floorsmith.functions.csv_lines import header_names, report_positions
-from floorsmith.plans.materialize import with_computed_once
+from floorsmith.plans.joins import broadcast_if_small
+from floorsmith.plans.materialize import checkpoint, local_frame, pin, with_computed_once
 
 LINE_COLUMNS = ["file_name", "line_no", "text", "names", "positions"]
 
 _BYTE_ORDER_MARK = "\ufeff"
 _LINES_PER_CHUNK = 1000
-_CSV_FILES = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": True}
+_SPLIT = ["file_name", "split_start"]
+_CSV_FILES = {"pathGlobFilter": "*.[cC][sS][vV]{,.gz,.bz2,.zst}", "recursiveFileLookup": True}
 
 
 def arriving_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``.csv`` files that arrive under a folder, as a stream of ``(file_name, content)``."""
-    files = spark.readStream.text(folder, wholetext=True, **_CSV_FILES)
-    return files.selectExpr("_metadata.file_path AS file_name", "value AS content")
+    """A stream of the names of the CSV files that arrive under a folder; none is opened."""
+    listing = "path string, modificationTime timestamp, length bigint, content binary"
+    return spark.readStream.load(folder, "binaryFile", listing, **_CSV_FILES).select("path")
 
 
 def lines_of_contents(files: DataFrame) -> DataFrame:
@@ -44,30 +46,59 @@ def lines_of_contents(files: DataFrame) -> DataFrame:
     return _without_blanks(lines.withColumn("line_no", line_no))
 
 
-def lines_of_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the ``.csv`` files under a folder, read in splits; files of no bytes have none.
+def lines_of_folder(spark: SparkSession, folder: str, skip: DataFrame | None = None) -> DataFrame:
+    """The lines of the plain or compressed ``.csv`` files under a folder, empty files included.
 
-    A first pass counts the lines of every split, from which the second numbers them.
+    Files whose ``file_name`` is in ``skip`` are not opened.
     """
-    split = ["file_name", "split_start"]
-    texts = spark.read.text(folder, lineSep="\n", **_CSV_FILES).select(
+    texts = spark.read.text(folder, lineSep="\n", **_CSV_FILES)
+    names = [(path.replace(":///", ":/", 1),) for path in texts.inputFiles()]
+    files = local_frame(spark, names, "file_name string")
+    if skip is not None:
+        files = checkpoint(files.join(skip, "file_name", "left_anti"))
+        # These are no more names than Spark's own listing of the folder holds.
+        new_names = [name for (name,) in files.collect()]
+        texts = texts.where(F.col("_metadata.file_path").isin(new_names))
+    splits = _splits(texts)
+    empty = files.join(splits, "file_name", "left_anti").withColumn("content", F.lit(""))
+    return _numbered_lines(texts, splits).unionByName(lines_of_contents(empty))
+
+
+def lines_of_path(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a file, or of all files in a folder, whatever their names."""
+    texts = spark.read.text(path, lineSep="\n")
+    return _numbered_lines(texts, _splits(texts))
+
+
+def _serialised(texts: DataFrame) -> DataFrame:
+    return texts.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("serial"),
         F.regexp_replace("value", r"\r\z", "").alias("text"),
     )
+
+
+def _splits(texts: DataFrame) -> DataFrame:
+    """A first pass: each split's header, and the ``shift`` from its serials to line numbers."""
     earlier = Window.partitionBy("file_name").orderBy("split_start")
     splits = (
-        texts.groupBy(*split)
+        _serialised(texts)
+        .groupBy(*_SPLIT)
         .agg(F.count("*").alias("size"), F.min(F.struct("serial", "text")).alias("first"))
         .select(
-            *split,
+            *_SPLIT,
             F.first("first.text").over(earlier).alias("header"),
             (F.sum("size").over(earlier) - F.col("size") - F.col("first.serial")).alias("shift"),
         )
     )
+    return pin(_with_header(splits).drop("header"), row_bytes=512)
+
+
+def _numbered_lines(texts: DataFrame, splits: DataFrame) -> DataFrame:
     line_no = (F.col("serial") + F.col("shift") + 1).cast("int")
-    return _without_blanks(texts.join(_with_header(splits), split).withColumn("line_no", line_no))
+    lines = _serialised(texts).join(broadcast_if_small(splits, row_bytes=512), _SPLIT)
+    return _without_blanks(lines.withColumn("line_no", line_no))
 
 
 def _with_header(frame: DataFrame) -> DataFrame:

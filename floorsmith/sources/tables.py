@@ -1,17 +1,13 @@
-"""Reading reports, and reading and writing plain Parquet tables."""
+"""Reading and writing plain Parquet tables."""
 
 from collections.abc import Mapping, Sequence
 from functools import partial
-from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from floorsmith.plans.concurrency import side_by_side
 from floorsmith.plans.materialize import local_frame
 from floorsmith.sources.storage import Storage
-from floorsmith.sources.versions import MANIFEST_PATTERN, Versions
-
-_PARQUET_MAGIC = b"PAR1"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -40,33 +36,6 @@ def write_tables(spark: SparkSession, folder: str, tables: Mapping[str, DataFram
     side_by_side(spark, *[partial(write, name, table) for name, table in tables.items()])
 
 
-def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
-    """A header CSV file or folder; every column is a string unless types are inferred.
-
-    Names come from the header. Files whose headers differ fail the job instead of having their
-    columns swapped; load those with :mod:`floorsmith.jobs.ingestion`.
-    """
-    return spark.read.csv(
-        path, header=True, escape='"', enforceSchema=False, inferSchema=infer_types
-    )
-
-
-def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """A feedback or request report in Parquet or header CSV, told apart by its content.
-
-    The path may also be a table that a job keeps, such as loaded exports or the training history.
-    """
-    storage = Storage(spark)
-    if storage.matches(f"{path}/{MANIFEST_PATTERN}"):
-        versions = Versions(spark, path)
-        manifest = versions.latest().manifest
-        folders = versions.resolve(chain.from_iterable(manifest["parts"].values()))
-        return read_parquet(spark, folders, manifest["schema"])
-    if storage.first_bytes(path, len(_PARQUET_MAGIC)) in (_PARQUET_MAGIC, b""):
-        return spark.read.parquet(path)
-    return read_csv(spark, path)
-
-
 def read_stream(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -5,11 +5,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorsmith.functions.parsing import finite, parse_number
 from floorsmith.learning.ridge import as_policy, fit_weights, pool_cells
 from floorsmith.operators.cleaning import first_training_rows
 from floorsmith.operators.encoding import encode_features, fit_feature_vocab, value_counts
-from floorsmith.operators.exports import bind_fields
+from floorsmith.operators.exports import bind_fields, field_named
+from floorsmith.operators.extras import feature_name, with_bins, with_extras
 from floorsmith.operators.features import with_slot_features
 from floorsmith.operators.propensity import floor_cells
 from floorsmith.plans.materialize import checkpoint
@@ -17,8 +17,6 @@ from floorsmith.policy import Policy
 from floorsmith.schema import FEEDBACK_COLUMNS
 from floorsmith.settings import DEFAULT_RIDGE, DEFAULT_RULES, FeatureRules, RidgeSettings
 
-MAX_EXTRA_COLUMNS = 50
-
 
 def fit_first_policy(
     feedback: DataFrame,
@@ -26,61 +24,34 @@ def fit_first_policy(
     settings: RidgeSettings = DEFAULT_RIDGE,
 ) -> Policy:
     """Fit both vocabularies and the weights in one pass over raw feedback."""
-    rows = first_training_rows(feedback, keep=rules.extra_features)
-    cells = with_slot_features(floor_cells(rows, rules), rules)
-    pools = checkpoint(pool_cells(cells, rules.features, settings.max_importance))
-    vocab = fit_feature_vocab(value_counts(pools, rules.text_features))
-    encoded = encode_features(pools, vocab, rules.text_features)
-    return as_policy(fit_weights(encoded, rules.features, settings), vocab, rules)
+    return fit_with_extras(with_extras(feedback, rules), rules, settings)
 
 
 def fit_policy_to_exports(
     lines: DataFrame, rules: FeatureRules = DEFAULT_RULES, settings: RidgeSettings = DEFAULT_RIDGE
 ) -> Policy:
-    """Fit a first policy to the lines of CSV exports, with their extra columns as features.
+    """Fit a first policy to the lines of CSV exports, with all their extra columns as features.
 
-    A column ``Device`` becomes the feature ``extra_device``. Rows from files without it, and
-    rows where it is empty, get no weight for it.
+    Columns go by their exact names, and values are taken as written unless the rules give their
+    feature bins. Rows from files without a column, and rows where it is empty, get no weight for
+    it. Of a name that a header repeats, the first column counts.
     """
-    extras = _extra_features(lines)
-    rows = bind_fields(lines).where(F.col("line_no") > 1)
-    for feature, spellings in extras.items():
-        position = F.greatest(F.lit(0), *[F.array_position("names", name) for name in spellings])
-        rows = rows.withColumn(feature, F.get("fields", position.cast("int") - 1))
-        rows = _as_category(rows, feature)
-    return fit_first_policy(rows, replace(rules, extra_features=tuple(extras)), settings)
-
-
-def _extra_features(lines: DataFrame) -> dict[str, list[str]]:
-    """The feature name of each extra column in a sound header, with its spellings there."""
-    feature = F.concat(F.lit("extra_"), F.regexp_replace(F.trim("name"), "[^A-Za-z0-9]+", "_"))
-    columns = (
-        lines.where((F.col("line_no") == 1) & F.isnotnull("positions"))
-        .select(F.explode(F.array_except("names", F.lit([*FEEDBACK_COLUMNS, ""]))).alias("name"))
-        .select(feature, "name")
-        .distinct()
-        .take(MAX_EXTRA_COLUMNS + 1)
-    )
-    if len(columns) > MAX_EXTRA_COLUMNS:
-        raise ValueError(f"the exports have more than {MAX_EXTRA_COLUMNS} different extra columns")
-    spellings: dict[str, list[str]] = {}
-    for name, spelling in columns:
-        spellings.setdefault(name.lower(), []).append(spelling)
-    return dict(sorted(spellings.items()))
-
-
-def _as_category(rows: DataFrame, feature: str) -> DataFrame:
-    """Keep words as they are, and cut numbers to their leading digit, so 2159 counts as 2e3.
-
-    Small whole numbers stay distinct, while a measure does not get a weight for each value.
-    """
-    text, number = F.col(feature), F.col("_number")
-    exponent = F.floor(F.log10(F.abs(number)))
-    leading_digit = (number / F.pow(10.0, exponent) * (1 + 1e-12)).try_cast("int")
-    category = (
-        F.when(number == 0, "0")
-        .when(number.isNotNull(), F.concat_ws("e", leading_digit, exponent))
-        .when(text != "", text)
-    )
-    numbered = rows.withColumn("_number", finite(parse_number(feature)))
-    return numbered.withColumn(feature, category).drop("_number")
+    headers = lines.where((F.col("line_no") == 1) & F.isnotnull("positions"))
+    others = F.explode(F.array_except("names", F.lit([*FEEDBACK_COLUMNS, ""])))
+    columns = sorted(name for (name,) in headers.select(others).distinct().collect())
+    extras = {feature_name(column): field_named(column) for column in columns}
+    if unknown := dict(rules.extra_bins).keys() - extras.keys():
+        raise ValueError(f"there are bins for {sorted(unknown)}, but the extras are {list(extras)}")
+    rules = replace(rules, extra_features=tuple(extras))
+    rows = bind_fields(lines).where(F.col("line_no") > 1).withColumns(extras)
+    return fit_with_extras(with_bins(rows, rules), rules, settings)
+
+
+def fit_with_extras(feedback: DataFrame, rules: FeatureRules, settings: RidgeSettings) -> Policy:
+    """:func:`fit_first_policy` for feedback to which the extra features have been added."""
+    rows = first_training_rows(feedback, keep=rules.extra_features)
+    cells = with_slot_features(floor_cells(rows, rules), rules)
+    pools = checkpoint(pool_cells(cells, rules.features, settings.max_importance))
+    vocab = fit_feature_vocab(value_counts(pools, rules.text_features))
+    encoded = encode_features(pools, vocab, rules.text_features)
+    return as_policy(fit_weights(encoded, rules.features, settings), vocab, rules)

@@ -19,7 +19,9 @@ from floorsmith.functions.parsing import (
     parse_small_number,
     whole_below,
 )
+from floorsmith.operators.extras import carried_extras, with_extras
 from floorsmith.schema import DAYS, FEEDBACK_COLUMNS, HOURS, REQUEST_COLUMNS
+from floorsmith.settings import DEFAULT_RULES, FeatureRules
 
 _LIMITS = {"day": DAYS, "hour": HOURS}
 
@@ -89,15 +91,27 @@ def well_formed_rows(
     return parse_report(report, columns, keep).where(all_present(columns))
 
 
-def clean_feedback(*logs: DataFrame) -> DataFrame:
-    """The clean rows of one or more feedback logs taken together; extra columns are ignored."""
-    parsed = [well_formed_rows(log, FEEDBACK_COLUMNS) for log in logs]
-    return reduce(DataFrame.unionByName, parsed).distinct()
+def typed_feedback(*logs: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
+    """The well-formed rows of feedback logs, repeats included, with the rules' extra features."""
+    parsed = [
+        well_formed_rows(with_extras(log, rules), FEEDBACK_COLUMNS, rules.extra_features)
+        for log in logs
+    ]
+    return reduce(DataFrame.unionByName, parsed)
 
 
-def clean_requests(requests: DataFrame) -> DataFrame:
-    """The clean rows of a request report; extra columns are ignored."""
-    return well_formed_rows(requests, REQUEST_COLUMNS).distinct()
+def clean_feedback(*logs: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
+    """The clean rows of one or more feedback logs taken together.
+
+    Rows that differ in an extra feature are different rows; any other column is ignored.
+    """
+    return typed_feedback(*logs, rules=rules).distinct()
+
+
+def clean_requests(requests: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
+    """The clean rows of a request report, with those extra features that it has a column for."""
+    extras = carried_extras(requests, rules)
+    return well_formed_rows(with_extras(requests, rules), REQUEST_COLUMNS, extras).distinct()
 
 
 def first_training_rows(feedback: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

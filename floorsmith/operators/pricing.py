@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from floorsmith.numerics import SCORE_SCALE
 from floorsmith.operators.encoding import encode_slots
+from floorsmith.operators.extras import carried_extras
 from floorsmith.operators.preparation import prepare_requests, requested_slots
 from floorsmith.operators.scoring import joined_scores, weight_matrices
 from floorsmith.plans.joins import salted_join
@@ -93,12 +94,14 @@ def _price_list(policy: Policy) -> DataFrame | None:
 
 
 def price_requests(requests: DataFrame, policy: Policy) -> DataFrame:
-    """Price each clean row of a raw request report."""
+    """Price each clean row of a raw request report, by any extra features that it carries too."""
+    policy = policy.knowing(carried_extras(requests, policy.rules))
     return price(prepare_requests(requests, policy.feature_vocab, policy.rules), policy)
 
 
 def price_slots(slots: DataFrame, policy: Policy, floor: str = "upr") -> DataFrame:
-    """Encode and price rows that have a slot and ``is_holiday``."""
+    """Encode and price rows that have a slot and ``is_holiday``, and perhaps extra features."""
+    policy = policy.knowing(slots.columns)
     return price(encode_slots(slots, policy.feature_vocab, policy.rules), policy, floor)
 
 

@@ -1,6 +1,8 @@
 """The floor policy: a linear cost model per floor, held as three tables."""
 
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +29,22 @@ class Policy:
     action_vocab: DataFrame
     rules: FeatureRules = DEFAULT_RULES
 
+    def knowing(self, columns: Collection[str]) -> Self:
+        """The policy for rows that have no extra features but these, as the others add nothing."""
+        unknown = [name for name in self.rules.extra_features if name not in columns]
+        if not unknown:
+            return self
+        rules = replace(
+            self.rules,
+            extra_features=tuple(name for name in self.rules.extra_features if name in columns),
+            extra_bins=tuple(bins for bins in self.rules.extra_bins if bins[0] in columns),
+        )
+        weights, vocab = (
+            table.where(~F.col("feature").isin(unknown))
+            for table in (self.weights, self.feature_vocab)
+        )
+        return replace(self, weights=weights, feature_vocab=vocab, rules=rules)
+
     def term_weights(self) -> DataFrame:
         """``(action, term, weight)`` for the weights that can contribute to a score."""
         term = stored_term(self.rules.features)

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from typing import Self
+from typing import Any, Self
 
 from floorsmith.functions.calendar import public_holidays
 from floorsmith.schema import CALENDAR_FEATURES, PLACEMENT_FEATURES
@@ -28,6 +28,10 @@ AD_POSITIONS = (
 )
 
 
+def _as_tuples(value: Any) -> Any:
+    return tuple(map(_as_tuples, value)) if isinstance(value, list | tuple) else value
+
+
 @dataclass(frozen=True)
 class FeatureRules:
     """How a report row is turned into features.
@@ -38,7 +42,10 @@ class FeatureRules:
         own_holidays: Further dates, as ``yyyy-MM-dd``, that set ``is_holiday``.
         page_prefixes: Prefixes that mark a page type in a short ad unit path.
         ad_positions: Positions recognised in a short ad unit path.
-        extra_features: Further text columns that the policy uses as categorical features.
+        extra_features: Further columns that the policy uses as categorical features, named as by
+            :func:`floorsmith.operators.extras.feature_name`.
+        extra_bins: Pairs of an extra feature that is a measure and the edges of its bins. Every
+            other extra feature keeps each of its values apart.
     """
 
     holiday_years: tuple[int, ...] = (2022, 2023)
@@ -47,11 +54,12 @@ class FeatureRules:
     page_prefixes: tuple[str, ...] = PAGE_PREFIXES
     ad_positions: tuple[str, ...] = AD_POSITIONS
     extra_features: tuple[str, ...] = ()
+    extra_bins: tuple[tuple[str, tuple[float, ...]], ...] = ()
 
     @classmethod
     def from_json(cls, recorded: Mapping[str, Sequence]) -> Self:
         """The rules that were recorded with ``asdict``; defaults for any that were not."""
-        return cls(**{name: tuple(values) for name, values in recorded.items()})
+        return cls(**{name: _as_tuples(values) for name, values in recorded.items()})
 
     @property
     def holidays(self) -> list[date]:

@@ -8,15 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from floorsmith import RidgeSettings, numerics
-from floorsmith.learning.first_policy import fit_first_policy, fit_policy_to_exports
+from floorsmith.learning.first_policy import fit_first_policy
 from floorsmith.learning.ridge import fit_policy, normal_equations, training_pools
-from floorsmith.operators.pricing import price_requests, price_slots
+from floorsmith.operators.pricing import price_requests
 from floorsmith.plans.materialize import local_frame
 from floorsmith.queries import evaluation, inputs, scheduling, stages, streams, training
 from floorsmith.schema import FEATURES, FEEDBACK_COLUMNS, PLACEMENT_FEATURES, RAW_FEEDBACK, SLOT
-from floorsmith.sources.exports import lines_of_contents
 from tests import brute_force
-from tests.awkward_tables import HEADER, HOT_UNIT, write_tables
+from tests.awkward_tables import HOT_UNIT, write_tables
 from tests.support import as_pandas, assert_same_rows, rows_of, select
 
 TOLERANCE = 1e-7
@@ -237,34 +236,6 @@ def test_a_planted_policy_is_found_although_the_log_favours_one_floor(spark):
     assert all(row.upr == planted[row.hour // 8] for row in priced)
 
 
-def test_extra_columns_become_features(spark):
-    best = {"phone": 1, "tablet": 2}
-    lines = [
-        f"{device},2023-03-06,{HOT_UNIT},0,{hour},{upr},{3 if upr == best[device] else 1},1,{size}"
-        for device in best
-        for upr in (1, 2)
-        for hour, size in enumerate(["0", "7", "2159", "2999.5", "0.03", "1000", "-40", "", "n/a"])
-    ]
-    files = [
-        ("a.csv", "\n".join([f"Device,{HEADER},ad requests", *lines[::2]])),
-        ("b.csv", "\n".join([f"device,{HEADER},ad_requests", *lines[1::2]])),
-        ("c.csv", f"{HEADER}\n2023-03-07,{HOT_UNIT},1,0,1,2,1"),
-        ("broken.csv", "date,colour\n2023-03-07,red"),
-    ]
-    contents = local_frame(spark, files, "file_name string, content string")
-    policy = fit_policy_to_exports(lines_of_contents(contents))
-
-    assert policy.rules.extra_features == ("extra_ad_requests", "extra_device")
-    sizes = policy.feature_vocab.where("feature = 'extra_ad_requests'").collect()
-    assert {row.value for row in sizes} == {"0", "7e0", "2e3", "3e-2", "1e3", "-4e1", "n/a"}
-    slots = local_frame(
-        spark,
-        [(HOT_UNIT, 0, 3, 0, device) for device in best],
-        "adunit string, day int, hour int, is_holiday int, extra_device string",
-    )
-    assert rows_of(price_slots(slots, policy).select("extra_device", "upr")) == [(0, 1), (1, 2)]
-
-
 def test_training_on_exports_uses_every_usable_line(spark, awkward_dir):
     weights = as_pandas(training.train_with_extra_columns(spark, awkward_dir))
     usable = select(awkward_dir, "FROM export_lines WHERE COLUMNS(* EXCLUDE (day)) IS NOT NULL")

@@ -2,6 +2,7 @@
 
 Both are partitioned by ``period`` (``day``, ``week`` or ``month``), and a delivery rewrites only
 the periods it touches. Deliveries may be applied twice, in pieces or in any order.
+:func:`floorsmith.sources.stored_table.expired_folders` lists the copies that were replaced.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ RESTATEMENT_KEY = ["date", "adunit", "hour", "upr"]
 class TrainingHistory:
     """Every clean row ever reported, once, with the ``origin`` ``earlier``, ``new`` or ``both``."""
 
-    def __init__(self, spark: SparkSession, folder: str, period: str = "month"):
+    def __init__(self, spark: SparkSession, folder: str, period: str = "day"):
         partition = period_start(F.col("date"), period)
         self._table = StoredTable(spark, folder, f"{FEEDBACK}, origin string", partition)
 
@@ -47,7 +48,7 @@ def _combine_origins(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 class RestatedFeedback:
     """For each date, ad unit, hour and floor, the rows of the latest delivery that reported it."""
 
-    def __init__(self, spark: SparkSession, folder: str, period: str = "month"):
+    def __init__(self, spark: SparkSession, folder: str, period: str = "day"):
         schema = f"{FEEDBACK}, delivered_at timestamp_ntz"
         self._table = StoredTable(spark, folder, schema, period_start(F.col("date"), period))
 

@@ -28,6 +28,17 @@ from floorsmith.settings import DEFAULT_RIDGE, DEFAULT_RULES, FeatureRules, Ridg
 
 _FRACTIONS = 1 << 20
 
+# The columns of a pool that add up.
+POOL_SUMS = {
+    "examples": "bigint",
+    "importance": "double",
+    "cost_units": "double",
+    "cost_squares": "double",
+    "weighted_whole": "double",
+    "weighted_fraction": "double",
+    "weighted_squares": "double",
+}
+
 
 class Variant(NamedTuple):
     """One of several fits that share their normal equations."""
@@ -61,6 +72,18 @@ def pool_cells(
     )
 
 
+def pool_schema(features: Sequence[str]) -> str:
+    """The columns of :func:`pool_cells` for encoded features."""
+    types = {"upr": "double", **dict.fromkeys(features, "int"), **POOL_SUMS, "last_date": "date"}
+    return ", ".join(f"{name} {data_type}" for name, data_type in types.items())
+
+
+def add_pools(pools: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add up the pools that have the same floor and features."""
+    last_date = F.max("last_date").alias("last_date")
+    return pools.groupBy("upr", *features).agg(*summed(*POOL_SUMS), last_date)
+
+
 def training_pools(
     rows: DataFrame,
     vocab: DataFrame,
@@ -160,5 +183,12 @@ def fit_policy(
     settings: RidgeSettings = DEFAULT_RIDGE,
 ) -> Policy:
     """Fit a policy to typed feedback in one pass, with a given feature vocabulary."""
-    pools = training_pools(rows, vocab, rules, settings.max_importance)
+    return fit_cells(floor_cells(rows, rules), vocab, rules, settings)
+
+
+def fit_cells(
+    cells: DataFrame, vocab: DataFrame, rules: FeatureRules, settings: RidgeSettings
+) -> Policy:
+    """Fit a policy to the weighed cells of feedback."""
+    pools = pool_cells(encode_slots(cells, vocab, rules), rules.features, settings.max_importance)
     return as_policy(fit_weights(pools, rules.features, settings), vocab, rules)

@@ -1,12 +1,14 @@
 """Joins that hold up when a lookup table grows or one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorsmith.plans.keys import hash_led
-from floorsmith.plans.materialize import pin
+from floorsmith.plans.materialize import checkpoint, fetch_if_small, pin
 
 ROWS_PER_SALT = 10_000
 MAX_SALTS = 100_000
@@ -35,7 +37,8 @@ def salted_join(
     number are broadcast, get one salt per :data:`ROWS_PER_SALT` rows; all others join unsalted.
 
     A row's salt is hashed from ``salt_by``, by default all its columns. They must come out the
-    same if a task is run again, which sums of doubles do not.
+    same if a task is run again, which sums of doubles do not. Rows with a null in the key match
+    nothing, and are spread over all tasks.
     """
     salts = F.least(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(MAX_SALTS))
     hot_keys = (
@@ -44,7 +47,9 @@ def salted_join(
         .orderBy(F.desc("_salts"), *keys)
         .limit(MAX_SALTED_KEYS)
     )
-    salt = F.coalesce(F.pmod(F.xxhash64(*(salt_by or rows.columns)), "_salts"), F.lit(0))
+    draw = F.xxhash64(*(salt_by or rows.columns))
+    has_null = reduce(or_, map(F.isnull, keys))
+    salt = F.when(has_null, draw).otherwise(F.coalesce(F.pmod(draw, "_salts"), F.lit(0)))
     salted = rows.join(F.broadcast(hot_keys), list(keys), "left").withColumn("_salt", salt)
     copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     key_hash, *salted_keys = hash_led(*keys, "_salt")
@@ -53,14 +58,36 @@ def salted_join(
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_bytes: int = 1
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    row_bytes: int = 1,
+    is_small: bool = False,
 ) -> DataFrame:
-    """Left-join a table with one row per key: by broadcast if it is small, else salted."""
-    lookup = pin(lookup, row_bytes)
-    if lookup.isLocal():
+    """Left-join a table with one row per key: by broadcast if it is small, else salted.
+
+    ``is_small`` says that it is part of a table whose size has been checked already.
+    """
+    lookup = lookup if is_small else pin(lookup, row_bytes)
+    if is_small or lookup.isLocal():
         return rows.join(F.broadcast(lookup), list(keys), "left")
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    return salted_join(rows, sizes.join(lookup, list(keys), "left"), keys, "_size").drop("_size")
+    # Stored rows are counted and joined without being computed twice, and hash alike on a retry.
+    rows = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size")).join(lookup, list(keys), "left")
+    return salted_join(rows, sizes, keys, "_size", salt_by=["_row"]).drop("_size", "_row")
+
+
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the rows whose key is in ``wanted``; if it has few keys, hardly any others.
+
+    This keeps a large table out of the shuffle that compares it with a small delivery.
+    """
+    key_hash = F.xxhash64(*keys).alias("_hash")
+    hashes = fetch_if_small(wanted.select(key_hash))
+    if hashes is None:
+        return rows
+    lookup = F.broadcast(rows.sparkSession.createDataFrame(hashes))
+    return rows.select("*", key_hash).join(lookup, "_hash", "left_semi").drop("_hash")
 
 
 def unseen_rows(incoming: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -78,9 +105,3 @@ def unseen_rows(incoming: DataFrame, seen: DataFrame, keys: Sequence[str]) -> Da
         .where(~F.col("_seen"))
         .select(*incoming.columns)
     )
-
-
-def overlay(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The incoming rows, and the stored rows whose key is not among them."""
-    untouched = stored.join(incoming, list(keys), "left_anti")
-    return untouched.select(*incoming.columns).unionByName(incoming)

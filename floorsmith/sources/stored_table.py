@@ -6,35 +6,49 @@ make up each partition.
 """
 
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from functools import partial
+from itertools import chain, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from floorsmith.plans.joins import overlay, unseen_rows
+from floorsmith.plans.joins import narrowed_to, unseen_rows
 from floorsmith.plans.materialize import checkpoint
 from floorsmith.sources.storage import Storage
 from floorsmith.sources.tables import read_parquet
 from floorsmith.sources.versions import Manifest, Version, Versions
 
-# A partition that appends have split into more folders than this is rewritten as one.
-MAX_FOLDERS_PER_PARTITION = 32
+# Appended folders start in tier 0. Once a partition has more than this many in one tier, they are
+# rewritten as one folder of the next. A row is thus rewritten a logarithmic number of times.
+MAX_FOLDERS_PER_TIER = 8
 
 Parts = Mapping[str, list[str]]
+BatchId = int | str
 
 
 class StoredTable:
-    """A table in ``folder``, partitioned by an expression that gives a date or a number."""
+    """A table in ``folder``, partitioned by an expression that gives a date or a number.
+
+    With ``fold``, the stored rows are partial results, such as one batch's sums, and ``fold``
+    combines those of each key. It is applied on reading and on compaction, so that keeping such a
+    table current takes nothing but appends.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, partition: Column | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        partition: Column | None = None,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self._spark = spark
         self._versions = Versions(spark, folder)
         self._schema = schema
         self._columns = StructType.fromDDL(schema).names
+        self._is_partitioned = partition is not None
         self._partition = F.lit("all") if partition is None else partition.cast("string")
+        self._fold = fold
 
     def exists(self) -> bool:
         """Whether any change to the table has been finished."""
@@ -42,9 +56,17 @@ class StoredTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the named ones."""
-        parts = self._parts()
-        names = parts if partitions is None else partitions
-        return self._read(folder for name in names for folder in parts.get(name, []))
+        folders = self._folders(self._parts() if partitions is None else partitions)
+        return self._fold(self._read(sorted(folders)))
+
+    def read_near(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The current rows that share a key with the given ones, and perhaps some others.
+
+        Only the partitions of the given rows are read. They are evaluated twice.
+        """
+        if not self._parts():
+            return self.read()
+        return narrowed_to(self.read(self.partitions_of(rows)), rows, keys)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that these rows belong to."""
@@ -52,78 +74,121 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        self._commit(rows, replaced=self._parts())
+        self._commit(rows, dropped=self._folders(self._parts()))
 
     def merge(
         self,
         incoming: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch_id: int | None = None,
+        batch_id: BatchId | None = None,
     ) -> None:
         """Rewrite the partitions that ``incoming`` touches as ``combine(stored, incoming)``.
 
-        Given a stream's ``batch_id``, a replay of its last batch is ignored.
+        Given a ``batch_id``, a replay of the last batch is ignored.
         """
         if batch_id is not None and self._written_by(batch_id):
             return
-        incoming, touched = self._touching(incoming)
-        self._commit(combine(self.read(touched), incoming), touched, batch_id)
-
-    def upsert(self, incoming: DataFrame, keys: Sequence[str]) -> None:
-        """Insert the rows in place of the stored rows with the same keys."""
-        self.merge(incoming.select(*self._columns), partial(overlay, keys=keys))
+        touched = []
+        if self._parts():
+            incoming = checkpoint(incoming)
+            touched = self.partitions_of(incoming)
+        self._commit(combine(self.read(touched), incoming), self._folders(touched), batch_id)
 
-    def append_unseen(self, incoming: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
-        """Append one row for each key that the table lacks, and return the appended rows.
+    def append(self, rows: DataFrame, batch_id: BatchId) -> DataFrame:
+        """Append the rows, and return them as stored.
 
         When a stream replays its last batch, the rows appended the first time are returned.
         """
         version = self._written_by(batch_id)
         if version is None:
             self._compact()
-            incoming, touched = self._touching(incoming)
-            version = self._commit(unseen_rows(incoming, self.read(touched), keys), [], batch_id)
+            version = self._commit(rows, batch_id=batch_id)
         return self._read(version.manifest["written"])
 
-    def _compact(self) -> None:
-        parts = self._parts()
-        scattered = [name for name in parts if len(parts[name]) > MAX_FOLDERS_PER_PARTITION]
-        if scattered:
-            self._commit(self.read(scattered), scattered)
+    def append_unseen(self, incoming: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
+        """:meth:`append` one row for each key that the table lacks."""
+        if self._parts():
+            incoming = checkpoint(incoming)
+        return self.append(unseen_rows(incoming, self.read_near(incoming, keys), keys), batch_id)
 
-    def _written_by(self, batch_id: int) -> Version | None:
+    def _compact(self) -> None:
+        for tier in range(max(self._tiers().values(), default=0) + 1):
+            tiers, crowded = self._tiers(), []
+            for folders in self._parts().values():
+                peers = [folder for folder in folders if tiers.get(folder, 0) == tier]
+                crowded += peers if len(peers) > MAX_FOLDERS_PER_TIER else []
+            if crowded:
+                self._commit(self._fold(self._read(crowded)), set(crowded), tier=tier + 1)
+
+    def _written_by(self, batch_id: BatchId) -> Version | None:
         latest = self._versions.latest()
         return latest if latest and latest.manifest["batch_id"] == batch_id else None
 
-    def _touching(self, incoming: DataFrame) -> tuple[DataFrame, list[str]]:
-        """The rows, computed only once, and the partitions they fall in if any are stored."""
-        if not self._parts():
-            return incoming, []
-        incoming = checkpoint(incoming)
-        return incoming, self.partitions_of(incoming)
-
     def _parts(self) -> Parts:
         version = self._versions.latest()
         return version.manifest["parts"] if version else {}
 
+    def _tiers(self) -> Mapping[str, int]:
+        version = self._versions.latest()
+        return version.manifest.get("tiers", {}) if version else {}
+
+    def _folders(self, partitions: Iterable[str]) -> set[str]:
+        parts = self._parts()
+        return {folder for name in partitions for folder in parts.get(name, [])}
+
     def _read(self, folders: Iterable[str]) -> DataFrame:
         return read_parquet(self._spark, self._versions.resolve(folders), self._schema)
 
     def _commit(
-        self, rows: DataFrame, replaced: Collection[str], batch_id: int | None = None
+        self,
+        rows: DataFrame,
+        dropped: Collection[str] = (),
+        batch_id: BatchId | None = None,
+        tier: int = 0,
     ) -> Version:
-        """Drop the replaced partitions from the table and add the rows."""
+        """Drop these folders from the table and add the rows."""
 
         def write(path: str) -> Manifest:
             labelled = rows.select(*self._columns, self._partition.alias("part"))
+            if self._is_partitioned:
+                # Gathers a small partition into one file, and still splits a large one.
+                labelled = labelled.hint("rebalance", "part")
             labelled.write.partitionBy("part").parquet(f"{path}/rows")
-            parts = {name: part for name, part in self._parts().items() if name not in replaced}
-            written = []
-            for name in Storage(self._spark).partition_values(f"{path}/rows", "part"):
-                written.append(self._versions.relative(f"{path}/rows/part={name}"))
-                parts.setdefault(name, []).append(written[-1])
+            written = {
+                name: self._versions.relative(f"{path}/rows/part={name}")
+                for name in Storage(self._spark).partition_values(f"{path}/rows", "part")
+            }
+            stored = [(name, each) for name, folders in self._parts().items() for each in folders]
+            parts = {}
+            for name, folder in [*stored, *written.items()]:
+                if folder not in dropped:
+                    parts.setdefault(name, []).append(folder)
+            tiers = {**self._tiers(), **dict.fromkeys(written.values(), tier)}
             return {
-                "schema": self._schema, "parts": parts, "written": written, "batch_id": batch_id
+                "schema": self._schema,
+                "parts": parts,
+                "tiers": {each: n for each, n in tiers.items() if n and each not in dropped},
+                "written": list(written.values()),
+                "batch_id": batch_id,
             }
 
         return self._versions.add(write)
+
+
+def expired_folders(spark: SparkSession, folder: str, keep_versions: int = 2) -> list[str]:
+    """The data folders of a stored table that none of its newest finished versions names.
+
+    They can be deleted without harm to readers of those versions, or to a write in progress.
+    Deleting is left to the storage's own tools.
+    """
+    if keep_versions < 1:
+        raise ValueError("the newest version must be kept")
+    versions, storage = Versions(spark, folder), Storage(spark)
+    kept = list(islice(versions, keep_versions))
+    named = chain.from_iterable(part for each in kept for part in each.manifest["parts"].values())
+    live = set(versions.resolve(named))
+    earlier = [f"{versions.path(n)}/rows" for n in range(1, kept[0].number if kept else 0)]
+    stored = [
+        f"{rows}/part={name}" for rows in earlier for name in storage.partition_values(rows, "part")
+    ]
+    return [path for path in stored if path not in live]

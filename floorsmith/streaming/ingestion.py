@@ -6,27 +6,39 @@ from pyspark.sql.streaming import StreamingQuery
 
 from floorsmith.functions.calendar import period_start
 from floorsmith.jobs.ingestion import ExportStore
-from floorsmith.operators.cleaning import parse_report, well_formed_rows
+from floorsmith.operators.cleaning import well_formed_rows
 from floorsmith.plans.joins import unseen_rows
 from floorsmith.plans.materialize import checkpoint
 from floorsmith.schema import FEEDBACK, FEEDBACK_COLUMNS
+from floorsmith.sources.exports import arriving_files
 from floorsmith.sources.stored_table import StoredTable
 from floorsmith.streaming.runner import start_batches
 
 
 class ExportLoader:
-    """Loads a stream of ``(file_name, content)`` rows into its ``store``."""
+    """Loads arriving CSV exports into its ``store``."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
         self._folder = folder
         self.store = ExportStore(spark, f"{folder}/loads")
 
     def start(self, files: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume the job."""
+        """Start or resume the job on a stream of ``(file_name, content)`` rows."""
         return start_batches(
             files, lambda batch, _: self.store.load_contents(batch), self._folder, interval
         )
 
+    def watch(self, exports: str, interval: str | None = None) -> StreamingQuery:
+        """Start or resume the job on a folder. Files of any size are read in splits.
+
+        The stream only announces arrivals; the load record decides which files are new.
+        """
+        arrivals = arriving_files(self._spark, exports)
+        return start_batches(
+            arrivals, lambda *_: self.store.load_folder(exports), self._folder, interval
+        )
+
 
 class FeedbackDeduplicator:
     """Passes on each clean feedback row once, unless a fixed history already has it.
@@ -35,26 +47,27 @@ class FeedbackDeduplicator:
     The output table is the memory instead, and a batch reads only the periods it touches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, period: str = "month"):
+    def __init__(self, spark: SparkSession, folder: str, period: str = "day"):
         self._folder = folder
         partition = period_start(F.col("date"), period)
         self._table = StoredTable(spark, f"{folder}/rows", FEEDBACK, partition)
+        self._history = StoredTable(spark, f"{folder}/history", FEEDBACK, partition)
 
     def start(
         self, feedback: DataFrame, history: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
         """Start or resume the job.
 
-        The history may be raw. If it is typed Parquet, its files from before a batch's first date
-        are not read.
+        The history may be raw. The first start stores it typed and by period, and later starts do
+        not read it again.
         """
-        dated = parse_report(history, ["date"], keep=FEEDBACK_COLUMNS[1:])
+        if not self._history.exists():
+            self._history.replace(well_formed_rows(history, FEEDBACK_COLUMNS))
 
         def append(batch: DataFrame, batch_id: int) -> None:
             rows = checkpoint(batch)
-            first_date = rows.agg(F.min("date").cast("string")).first()[0]
-            recent = dated.where(F.col("date") >= F.lit(first_date).cast("date"))
-            fresh = unseen_rows(rows, well_formed_rows(recent, FEEDBACK_COLUMNS), FEEDBACK_COLUMNS)
+            known = self._history.read_near(rows, FEEDBACK_COLUMNS)
+            fresh = unseen_rows(rows, known, FEEDBACK_COLUMNS)
             self._table.append_unseen(fresh, FEEDBACK_COLUMNS, batch_id)
 
         rows = well_formed_rows(feedback, FEEDBACK_COLUMNS)

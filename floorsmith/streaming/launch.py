@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from floorsmith.schema import RAW_DELIVERIES, RAW_REQUESTS
 from floorsmith.sources.bundles import load_policy, open_bundle
-from floorsmith.sources.exports import arriving_files
-from floorsmith.sources.tables import read_report, read_stream
+from floorsmith.sources.reports import read_report
+from floorsmith.sources.tables import read_stream
 from floorsmith.streaming.ingestion import ExportLoader, FeedbackDeduplicator
 from floorsmith.streaming.learning import OnlineLearner, PolicyRefresher
 from floorsmith.streaming.monitors import DailyRewardMonitor, PropensityMonitor
@@ -48,46 +48,45 @@ class Launch:
         return read_stream(self.spark, self.path("requests"), RAW_REQUESTS)
 
 
-def _ingest(run: Launch) -> list[StreamingQuery]:
-    files = arriving_files(run.spark, run.path("exports"))
-    return [ExportLoader(run.spark, run.output).start(files, run.interval)]
+def _ingest(run: Launch) -> StreamingQuery:
+    return ExportLoader(run.spark, run.output).watch(run.path("exports"), run.interval)
 
 
-def _dedupe(run: Launch) -> list[StreamingQuery]:
+def _dedupe(run: Launch) -> StreamingQuery:
     job = FeedbackDeduplicator(run.spark, run.output)
-    return [job.start(run.feedback(), read_report(run.spark, run.path("earlier")), run.interval)]
+    return job.start(run.feedback(), read_report(run.spark, run.path("earlier")), run.interval)
 
 
-def _propensity(run: Launch) -> list[StreamingQuery]:
-    return [PropensityMonitor(run.spark, run.output).start(run.feedback(), run.interval)]
+def _propensity(run: Launch) -> StreamingQuery:
+    return PropensityMonitor(run.spark, run.output).start(run.feedback(), run.interval)
 
 
-def _daily_reward(run: Launch) -> list[StreamingQuery]:
+def _daily_reward(run: Launch) -> StreamingQuery:
     return DailyRewardMonitor(run.spark, run.output).start(run.feedback(), run.interval)
 
 
-def _price(run: Launch) -> list[StreamingQuery]:
+def _price(run: Launch) -> StreamingQuery:
     policy = load_policy(run.spark, run.path("bundles"))
-    return [SlotPricer(run.spark, run.output).start(run.requests(), policy, run.interval)]
+    return SlotPricer(run.spark, run.output).start(run.requests(), policy, run.interval)
 
 
-def _outcomes(run: Launch) -> list[StreamingQuery]:
+def _outcomes(run: Launch) -> StreamingQuery:
     job, policy = OutcomeTracker(run.spark, run.output), load_policy(run.spark, run.path("bundles"))
-    return [job.start(run.requests(), run.feedback(), policy, run.interval)]
+    return job.start(run.requests(), run.feedback(), policy, run.interval)
 
 
-def _refresh(run: Launch) -> list[StreamingQuery]:
+def _refresh(run: Launch) -> StreamingQuery:
     base = open_bundle(run.spark, run.path("bundles"))
     job = PolicyRefresher(base.feature_vocab(), run.output, base.rules)
-    return [job.start(run.feedback(), run.interval)]
+    return job.start(run.feedback(), run.interval)
 
 
-def _learn(run: Launch) -> list[StreamingQuery]:
+def _learn(run: Launch) -> StreamingQuery:
     policy = load_policy(run.spark, run.path("bundles"))
-    return [OnlineLearner(run.spark, run.output).start(run.feedback(), policy, run.interval)]
+    return OnlineLearner(run.spark, run.output).start(run.feedback(), policy, run.interval)
 
 
-STREAMING_JOBS: dict[str, Callable[[Launch], list[StreamingQuery]]] = {
+STREAMING_JOBS: dict[str, Callable[[Launch], StreamingQuery]] = {
     "ingest": _ingest,
     "dedupe": _dedupe,
     "propensity": _propensity,

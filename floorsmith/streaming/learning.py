@@ -2,20 +2,29 @@
 
 from collections.abc import Mapping
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from floorsmith.functions.calendar import period_start
-from floorsmith.learning.ridge import as_policy, fit_weights, pool_cells, training_pools
+from floorsmith.learning.ridge import (
+    POOL_SUMS,
+    add_pools,
+    as_policy,
+    fit_weights,
+    pool_cells,
+    pool_schema,
+    training_pools,
+)
 from floorsmith.learning.updates import ONLINE_STIFFNESS, learn_online
 from floorsmith.operators.cleaning import well_formed_rows
 from floorsmith.operators.encoding import encode_slots
 from floorsmith.operators.propensity import CELL_TOTALS, add_cell_totals, cell_totals, weigh_cells
-from floorsmith.plans.materialize import pin
+from floorsmith.plans.materialize import checkpoint, pin
 from floorsmith.policy import Policy
-from floorsmith.schema import FEEDBACK, FEEDBACK_COLUMNS
+from floorsmith.schema import CONTEXT, FEEDBACK, FEEDBACK_COLUMNS, HOURS
 from floorsmith.settings import DEFAULT_RIDGE, DEFAULT_RULES, FeatureRules, RidgeSettings
 from floorsmith.sources.bundles import find_bundle, save_bundle
 from floorsmith.sources.stored_table import StoredTable
@@ -25,8 +34,10 @@ from floorsmith.streaming.runner import start_batches
 class PolicyRefresher:
     """After each batch, stores the policy that a full refit on all clean rows so far would give.
 
-    It keeps the totals of every context and floor. A batch adds its unseen rows to them, and the
-    refit starts from the totals, so it never reads the earlier rows again.
+    It keeps the totals of every context and floor, and the training pools that follow from them.
+    A batch's unseen rows change the probabilities of their own contexts only, so those contexts
+    are taken out of the pools and put back with their new totals. The sums that the fit uses are
+    whole numbers, so this leaves no rounding error behind.
     """
 
     def __init__(
@@ -35,7 +46,7 @@ class PolicyRefresher:
         folder: str,
         rules: FeatureRules = DEFAULT_RULES,
         settings: RidgeSettings = DEFAULT_RIDGE,
-        period: str = "month",
+        period: str = "day",
     ):
         spark = vocab.sparkSession
         self.bundle_path = f"{folder}/bundles"
@@ -45,7 +56,12 @@ class PolicyRefresher:
         self._settings = settings
         partition = period_start(F.col("date"), period)
         self._seen = StoredTable(spark, f"{folder}/rows", FEEDBACK, partition)
-        self._totals = StoredTable(spark, f"{folder}/totals", CELL_TOTALS, F.col("day"))
+        hour_of_week = F.col("day") * HOURS + F.col("hour")
+        self._totals = StoredTable(
+            spark, f"{folder}/totals", CELL_TOTALS, hour_of_week, add_cell_totals
+        )
+        columns, add_up = pool_schema(rules.features), partial(add_pools, features=rules.features)
+        self._pools = StoredTable(spark, f"{folder}/pools", columns, fold=add_up)
 
     def start(self, feedback: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job."""
@@ -54,15 +70,31 @@ class PolicyRefresher:
 
     def pools(self) -> DataFrame:
         """The training pools of all rows so far."""
-        cells = encode_slots(weigh_cells(self._totals.read()), self._vocab, self._rules)
+        return self._pools.read()
+
+    def _pooled(self, totals: DataFrame) -> DataFrame:
+        cells = encode_slots(weigh_cells(totals), self._vocab, self._rules)
         return pool_cells(cells, self._rules.features, self._settings.max_importance)
 
+    def _pool_changes(self, added: DataFrame) -> DataFrame:
+        """What adding these cell totals changes in the pools."""
+        if not self._totals.exists():
+            return self._pooled(added)
+        nearby = self._totals.read_near(added, CONTEXT)
+        before = checkpoint(nearby.join(added.select(CONTEXT).distinct(), CONTEXT, "left_semi"))
+        after = add_cell_totals(before.unionByName(added))
+        withdrawn = self._pooled(before).withColumns({name: -F.col(name) for name in POOL_SUMS})
+        return self._pooled(after).unionByName(withdrawn)
+
     def _refresh(self, batch: DataFrame, batch_id: int) -> None:
         latest = find_bundle(batch.sparkSession, self.bundle_path)
         if latest and latest.manifest["batch_id"] == batch_id:
             return
         fresh = self._seen.append_unseen(batch, FEEDBACK_COLUMNS, batch_id)
-        self._totals.merge(cell_totals(fresh, self._rules), add_cell_totals, batch_id)
+        added = checkpoint(cell_totals(fresh, self._rules))
+        # The pools come first: their changes are measured against the totals before the batch.
+        self._pools.append(self._pool_changes(added), batch_id)
+        self._totals.append(added, batch_id)
         weights = fit_weights(self.pools(), self._rules.features, self._settings)
         policy = as_policy(weights, self._vocab, self._rules)
         save_bundle(policy, self.bundle_path, settings=asdict(self._settings), batch_id=batch_id)
@@ -85,7 +117,7 @@ class OnlineLearner:
         spark: SparkSession,
         folder: str,
         stiffness: float = ONLINE_STIFFNESS,
-        period: str = "month",
+        period: str = "day",
     ):
         self.bundle_path = f"{folder}/bundles"
         self._spark = spark
@@ -115,7 +147,7 @@ class OnlineLearner:
         learned = learn_online(pools, policy, self._stiffness)
 
         before = latest.manifest["totals"] if latest else {"error": 0.0, "importance": 0.0}
-        self._progress.upsert(_progress(learned.losses, batch_id, before), ["batch_id"])
+        self._progress.append(_progress(learned.losses, batch_id, before), batch_id)
         totals = learned.losses.agg(
             *[(F.zeroifnull(F.sum(name)) + total).alias(name) for name, total in before.items()]
         )

@@ -1,7 +1,7 @@
 """Running figures over arriving feedback.
 
-Each is a streaming aggregation whose changed rows are upserted into a stored table. Their state
-has a row per group, not per input row. They set no watermark, because late rows must count.
+Late rows must count, so no watermark could bound a state store. Each batch appends its own sums to
+a stored table instead, and reading adds them up: a batch never reads what earlier ones wrote.
 """
 
 from datetime import timedelta
@@ -10,52 +10,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from floorsmith.functions.calendar import hour_start, period_start
+from floorsmith.functions.aggregates import summed
+from floorsmith.functions.calendar import flag, hour_start
 from floorsmith.functions.rewards import reward
 from floorsmith.operators.cleaning import first_training_rows, well_formed_rows
 from floorsmith.operators.features import with_holiday_flag
 from floorsmith.operators.propensity import with_context_share
-from floorsmith.plans.joins import overlay
+from floorsmith.plans.concurrency import side_by_side
+from floorsmith.plans.materialize import checkpoint
 from floorsmith.schema import CONTEXT, FEEDBACK, FEEDBACK_COLUMNS, HOURS
 from floorsmith.settings import DEFAULT_RULES, FeatureRules
 from floorsmith.sources.stored_table import StoredTable
-from floorsmith.sources.tables import read_parquet
-from floorsmith.streaming.runner import start, start_batches
+from floorsmith.streaming.runner import start_batches
 
 
 class PropensityMonitor:
     """Keeps each floor's logging probability and mean reward per context; repeats count."""
 
-    SCHEMA = (
+    SUMS = (
         "adunit string, day int, hour int, is_holiday int, upr double, action_rows bigint, "
-        "context_rows bigint, action_probability double, mean_reward double"
+        "reward_sum double"
     )
 
     def __init__(self, spark: SparkSession, folder: str, rules: FeatureRules = DEFAULT_RULES):
         self._folder = folder
         self._rules = rules
-        self._table = StoredTable(spark, f"{folder}/propensities", self.SCHEMA, F.col("day"))
+        self._table = StoredTable(spark, f"{folder}/cell-sums", self.SUMS, fold=self._add_up)
 
     def start(self, feedback: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job."""
-        key = [*CONTEXT, "upr"]
-        cells = (
-            with_holiday_flag(first_training_rows(feedback), self._rules)
-            .groupBy(*key)
-            .agg(F.count("*").alias("action_rows"), F.avg(reward()).alias("mean_reward"))
+        rows = with_holiday_flag(first_training_rows(feedback), self._rules).withColumns(
+            {"action_rows": F.lit(1), "reward_sum": reward()}
         )
 
-        def combine(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            # A new row changes the probability of every floor in its context.
-            return with_context_share(overlay(stored, changed, key))
+        def append(batch: DataFrame, batch_id: int) -> None:
+            self._table.append(self._add_up(batch), batch_id)
 
-        return start_batches(
-            cells, lambda changed, _: self._table.merge(changed, combine), self._folder, interval
-        )
+        return start_batches(rows, append, self._folder, interval)
 
     def read(self) -> DataFrame:
         """The figures as of the last finished batch."""
-        return self._table.read()
+        mean_reward = F.col("reward_sum") / F.col("action_rows")
+        cells = with_context_share(self._table.read())
+        return cells.withColumn("mean_reward", mean_reward).drop("reward_sum")
+
+    @staticmethod
+    def _add_up(sums: DataFrame) -> DataFrame:
+        return sums.groupBy(*CONTEXT, "upr").agg(*summed("action_rows", "reward_sum"))
 
 
 class DailyRewardMonitor:
@@ -65,45 +66,56 @@ class DailyRewardMonitor:
     on the row alone, so replaying or reordering deliveries changes nothing.
     """
 
-    SCHEMA = (
+    SUMS = (
         "adunit string, date date, on_time_rows bigint, late_rows bigint, "
-        "mean_reward double, mean_fill_rate double"
+        "reward_sum double, fill_rate_sum double"
     )
 
     def __init__(self, spark: SparkSession, folder: str, grace: timedelta = timedelta(hours=48)):
-        self._spark = spark
         self._folder = folder
         self._grace = grace
-        partition = period_start(F.col("date"), "month")
-        self._table = StoredTable(spark, f"{folder}/days", self.SCHEMA, partition)
-
-    def start(self, feedback: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        """Start or resume the job's two queries: the daily figures and the late rows."""
-        rows = well_formed_rows(feedback, FEEDBACK_COLUMNS, keep=["delivered_at"])
-        day_end = hour_start(F.col("date"), F.lit(HOURS))
-        is_late = F.col("delivered_at") > day_end + F.lit(self._grace)
-        days = rows.groupBy("adunit", "date").agg(
-            F.count_if(~is_late).alias("on_time_rows"),
-            F.count_if(is_late).alias("late_rows"),
-            F.avg(F.when(~is_late, reward())).alias("mean_reward"),
-            F.avg(F.when(~is_late, F.col("fill_rate"))).alias("mean_fill_rate"),
+        self._days = StoredTable(spark, f"{folder}/day-sums", self.SUMS, fold=self._add_up)
+        self._late = StoredTable(
+            spark, f"{folder}/late-rows", f"{FEEDBACK}, delivered_at timestamp_ntz"
         )
 
-        def upsert(changed: DataFrame, _: int) -> None:
-            self._table.upsert(changed, ["adunit", "date"])
-
-        late = rows.where(is_late).writeStream.format("parquet")
-        late = late.option("path", f"{self._folder}/late")
-        return [
-            start_batches(days, upsert, self._folder, interval),
-            start(late, f"{self._folder}/late-checkpoint", interval),
-        ]
+    def start(self, feedback: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start or resume the job."""
+        rows = well_formed_rows(feedback, FEEDBACK_COLUMNS, keep=["delivered_at"])
+        return start_batches(rows, self._append, self._folder, interval)
 
     def read(self) -> DataFrame:
         """The daily figures as of the last finished batch."""
-        return self._table.read()
+        return self._days.read().select(
+            "adunit",
+            "date",
+            "on_time_rows",
+            "late_rows",
+            F.try_divide("reward_sum", "on_time_rows").alias("mean_reward"),
+            F.try_divide("fill_rate_sum", "on_time_rows").alias("mean_fill_rate"),
+        )
 
     def late_rows(self) -> DataFrame:
         """The rows that were set aside."""
-        schema = f"{FEEDBACK}, delivered_at timestamp_ntz"
-        return read_parquet(self._spark, [f"{self._folder}/late"], schema)
+        return self._late.read()
+
+    def _append(self, batch: DataFrame, batch_id: int) -> None:
+        day_end = hour_start(F.col("date"), F.lit(HOURS))
+        is_late = F.col("delivered_at") > day_end + F.lit(self._grace)
+        rows = checkpoint(batch)
+        shares = {
+            "on_time_rows": flag(~is_late),
+            "late_rows": flag(is_late),
+            "reward_sum": F.when(~is_late, reward()),
+            "fill_rate_sum": F.when(~is_late, F.col("fill_rate")),
+        }
+        side_by_side(
+            rows.sparkSession,
+            lambda: self._days.append(self._add_up(rows.withColumns(shares)), batch_id),
+            lambda: self._late.append(rows.where(is_late), batch_id),
+        )
+
+    @staticmethod
+    def _add_up(sums: DataFrame) -> DataFrame:
+        totals = summed("on_time_rows", "late_rows", "reward_sum", "fill_rate_sum")
+        return sums.groupBy("adunit", "date").agg(*totals)

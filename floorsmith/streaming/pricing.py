@@ -12,6 +12,7 @@ from floorsmith.operators.cleaning import well_formed_rows
 from floorsmith.operators.features import with_holiday_flag
 from floorsmith.operators.preparation import requested_slots
 from floorsmith.operators.pricing import price_slots
+from floorsmith.plans.joins import join_lookup
 from floorsmith.plans.materialize import checkpoint
 from floorsmith.policy import Policy
 from floorsmith.schema import FEEDBACK, FEEDBACK_COLUMNS, REQUEST_COLUMNS, REQUESTS, SLOT
@@ -22,32 +23,45 @@ from floorsmith.streaming.runner import start_batches
 class SlotPricer:
     """Keeps one current floor per requested slot.
 
-    An ordinary date replaces a holiday's floor, never the reverse, whichever arrives first.
+    An ordinary date replaces a holiday's floor, never the reverse, whichever arrives first. Each
+    batch appends its own priced slots, and reading picks the floor that holds.
     """
 
     SCHEMA = (
         "adunit string, day int, hour int, is_holiday int, upr double, "
-        "first_date date, last_date date"
+        "first_date date, last_date date, batch_id bigint"
     )
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._table = StoredTable(spark, f"{folder}/slots", self.SCHEMA, F.col("day"))
+        self._table = StoredTable(spark, f"{folder}/slots", self.SCHEMA, fold=self._in_force)
 
     def start(
         self, requests: DataFrame, policy: Policy, interval: str | None = None
     ) -> StreamingQuery:
         """Start or resume the job."""
 
-        def upsert(changed: DataFrame, _: int) -> None:
-            self._table.upsert(price_slots(checkpoint(changed), policy), SLOT)
+        def append(batch: DataFrame, batch_id: int) -> None:
+            slots = price_slots(requested_slots(batch, policy.rules), policy)
+            self._table.append(slots.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
-        slots = requested_slots(requests, policy.rules)
-        return start_batches(slots, upsert, self._folder, interval)
+        return start_batches(requests, append, self._folder, interval)
 
     def read(self) -> DataFrame:
         """The slots as of the last finished batch."""
-        return self._table.read()
+        return self._table.read().drop("batch_id")
+
+    @staticmethod
+    def _in_force(slots: DataFrame) -> DataFrame:
+        """Among floors for the same kind of date the latest holds, should the policy change."""
+        winner = F.max(F.struct(-F.col("is_holiday"), "batch_id", "upr"))
+        return slots.groupBy(*SLOT).agg(
+            F.min("is_holiday").alias("is_holiday"),
+            winner["upr"].alias("upr"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            winner["batch_id"].alias("batch_id"),
+        )
 
 
 class OutcomeTracker:
@@ -65,7 +79,7 @@ class OutcomeTracker:
         spark: SparkSession,
         folder: str,
         window: timedelta = timedelta(hours=72),
-        period: str = "month",
+        period: str = "day",
     ):
         partition = period_start(F.col("date"), period)
         priced = f"{REQUESTS}, recommended_upr double"
@@ -95,7 +109,6 @@ class OutcomeTracker:
 
     def _pair(self, batch: DataFrame, batch_id: int, policy: Policy) -> None:
         batch = checkpoint(batch.distinct())
-        periods = self._outcomes.partitions_of(batch)
         requests = batch.where(F.isnull("upr")).select(*REQUEST_COLUMNS)
         priced = price_slots(with_holiday_flag(requests, policy.rules), policy, "recommended_upr")
         new_requests = self._requests.append_unseen(
@@ -104,9 +117,9 @@ class OutcomeTracker:
         new_feedback = self._feedback.append_unseen(
             batch.where(F.isnotnull("upr")), FEEDBACK_COLUMNS, batch_id
         )
-        pairs = new_feedback.join(self._requests.read(periods), REQUEST_COLUMNS).unionByName(
-            self._feedback.read(periods).join(new_requests, REQUEST_COLUMNS)
-        )
+        feedback = self._feedback.read_near(new_requests, REQUEST_COLUMNS).unionByName(new_feedback)
+        answered = self._requests.read_near(batch, REQUEST_COLUMNS).withColumn("asked", F.lit(True))
+        pairs = join_lookup(feedback, answered, REQUEST_COLUMNS, row_bytes=1024).where("asked")
         outcomes = pairs.withColumns(
             {"followed": F.col("upr") == F.col("recommended_upr"), "reward": reward()}
         )

@@ -7,21 +7,19 @@ safely. Started again on the same folder, a job resumes without losing or double
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-
-
-def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
-    """Run a batch every ``interval``; without one, work off what has arrived and then stop."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+from pyspark.sql.streaming import StreamingQuery
 
 
 def start_batches(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, interval: str | None
 ) -> StreamingQuery:
-    """Hand each batch of new or changed rows, and its number, to ``handle``."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-    return start(writer, f"{folder}/checkpoint", interval)
+    """Hand each batch of new rows, and its number, to ``handle``.
+
+    A batch runs every ``interval``; without one, the job works off what has arrived and stops.
+    """
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
 
 
 def await_all(*queries: StreamingQuery) -> None:

@@ -1,7 +1,11 @@
 """The streaming jobs give the batch results for any arrival order, also after a crash."""
 
 import random
+from datetime import datetime
+from pathlib import Path
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -9,15 +13,17 @@ from pyspark.sql import functions as F
 from floorsmith import schema
 from floorsmith.learning.ridge import fit_policy
 from floorsmith.queries import inputs, sql, streams
+from floorsmith.sources import stored_table
 from floorsmith.sources.bundles import load_policy
 from floorsmith.sources.tables import read_stream
 from floorsmith.sources.versions import Versions
 from floorsmith.streaming.ingestion import ExportLoader, FeedbackDeduplicator
+from floorsmith.streaming.launch import STREAMING_JOBS, Launch
 from floorsmith.streaming.learning import OnlineLearner, PolicyRefresher
 from floorsmith.streaming.monitors import DailyRewardMonitor, PropensityMonitor
 from floorsmith.streaming.pricing import OutcomeTracker, SlotPricer
 from floorsmith.streaming.runner import await_all
-from tests.awkward_tables import awkward_rows, write_table
+from tests.awkward_tables import GOOD_LINE, awkward_rows, write_table
 from tests.support import assert_matches_sql, assert_same_rows, stopping_at
 
 SCHEMAS = {
@@ -80,7 +86,7 @@ def test_daily_reward_monitor(spark, awkward_dir, tmp_path):
     inbox, job = Inbox(spark, tmp_path, "new_feedback"), DailyRewardMonitor(
         spark, f"{tmp_path}/job"
     )
-    run_with_crash(lambda: await_all(*job.start(inbox.stream)), inbox)
+    run_with_crash(lambda: await_all(job.start(inbox.stream)), inbox)
     assert_matches_sql(job.read(), awkward_dir, sql.statement("stream_daily_reward"))
     late = job.read().where("late_rows > 0").select("adunit", "date", "late_rows")
     assert_same_rows(job.late_rows().groupBy("adunit", "date").count(), late)
@@ -108,10 +114,11 @@ def test_outcome_tracker(spark, awkward_dir, tmp_path):
     assert_matches_sql(job.read(), awkward_dir, sql.statement("stream_request_outcomes"))
 
 
-def test_policy_refresher(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("crash_at", ["/pools/", "/totals/"])
+def test_policy_refresher(spark, awkward_dir, tmp_path, crash_at):
     inbox, vocab = Inbox(spark, tmp_path, "new_feedback"), inputs.feature_vocab(spark, awkward_dir)
     job = PolicyRefresher(vocab, f"{tmp_path}/job")
-    run_with_crash(lambda: await_all(job.start(inbox.stream)), inbox, crash_at="/totals/")
+    run_with_crash(lambda: await_all(job.start(inbox.stream)), inbox, crash_at=crash_at)
     refitted = fit_policy(inputs.new_rows(spark, awkward_dir), vocab)
     assert_same_rows(load_policy(spark, job.bundle_path).weights, refitted.weights.drop("examples"))
     assert [version.manifest["batch_id"] for version in Versions(spark, job.bundle_path)] == [1, 0]
@@ -131,3 +138,30 @@ def test_online_learning_beats_the_stored_weights(spark, larger_dir):
     totals = [F.sum(F.col("examples") * F.col(name)) for name in ("loss", "stale_loss")]
     learned, stale = progress.agg(*totals).first()
     assert learned < stale
+
+
+@pytest.mark.parametrize("job", sorted(STREAMING_JOBS.keys() - {"ingest"}))
+def test_a_small_batch_touches_little_of_what_is_stored(spark, awkward_dir, tmp_path, job):
+    arrivals = {"feedback": "new_feedback", "requests": "floor_requests"}
+    paths = {name: f"{tmp_path}/{name}" for name in arrivals}
+    paths |= {"earlier": inputs.log_paths(awkward_dir)[0], "bundles": awkward_dir}
+
+    def run(batch, rows):
+        for name, table in arrivals.items():
+            write_table(tmp_path / name / f"{batch}.parquet", table, rows[table])
+        await_all(STREAMING_JOBS[job](Launch(spark, f"{tmp_path}/job", paths)))
+        return set(tmp_path.glob("job/*/v*/rows/part=*"))
+
+    def rows_in(folders):
+        # Pools are bounded by the vocabulary, not by the history, and every refit needs them all.
+        files = [file for folder in folders for file in Path(folder).glob("*.parquet")]
+        return sum(pq.read_metadata(file).num_rows for file in files if "pools" not in file.parts)
+
+    stored = run("first", awkward_rows())
+    row = (*GOOD_LINE.split(","), datetime(2023, 5, 30))
+    with mock.patch.object(stored_table, "read_parquet", wraps=stored_table.read_parquet) as reads:
+        written = run("second", dict.fromkeys(arrivals.values(), [row])) - stored
+    read = {folder for call in reads.call_args_list for folder in call.args[1]}
+    assert 0 < rows_in(written) < 10
+    assert rows_in(read) < rows_in(stored) / 10
+    assert not list(tmp_path.glob("job/checkpoint/state"))

@@ -4,7 +4,7 @@ import math
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorsmith.functions.aggregates import summed
@@ -14,7 +14,8 @@ from floorsmith.plans.materialize import checkpoint, pin
 from floorsmith.plans.ordering import with_rank
 from floorsmith.schema import HOURS
 
-_MAX_ITERATIONS = 300
+FIRST_ITERATIONS = 300
+_SETTLED_SHARE = 0.99
 _MAX_STARTS = 10
 _PROFILES_PER_TASK = 50_000
 
@@ -53,27 +54,40 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> D
     else:
         vectors = points.withColumn("features", array_to_vector(F.col("profile")))
         assigned = _fit(vectors, clusters, seed).transform(vectors)
-    centres = assigned.groupBy("cluster").agg(
-        F.array(*[F.avg(F.get("profile", hour)) for hour in range(HOURS)]).alias("centre")
-    )
-    gaps = F.zip_with("profile", "centre", lambda value, centre: value - centre)
-    distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
-    return assigned.join(broadcast_if_small(centres), "cluster").select(
+    distance = _squared_distance(F.col("centre"))
+    return assigned.join(broadcast_if_small(_centres(assigned)), "cluster").select(
         *points.columns, "cluster", distance.alias("distance")
     )
 
 
+def _centres(assigned: DataFrame) -> DataFrame:
+    means = [F.avg(F.get("profile", hour)) for hour in range(HOURS)]
+    return assigned.groupBy("cluster").agg(F.array(*means).alias("centre"))
+
+
+def _squared_distance(centre: Column) -> Column:
+    gaps = F.zip_with("profile", centre, lambda value, mean: value - mean)
+    return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+
+
+def _has_converged(assigned: DataFrame) -> bool:
+    """Whether nearly every profile is at least as close to its cluster's mean as to any other."""
+    centres = _centres(assigned).collect()
+    distances = [_squared_distance(F.lit(centre)) for _, centre in sorted(centres)]
+    is_settled = F.get(F.array(distances), "cluster") <= F.array_min(F.array(distances))
+    return assigned.agg(F.avg(is_settled.cast("int"))).first()[0] >= _SETTLED_SHARE
+
+
 def _fit(vectors: DataFrame, clusters: int, seed: int) -> KMeansModel:
-    """Run k-means to convergence, starting afresh if a cluster ends up empty."""
+    """Run k-means to convergence, starting afresh with more iterations if it falls short."""
     # Starting centres are sampled by position, so reruns agree only if the layout is fixed.
     tasks = math.ceil(vectors.count() / _PROFILES_PER_TASK)
     laid_out = checkpoint(vectors.repartition(tasks, "adunit").sortWithinPartitions("adunit"))
     # A sampling step per cluster finds enough distinct centres even among many equal profiles.
-    kmeans = KMeans(
-        predictionCol="cluster", k=clusters, initSteps=clusters, maxIter=_MAX_ITERATIONS
-    )
+    kmeans = KMeans(predictionCol="cluster", k=clusters, initSteps=clusters)
     for start in range(_MAX_STARTS):
+        kmeans.setParams(maxIter=FIRST_ITERATIONS << start, tol=1e-4 / 100**start)
         model = kmeans.setSeed(seed + start).fit(laid_out)
-        if all(model.summary.clusterSizes):
+        if all(model.summary.clusterSizes) and _has_converged(model.transform(laid_out)):
             return model
-    raise ArithmeticError(f"k-means left a cluster empty in each of {_MAX_STARTS} starts")
+    raise ArithmeticError(f"k-means found no {clusters} settled clusters in {_MAX_STARTS} starts")

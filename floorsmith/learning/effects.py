@@ -9,17 +9,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorsmith.functions.rewards import reward_totals
-from floorsmith.numerics import conjugate_gradient
-from floorsmith.operators.encoding import collect_floors
-from floorsmith.plans.joins import broadcast_if_small
-from floorsmith.plans.materialize import checkpoint, local_frame
+from floorsmith.plans.joins import broadcast_if_small, join_lookup, salted_join
+from floorsmith.plans.materialize import checkpoint, local_frame, rewritten
 
-# Up to this many floors the system is formed in one pass; beyond, it is solved by iteration.
+# Up to this many floors the system is formed in one pass and solved directly. Beyond, it is solved
+# by iteration, and no value of a floor leaves the executors either.
 MAX_DIRECT_FLOORS = 1000
+_RELATIVE_RESIDUAL = 1e-11
 
 
 def adunit_floor_effects(rows: DataFrame, penalty: float = 1.0) -> DataFrame:
@@ -27,35 +27,30 @@ def adunit_floor_effects(rows: DataFrame, penalty: float = 1.0) -> DataFrame:
 
     ``adjusted_reward`` is the common level plus the row's own effect.
     """
-    unit = Window.partitionBy("adunit")
-    cells = checkpoint(
-        rows.groupBy("adunit", "upr")
-        .agg(*reward_totals())
-        .withColumns(
-            {
-                "unit_weight": F.sum("examples").over(unit) + penalty,
-                "unit_reward": F.sum("reward_sum").over(unit),
-            }
-        )
+    totals = rows.groupBy("adunit", "upr").agg(*reward_totals())
+    units = totals.groupBy("adunit").agg(
+        (F.sum("examples") + penalty).alias("unit_weight"),
+        F.sum("reward_sum").alias("unit_reward"),
+        F.count("*").alias("unit_floors"),
     )
-    floors = _floor_totals(cells)
-    floors["adjusted_reward"] = _solve_floors(cells, floors, penalty)
-    floors["mean_reward"] = floors["reward_sum"] / floors["examples"]
-    floor_rows = local_frame(
-        rows.sparkSession,
-        floors[["upr", "examples", "mean_reward", "adjusted_reward"]].itertuples(index=False),
-        "upr double, examples bigint, mean_reward double, adjusted_reward double",
+    cells = checkpoint(salted_join(totals, units, ["adunit"], "unit_floors", salt_by=["upr"]))
+    floors = checkpoint(_floor_totals(cells))
+    solve = _solve_directly if floors.count() <= MAX_DIRECT_FLOORS else _solve_by_iteration
+    solution = solve(cells, floors, penalty)
+    floor_rows = floors.join(solution, "upr").selectExpr(
+        "upr", "examples", "reward_sum / examples AS mean_reward", "adjusted_reward"
     )
 
-    level = float(floors["adjusted_reward"].mean())
+    # The floors' effects sum to 0, so the level is the mean of their adjusted rewards.
+    level = solution.agg(F.avg("adjusted_reward")).first()[0]
     unexplained = F.sum(F.col("reward_sum") - F.col("examples") * F.col("adjusted_reward"))
     unit_rows = (
-        cells.join(broadcast_if_small(floor_rows).select("upr", "adjusted_reward"), "upr")
+        join_lookup(cells, solution, ["upr"])
         .groupBy("adunit")
         .agg(
             F.sum("examples").alias("examples"),
             (F.sum("reward_sum") / F.sum("examples")).alias("mean_reward"),
-            (level + unexplained / (F.sum("examples") + penalty)).alias("adjusted_reward"),
+            (unexplained / (F.sum("examples") + penalty) + level).alias("adjusted_reward"),
         )
     )
     return (
@@ -65,64 +60,85 @@ def adunit_floor_effects(rows: DataFrame, penalty: float = 1.0) -> DataFrame:
     )
 
 
-def _floor_totals(cells: DataFrame) -> pd.DataFrame:
+def _floor_totals(cells: DataFrame) -> DataFrame:
     """Per floor: its rows and reward, and the diagonal and right-hand side of its equation."""
     examples, unit_weight = F.col("examples"), F.col("unit_weight")
-    totals = cells.groupBy("upr").agg(
+    return cells.groupBy("upr").agg(
         F.sum(examples).alias("examples"),
         F.sum("reward_sum").alias("reward_sum"),
         F.sum(examples - examples / unit_weight * examples).alias("diagonal"),
         F.sum(F.col("reward_sum") - examples / unit_weight * F.col("unit_reward")).alias("target"),
     )
-    return collect_floors(totals)
 
 
-def _solve_floors(cells: DataFrame, floors: pd.DataFrame, penalty: float) -> np.ndarray:
-    """The level plus each floor's effect. The effects sum to 0, so the level is their mean."""
-    size = len(floors)
-    if size == 0:
-        return np.zeros(0)
-    positions = local_frame(
-        cells.sparkSession, enumerate(floors["upr"]), "position int, upr double"
-    )
+def _solve_directly(cells: DataFrame, floors: DataFrame, penalty: float) -> DataFrame:
+    """``(upr, adjusted_reward)`` from the system's dense matrix."""
+    spark, table = cells.sparkSession, floors.toArrow().sort_by("upr").to_pandas()
+    size = len(table)
+    positions = local_frame(spark, enumerate(table["upr"]), "position int, upr double")
     loading = (F.col("examples") / F.sqrt("unit_weight")).alias("loading")
-    units = (
-        cells.join(broadcast_if_small(positions), "upr")
-        .groupBy("adunit")
-        .agg(F.collect_list(F.struct("position", loading)).alias("floors"))
-        .select("floors.position", "floors.loading")
-    )
-    examples, target = floors["examples"].to_numpy(), floors["target"].to_numpy()
-
-    def times(values: np.ndarray) -> np.ndarray:
-        effects = values - values.mean(axis=0)
-        return examples[:, None] * values + penalty * effects - _absorbed(units, values)
-
-    if size <= MAX_DIRECT_FLOORS:
-        return np.linalg.solve(times(np.eye(size)), target)
-    units = checkpoint(units)
-    return conjugate_gradient(
-        lambda values: times(values[:, None])[:, 0], target, floors["diagonal"].to_numpy() + penalty
-    )
-
-
-def _absorbed(units: DataFrame, values: np.ndarray) -> np.ndarray:
-    """``L'L @ values``, where ``L`` has a row of floor loadings for each ad unit."""
 
-    def partial_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros_like(values)
+    def absorbed_by_units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((size, size))
         for batch in batches:
-            for position, loading in zip(batch["position"], batch["loading"]):
-                total[position] += np.outer(loading, loading @ values[position])
+            for position, loadings in zip(batch["position"], batch["loading"]):
+                total[np.ix_(position, position)] += np.outer(loadings, loadings)
         entries = np.flatnonzero(total)
         yield pd.DataFrame({"entry": entries, "value": total.flat[entries]})
 
-    sums = (
-        units.mapInPandas(partial_products, "entry bigint, value double")
+    absorbed = (
+        cells.join(broadcast_if_small(positions), "upr")
+        .groupBy("adunit")
+        .agg(F.collect_list(F.struct("position", loading)).alias("floors"))
+        .select("floors.position", "floors.loading")
+        .mapInPandas(absorbed_by_units, "entry bigint, value double")
         .groupBy("entry")
         .agg(F.sum("value").alias("value"))
         .toArrow()
     )
-    product = np.zeros_like(values)
-    product.flat[sums["entry"].to_numpy()] = sums["value"].to_numpy()
-    return product
+    matrix = np.diag(table["examples"] + float(penalty)) - penalty / max(size, 1)
+    matrix.flat[absorbed["entry"].to_numpy()] -= absorbed["value"].to_numpy()
+    solution = zip(table["upr"], np.linalg.solve(matrix, table["target"]))
+    return local_frame(spark, solution, "upr double, adjusted_reward double")
+
+
+def _solve_by_iteration(cells: DataFrame, floors: DataFrame, penalty: float) -> DataFrame:
+    """``(upr, adjusted_reward)`` by conjugate gradients, whose vectors are columns of a table."""
+    examples, residual, direction = F.col("examples"), F.col("residual"), F.col("direction")
+    scaled = residual / (F.col("diagonal") + penalty)
+    state = floors.select("upr", examples, "diagonal", F.col("target").alias("residual"))
+    state = state.withColumns({"adjusted_reward": F.lit(0.0), "direction": scaled})
+    size, count = state.agg(F.sum(residual * scaled), F.count("*")).first()
+    goal = size * _RELATIVE_RESIDUAL**2
+    for _ in range(10 * count + 100):
+        if size <= goal:
+            return state.select("upr", "adjusted_reward")
+        effect = direction - state.agg(F.avg(direction)).first()[0]
+        image = examples * direction + penalty * effect - F.col("absorbed")
+        state = state.join(_absorbed(cells, state.select("upr", direction)), "upr")
+        state = rewritten(state.withColumn("image", image).drop("absorbed"))
+        step = size / state.agg(F.sum(direction * F.col("image"))).first()[0]
+        state = state.withColumns(
+            {
+                "adjusted_reward": F.col("adjusted_reward") + step * direction,
+                "residual": residual - step * F.col("image"),
+            }
+        )
+        previous, size = size, state.agg(F.sum(residual * scaled)).first()[0]
+        state = state.withColumn("direction", scaled + size / previous * direction)
+    raise ArithmeticError("the floors' effects did not converge")
+
+
+def _absorbed(cells: DataFrame, directions: DataFrame) -> DataFrame:
+    """Per floor: how much of a change in ``direction`` the ad units' effects would take up."""
+    examples = F.col("examples")
+    units = (
+        join_lookup(cells, directions, ["upr"])
+        .groupBy("adunit")
+        .agg(
+            F.sum(examples * F.col("direction") / F.col("unit_weight")).alias("shift"),
+            F.count("*").alias("size"),
+        )
+    )
+    shifted = salted_join(cells, units, ["adunit"], "size", salt_by=["upr"])
+    return shifted.groupBy("upr").agg(F.sum(examples * F.col("shift")).alias("absorbed"))

@@ -8,17 +8,16 @@ unit, its hour, and the full context. A level without rows passes the coarser es
 from collections.abc import Sequence
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorsmith.numerics import as_list_array
 from floorsmith.operators.cleaning import rows_after
-from floorsmith.operators.encoding import collect_floors
 from floorsmith.operators.features import with_holiday_flag
 from floorsmith.operators.propensity import cell_totals
-from floorsmith.plans.materialize import checkpoint
+from floorsmith.plans.joins import join_lookup
+from floorsmith.plans.materialize import checkpoint, pin
+from floorsmith.plans.ordering import with_rank
 from floorsmith.schema import CONTEXT
 from floorsmith.settings import DEFAULT_RULES, FeatureRules
 
@@ -32,6 +31,9 @@ class Level(NamedTuple):
 
 LEVELS = (Level(["adunit"], 100.0), Level(["adunit", "hour"], 100.0), Level(CONTEXT, 300.0))
 
+# Floors are estimated in blocks, so that there may be any number of them.
+FLOORS_PER_BLOCK = 512
+
 
 def smoothed_probabilities(
     cells: DataFrame, contexts: DataFrame, levels: Sequence[Level] = LEVELS
@@ -40,33 +42,62 @@ def smoothed_probabilities(
 
     They are positive and sum to 1. Without cells there is nothing to predict, and no rows.
     """
-    totals = collect_floors(cells.groupBy("upr").agg(F.sum("examples").alias("examples")))
-    floors = totals["upr"].to_numpy()
-    shares = (totals["examples"] / totals["examples"].sum()).to_numpy()
+    totals = cells.groupBy("upr").agg(F.sum("examples").alias("floor_rows"))
+    floors = pin(
+        with_rank(totals, ["upr"], "rank").selectExpr(
+            "upr",
+            "floor_rows",
+            f"rank div {FLOORS_PER_BLOCK} AS block",
+            f"rank % {FLOORS_PER_BLOCK} AS place",
+        )
+    )
+    all_rows, last_block = floors.agg(F.sum("floor_rows"), F.zeroifnull(F.max("block"))).first()
+    share = F.struct("place", (F.col("floor_rows") / all_rows).alias("share"))
+    blocks = floors.groupBy("block").agg(F.sort_array(F.collect_list(share)).share.alias("shares"))
     priors = [level.prior_rows for level in levels]
 
     @F.arrow_udf("array<double>")
-    def estimate(*evidence: pa.Array) -> pa.Array:
-        table = np.tile(shares, (len(evidence[0]), 1))
-        for counts, prior_rows in zip(evidence, priors):
-            logged, examples = (field.to_numpy() for field in counts.flatten().flatten())
-            table *= prior_rows
-            table[counts.value_parent_indices().to_numpy(), floors.searchsorted(logged)] += examples
-            table /= table.sum(axis=1, keepdims=True)
-        return as_list_array(table)
-
-    names = [f"_level{number}" for number in range(len(levels))]
-    joined = contexts if len(floors) else contexts.limit(0)
-    for name, level in zip(names, levels):
-        joined = joined.join(_floor_counts(cells, level.keys, name), level.keys, "left")
-    return joined.select(*contexts.columns, estimate(*names).alias("probabilities"))
-
-
-def _floor_counts(cells: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Per key: a list of the floors it logged, each with its number of rows."""
+    def estimate(shares: pa.Array, *evidence: pa.Array) -> pa.Array:
+        values = shares.flatten().to_numpy().copy()
+        widths = shares.value_lengths().to_numpy()
+        bounds = shares.offsets.to_numpy() - shares.offsets[0].as_py()
+        for level, prior_rows in zip(evidence, priors):
+            rows, counts = level.flatten()
+            place, examples = (field.to_numpy() for field in counts.flatten().flatten())
+            values *= prior_rows
+            values[bounds[counts.value_parent_indices().to_numpy()] + place] += examples
+            values /= (rows.fill_null(0).to_numpy() + prior_rows).repeat(widths)
+        return pa.ListArray.from_arrays(bounds, values)
+
+    placed = join_lookup(cells, floors, ["upr"])
+    joined, evidence = contexts if all_rows else contexts.limit(0), []
+    for number, level in enumerate(levels):
+        rows, counts = f"_rows{number}", f"_counts{number}"
+        known = _floor_counts(placed, level.keys).toDF(*level.keys, rows, counts)
+        joined = joined.join(known, level.keys, "left")
+        evidence.append(F.struct(rows, F.try_element_at(counts, F.col("block"))))
+    each_block = joined.withColumn("block", F.explode(F.expr(f"sequence(0L, {last_block}L)")))
+    estimated = join_lookup(each_block, blocks, ["block"], 8 * FLOORS_PER_BLOCK).select(
+        *contexts.columns, "block", estimate("shares", *evidence).alias("probabilities")
+    )
+    if last_block == 0:
+        return estimated.drop("block")
+    in_order = F.sort_array(F.collect_list(F.struct("block", "probabilities"))).probabilities
+    return estimated.groupBy(*contexts.columns).agg(F.flatten(in_order).alias("probabilities"))
+
+
+def _floor_counts(placed: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key: its number of rows, and by block the places of its floors with their rows."""
     if keys != CONTEXT:
-        cells = cells.groupBy(*keys, "upr").agg(F.sum("examples").alias("examples"))
-    return cells.groupBy(*keys).agg(F.collect_list(F.struct("upr", "examples")).alias(name))
+        placed = placed.groupBy(*keys, "block", "place").agg(F.sum("examples").alias("examples"))
+    logged = F.collect_list(F.struct("place", "examples"))
+    return (
+        placed.repartition(*keys)
+        .groupBy(*keys, "block")
+        .agg(F.sum("examples").alias("rows"), logged.alias("logged"))
+        .groupBy(*keys)
+        .agg(F.sum("rows"), F.map_from_entries(F.collect_list(F.struct("block", "logged"))))
+    )
 
 
 def predict_later_contexts(

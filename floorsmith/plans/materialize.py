@@ -43,6 +43,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def rewritten(frame: DataFrame) -> DataFrame:
+    """Write the frame to the shared folder and read it back.
+
+    Loops that join a table to itself need this instead of :func:`checkpoint`, which passes on the
+    estimated size of its plan; that estimate would be squared in every turn.
+    """
+    path = scratch_folder(frame.sparkSession, "step")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def fetch_if_small(frame: DataFrame, row_bytes: int = 1) -> pa.Table | None:
     """All rows of the table if it proves to be small, else None.
 

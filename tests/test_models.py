@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from floorsmith.learning import effects
+from floorsmith.learning import clusters, effects, propensity_model
 from floorsmith.learning.clusters import cluster_profiles
 from floorsmith.learning.propensity_model import LEVELS
 from floorsmith.learning.reward_model import fit_reward_model
@@ -137,7 +137,11 @@ def test_reward_model_of_a_log_that_never_fills(spark, awkward_dir):
     assert rows_of(predicted) == [(0.0,)]
 
 
-def test_smoothed_probabilities_follow_the_hierarchy(spark, awkward_dir, earlier):
+@pytest.mark.parametrize("floors_per_block", [propensity_model.FLOORS_PER_BLOCK, 3])
+def test_smoothed_probabilities_follow_the_hierarchy(
+    spark, awkward_dir, earlier, monkeypatch, floors_per_block
+):
+    monkeypatch.setattr(propensity_model, "FLOORS_PER_BLOCK", floors_per_block)
     floors = sorted(earlier["upr"].unique())
     expected = []
     for key, rows in select(awkward_dir, LATER_ROWS).groupby(CONTEXT):
@@ -162,3 +166,39 @@ def test_smoothed_probabilities_beat_the_overall_shares_on_later_feedback(spark,
     test = test[test["upr"].isin(position)]
     loss = -np.mean([np.log(row.probabilities[position[row.upr]]) for row in test.itertuples()])
     assert loss < 0.92 * -np.log(test["upr"].map(shares)).mean()
+
+
+def test_both_models_take_more_floors_than_can_be_broadcast(spark):
+    floors = 100_002
+    rows = spark.range(floors).selectExpr(
+        "date'2023-03-06' AS date",
+        "string(id % 2) AS adunit",
+        "0 AS day",
+        "9 AS hour",
+        "double(id) AS upr",
+        "double(id % 2 * 2 + 1) AS yield",
+        "1D AS fill_rate",
+    )
+    # Rewards lie 1 off the level. With n floors each, an ad unit takes n / (n + 2) of that.
+    fitted, size = effects.adunit_floor_effects(rows), F.expr("abs(adjusted_reward - 2)")
+    sizes = fitted.groupBy("kind").agg(F.count("*"), F.min(size), F.max(size))
+    unit, floor = 50_001 / 50_003, 1 / 50_003
+    assert_same_rows(sizes, [("adunit", 2, unit, unit), ("floor", floors, floor, floor)], 1e-6)
+
+    later = rows.where("upr = 0").withColumn("date", F.date_add("date", 7))
+    (predicted,) = propensity_model.predict_later_contexts(rows, later).collect()
+    probabilities = np.array(predicted.probabilities)
+    assert len(probabilities) == floors and probabilities.sum() == pytest.approx(1)
+    assert (probabilities[::2] > probabilities[1::2]).all() and probabilities.min() > 0
+
+
+def test_clustering_goes_on_until_it_has_converged(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "FIRST_ITERATIONS", 2)
+    profiles = np.random.default_rng(0).random((300, 24))
+    rows = [(str(number), profile) for number, profile in enumerate(profiles.tolist())]
+    points = local_frame(spark, rows, "adunit string, profile array<double>")
+    table = as_pandas(cluster_profiles(points))
+    profiles = np.stack(table["profile"])
+    centres = np.array([profiles[table["cluster"] == cluster].mean(axis=0) for cluster in range(4)])
+    nearest = ((profiles[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    assert (nearest == table["cluster"]).mean() >= 0.99

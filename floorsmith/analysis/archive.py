@@ -8,6 +8,7 @@ from floorsmith.functions.calendar import flag, hour_start
 from floorsmith.functions.parsing import finite
 from floorsmith.functions.rewards import reward_totals
 from floorsmith.operators.cleaning import clean_feedback, report_dates
+from floorsmith.plans.joins import join_lookup
 from floorsmith.plans.ordering import with_previous
 
 _PUBLICATION = ["published_at", "schedule_id"]
@@ -59,20 +60,17 @@ def schedule_compliance(archive: DataFrame, *feedback: DataFrame) -> DataFrame:
 
     The ``status`` is ``no_schedule``, ``no_slot``, ``followed`` or ``deviated``.
     """
-    sums = summed("examples", "reward_sum")
     logged = ["day", "hour", "upr"]
     in_force = F.array_max(F.filter("offers", lambda offer: offer["first_hour"] <= F.col("hour")))
     has_schedule = F.isnotnull("schedule_id")
     # Rows without a schedule have nothing to compare, and collapse into one per ad unit.
     to_compare = [F.when(has_schedule, F.col(name)).alias(name) for name in logged]
+    offers = _daily_offers(archive, report_dates(*feedback))
     by_schedule = (
-        clean_feedback(*feedback)
-        .groupBy("adunit", "date", *logged)
-        .agg(*reward_totals())
-        .join(_daily_offers(archive, report_dates(*feedback)), ["adunit", "date"], "left")
+        join_lookup(clean_feedback(*feedback), offers, ["adunit", "date"], row_bytes=256)
         .withColumn("schedule_id", in_force["schedule_id"])
         .groupBy("adunit", "schedule_id", *to_compare)
-        .agg(*sums)
+        .agg(*reward_totals())
     )
     scheduled = finite(F.get(F.get("floors", "day"), "hour"))
     status = (
@@ -84,7 +82,7 @@ def schedule_compliance(archive: DataFrame, *feedback: DataFrame) -> DataFrame:
     return (
         by_schedule.join(_never_broadcast(archive), ["adunit", "schedule_id"], "left")
         .groupBy("adunit", status.alias("status"))
-        .agg(*sums)
+        .agg(*summed("examples", "reward_sum"))
         .withColumn("mean_reward", F.col("reward_sum") / F.col("examples"))
         .drop("reward_sum")
     )
@@ -94,23 +92,24 @@ def _daily_offers(archive: DataFrame, dates: DataFrame) -> DataFrame:
     """Per ad unit and date: the last publication to take effect in each hour, so at most 24.
 
     This turns an as-of join on ranges into an equi-join whose matches do not grow with the
-    archive. Long ranges are expanded only to the given dates, so an open end costs nothing.
+    archive. Long ranges are expanded only to the given dates, so an open end costs nothing, and
+    those dates are read only if there is such a range.
     """
     date, published_at = F.col("date"), F.col("published_at")
     published_on, published_hour = published_at.cast("date"), F.hour(published_at)
     first, last = F.col("first_date"), F.col("end_date")
     length = F.datediff(last, first)
-    every_day = F.transform(F.sequence(F.lit(0), length), lambda days: F.date_add(first, days))
-    covered = F.when(length < _LONG_RANGE_DAYS, every_day).otherwise(
-        F.filter("dates", lambda day: day.between(first, last))
-    )
+    current = archive.withColumn("first_date", F.greatest("start_date", published_on))
+    current = current.where(first <= last)
+    covered = F.transform(F.sequence(F.lit(0), length), lambda days: F.date_add(first, days))
+    if not current.where(length >= _LONG_RANGE_DAYS).isEmpty():
+        current = current.withColumn("dates", dates.agg(F.collect_list("date")).scalar())
+        logged = F.filter("dates", lambda day: day.between(first, last))
+        covered = F.when(length < _LONG_RANGE_DAYS, covered).otherwise(logged)
     next_hour = published_hour + flag(published_at > hour_start(date, published_hour))
     first_hour = F.when(date > published_on, 0).otherwise(next_hour)
     return (
-        archive.withColumn("first_date", F.greatest("start_date", published_on))
-        .where(first <= last)
-        .withColumn("dates", dates.agg(F.collect_list("date")).scalar())
-        .select("adunit", *_PUBLICATION, F.explode(covered).alias("date"))
+        current.select("adunit", *_PUBLICATION, F.explode(covered).alias("date"))
         .groupBy("adunit", "date", first_hour.alias("first_hour"))
         .agg(F.max(F.struct(*_PUBLICATION)).alias("latest"))
         .groupBy("adunit", "date")

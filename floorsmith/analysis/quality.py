@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorsmith.functions.adunits import segment_count
@@ -16,6 +16,12 @@ from floorsmith.schema import FEEDBACK_COLUMNS, PLACEMENT_FEATURES, REQUEST_COLU
 from floorsmith.settings import DEFAULT_RULES, FeatureRules
 
 
+def unusable_counts() -> list[Column]:
+    """Per column of parsed feedback: its nulls among the rows that have a yield and a fill rate."""
+    has_metrics = all_present(["yield", "fill_rate"])
+    return [F.count_if(F.isnull(name) & has_metrics).alias(name) for name in FEEDBACK_COLUMNS]
+
+
 def null_counts(feedback: DataFrame) -> DataFrame:
     """Per feedback column: its ``missing`` and ``malformed`` values.
 
@@ -23,15 +29,14 @@ def null_counts(feedback: DataFrame) -> DataFrame:
     """
     blanks = F.struct(*[is_missing(name).alias(name) for name in FEEDBACK_COLUMNS])
     parsed = parse_report(feedback.withColumn("blank", blanks), FEEDBACK_COLUMNS, keep=["blank"])
-    has_metrics = all_present(["yield", "fill_rate"])
     counts = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.count_if(f"blank.{name}").alias("missing"),
             F.count_if(F.isnull(name) & ~F.col(f"blank.{name}")).alias("malformed"),
-            F.count_if(F.isnull(name) & has_metrics).alias("bad_after_filter"),
+            unusable.alias("bad_after_filter"),
         )
-        for name in FEEDBACK_COLUMNS
+        for name, unusable in zip(FEEDBACK_COLUMNS, unusable_counts())
     ]
     return parsed.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 

@@ -10,7 +10,7 @@ from floorsmith.operators.features import with_holiday_flag
 from floorsmith.operators.preparation import requested_features
 from floorsmith.operators.pricing import price_requests, price_slots
 from floorsmith.operators.propensity import cell_totals
-from floorsmith.operators.scoring import predict_own_floor, with_scores
+from floorsmith.operators.scoring import sum_weights, with_scores
 from floorsmith.plans.joins import broadcast_if_small
 from floorsmith.plans.materialize import checkpoint, spread, with_computed_once
 from floorsmith.plans.ordering import with_rank
@@ -110,17 +110,21 @@ def holiday_conflicts(requests: DataFrame, policy: Policy) -> DataFrame:
             F.max(F.when(is_holiday, F.col("upr"))).alias("holiday_upr"),
             F.max(F.when(is_holiday, F.col("predicted_cost"))).alias("holiday_cost"),
             F.max(F.when(~is_holiday, F.col("upr"))).alias("upr"),
+            F.max(F.when(~is_holiday, F.col("action"))).alias("action"),
             F.max("is_holiday").alias("is_holiday"),
         )
         .where(F.col("upr") != F.col("holiday_upr"))
     )
     encoded = encode_slots(conflicts, policy.feature_vocab, policy.rules)
-    loss = F.rint((F.col("scheduled_cost") - F.col("holiday_cost")) * SCORE_SCALE) / SCORE_SCALE
-    return predict_own_floor(encoded, scheduled_cost=policy).select(
+    scored = sum_weights(
+        encoded, policy.term_weights(), policy.rules.features, ["weight"], key="action"
+    )
+    scheduled, own = (F.rint(F.col(name) * SCORE_SCALE) for name in ("weight", "holiday_cost"))
+    return scored.select(
         *REQUEST_COLUMNS,
         "holiday_upr",
         F.col("upr").alias("scheduled_upr"),
-        F.greatest(loss, F.lit(0.0)).alias("predicted_loss"),
+        ((scheduled - own) / SCORE_SCALE).alias("predicted_loss"),
     )
 
 

@@ -9,21 +9,24 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from floorsmith.analysis.quality import null_counts
-from floorsmith.learning.first_policy import fit_first_policy, fit_policy_to_exports
-from floorsmith.learning.ridge import fit_policy, training_pools
+from floorsmith.analysis.quality import unusable_counts
+from floorsmith.learning.first_policy import fit_policy_to_exports, fit_with_extras
+from floorsmith.learning.ridge import fit_cells, training_pools
 from floorsmith.learning.selection import search_penalty
 from floorsmith.learning.updates import WARM_START_STIFFNESS, warm_start
-from floorsmith.operators.cleaning import clean_feedback, date_range, require_columns
+from floorsmith.operators.cleaning import clean_feedback, date_range, parse_report, typed_feedback
 from floorsmith.operators.encoding import extend_feature_vocab, placement_counts
+from floorsmith.operators.extras import with_extras
+from floorsmith.operators.propensity import distinct_floor_cells
 from floorsmith.plans.concurrency import side_by_side
 from floorsmith.plans.materialize import pin
+from floorsmith.policy import Policy
 from floorsmith.schema import FEEDBACK_COLUMNS
 from floorsmith.settings import DEFAULT_RIDGE, DEFAULT_RULES, FeatureRules, RidgeSettings
 from floorsmith.sources.bundles import Bundle, open_bundle, save_bundle, save_vocabulary
-from floorsmith.sources.tables import read_report
+from floorsmith.sources.reports import open_report, read_report
 
 logger = logging.getLogger(__name__)
 
@@ -37,17 +40,19 @@ def train_first_policy(
 ) -> Bundle:
     """Fit both vocabularies and the weights from nothing.
 
-    The manifest's ``nulls`` counts each column's unusable values in the rows that have metrics.
+    The manifest's ``nulls`` counts each column's unusable values in the rows that have metrics,
+    as observed on the one pass over the feedback, and ``rejected_lines`` the damaged CSV lines.
     """
-    feedback = read_report(spark, feedback_path)
-    require_columns(feedback, FEEDBACK_COLUMNS)
-    policy, nulls = side_by_side(
-        spark,
-        lambda: fit_first_policy(feedback, rules, settings),
-        lambda: dict(null_counts(feedback).select("column_name", "bad_after_filter").collect()),
-    )
+    feedback, rejected = open_report(spark, feedback_path)
+    parsed = parse_report(with_extras(feedback, rules), FEEDBACK_COLUMNS, rules.extra_features)
+    observed, counts = Observation(), unusable_counts()
+    policy = fit_with_extras(parsed.observe(observed, *counts), rules, settings)
+    # Spark drops an observation together with a part of the plan that turns out to be empty.
+    nulls = parsed.agg(*counts).first().asDict() if policy.action_vocab.isEmpty() else observed.get
     logger.info("Unusable values after dropping rows without metrics: %s", nulls)
-    return save_bundle(policy, bundle_path, settings=asdict(settings), nulls=nulls)
+    return save_bundle(
+        policy, bundle_path, settings=asdict(settings), nulls=nulls, rejected_lines=rejected
+    )
 
 
 def train_on_exports(
@@ -70,24 +75,26 @@ def retrain(
     settings: RidgeSettings = DEFAULT_RIDGE,
     run_id: str | None = None,
     holiday_years: Sequence[int] | None = None,
+    record: DataFrame | None = None,
 ) -> Bundle:
     """Refit floors and weights to both logs, keeping the base policy's feature codes and rules.
 
     ``holiday_years`` replaces those of the base policy, for when the logs reach into a new year.
-    The manifest has the logs' ``start_date`` and ``end_date``, and the ``run_id``.
+    Rows whose floor is in the exploration ``record`` are weighed by its probability, not by their
+    share of the log. The manifest has the logs' dates and ``rejected_lines``, and the ``run_id``.
     """
     base = open_bundle(spark, base_path or bundle_path)
     rules = replace(base.rules, holiday_years=tuple(holiday_years or base.rules.holiday_years))
-    logs = [read_report(spark, path) for path in (earlier_path, new_path)]
-    policy, dates = side_by_side(
-        spark,
-        lambda: fit_policy(clean_feedback(*logs), base.feature_vocab(), rules, settings),
-        lambda: date_range(*logs),
-    )
+    logs, rejected = zip(*[open_report(spark, path) for path in (earlier_path, new_path)])
+
+    def fit() -> Policy:
+        cells = distinct_floor_cells(typed_feedback(*logs, rules=rules), rules, record)
+        return fit_cells(cells, base.feature_vocab(), rules, settings)
+
+    policy, dates = side_by_side(spark, fit, lambda: date_range(*logs))
     logger.info("Retrained on feedback from %s to %s", *dates)
-    return save_bundle(
-        policy, bundle_path, settings=asdict(settings), run_id=run_id, **dates.as_text()
-    )
+    details = {"run_id": run_id, "rejected_lines": sum(rejected), **dates.as_text()}
+    return save_bundle(policy, bundle_path, settings=asdict(settings), **details)
 
 
 def update_policy(
@@ -100,7 +107,7 @@ def update_policy(
     """Move the base policy's weights towards new feedback, without reading the earlier log."""
     base = open_bundle(spark, base_path or bundle_path)
     policy = base.policy()
-    rows = clean_feedback(read_report(spark, new_path))
+    rows = clean_feedback(read_report(spark, new_path), rules=policy.rules)
     updated = warm_start(
         training_pools(rows, policy.feature_vocab, policy.rules), policy, stiffness
     )
@@ -119,7 +126,8 @@ def tune_penalty(
     Nothing is stored if the new feedback has no row to test on.
     """
     base = open_bundle(spark, base_path or bundle_path)
-    earlier, new = (clean_feedback(read_report(spark, path)) for path in (earlier_path, new_path))
+    logs = (read_report(spark, path) for path in (earlier_path, new_path))
+    earlier, new = (clean_feedback(log, rules=base.rules) for log in logs)
     search = search_penalty(earlier, new, base.feature_vocab(), base.rules)
     if search.best_policy is None:
         logger.warning("No feedback to test on, so no penalty was chosen")

@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorsmith.operators.features import with_placement, with_slot_features
-from floorsmith.plans.joins import broadcast_if_small
-from floorsmith.plans.materialize import fetch_if_small, pin
+from floorsmith.plans.joins import join_lookup
+from floorsmith.plans.materialize import pin
 from floorsmith.plans.ordering import with_rank
 from floorsmith.schema import PLACEMENT_FEATURES, UNKNOWN_CODE
 from floorsmith.settings import DEFAULT_RULES, FeatureRules
@@ -41,14 +40,6 @@ def fit_action_vocab(rows: DataFrame) -> DataFrame:
     return pin(with_rank(rows.select("upr").distinct(), ["upr"], "action").select("action", "upr"))
 
 
-def collect_floors(per_floor: DataFrame) -> pd.DataFrame:
-    """A table with one row per floor, in ascending order, for models with a parameter per floor."""
-    floors = fetch_if_small(per_floor)
-    if floors is None:
-        raise ValueError("too many distinct floors for this model; snap them to a price ladder")
-    return floors.sort_by("upr").to_pandas()
-
-
 def encode_features(
     rows: DataFrame,
     vocab: DataFrame,
@@ -58,14 +49,15 @@ def encode_features(
     """Replace each feature's text by its code.
 
     A null or unseen value gets -1, to which no weight applies; with ``strict`` it fails the job.
+    If the vocabulary is too large to broadcast, that is decided anew for each feature.
     """
-    vocab = broadcast_if_small(vocab)
+    vocab = pin(vocab)
     encoded = rows
     for feature in features:
-        codes = vocab.where(f"feature = '{feature}'")
-        encoded = encoded.join(
-            codes.selectExpr(f"value AS {feature}", f"code AS _{feature}_code"), feature, "left"
+        codes = vocab.where(f"feature = '{feature}'").selectExpr(
+            f"value AS {feature}", f"code AS _{feature}_code"
         )
+        encoded = join_lookup(encoded, codes, [feature], is_small=vocab.isLocal())
         if strict:
             message = F.format_string(f"{feature} '%s' is not in the feature vocabulary", feature)
             is_known = F.assert_true(F.isnotnull(f"_{feature}_code"), message)
@@ -97,14 +89,12 @@ def encode_actions(rows: DataFrame, action_vocab: DataFrame) -> DataFrame:
 
     A floor outside the vocabulary gets null.
     """
-    encoded = rows.join(broadcast_if_small(action_vocab), "upr", "left")
-    return encoded.select(*rows.columns, "action")
+    return join_lookup(rows, action_vocab, ["upr"]).select(*rows.columns, "action")
 
 
 def decode_actions(rows: DataFrame, action_vocab: DataFrame) -> DataFrame:
     """Add the ``upr`` of each row's ``action``; null for an action outside the vocabulary."""
-    decoded = rows.join(broadcast_if_small(action_vocab), "action", "left")
-    return decoded.select(*rows.columns, "upr")
+    return join_lookup(rows, action_vocab, ["action"]).select(*rows.columns, "upr")
 
 
 def extend_feature_vocab(vocab: DataFrame, counts: DataFrame) -> DataFrame:

@@ -1,28 +1,39 @@
 """Epsilon-greedy exploration, which keeps the log varied enough to learn from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorsmith.functions.draws import uniform
-from floorsmith.plans.joins import broadcast_if_small
+from floorsmith.operators.cleaning import clean_requests, well_formed_rows
+from floorsmith.plans.joins import broadcast_if_small, join_lookup
 from floorsmith.plans.ordering import with_rank
-from floorsmith.schema import SLOT
+from floorsmith.schema import REQUEST_COLUMNS, REQUESTS, SLOT
 
 EXPLORATION_RATE = 0.6
 EXPLORED_SLOTS = (
     "adunit string, day int, hour int, greedy_upr double, explored boolean, upr double, "
     "probability double"
 )
+# The record of exploration says with what probability a floor was published for a request.
+RECORD = f"{REQUESTS}, upr double, probability double"
+RECORD_KEY = [*REQUEST_COLUMNS, "upr"]
+RECORDED = "recorded_probability"
 
 
 def explore(
-    slots: DataFrame, action_vocab: DataFrame, rate: float = EXPLORATION_RATE, seed: int = 0
+    slots: DataFrame,
+    action_vocab: DataFrame,
+    rate: float = EXPLORATION_RATE,
+    seed: int = 0,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Replace each slot's ``upr``, with probability ``rate``, by a floor drawn from all floors.
 
     Returns the slot, its ``greedy_upr``, whether it ``explored``, the chosen ``upr`` and the
     ``probability`` of that choice, which later training needs. A slot's draws depend only on
-    the seed and the slot; use a new seed for each week.
+    the seed and the slot; use a new seed for each week. The columns in ``keep`` are passed on.
     """
     if not 0 <= rate <= 1:
         raise ValueError("rate must lie between 0 and 1")
@@ -36,9 +47,32 @@ def explore(
         .join(broadcast_if_small(floors), "draw", "left")
         .select(
             *SLOT,
+            *keep,
             F.col("upr").alias("greedy_upr"),
             explored.alias("explored"),
             chosen.alias("upr"),
             (greedy_share + rate / floor_count).alias("probability"),
         )
     )
+
+
+def record_of(requests: DataFrame, explored: DataFrame) -> DataFrame:
+    """Each clean row of raw requests, with its slot's floor and that floor's probability."""
+    return clean_requests(requests).join(explored, SLOT).select(*RECORD_KEY, "probability")
+
+
+def greatest_probabilities(record: DataFrame) -> DataFrame:
+    """One entry per request and floor of a raw or typed record, without impossible ones."""
+    probability = F.col("probability").try_cast("double")
+    return (
+        well_formed_rows(record, RECORD_KEY, keep=["probability"])
+        .where((probability > 0) & (probability <= 1))
+        .groupBy(*RECORD_KEY)
+        .agg(F.max(probability).alias("probability"))
+    )
+
+
+def with_recorded_probability(rows: DataFrame, record: DataFrame) -> DataFrame:
+    """Add ``recorded_probability`` to typed feedback; null where the record has no such entry."""
+    entries = greatest_probabilities(record).withColumnRenamed("probability", RECORDED)
+    return join_lookup(rows, entries, RECORD_KEY, row_bytes=256)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorsmith.functions.rewards import cost, reward
-from floorsmith.operators.cleaning import clean_feedback, clean_requests, well_formed_rows
+from floorsmith.operators.cleaning import clean_requests, typed_feedback, well_formed_rows
 from floorsmith.operators.encoding import encode_actions, encode_slots, fit_action_vocab
 from floorsmith.operators.features import with_holiday_flag
-from floorsmith.operators.propensity import with_propensity
-from floorsmith.schema import FEEDBACK_COLUMNS, PLACEMENT_FEATURES, REQUEST_COLUMNS, SLOT
+from floorsmith.operators.propensity import distinct_with_propensity
+from floorsmith.plans.materialize import checkpoint
+from floorsmith.schema import FEEDBACK_COLUMNS, REQUEST_COLUMNS, SLOT
 from floorsmith.settings import DEFAULT_RULES, FeatureRules
 
 
@@ -41,18 +42,18 @@ class TrainingTable:
 def prepare_training(
     feedback: DataFrame, vocab: DataFrame, rules: FeatureRules = DEFAULT_RULES, strict: bool = False
 ) -> TrainingTable:
-    """Turn raw feedback into one bandit example per clean row.
+    """Turn raw feedback into one bandit example per clean row, parsing it once.
 
     With ``strict``, a null or unseen page type or position fails the job instead of getting -1.
     """
-    rows = clean_feedback(feedback)
+    rows = checkpoint(typed_feedback(feedback, rules=rules))
     action_vocab = fit_action_vocab(rows)
-    encoded = encode_slots(with_propensity(rows, rules), vocab, rules, strict)
+    encoded = encode_slots(distinct_with_propensity(rows, rules), vocab, rules, strict)
     examples = encode_actions(encoded, action_vocab).select(
         *FEEDBACK_COLUMNS,
         "is_holiday",
         "is_weekend",
-        *PLACEMENT_FEATURES,
+        *rules.text_features,
         reward().alias("reward"),
         cost().alias("cost"),
         "action",
@@ -67,7 +68,8 @@ def prepare_requests(
     requests: DataFrame, vocab: DataFrame, rules: FeatureRules = DEFAULT_RULES, strict: bool = False
 ) -> DataFrame:
     """Turn raw requests into distinct dated rows with the features that training uses."""
-    return encode_slots(with_holiday_flag(clean_requests(requests), rules), vocab, rules, strict)
+    flagged = with_holiday_flag(clean_requests(requests, rules), rules)
+    return encode_slots(flagged, vocab, rules, strict)
 
 
 def requested_features(
@@ -79,7 +81,7 @@ def requested_features(
 
 
 def requested_slots(requests: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
-    """One row per slot in raw requests, batch or streaming, with its first and last date.
+    """One row per slot in raw requests, with its first and last date.
 
     A weekly schedule has room for one floor per slot, and ordinary dates come first: so
     ``is_holiday`` is 1 only if the slot was requested for nothing but holidays.

@@ -2,21 +2,31 @@
 
 The log is first reduced to *cells*, one per context and floor. However many rows a context has,
 its window then holds one row per floor.
+
+The main jobs go further. A sample tells which slots are hot, and the rows of all others are
+shuffled once, by slot, for dropping repeats, counting and the window together.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorsmith.functions.aggregates import summed
 from floorsmith.functions.rewards import cost_units, reward_totals
+from floorsmith.operators.exploration import RECORDED, with_recorded_probability
 from floorsmith.operators.features import with_holiday_flag
-from floorsmith.plans.joins import salted_join
+from floorsmith.plans.joins import broadcast_if_small, salted_join
 from floorsmith.plans.keys import hash_led
-from floorsmith.schema import CONTEXT
+from floorsmith.plans.materialize import pin
+from floorsmith.schema import CONTEXT, SLOT
 from floorsmith.settings import DEFAULT_RULES, FeatureRules
 
+# A slot with about this many rows or more is never sent to a single task.
+HOT_SLOT_ROWS = 100_000
+_SAMPLED_PER_HOT_SLOT = 50
+
 CELL_TOTALS = (
     "adunit string, day int, hour int, is_holiday int, upr double, examples bigint, "
     "reward_sum double, cost_units double, cost_squares double, last_date date"
@@ -30,8 +40,35 @@ def floor_cells(
 
     Spark computes only those of the columns that the caller goes on to use.
     """
-    extras = [name for name in rules.extra_features if name in rows.columns]
-    return weigh_cells(cell_totals(rows, rules, [*by, *extras]), by, is_split=bool(extras))
+    splits = [name for name in (*rules.extra_features, RECORDED) if name in rows.columns]
+    return weigh_cells(cell_totals(rows, rules, [*by, *splits]), by, is_split=bool(splits))
+
+
+def distinct_floor_cells(
+    rows: DataFrame, rules: FeatureRules = DEFAULT_RULES, record: DataFrame | None = None
+) -> DataFrame:
+    """:func:`floor_cells` of the distinct ones among typed rows.
+
+    Rows that the exploration ``record`` has a probability for are weighed by that.
+    """
+    if record is not None:
+        rows = with_recorded_probability(rows, record)
+    cells = [floor_cells(part, rules) for part in _distinct_by_slot(rows)]
+    return reduce(DataFrame.unionByName, cells)
+
+
+def _distinct_by_slot(rows: DataFrame) -> list[DataFrame]:
+    """The distinct rows of ordinary slots, partitioned by slot, and those of hot slots, if any.
+
+    The sample only chooses between two ways to the same result.
+    """
+    share = min(_SAMPLED_PER_HOT_SLOT / HOT_SLOT_ROWS, 1.0)
+    sampled = rows.sample(share, seed=0).groupBy(*SLOT).count()
+    hot = pin(sampled.where(F.col("count") >= share * HOT_SLOT_ROWS).drop("count"))
+    if hot.isEmpty():
+        return [rows.repartition(*SLOT).distinct()]
+    ordinary, crowded = (rows.join(broadcast_if_small(hot), SLOT, how) for how in ("anti", "semi"))
+    return [ordinary.repartition(*SLOT).distinct(), crowded.distinct()]
 
 
 def cell_totals(
@@ -54,36 +91,36 @@ def cell_totals(
     )
 
 
-def add_cell_totals(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The totals of two sets of rows taken together."""
+def add_cell_totals(totals: DataFrame) -> DataFrame:
+    """Add up the totals that belong to the same cell."""
     sums = summed("examples", "reward_sum", "cost_units", "cost_squares")
-    return (
-        first.unionByName(second)
-        .groupBy(*CONTEXT, "upr")
-        .agg(*sums, F.max("last_date").alias("last_date"))
-    )
+    return totals.groupBy(*CONTEXT, "upr").agg(*sums, F.max("last_date").alias("last_date"))
 
 
 def weigh_cells(totals: DataFrame, by: Sequence[str] = (), is_split: bool = False) -> DataFrame:
     """Add what follows from a cell's share of its context.
 
     - ``context_examples``: the rows of the whole context
-    - ``action_probability``: the floor's share of those rows
+    - ``action_probability``: the floor's share of those rows, unless one was recorded
     - ``importance``: one over that probability, summed over the cell's rows
     - ``weighted_reward``: the reward, with each row counted by its importance
 
-    ``is_split`` says that extra features divide a context and floor into several cells.
+    ``is_split`` says that further columns divide a context and floor into several cells.
     """
     context = hash_led(*by, *CONTEXT)
     examples = floor_examples = F.col("examples")
     if is_split:
         floor_examples = F.sum(examples).over(Window.partitionBy(*context, "upr"))
+    probability = floor_examples / F.col("context_examples")
     importance = examples / floor_examples * F.col("context_examples")
+    if RECORDED in totals.columns:
+        probability = F.coalesce(RECORDED, probability)
+        importance = F.coalesce(examples / F.col(RECORDED), importance)
     return totals.withColumn(
         "context_examples", F.sum(examples).over(Window.partitionBy(*context))
     ).withColumns(
         {
-            "action_probability": floor_examples / F.col("context_examples"),
+            "action_probability": probability,
             "importance": importance,
             "weighted_reward": F.col("reward_sum") / examples * importance,
         }
@@ -100,6 +137,23 @@ def with_propensity(rows: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> Dat
     )
 
 
+def distinct_with_propensity(rows: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
+    """:func:`with_propensity` of the distinct ones among typed rows."""
+    ordinary, *crowded = _distinct_by_slot(rows)
+    by_floor = Window.partitionBy(*hash_led(*CONTEXT)).orderBy("upr")
+    frames = {
+        "action_rows": by_floor.rangeBetween(Window.currentRow, Window.currentRow),
+        "context_rows": by_floor.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    counted = (
+        with_holiday_flag(ordinary, rules)
+        .withColumns({name: F.count("*").over(frame) for name, frame in frames.items()})
+        .withColumn("action_probability", F.col("action_rows") / F.col("context_rows"))
+    )
+    salted = [with_propensity(part, rules) for part in crowded]
+    return reduce(DataFrame.unionByName, salted, counted)
+
+
 def with_context_share(counts: DataFrame) -> DataFrame:
     """Add ``context_rows`` and ``action_probability`` to the ``action_rows`` of each cell."""
     return counts.withColumn(

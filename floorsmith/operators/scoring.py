@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from floorsmith.functions.terms import INTERCEPT_TERM, row_terms, term_range
 from floorsmith.numerics import SCORE_SCALE, WeightMatrices, as_list_array
 from floorsmith.plans.concurrency import side_by_side
-from floorsmith.plans.joins import broadcast_if_small
+from floorsmith.plans.joins import broadcast_if_small, join_lookup
 from floorsmith.plans.materialize import fetch_if_small, pin, spread
 from floorsmith.policy import Policy
 from floorsmith.schema import CALENDAR_FEATURES, FIXED_CODE_COUNTS, INTERCEPT, UNKNOWN_CODE
@@ -133,22 +133,29 @@ def _weight_vectors(policy: Policy) -> DataFrame:
 
 
 def sum_weights(
-    rows: DataFrame, weights: DataFrame, features: Sequence[str], names: Sequence[str]
+    rows: DataFrame,
+    weights: DataFrame,
+    features: Sequence[str],
+    names: Sequence[str],
+    key: str = "upr",
 ) -> DataFrame:
-    """Add up the weights that apply to each encoded row's own ``upr``.
+    """Add up the weights that apply to each encoded row's own floor or action.
 
     Args:
-        rows: Rows with ``upr`` and the feature codes.
-        weights: One row per ``upr`` and ``term``, with a column of weights per model.
+        rows: Rows with the key and the feature codes.
+        weights: One row per key and ``term``, with a column of weights per model.
         features: The features that the terms were numbered by.
         names: The columns of weights; each one's sum is added to the rows under its name.
+        key: ``upr`` or ``action``.
     """
     terms = row_terms(features)
-    lookup = broadcast_if_small(weights).select("upr", "term", *names)
+    lookup = pin(weights.select(key, "term", *names))
     joined = rows.withColumns(terms)
-    for term in terms:
-        matches = lookup.toDF("upr", term, *[f"{term}_{name}" for name in names])
-        joined = joined.join(matches, ["upr", term], "left")
+    for number, term in enumerate(terms):
+        # Small weights are one broadcast for all features; large ones are sized up by feature.
+        part = lookup if lookup.isLocal() else lookup.where(F.shiftright("term", 32) == number)
+        matches = part.toDF(key, term, *[f"{term}_{name}" for name in names])
+        joined = join_lookup(joined, matches, [key, term], is_small=lookup.isLocal())
     sums = [" + ".join(f"coalesce({term}_{name}, 0D)" for term in terms) for name in names]
     return joined.selectExpr(*rows.columns, *sums).toDF(*rows.columns, *names)
 

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from floorsmith.operators import propensity
 from floorsmith.plans import joins, materialize, median
 from floorsmith.session import create_session
 from tests.awkward_tables import awkward_rows, write_tables
@@ -48,4 +49,5 @@ def nothing_is_small(monkeypatch):
     monkeypatch.setattr(materialize, "SMALL_TABLE_ROWS", 1)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
     monkeypatch.setattr(joins, "MAX_SALTED_KEYS", 5)
+    monkeypatch.setattr(propensity, "HOT_SLOT_ROWS", 10)
     monkeypatch.setattr(median, "MAX_VALUES_PER_GROUP", 3)

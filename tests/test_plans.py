@@ -9,17 +9,20 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from floorsmith import numerics
 from floorsmith.functions.rewards import mean_order
+from floorsmith.operators.cleaning import typed_feedback
+from floorsmith.operators.propensity import distinct_floor_cells
 from floorsmith.plans import joins
 from floorsmith.plans.concurrency import side_by_side
 from floorsmith.plans.joins import broadcast_if_small, salted_join, unseen_rows
 from floorsmith.plans.materialize import local_frame, pin, shared_folder
 from floorsmith.plans.median import aggregate_with_median
 from floorsmith.plans.ordering import with_previous, with_rank
-from floorsmith.queries import evaluation, feedback, scheduling, training
+from floorsmith.queries import evaluation, feedback, inputs, scheduling, training
 from tests.support import assert_same_rows, rows_of
 
 
@@ -147,7 +150,6 @@ def test_pricing_adds_no_shuffle_to_the_requests(wide_spark, sample_dir, final_p
         evaluation.weekly_backtest,
         feedback.approx_context_counts,
         feedback.propensity_rule_comparison,
-        training.prepare_training,
     ],
 )
 def test_the_plan_scans_the_log_once_and_pairs_nothing(wide_spark, sample_dir, final_plan, query):
@@ -157,6 +159,32 @@ def test_the_plan_scans_the_log_once_and_pairs_nothing(wide_spark, sample_dir, f
         assert operator not in plan
 
 
+@pytest.mark.parametrize("query", [training.prepare_training, training.initial_training])
+def test_all_jobs_of_a_query_together_read_the_log_once(spark, sample_dir, monkeypatch, query):
+    log_rows = inputs.earlier_feedback(spark, sample_dir).count()
+    rows_read, read_parquet = spark.sparkContext.accumulator(0), DataFrameReader.parquet
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    def read_and_count(reader, *paths):
+        table = read_parquet(reader, *paths)
+        return table.mapInArrow(count, table.schema) if "floor_feedback" in paths[0] else table
+
+    monkeypatch.setattr(DataFrameReader, "parquet", read_and_count)
+    query(spark, sample_dir).toArrow()
+    assert rows_read.value == log_rows
+
+
+def test_ordinary_slots_are_shuffled_once(wide_spark, sample_dir, final_plan):
+    cells = distinct_floor_cells(typed_feedback(inputs.earlier_feedback(wide_spark, sample_dir)))
+    assert final_plan(cells).count("Exchange hashpartitioning") == 1
+    examples = training.prepare_training(wide_spark, sample_dir)
+    assert final_plan(examples).count("Exchange hashpartitioning") == 1
+
+
 def test_only_the_needed_columns_are_read(spark, sample_dir, final_plan):
     plan = final_plan(feedback.weekday_audit(spark, sample_dir))
     assert "ReadSchema: struct<date:string,day:string>" in plan

@@ -11,18 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorsmith.analysis.policy_checks import policy_problems
-from floorsmith.jobs import training
+from floorsmith.jobs import examples, training
 from floorsmith.jobs.cycle import run_weekly_cycle
 from floorsmith.jobs.history import TrainingHistory
 from floorsmith.jobs.ingestion import ExportStore
 from floorsmith.jobs.publishing import publish_schedule
+from floorsmith.jobs.segments import publish_segment_schedules
+from floorsmith.operators.extras import feature_name
+from floorsmith.operators.preparation import prepare_training
 from floorsmith.queries import evaluation, feedback, models, scheduling, stages, streams
 from floorsmith.queries import training as training_queries
 from floorsmith.session import create_session
 from floorsmith.settings import DEFAULT_RIDGE, DEFAULT_RULES, FeatureRules, RidgeSettings
-from floorsmith.sources.bundles import Bundle, load_policy
-from floorsmith.sources.exports import lines_of_folder
-from floorsmith.sources.tables import read_report
+from floorsmith.sources.bundles import Bundle, load_policy, open_bundle
+from floorsmith.sources.reports import read_exports, read_report
+from floorsmith.sources.schedule_files import FILE_PREFIX
+from floorsmith.sources.stored_table import expired_folders
 from floorsmith.streaming.launch import STREAMING_JOBS, Launch
 from floorsmith.streaming.runner import await_all
 
@@ -33,7 +37,9 @@ _PATH_HELP = {
     "earlier": "the earlier feedback, as Parquet or header CSV",
     "new": "the new feedback, as Parquet or header CSV",
     "requests": "the slots to price, as Parquet or header CSV",
+    "predictions": "an outside learner's action per request, as Parquet or header CSV",
     "exports": "a folder of CSV exports",
+    "table": "a table that merge or a streaming job keeps",
     "bundles": "the folder of policy versions",
     "output": "the folder to write to",
     "data": "the folder with the standard tables",
@@ -56,15 +62,16 @@ def train(spark: SparkSession, args: argparse.Namespace) -> Summary:
 
 def train_on_exports(spark: SparkSession, args: argparse.Namespace) -> Summary:
     """Train a first policy on CSV exports, with their extra columns as features."""
-    lines = lines_of_folder(spark, args.exports)
+    lines = read_exports(spark, args.exports)
     return _described(training.train_on_exports(lines, args.bundles, _rules(args), _ridge(args)))
 
 
 def retrain(spark: SparkSession, args: argparse.Namespace) -> Summary:
     """Refit the policy to earlier and new feedback."""
     paths = args.earlier, args.new, args.bundles, args.base
-    bundle = training.retrain(spark, *paths, _ridge(args), holiday_years=args.holiday_years)
-    return _described(bundle)
+    record = read_report(spark, args.record) if args.record else None
+    options = {"holiday_years": args.holiday_years, "record": record}
+    return _described(training.retrain(spark, *paths, _ridge(args), **options))
 
 
 def update(spark: SparkSession, args: argparse.Namespace) -> Summary:
@@ -93,7 +100,7 @@ def validate(spark: SparkSession, args: argparse.Namespace) -> Summary:
 def publish(spark: SparkSession, args: argparse.Namespace) -> Summary:
     """Price the requests and publish the weekly schedule."""
     publication = publish_schedule(
-        spark, args.requests, args.bundles, args.output, args.dense, args.explore
+        spark, args.requests, args.bundles, args.output, args.dense, args.explore, args.prefix
     )
     return {"schedule": publication.path, **publication.dates.as_text()}
 
@@ -101,10 +108,45 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> Summary:
 def cycle(spark: SparkSession, args: argparse.Namespace) -> Summary:
     """Retrain and publish; a stopped run resumes when given the same run id."""
     paths = args.earlier, args.new, args.requests, args.bundles, args.output, args.base
-    result = run_weekly_cycle(spark, args.run_id, *paths, _ridge(args))
+    options = _ridge(args), args.explore, args.seed, args.prefix
+    result = run_weekly_cycle(spark, args.run_id, *paths, *options)
     return {"schedule": result.schedule_path, **_described(result.bundle)}
 
 
+def publish_segments(spark: SparkSession, args: argparse.Namespace) -> Summary:
+    """Train on CSV exports and publish a schedule for each value of one extra column."""
+    paths = args.exports, args.requests, args.bundles, args.output
+    options = args.column, args.prefix, _rules(args), _ridge(args)
+    result = publish_segment_schedules(spark, *paths, *options)
+    schedules = [{"segment": name, "schedule": path} for name, path in result.paths.items()]
+    return {"schedules": schedules, **_described(result.bundle)}
+
+
+def export_training(spark: SparkSession, args: argparse.Namespace) -> Summary:
+    """Write labelled example lines and their action vocabulary for an outside learner."""
+    bundle, log = open_bundle(spark, args.bundles), read_report(spark, args.feedback)
+    table = prepare_training(log, bundle.feature_vocab(), bundle.rules)
+    lines = examples.export_training_examples(table, args.output, args.first_action, args.named)
+    return {"examples": lines.count(), "actions": table.action_count}
+
+
+def export_requests(spark: SparkSession, args: argparse.Namespace) -> Summary:
+    """Write unlabelled example lines with their request keys for an outside learner."""
+    lines = examples.export_requests(spark, args.requests, args.bundles, args.output, args.named)
+    return {"examples": lines.count()}
+
+
+def publish_predictions(spark: SparkSession, args: argparse.Namespace) -> Summary:
+    """Publish an outside learner's floors, filling its gaps from the stored policy."""
+    paths = args.requests, args.predictions, args.bundles, args.output
+    result = examples.publish_predictions(spark, *paths, args.prefix, args.strict)
+    return {
+        "schedule": result.publication.path,
+        **result.publication.dates.as_text(),
+        "fallbacks": dict(result.fallbacks.groupBy("problem").count().collect()),
+    }
+
+
 def ingest(spark: SparkSession, args: argparse.Namespace) -> Summary:
     """Load CSV exports into a typed table and a quarantine."""
     store = ExportStore(spark, args.output)
@@ -120,10 +162,15 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> Summary:
     return {"rows": history.read().count()}
 
 
+def expired(spark: SparkSession, args: argparse.Namespace) -> Summary:
+    """List the folders of a stored table that its newest versions no longer need."""
+    return {"folders": expired_folders(spark, args.table, args.keep)}
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> Summary:
     """Start or resume a streaming job."""
     inputs = {name: getattr(args, name) for name in _STREAM_INPUT_HELP}
-    await_all(*STREAMING_JOBS[args.job](Launch(spark, args.output, inputs, args.interval)))
+    await_all(STREAMING_JOBS[args.job](Launch(spark, args.output, inputs, args.interval)))
     return {"result": args.output}
 
 
@@ -149,7 +196,14 @@ def _described(bundle: Bundle) -> Summary:
 
 
 def _rules(args: argparse.Namespace) -> FeatureRules:
-    return FeatureRules(*map(tuple, (args.holiday_years, args.weekend_days, args.own_holidays)))
+    calendar = map(tuple, (args.holiday_years, args.weekend_days, args.own_holidays))
+    extras = dict.fromkeys([*map(feature_name, args.extras), *dict(args.bins)])
+    return FeatureRules(*calendar, extra_features=tuple(extras), extra_bins=tuple(args.bins))
+
+
+def _bins(setting: str) -> tuple[str, tuple[float, ...]]:
+    column, _, edges = setting.rpartition("=")
+    return feature_name(column), tuple(map(float, edges.split(",")))
 
 
 def _ridge(args: argparse.Namespace) -> RidgeSettings:
@@ -157,14 +211,20 @@ def _ridge(args: argparse.Namespace) -> RidgeSettings:
 
 
 def _parser() -> argparse.ArgumentParser:
-    rules, ridge, base = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    shared_options = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    rules, ridge, base, prefix, exploring, named = shared_options
     rules.add_argument("--holiday-years", type=int, nargs="*", default=DEFAULT_RULES.holiday_years)
     rules.add_argument("--weekend-days", type=int, nargs="*", default=DEFAULT_RULES.weekend_days)
     rules.add_argument("--own-holidays", nargs="*", default=(), metavar="YYYY-MM-DD")
+    rules.add_argument("--extras", nargs="*", default=(), help="further columns to learn from")
+    rules.add_argument("--bins", type=_bins, nargs="*", default=(), metavar="COLUMN=EDGE,EDGE")
     ridge.add_argument("--penalty", type=float, default=DEFAULT_RIDGE.penalty)
     ridge.add_argument("--max-importance", type=float, help="cap on 1 / logging probability")
     ridge.add_argument("--min-examples", type=int, default=DEFAULT_RIDGE.min_examples)
     base.add_argument("--base", help="the bundle to build on (default: the last one written)")
+    prefix.add_argument("--prefix", default=FILE_PREFIX, help="the start of the schedule's name")
+    exploring.add_argument("--explore", type=float, default=0.0, help="share of random floors")
+    named.add_argument("--named", action="store_true", help="write name=code instead of the code")
 
     parser = argparse.ArgumentParser("floorsmith", description="Learn and publish floor prices.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -183,15 +243,24 @@ def _parser() -> argparse.ArgumentParser:
     add(train_on_exports, "exports bundles", rules, ridge)
     refit = add(retrain, "earlier new bundles", base, ridge)
     refit.add_argument("--holiday-years", type=int, nargs="+", help="default: those of the base")
+    refit.add_argument("--record", help="the probabilities with which floors were published")
     add(update, "new bundles", base)
     add(tune, "earlier new bundles", base)
     add(extend_vocabulary, "earlier new output", base)
     add(validate, "bundles")
-    publishing = add(publish, "requests bundles output")
+    publishing = add(publish, "requests bundles output", prefix, exploring)
     publishing.add_argument("--dense", action="store_true", help="keep gaps as null, in 7 by 24")
-    publishing.add_argument("--explore", type=float, default=0.0, help="share of random floors")
-    weekly = add(cycle, "earlier new requests bundles output", base, ridge)
+    weekly = add(cycle, "earlier new requests bundles output", base, ridge, prefix, exploring)
     weekly.add_argument("--run-id", required=True, help="names the run, such as 2023-w22")
+    weekly.add_argument("--seed", type=int, help="for exploring (default: from the run id)")
+    segments = add(publish_segments, "exports requests bundles output", rules, ridge, prefix)
+    segments.add_argument("--column", required=True, help="the extra column, such as device")
+    labelled = add(export_training, "feedback bundles output", named)
+    labelled.add_argument("--first-action", type=int, default=0, help="the lowest floor's number")
+    add(export_requests, "requests bundles output", named)
+    returned = add(publish_predictions, "requests predictions bundles output", prefix)
+    returned.add_argument("--strict", action="store_true", help="fail on conflicting actions")
+    add(expired, "table").add_argument("--keep", type=int, default=2, help="versions to keep")
     add(ingest, "exports output")
     merging = add(merge, "feedback output")
     merging.add_argument("--origin", choices=["earlier", "new"], default="new")

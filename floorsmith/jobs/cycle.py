@@ -1,21 +1,29 @@
 """The weekly cycle: retrain, price the requests with the new bundle, and publish the schedule."""
 
 import re
+import zlib
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floorsmith.jobs.publishing import check_holiday_years, publish_slots
+from floorsmith.jobs.publishing import PublishedProbabilities, check_holiday_years, publish_slots
 from floorsmith.jobs.training import retrain
 from floorsmith.operators.cleaning import date_range
+from floorsmith.operators.exploration import explore, greatest_probabilities
 from floorsmith.operators.pricing import scheduled_slots
 from floorsmith.settings import DEFAULT_RIDGE, RidgeSettings
 from floorsmith.sources.bundles import Bundle, find_bundle
+from floorsmith.sources.reports import read_report
+from floorsmith.sources.schedule_files import FILE_PREFIX
 from floorsmith.sources.storage import Storage
 from floorsmith.sources.stored_table import StoredTable
-from floorsmith.sources.tables import read_report
 
 _SLOTS = "adunit string, day int, hour int, is_holiday int, upr double, predicted_cost double"
+_EXPLORED_SLOTS = (
+    "adunit string, day int, hour int, is_holiday int, greedy_upr double, predicted_cost double, "
+    "explored boolean, upr double, probability double"
+)
 
 
 @dataclass(frozen=True)
@@ -37,29 +45,50 @@ def run_weekly_cycle(
     output_path: str,
     base_path: str | None = None,
     settings: RidgeSettings = DEFAULT_RIDGE,
+    exploration_rate: float = 0.0,
+    seed: int | None = None,
+    prefix: str = FILE_PREFIX,
+    record: DataFrame | None = None,
 ) -> CycleResult:
     """Run the cycle, or the stages of it that a stopped run with the same ``run_id`` left undone.
 
     ``<output_path>/runs/<run_id>`` keeps the priced slots, and a ``receipt.json`` that says
     which bundle version made which schedule.
+
+    With an ``exploration_rate``, that share of the slots gets a random floor, drawn by ``seed``
+    or else by the run id, and every request's floor is recorded with its probability. Later cycles
+    with the same output path train on that record, and on any further ``record`` they are given.
     """
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", run_id):
         raise ValueError(f"run_id names a folder, so it cannot be {run_id!r}")
     run_folder = f"{output_path}/runs/{run_id}"
+    published = PublishedProbabilities(spark, output_path)
 
-    bundle = find_bundle(spark, bundle_path, run_id=run_id) or retrain(
-        spark, earlier_path, new_path, bundle_path, base_path, settings, run_id
-    )
+    bundle = find_bundle(spark, bundle_path, run_id=run_id)
+    if bundle is None:
+        known = [greatest_probabilities(r) for r in (published.read(), record) if r is not None]
+        record = reduce(DataFrame.unionByName, known) if known else None
+        paths = earlier_path, new_path, bundle_path, base_path
+        bundle = retrain(spark, *paths, settings, run_id, record=record)
 
-    slots = StoredTable(spark, f"{run_folder}/slots", _SLOTS)
+    schema = _EXPLORED_SLOTS if exploration_rate else _SLOTS
+    slots = StoredTable(spark, f"{run_folder}/slots", schema)
     if not slots.exists():
-        slots.replace(scheduled_slots(read_report(spark, requests_path), bundle.policy()))
+        priced = scheduled_slots(read_report(spark, requests_path), bundle.policy())
+        if exploration_rate:
+            seed = zlib.crc32(run_id.encode()) if seed is None else seed
+            kept = ["is_holiday", "predicted_cost"]
+            priced = explore(priced, bundle.action_vocab(), exploration_rate, seed, kept)
+        slots.replace(priced)
 
     storage, receipt = Storage(spark), f"{run_folder}/receipt.json"
     if not storage.exists(receipt):
-        dates = date_range(read_report(spark, requests_path))
+        requests = read_report(spark, requests_path)
+        dates = date_range(requests)
         check_holiday_years(bundle.rules, dates)
-        publication = publish_slots(slots.read(), dates, output_path)
+        if exploration_rate:
+            published.add(requests, slots.read(), run_id)
+        publication = publish_slots(slots.read(), dates, output_path, prefix=prefix)
         made_by = {"bundle_version": bundle.version, "bundle_path": bundle.path}
         storage.write_json(
             receipt, {"schedule_path": publication.path, **made_by, **dates.as_text()}

@@ -1,16 +1,41 @@
 """Exchanging examples and predictions with an outside bandit learner."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorsmith.functions.example_lines import feature_text, label_text
+from floorsmith.jobs.publishing import Publication, publish_slots
+from floorsmith.operators.cleaning import clean_requests, date_range, well_formed_rows
 from floorsmith.operators.encoding import decode_actions
-from floorsmith.operators.preparation import TrainingTable
-from floorsmith.plans.joins import join_lookup
-from floorsmith.schema import FEATURES, REQUEST_COLUMNS, REQUESTS
+from floorsmith.operators.features import with_holiday_flag
+from floorsmith.operators.preparation import TrainingTable, prepare_requests
+from floorsmith.operators.pricing import price_slots
+from floorsmith.plans.materialize import checkpoint
+from floorsmith.schema import FEATURES, REQUEST_COLUMNS, REQUESTS, SLOT
+from floorsmith.sources.bundles import load_policy, open_bundle
+from floorsmith.sources.reports import read_report
+from floorsmith.sources.schedule_files import FILE_PREFIX
+from floorsmith.sources.stored_table import StoredTable
 from floorsmith.sources.tables import read_parquet, table_path
 
 
+@dataclass(frozen=True)
+class OutsidePublication:
+    """A schedule made from outside predictions.
+
+    Attributes:
+        publication: Its dates and path.
+        slots: Each slot's ``upr``, and whether that floor ``fell_back`` to the stored policy.
+        fallbacks: The requests that fell back, with their floor and the ``problem``, as stored.
+    """
+
+    publication: Publication
+    slots: DataFrame
+    fallbacks: DataFrame
+
+
 def export_training_examples(
     table: TrainingTable, folder: str, first_action: int = 0, named: bool = False
 ) -> DataFrame:
@@ -42,13 +67,74 @@ def export_scoring_examples(prepared: DataFrame, folder: str, named: bool = Fals
     return read_parquet(prepared.sparkSession, [folder], f"{REQUESTS}, example string")
 
 
+def export_requests(
+    spark: SparkSession, requests_path: str, bundle_path: str, folder: str, named: bool = False
+) -> DataFrame:
+    """:func:`export_scoring_examples` for a request report and a stored feature vocabulary."""
+    bundle = open_bundle(spark, bundle_path)
+    requests = read_report(spark, requests_path).select(REQUEST_COLUMNS)
+    prepared = prepare_requests(requests, bundle.feature_vocab(), bundle.rules)
+    return export_scoring_examples(prepared, folder, named)
+
+
 def attach_predictions(
-    examples: DataFrame, predictions: DataFrame, action_vocab: DataFrame
+    requests: DataFrame, predictions: DataFrame, action_vocab: DataFrame, strict: bool = False
 ) -> DataFrame:
-    """Give keyed examples the floors that an outside learner chose for their lines.
+    """Add the ``action`` that an outside learner chose for each typed request, and its ``upr``.
 
-    ``predictions`` has one ``action`` per distinct ``example``. Joining by the line, not by
-    position, keeps the result right however either side is ordered or split.
+    ``predictions`` names requests by their four report columns, so neither side's order matters
+    and no request is doubled. Repeats, null actions and predictions for no request are ignored.
+    Without a floor, ``problem`` says why: the action is ``missing``, ``conflicting`` or
+    ``unknown``. With ``strict``, conflicting actions fail the job instead.
     """
-    attached = join_lookup(examples, decode_actions(predictions, action_vocab), ["example"])
-    return attached.select(*examples.columns, "action", "upr")
+    action = F.col("action").try_cast("bigint")
+    answers = (
+        well_formed_rows(predictions, REQUEST_COLUMNS, keep=["action"])
+        .groupBy(*REQUEST_COLUMNS)
+        .agg(F.min(action).alias("action"), (F.min(action) < F.max(action)).alias("conflicting"))
+        .withColumn("action", F.when(~F.col("conflicting"), F.col("action")))
+    )
+    message = F.format_string("conflicting actions for %s", F.to_json(F.struct(*REQUEST_COLUMNS)))
+    problem = (
+        F.when(F.col("conflicting"), F.raise_error(message) if strict else "conflicting")
+        .when(F.isnull("action"), "missing")
+        .when(F.isnull("upr"), "unknown")
+    )
+    attached = requests.join(decode_actions(answers, action_vocab), REQUEST_COLUMNS, "left")
+    return attached.select(*requests.columns, "action", "upr", problem.alias("problem"))
+
+
+def publish_predictions(
+    spark: SparkSession,
+    requests_path: str,
+    predictions_path: str,
+    bundle_path: str,
+    output_path: str,
+    prefix: str = FILE_PREFIX,
+    strict: bool = False,
+) -> OutsidePublication:
+    """Publish an outside learner's floors, and the stored policy's where it gave no usable one.
+
+    A slot prefers ordinary dates, then outside floors, then the lower floor. The requests that
+    fell back are stored under ``<output_path>/fallbacks``.
+    """
+    report, policy = read_report(spark, requests_path), load_policy(spark, bundle_path)
+    predictions, dates = read_report(spark, predictions_path), date_range(report)
+    requests = with_holiday_flag(clean_requests(report), policy.rules)
+    attached = attach_predictions(requests, predictions, policy.action_vocab, strict)
+    floors = checkpoint(
+        price_slots(attached.drop("action"), policy, "stored_upr").select(
+            *requests.columns, F.coalesce("upr", "stored_upr").alias("upr"), "problem"
+        )
+    )
+    preferred = F.min(F.struct("is_holiday", F.isnotnull("problem").alias("fell_back"), "upr"))
+    slots = checkpoint(
+        floors.where(F.isnotnull("upr"))
+        .groupBy(*SLOT)
+        .agg(preferred["upr"].alias("upr"), preferred["fell_back"].alias("fell_back"))
+    )
+    folder = f"{output_path}/fallbacks/{prefix}_{dates.start_date}_{dates.end_date}"
+    fallbacks = StoredTable(spark, folder, f"{REQUESTS}, upr double, problem string")
+    fallbacks.replace(floors.where(F.isnotnull("problem")))
+    publication = publish_slots(slots, dates, output_path, prefix=prefix)
+    return OutsidePublication(publication, slots, fallbacks.read())

@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorsmith.operators.cleaning import DateRange, date_range
-from floorsmith.operators.exploration import EXPLORED_SLOTS, explore
+from floorsmith.operators.exploration import (
+    EXPLORED_SLOTS,
+    RECORD,
+    explore,
+    greatest_probabilities,
+    record_of,
+)
 from floorsmith.operators.pricing import scheduled_slots
 from floorsmith.operators.schedules import (
     dense_weekly_lists,
@@ -19,9 +25,9 @@ from floorsmith.plans.concurrency import side_by_side
 from floorsmith.schema import SLOT
 from floorsmith.settings import FeatureRules
 from floorsmith.sources.bundles import load_policy
-from floorsmith.sources.schedule_files import write_schedule_file, write_schedule_files
+from floorsmith.sources.schedule_files import FILE_PREFIX, write_schedule_file, write_schedule_files
 from floorsmith.sources.stored_table import StoredTable
-from floorsmith.sources.tables import read_report
+from floorsmith.sources.reports import read_report
 
 logger = logging.getLogger(__name__)
 
@@ -41,11 +47,13 @@ def publish_schedule(
     output_path: str,
     dense: bool = False,
     exploration_rate: float = 0.0,
+    prefix: str = FILE_PREFIX,
 ) -> Publication:
     """Price the requests (Parquet or header CSV) and publish the weekly JSON schedule.
 
     With an ``exploration_rate``, that share of the slots gets a random floor, drawn afresh for
-    each start date. :func:`exploration_record` then has the probability of every chosen floor.
+    each start date. :func:`exploration_record` then has every slot's draw, and
+    :class:`PublishedProbabilities` what retraining needs of it.
     """
     requests, policy = read_report(spark, requests_path), load_policy(spark, bundle_path)
     slots, dates = side_by_side(
@@ -57,7 +65,8 @@ def publish_schedule(
         record = exploration_record(spark, output_path, dates)
         record.replace(explore(slots, policy.action_vocab, exploration_rate, seed))
         slots = record.read()
-    return publish_slots(slots, dates, output_path, dense)
+        PublishedProbabilities(spark, output_path).add(requests, slots)
+    return publish_slots(slots, dates, output_path, dense, prefix)
 
 
 def check_holiday_years(rules: FeatureRules, dates: DateRange) -> None:
@@ -72,8 +81,34 @@ def exploration_record(spark: SparkSession, output_path: str, dates: DateRange)
     return StoredTable(spark, folder, EXPLORED_SLOTS)
 
 
+class PublishedProbabilities:
+    """Every floor published with exploration for a request, and the probability that it had.
+
+    The table lies in ``<output_path>/probabilities``, and retraining takes it as its record.
+    """
+
+    def __init__(self, spark: SparkSession, output_path: str):
+        self._table = StoredTable(spark, f"{output_path}/probabilities", RECORD, F.col("date"))
+
+    def read(self) -> DataFrame | None:
+        """The entries so far; None if nothing was ever explored."""
+        return self._table.read() if self._table.exists() else None
+
+    def add(self, requests: DataFrame, explored: DataFrame, run_id: str | None = None) -> None:
+        """Record the explored slots' floors for raw requests. Doing so again changes nothing."""
+
+        def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+            return greatest_probabilities(stored.unionByName(incoming))
+
+        self._table.merge(record_of(requests, explored), combine, run_id)
+
+
 def publish_slots(
-    slots: DataFrame, dates: DateRange, output_path: str, dense: bool = False
+    slots: DataFrame,
+    dates: DateRange,
+    output_path: str,
+    dense: bool = False,
+    prefix: str = FILE_PREFIX,
 ) -> Publication:
     """Publish priced slots as the schedule for these dates, in place of any earlier one.
 
@@ -83,7 +118,7 @@ def publish_slots(
         logger.warning("The requests have no usable date, so nothing was published")
         return Publication(dates, None)
     schedule = dense_weekly_lists(slots) if dense else weekly_lists(slots)
-    path = write_schedule_file(schedule, dates, output_path)
+    path = write_schedule_file(schedule, dates, output_path, prefix)
     logger.info("Published the floors for %s to %s as %s", *dates, path)
     return Publication(dates, path)
 

@@ -14,15 +14,19 @@ def _sorted_entries(*fields: str | Column) -> Column:
     return F.sort_array(F.collect_list(F.struct(*fields)))
 
 
-def daily_lists(slots: DataFrame) -> DataFrame:
+def daily_lists(slots: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(adunit, day, floors)``: the floors of the day's priced hours, in hour order."""
-    return slots.groupBy("adunit", "day").agg(_sorted_entries("hour", "upr")["upr"].alias("floors"))
+    hours = _sorted_entries("hour", "upr")["upr"]
+    return slots.groupBy(*by, "adunit", "day").agg(hours.alias("floors"))
 
 
-def weekly_lists(slots: DataFrame) -> DataFrame:
-    """``(adunit, floors)`` in the published form, where missing hours and days close up."""
+def weekly_lists(slots: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(adunit, floors)`` in the published form, where missing hours and days close up.
+
+    ``by`` names the columns that tell several schedules apart.
+    """
     week = _sorted_entries("day", "floors")["floors"]
-    return daily_lists(slots).groupBy("adunit").agg(week.alias("floors"))
+    return daily_lists(slots, by).groupBy(*by, "adunit").agg(week.alias("floors"))
 
 
 def dense_weekly_lists(slots: DataFrame) -> DataFrame:

@@ -1,15 +1,18 @@
 """Pricing requests, and publishing and auditing schedules."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from floorsmith.analysis import archive, recommendations
+from floorsmith.jobs import examples
 from floorsmith.jobs.cycle import run_weekly_cycle
-from floorsmith.jobs.examples import export_scoring_examples
 from floorsmith.jobs.publishing import LiveFloors, export_archive, publish_schedule
+from floorsmith.jobs.segments import publish_segment_schedules
 from floorsmith.learning.shortlist import shortlist_floors
 from floorsmith.operators import features, preparation
 from floorsmith.operators.cleaning import clean_requests
-from floorsmith.operators.exploration import explore
+from floorsmith.operators.encoding import decode_actions
+from floorsmith.operators.exploration import EXPLORATION_RATE, explore
 from floorsmith.operators.pricing import price_requests, scheduled_slots
 from floorsmith.operators.schedules import dense_weekly_lists
 from floorsmith.plans.materialize import scratch_folder
@@ -43,7 +46,32 @@ def custom_holiday_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def scoring_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoded requests exported as unlabelled text lines with their keys."""
     prepared = prepare_requests(spark, data_dir)
-    return export_scoring_examples(prepared, scratch_folder(spark, "scoring-examples"))
+    return examples.export_scoring_examples(prepared, scratch_folder(spark, "scoring-examples"))
+
+
+def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported scoring examples with the outside learner's floor, or why there is none."""
+    predictions = read_table(spark, data_dir, "outside_predictions")
+    exported = scoring_examples(spark, data_dir)
+    return examples.attach_predictions(exported, predictions, inputs.action_vocab(spark, data_dir))
+
+
+def publish_outside_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the examples and publish the floors that came back; the schedule as read back."""
+    requests, folder = table_path(data_dir, "floor_requests"), scratch_folder(spark, "outside")
+    examples.export_requests(spark, requests, data_dir, f"{folder}/examples")
+    predictions = table_path(data_dir, "outside_predictions")
+    published = examples.publish_predictions(
+        spark, requests, predictions, data_dir, f"{folder}/schedules", prefix="outside_floors"
+    )
+    origins = published.slots.groupBy("adunit").agg(
+        F.count_if(~F.col("fell_back")).cast("int").alias("outside_slots"),
+        F.count_if("fell_back").cast("int").alias("fallback_slots"),
+    )
+    path = published.publication.path
+    schedule = read_schedule_files(spark, [path] if path else []).select("adunit", "floors")
+    file_name = F.substring_index(F.lit(path).cast("string"), "/", -1)
+    return schedule.join(origins, "adunit").withColumn("file_name", file_name)
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,16 +91,26 @@ def weekly_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrain_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the weekly cycle from feedback to published schedule; the slots that it priced."""
-    folder = scratch_folder(spark, "weekly-cycle")
-    return run_weekly_cycle(
-        spark,
-        "latest",
-        *inputs.log_paths(data_dir),
-        requests_path=table_path(data_dir, "floor_requests"),
-        bundle_path=f"{folder}/bundles",
-        output_path=f"{folder}/schedules",
-        base_path=data_dir,
-    ).slots
+    return _cycle_slots(spark, data_dir)
+
+
+def explore_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the weekly cycle with exploration, training on recorded probabilities; its slots."""
+    predictions = read_table(spark, data_dir, "outside_predictions")
+    record = decode_actions(predictions, inputs.action_vocab(spark, data_dir))
+    return _cycle_slots(
+        spark, data_dir, exploration_rate=EXPLORATION_RATE, seed=0, prefix="explored", record=record
+    )
+
+
+def device_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the exports and publish a schedule per device; the slots of each."""
+    folder = scratch_folder(spark, "device-schedules")
+    tables = table_path(data_dir, "feedback_files"), table_path(data_dir, "floor_requests")
+    published = publish_segment_schedules(
+        spark, *tables, f"{folder}/bundles", f"{folder}/schedules", "device", "device_floors"
+    )
+    return published.slots.withColumnRenamed("segment", "device")
 
 
 def dense_weekly_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,3 +190,17 @@ def schedule_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_policy_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     return scheduled_slots(inputs.requests(spark, data_dir), load_policy(spark, data_dir))
+
+
+def _cycle_slots(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    folder = scratch_folder(spark, "weekly-cycle")
+    return run_weekly_cycle(
+        spark,
+        "latest",
+        *inputs.log_paths(data_dir),
+        requests_path=table_path(data_dir, "floor_requests"),
+        bundle_path=f"{folder}/bundles",
+        output_path=f"{folder}/schedules",
+        base_path=data_dir,
+        **options,
+    ).slots

@@ -140,6 +140,23 @@ slots AS (
     FROM priced GROUP BY ALL
 ),
 daily_floors AS (SELECT adunit, day, list(upr ORDER BY hour) AS floors FROM slots GROUP BY ALL),
+-- What the outside learner answered for each clean request.
+replies AS (
+    SELECT action, adunit,
+        CASE WHEN regexp_full_match(date, ' *\d{4}-\d\d-\d\d *') THEN try_cast(date AS DATE) END AS date,
+        try_cast(regexp_extract(COLUMNS(['day', 'hour']),
+            '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *$', 1) AS DOUBLE) + 0
+    FROM outside_predictions
+),
+answers AS (
+    SELECT date, adunit, day, hour, choices, action AS outside_action, upr AS outside_upr
+    FROM (
+        SELECT r.*, count(DISTINCT p.action) AS choices,
+            CASE WHEN choices = 1 THEN max(p.action) END AS action
+        FROM request_rows AS r LEFT JOIN replies AS p USING (date, adunit, day, hour)
+        GROUP BY r.date, r.adunit, r.day, r.hour
+    ) LEFT JOIN action_vocab USING (action)
+),
 -- Every finite entry of every published schedule, by position.
 schedule_entries AS (
     SELECT * FROM (

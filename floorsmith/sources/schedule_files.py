@@ -4,6 +4,7 @@ Executors write the object's entries in parallel, one per line. The parts are th
 one file, so no process ever holds a whole schedule, and the file can be read back in splits.
 """
 
+import re
 from collections.abc import Sequence
 from functools import partial
 
@@ -36,7 +37,7 @@ def write_schedule_file(
     The file appears whole or not at all, in place of an earlier file for the same dates.
     """
     storage = Storage(schedule.sparkSession)
-    target = f"{folder}/{prefix}_{dates.start_date}_{dates.end_date}.json"
+    target = schedule_path(folder, prefix, f"{dates.start_date}_{dates.end_date}")
     with storage.staging(folder) as staging:
         schedule.select(_entry_line()).write.text(f"{staging}/parts", compression="none")
         return _assemble(storage, f"{staging}/parts", target)
@@ -44,19 +45,32 @@ def write_schedule_file(
 
 def write_schedule_files(schedules: DataFrame, folder: str, prefix: str = FILE_PREFIX) -> list[str]:
     """Publish one file per ``start_date`` and ``end_date`` in the rows; return their paths."""
+    dates = F.concat_ws("_", "start_date", "end_date")
+    return list(write_labelled_files(schedules, dates, folder, prefix).values())
+
+
+def write_labelled_files(
+    schedules: DataFrame, label: Column, folder: str, prefix: str
+) -> dict[str, str]:
+    """Publish ``<prefix>_<label>.json`` for each label in the rows; return the paths by label."""
     spark = schedules.sparkSession
     storage = Storage(spark)
-    lines = schedules.select(
-        _entry_line(), F.concat_ws("_", "start_date", "end_date").alias("dates")
-    )
     with storage.staging(folder) as staging:
         parts = f"{staging}/parts"
-        lines.write.partitionBy("dates").text(parts, compression="none")
-        files = [
-            partial(_assemble, storage, f"{parts}/dates={dates}", f"{folder}/{prefix}_{dates}.json")
-            for dates in storage.partition_values(parts, "dates")
-        ]
-        return side_by_side(spark, *files)
+        lines = schedules.select(_entry_line(), label.alias("label"))
+        lines.write.partitionBy("label").text(parts, compression="none")
+        labels = storage.partition_values(parts, "label")
+        paths = {name: schedule_path(folder, prefix, name) for name in labels}
+        files = [partial(_assemble, storage, f"{parts}/label={n}", paths[n]) for n in labels]
+        side_by_side(spark, *files)
+        return paths
+
+
+def schedule_path(folder: str, prefix: str, label: str) -> str:
+    """Where a schedule is published. Fails for a prefix under which it could not be read back."""
+    if not re.fullmatch(r"[^\W_][\w.-]*", prefix):
+        raise ValueError(f"a file prefix starts with a letter or digit and is one word: {prefix!r}")
+    return f"{folder}/{prefix}_{label}.json"
 
 
 def _entry_line() -> Column:

@@ -76,6 +76,7 @@ SCHEMAS = {
         ("weight", pa.float64()),
     ],
     "extra_holidays": [("date", pa.string()), ("holiday", pa.string())],
+    "outside_predictions": [*REPORT[:4], ("action", pa.int64()), ("probability", pa.float64())],
 }
 
 HEADER = ",".join(FEEDBACK_COLUMNS)
@@ -105,7 +106,7 @@ EXPORTS = {
     "huge_numbers.csv": f"a,b\n{'9' * 400},{'9' * 400}\n1,1.5\n",
     "named_day.csv": f"{HEADER}\n2023-05-29,{HOT_UNIT},Mon,9,0.5,2.0,0.9\n",
     "short.csv": "date,adunit\n2023-05-29,/a/b\n",
-    "extras.csv": f"Device,{HEADER},ad requests\nphone,{GOOD_LINE},2159\n,{GOOD_LINE},0\n",
+    "extras.csv": f"device,{HEADER},ad requests\nphone,{GOOD_LINE},2159\n,{GOOD_LINE},0\n",
 }
 
 # The action numbers have gaps, and are not in floor order.
@@ -181,6 +182,18 @@ def _weights(rng: random.Random) -> list:
     ]
 
 
+def _predictions(reports: list) -> list:
+    """Replies that repeat, contradict each other, or name no request or no known action."""
+    rng = random.Random(11)
+    actions = [action for action, _ in ACTIONS] * 2 + [None, -1, 5]
+    probabilities = [1.0, 0.5, 0.25, 0.1] * 2 + [None, math.nan, 0.0, -0.5, 1.5]
+    replies = [
+        (*row[:4], rng.choice(actions), rng.choice(probabilities))
+        for row in rng.choices(reports, k=len(reports))
+    ]
+    return replies + [(*reply[:5], 0.3) for reply in replies[:300]]
+
+
 def awkward_rows() -> dict[str, list]:
     """The rows of every table; one ad unit holds a third of them."""
     rng = random.Random(7)
@@ -202,6 +215,7 @@ def awkward_rows() -> dict[str, list]:
             ("25/05/2023", "Pier Night"),
             (None, "Moving Feast"),
         ],
+        "outside_predictions": _predictions(requests + earlier),
     }
 
 

@@ -25,6 +25,7 @@ TABLES = [
     "action_vocab",
     "policy_weights",
     "extra_holidays",
+    "outside_predictions",
 ]
 
 

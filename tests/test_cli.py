@@ -46,6 +46,17 @@ def test_a_policy_with_extra_features_can_publish_and_is_checked(run):
     assert run("validate --bundles @bundles", status=1) == {"problems": {"unweighted_code": 31}}
 
 
+def test_the_round_trip_with_an_outside_learner(run, sample_dir, tmp_path):
+    stored = f"--bundles {sample_dir}"
+    assert run(f"export-training --feedback @in {stored} --output @labelled")["examples"] == 1
+    assert run(f"export-requests --requests @in {stored} --output @keyed") == {"examples": 1}
+    (tmp_path / "picks.csv").write_text(f"action,{HEADER}\n3,{GOOD_LINE}\n")
+    inputs = f"--requests @in --predictions @picks.csv {stored}"
+    summary = run(f"publish-predictions {inputs} --output @out --prefix theirs")
+    assert summary["schedule"] == f"{tmp_path}/out/theirs_2023-05-29_2023-05-29.json"
+    assert summary["fallbacks"] == {}
+
+
 def test_retraining_builds_on_an_extended_vocabulary(run, spark, sample_dir):
     logs = "--earlier @in --new @in"
     assert run(f"extend-vocabulary {logs} --base {sample_dir} --output @vocab") == {"added": 1}

@@ -21,10 +21,13 @@ def empty_dir(tmp_path_factory):
         "adunit_floor_effects",
         "adunit_hour_clusters",
         "adunit_reward_model",
+        "device_schedules",
+        "explore_and_publish",
         "floor_shortlist",
         "initial_training",
         "merge_feedback",
         "propensity_model",
+        "publish_outside_predictions",
         "retrain_and_publish",
         "schedule_json_export",
         "stream_online_policy",

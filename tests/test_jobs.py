@@ -1,8 +1,10 @@
 """The batch jobs: their files, their reruns and what a failure leaves behind."""
 
+import gzip
 import json
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -23,11 +25,13 @@ from floorsmith.jobs.publishing import (
 from floorsmith.operators.cleaning import DateRange, clean_feedback
 from floorsmith.plans.materialize import local_frame
 from floorsmith.queries import inputs, sql
+from floorsmith.schema import RAW_FEEDBACK
 from floorsmith.sources import stored_table
 from floorsmith.sources.bundles import load_policy, open_bundle, save_bundle
 from floorsmith.sources.exports import lines_of_contents, lines_of_folder
+from floorsmith.sources.reports import read_csv, read_report
 from floorsmith.sources.schedule_files import read_schedule_files
-from floorsmith.sources.tables import read_csv, read_report, table_path
+from floorsmith.sources.tables import table_path
 from floorsmith.sources.versions import Versions
 from tests.awkward_tables import EXPORTS, GOOD_LINE, HEADER
 from tests.support import Stopped, assert_matches_sql, rows_of, stopping_at
@@ -73,7 +77,7 @@ def test_retraining_can_move_the_holidays_on_to_a_new_year(spark, sample_dir, tm
 
 def test_csv_types_can_be_inferred(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"{HEADER}\n{GOOD_LINE}\n")
-    inferred, texts = (read_csv(spark, str(tmp_path), infer) for infer in (True, False))
+    inferred, texts = (read_csv(spark, str(tmp_path), infer).rows for infer in (True, False))
     assert dict(inferred.dtypes)["hour"] == "int"
     assert rows_of(clean_feedback(inferred)) == rows_of(clean_feedback(texts))
 
@@ -81,8 +85,31 @@ def test_csv_types_can_be_inferred(spark, tmp_path):
 def test_csv_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "a.csv").write_text("day,hour\n1,2\n")
     (tmp_path / "b.csv").write_text("hour,day\n2,1\n")
-    with pytest.raises((Py4JJavaError, PySparkException), match="header"):
-        read_report(spark, str(tmp_path)).collect()
+    (tmp_path / "c.csv").write_text("a.b,hour\nx,2\n")
+    report = read_report(spark, str(tmp_path)).select("day", "hour", "`a.b`")
+    assert rows_of(report) == [(None, "2", "x"), ("1", "2", None), ("1", "2", None)]
+
+
+def test_training_rejects_and_counts_lines_that_do_not_fit_their_header(spark, tmp_path):
+    # Deliberately damaged lines, made up for the test: a decimal comma, a cut and an open quote.
+    damaged = [GOOD_LINE.replace("0.5", "1,25"), GOOD_LINE[:-4], f'"{GOOD_LINE}']
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.csv").write_text("\n".join([HEADER, GOOD_LINE, *damaged]))
+    (tmp_path / "in/b.csv.gz").write_bytes(gzip.compress(EXPORTS["nested/reordered.csv"].encode()))
+    (tmp_path / "in/c.csv").touch()
+    bundle = training.train_first_policy(spark, f"{tmp_path}/in", f"{tmp_path}/bundles")
+    assert bundle.manifest["rejected_lines"] == 3
+    assert rows_of(bundle.action_vocab()) == [(0, 0.5), (1, 2.0)]
+
+
+def test_compressed_and_empty_exports_are_in_the_load_record(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a [1].CSV.gz").write_bytes(gzip.compress(f"{HEADER}\n{GOOD_LINE}".encode()))
+    (tmp_path / "in/b é.csv").touch()
+    store = ExportStore(spark, f"{tmp_path}/store")
+    for _ in range(2):
+        store.load_folder(f"{tmp_path}/in")
+        assert [row[1:4] for row in rows_of(store.load_record())] == [(True, 1, 1), (False, 0, 0)]
 
 
 def test_an_unfinished_bundle_is_never_loaded(spark, sample_dir, tmp_path):
@@ -225,7 +252,18 @@ def test_history_merges_in_pieces_and_rewrites_only_what_they_touch(spark, awkwa
     history.merge(new)
     history.merge(new.where("date LIKE '2023-05%'"))
     assert_matches_sql(history.read(), awkward_dir, sql.statement("merge_feedback"))
-    assert [path.name for path in tmp_path.glob("v00000004/rows/part=*")] == ["part=2023-05-01"]
+    assert all("=2023-05" in path.name for path in tmp_path.glob("v00000004/rows/part=*"))
+
+    one_row = GOOD_LINE.replace("2023-05-29", "2023-04-03").split(",")
+    history.merge(local_frame(spark, [one_row], RAW_FEEDBACK))
+    rewritten = [path.parent.name for path in tmp_path.glob("v00000005/rows/*/*.parquet")]
+    assert rewritten == ["part=2023-04-03"]
+
+    stored = {str(path) for path in tmp_path.glob("v*/rows/part=*")}
+    live = {str(Path(urlparse(file).path).parent) for file in history.read().inputFiles()}
+    assert set(stored_table.expired_folders(spark, str(tmp_path), 1)) == stored - live
+    still_named = {f"{tmp_path}/v00000003/rows/part=2023-04-03"}
+    assert set(stored_table.expired_folders(spark, str(tmp_path), 2)) == stored - live - still_named
 
 
 def test_restatements_may_arrive_twice_and_in_any_order(spark, awkward_dir, tmp_path):
@@ -239,12 +277,12 @@ def test_restatements_may_arrive_twice_and_in_any_order(spark, awkward_dir, tmp_
 
 
 def test_appends_are_compacted_and_can_be_replayed(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_FOLDERS_PER_PARTITION", 1)
+    monkeypatch.setattr(stored_table, "MAX_FOLDERS_PER_TIER", 1)
     table = stored_table.StoredTable(spark, str(tmp_path), "id bigint")
-    for batch_id in (0, 1, 1, 2, 3, 3):
+    for batch_id in (0, 1, 1, 2, 3, 4, 4):
         appended = table.append_unseen(spark.range(batch_id + 1), ["id"], batch_id)
         assert rows_of(appended) == [(batch_id,)]
-    assert rows_of(table.read()) == rows_of(spark.range(4))
+    assert rows_of(table.read()) == rows_of(spark.range(5))
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 

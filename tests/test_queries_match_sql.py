@@ -39,10 +39,18 @@ def test_on_sample_tables(spark, sample_dir, name):
         "prediction_error_by_floor",
         "prepare_training",
         "schedule_changes",
+        "schedule_compliance",
         "score_requests",
+        "stream_request_outcomes",
         "top_floors_per_context",
         "upsert_restated_feedback",
     ],
 )
 def test_when_nothing_can_be_broadcast(spark, awkward_dir, name):
     assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, sql.statement(name))
+
+
+@pytest.mark.parametrize("name, key_columns", [("dedupe_slots", 3), ("collect_hourly", 2)])
+def test_sorted_queries_come_in_order(spark, awkward_dir, name, key_columns):
+    keys = [row[:key_columns] for row in QUERIES[name](spark, awkward_dir).collect()]
+    assert len(keys) > 100 and keys == sorted(keys)

@@ -29,7 +29,7 @@ _STRETCHES = "pattern bigint, stretches array<struct<source: string, until: bigi
 
 @dataclass(frozen=True)
 class MixSettings:
-    """The mix has ``budget`` times the corpus's words, and no document over ``max_epochs`` times."""
+    """The mix has ``budget`` times all words, and no document more than ``max_epochs`` times."""
 
     budget: float = 1.0
     max_epochs: int = 2

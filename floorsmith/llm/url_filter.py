@@ -85,7 +85,8 @@ def judge_urls(
         ).first()
         bloom = build_filter(entries.select(F.xxhash64("key")), bits_per_key)
         url = F.col("url")
-        parsed = pages.select("page_id", url, url_host(url).alias("host"), url_path(url).alias("path"))
+        parts = {"host": url_host(url), "path": url_path(url)}
+        parsed = pages.select("page_id", url).withColumns(parts)
         screened = store(
             parsed.withColumn("keys", _possible_keys(prefix_lengths, most_labels or 1))
             .withColumn("passed", _passing(bloom, F.transform("keys", lambda key: F.xxhash64(key))))

@@ -88,8 +88,8 @@ def write_warc(records: DataFrame, path: str, level: int = 1, per_file: int = 10
             members = [_gzip_member(record.as_py(), level)[:-1] for record in batch[0]]
             yield pa.record_batch({"value": pa.array(members, pa.binary())})
 
-    blank_line = F.lit(_BLANK_LINE)
-    record = F.concat(F.col("header").cast("binary"), blank_line, F.nvl("block", F.lit(b"")), blank_line)
+    header, block = F.col("header").cast("binary"), F.nvl("block", F.lit(b""))
+    record = F.concat(header, F.lit(_BLANK_LINE), block, F.lit(_BLANK_LINE))
     members = records.select(record.alias("value")).dropna().mapInArrow(compress, "value binary")
     writer = members.select(F.col("value").cast("string")).write
     writer.option("maxRecordsPerFile", per_file).text(path, compression="none", lineSep="\0")

@@ -45,8 +45,8 @@ class Page(NamedTuple):
 
 def parse_fields(head: str) -> tuple[str, list[tuple[str, str]]]:
     """The first line of an HTTP or WARC header and its fields, with folded lines unfolded."""
-    unfolded = head.replace("\r\n", "\n").replace("\r", " ").replace("\n ", " ").replace("\n\t", " ")
-    first_line, *lines = unfolded.split("\n")
+    folded = head.replace("\r\n", "\n").replace("\r", " ")
+    first_line, *lines = folded.replace("\n ", " ").replace("\n\t", " ").split("\n")
     pairs = (line.partition(":") for line in lines)
     return first_line, [(name.strip(), value.strip()) for name, colon, value in pairs if colon]
 
@@ -78,7 +78,7 @@ def read_page(response: Response) -> Page | None:
 
 
 def _dechunk(body: bytes) -> bytes:
-    """Undo chunked transfer. Some crawlers have done so and kept the field; then nothing changes."""
+    """Undo chunked transfer, unless the crawler has done so and only kept the field."""
     chunks, at = [], 0
     while size_line := _CHUNK_SIZE.match(body, at):
         end = size_line.end() + int(size_line[1], 16)
@@ -98,7 +98,8 @@ def _decode(body: bytes, content_type: str) -> str:
 def _parse_html(markup: str) -> Page:
     # Splitting leaves visible markup, an element's name and that element's content in turn.
     parts = _HIDDEN.split(markup)
-    titles = (text for name, text in zip(parts[1::3], parts[2::3]) if name and name.lower() == "title")
+    hidden = zip(parts[1::3], parts[2::3])
+    titles = (text for name, text in hidden if name and name.lower() == "title")
     title = next((" ".join(html.unescape(text).split()) for text in titles), None)
     visible = "".join(parts[::3]).replace("\n", " ")
     links = [html.unescape("".join(spellings)) for spellings in _LINK.findall(visible)]

@@ -45,8 +45,8 @@ def test_overlap_equals_a_search_at_every_position(spark, request, settings, lar
         return " ".join(chance.choices(["yes", "no"], [4, 1], k=words))
 
     items = [(number, prose(number, number)) for number in range(1, 30)]
-    items += [(40, full_of_ties(40)), (41, "la " * 20), (42, None), (43, "--"), (None, prose(50, 20))]
-    items += [items[20], (items[21][0], prose(51, 20))]
+    items += [(40, full_of_ties(40)), (41, "la " * 20), (42, None), (43, "--")]
+    items += [(None, prose(50, 20)), items[20], (items[21][0], prose(51, 20))]
     texts = [*ODD_TEXTS, "la " * 12, "LA, " * 14, prose(60, 20_000) + " " + prose(25, 25)]
     texts += [full_of_ties(80) for _ in range(10)]
     for seed in range(100, 220):

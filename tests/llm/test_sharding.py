@@ -51,7 +51,8 @@ def test_copies_stay_together_unless_they_exceed_a_shard(spark, request):
 
 
 def test_weights_are_even_and_odd_rows_and_links_do_no_harm(spark):
-    rows = [(number, number % 9) for number in range(200)] + [(None, 4), (3, 3), (300, None), (1, -2)]
+    rows = [(number, number % 9) for number in range(200)]
+    rows += [(None, 4), (3, 3), (300, None), (1, -2)]
     docs = table(spark, rows, "doc_id bigint, bytes int").withColumn("Shard", F.lit("old"))
     links = local_frame(spark, [(1, 2), (2, 1), (3, 3), (4, None), (5, 999), (3, 8)], LINKS)
     placed = assign_shards(docs, links, ShardSettings(7), weight=F.col("bytes"))

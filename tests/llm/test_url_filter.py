@@ -30,8 +30,8 @@ def brute_force(url, listed):
 def test_verdicts_are_exact_however_full_the_filter_is(spark, request, bits_per_key, large):
     if large:
         request.getfixturevalue("everything_is_large")
-    hosts = ["example.org", "A.Example.ORG", "badexample.org", "org", "É.com", "x.com:80", "x.test", ""]
-    paths = ["", "/", "/es", "/es/1?a#b", "/ES/", "/en/12", "/en/2", "/fr/", "/de/é", "?/de/", "#/es/"]
+    hosts = ["", *"example.org A.Example.ORG badexample.org org É.com x.com:80 x.test".split()]
+    paths = ["", *"/ /es /es/1?a#b /ES/ /en/12 /en/2 /fr/ /de/é ?/de/ #/es/".split()]
     urls = [f"https://{host}{path}" for host, path in product(hosts, paths)]
     urls += [None, "", "example.org/es/", "a://b://x.org/", "http://x.org/" + "y/" * 50_000]
     pages = [*enumerate(urls), (None, urls[3]), (3, urls[3]), (3, urls[5])]

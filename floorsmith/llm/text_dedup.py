@@ -71,26 +71,31 @@ def near_duplicate_classes(
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), row_hash(), "text")
     with workspace(documents.sparkSession) as store:
-        signed = store(texts.mapInArrow(partial(_sign, settings), _SIGNED))
+        signed = texts.mapInArrow(partial(_sign, settings), _SIGNED)
+        signed = store(signed.withColumn("row", F.monotonically_increasing_id()))
         identified = signed.where(F.col("doc_id").isNotNull())
         copied = store.compact(
             identified.groupBy(*_CONTENT)
-            .agg(F.min("doc_id").alias("id"), F.max("doc_id").alias("last"))
-            .where(F.col("id") < F.col("last"))
-            .drop("last")
+            .agg(
+                F.min("doc_id").alias("id"),
+                F.min_by("row", "doc_id").alias("first_row"),
+                F.count("*").alias("copies"),
+            )
+            .where(F.col("copies") > 1)
         )
-        rows = join_hot_keys(identified, copied, _CONTENT, "doc_id", "left")
-        rows = rows.withColumn("id", F.coalesce("id", "doc_id"))
-        ids = store(rows.select("doc_id", "row_hash", "id"))
-        later_copies = broadcast_if_fits(ids.where("id != doc_id").select("doc_id"))
-        distinct = identified.join(later_copies, "doc_id", "anti").withColumnRenamed("doc_id", "id")
-
-        relatives = _families(distinct, settings, store)
-        with_texts = texts.select(F.col("doc_id").alias("id"), "text").join(
-            broadcast_if_fits(relatives), "id"
+        rows = join_hot_keys(identified, copied, _CONTENT, "row", "left").withColumns(
+            {"id": F.nvl("id", "doc_id"), "is_copy": F.col("row") != F.nvl("first_row", "row")}
         )
+        ids = store(rows.select("row", "doc_id", "row_hash", "id", "is_copy"))
+        copies = broadcast_if_fits(ids.where("is_copy").select("row"))
+        distinct = identified.join(copies, "row", "anti").withColumnRenamed("doc_id", "id")
+
+        relatives = broadcast_if_fits(_families(distinct, settings, store))
+        with_texts = texts.select(F.col("doc_id").alias("id"), "text").join(relatives, "id")
+        if not ids.where("is_copy AND id = doc_id").isEmpty():
+            with_texts = with_texts.distinct()
         links = spanning_links(store(with_texts), partial(_similar_texts, settings), store)
-        classes = join_hot_keys(ids, connected_components(links, store), ["id"], "doc_id", "left")
+        classes = join_hot_keys(ids, connected_components(links, store), ["id"], "row", "left")
         unidentified = signed.where(F.col("doc_id").isNull()).select("doc_id", "row_hash")
         class_id = F.coalesce("root", "id")
         return checkpoint(

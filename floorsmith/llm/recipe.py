@@ -47,14 +47,17 @@ def mix_plan(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     return plan_mix(documents, F.array("source"), weights, MIX)
 
 
-def token_set(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write the documents' ids into the shared folder, and read the files back.
+def token_set(
+    documents: DataFrame, path: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the documents' ids into a new folder, and read the files back.
 
-    The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
+    The folder defaults to one in the shared folder, and the tokenizer's to the environment
+    variable ``TOKENIZER_DIR``.
     """
     spark = documents.sparkSession
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    path = scratch_folder(spark, "tokens")
+    path = path or scratch_folder(spark, "tokens")
     write_tokens(documents, path, tokenizer_file, END_ID)
     return read_tokens(spark, path)
 

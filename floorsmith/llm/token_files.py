@@ -94,6 +94,7 @@ def write_tokens(
                 }
             )
             written += len(ids)
+        pa.default_memory_pool().release_unused()
 
     order = "doc_id", F.xxhash64("text")
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")

@@ -3,8 +3,12 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is what the stage before it kept and
 ``sf_dir`` is the folder with the tables ``documents``, ``labels`` and ``benchmark``. All but the
 last return the columns of ``docs``, whatever those are called, and no rows for no rows.
+
+Run it as ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,7 @@ from floorsmith.llm.quality import drop_low_quality
 from floorsmith.llm.selection import take_documents
 from floorsmith.llm.text_dedup import drop_near_duplicates
 from floorsmith.llm.token_files import token_checksums
-from floorsmith.plans.materialize import scratch_folder
+from floorsmith.session import create_session
 from floorsmith.sources.tables import read_table
 
 
@@ -40,9 +44,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return take_documents(docs, draws, F.sum(F.size("drawn_for")))
 
 
-def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_files(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Write every row's ids, repeats included, and return its place, length and checksum."""
-    return token_checksums(recipe.token_set(docs))
+    return token_checksums(recipe.token_set(docs, output))
 
 
 STAGES = [
@@ -54,13 +60,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each to the Parquet table that the one before it wrote."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, each to the Parquet table that the one before it wrote.
+
+    The token files go into the new folder ``output``, by default one in ``spark.checkpoint.dir``.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    result = scratch_folder(spark, "corpus")
     *earlier_stages, (_, last_stage) = STAGES
     with workspace(spark) as store:
         for _, stage in earlier_stages:
             docs = store(stage(spark, docs, sf_dir))
-        last_stage(spark, docs, sf_dir).write.parquet(result)
-    return spark.read.parquet(result)
+        return last_stage(spark, docs, sf_dir, output)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into token files.")
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the token files")
+    arguments = parser.parse_args()
+    run(create_session("corpus pipeline"), arguments.tables, arguments.output)

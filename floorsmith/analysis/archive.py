@@ -65,9 +65,9 @@ def schedule_compliance(archive: DataFrame, *feedback: DataFrame) -> DataFrame:
     has_schedule = F.isnotnull("schedule_id")
     # Rows without a schedule have nothing to compare, and collapse into one per ad unit.
     to_compare = [F.when(has_schedule, F.col(name)).alias(name) for name in logged]
-    offers = _daily_offers(archive, report_dates(*feedback))
+    rows, offers = clean_feedback(*feedback), _daily_offers(archive, report_dates(*feedback))
     by_schedule = (
-        join_lookup(clean_feedback(*feedback), offers, ["adunit", "date"], row_bytes=256)
+        join_lookup(rows, offers, ["adunit", "date"], row_bytes=256, salt_by=rows.columns)
         .withColumn("schedule_id", in_force["schedule_id"])
         .groupBy("adunit", "schedule_id", *to_compare)
         .agg(*reward_totals())

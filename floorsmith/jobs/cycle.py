@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from floorsmith.jobs.publishing import PublishedProbabilities, check_holiday_years, publish_slots
 from floorsmith.jobs.training import retrain
 from floorsmith.operators.cleaning import date_range
-from floorsmith.operators.exploration import explore, greatest_probabilities
+from floorsmith.operators.exploration import explore, usable_entries
 from floorsmith.operators.pricing import scheduled_slots
 from floorsmith.settings import DEFAULT_RIDGE, RidgeSettings
 from floorsmith.sources.bundles import Bundle, find_bundle
@@ -66,7 +66,7 @@ def run_weekly_cycle(
 
     bundle = find_bundle(spark, bundle_path, run_id=run_id)
     if bundle is None:
-        known = [greatest_probabilities(r) for r in (published.read(), record) if r is not None]
+        known = [usable_entries(each) for each in (published.read(), record) if each is not None]
         record = reduce(DataFrame.unionByName, known) if known else None
         paths = earlier_path, new_path, bundle_path, base_path
         bundle = retrain(spark, *paths, settings, run_id, record=record)

@@ -16,10 +16,10 @@ from floorsmith.learning.first_policy import fit_policy_to_exports, fit_with_ext
 from floorsmith.learning.ridge import fit_cells, training_pools
 from floorsmith.learning.selection import search_penalty
 from floorsmith.learning.updates import WARM_START_STIFFNESS, warm_start
-from floorsmith.operators.cleaning import clean_feedback, date_range, parse_report, typed_feedback
+from floorsmith.operators.cleaning import clean_feedback, date_range, parse_report
 from floorsmith.operators.encoding import extend_feature_vocab, placement_counts
 from floorsmith.operators.extras import with_extras
-from floorsmith.operators.propensity import distinct_floor_cells
+from floorsmith.operators.propensity import logged_floor_cells
 from floorsmith.plans.concurrency import side_by_side
 from floorsmith.plans.materialize import pin
 from floorsmith.policy import Policy
@@ -88,7 +88,7 @@ def retrain(
     logs, rejected = zip(*[open_report(spark, path) for path in (earlier_path, new_path)])
 
     def fit() -> Policy:
-        cells = distinct_floor_cells(typed_feedback(*logs, rules=rules), rules, record)
+        cells = logged_floor_cells(*logs, rules=rules, record=record)
         return fit_cells(cells, base.feature_vocab(), rules, settings)
 
     policy, dates = side_by_side(spark, fit, lambda: date_range(*logs))

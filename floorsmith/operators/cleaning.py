@@ -51,14 +51,16 @@ def parse_report(report: DataFrame, columns: Sequence[str], keep: Sequence[str]
     """
     require_columns(report, [*columns, *keep])
     types = dict(report.dtypes)
-    typed = report.select(*columns, *keep).withColumns(
+    # Spark drops a generator's inputs by position, and miscounts if one of them proves constant.
+    # With the kept columns in front, it cannot drop one of those instead.
+    typed = report.select(*keep, *columns).withColumns(
         {name: _converted(name, types[name]) for name in columns}
     )
     if any(types[name] == "string" for name in columns if name != "adunit"):
         # Filters are pushed through a projection, where they would parse every text again,
         # but not through a generator.
         typed = typed.selectExpr(f"inline(array(struct({', '.join(columns)})))", *keep)
-    return typed.withColumns({name: _checked(name) for name in columns})
+    return typed.withColumns({name: _checked(name) for name in columns}).select(*columns, *keep)
 
 
 def _converted(name: str, data_type: str) -> Column:

@@ -61,15 +61,17 @@ def record_of(requests: DataFrame, explored: DataFrame) -> DataFrame:
     return clean_requests(requests).join(explored, SLOT).select(*RECORD_KEY, "probability")
 
 
+def usable_entries(record: DataFrame) -> DataFrame:
+    """The well-formed entries of a raw or typed record whose probability is a possible one."""
+    entries = well_formed_rows(record, RECORD_KEY, keep=["probability"])
+    typed = entries.withColumn("probability", F.col("probability").try_cast("double"))
+    return typed.where("probability > 0 AND probability <= 1")
+
+
 def greatest_probabilities(record: DataFrame) -> DataFrame:
-    """One entry per request and floor of a raw or typed record, without impossible ones."""
-    probability = F.col("probability").try_cast("double")
-    return (
-        well_formed_rows(record, RECORD_KEY, keep=["probability"])
-        .where((probability > 0) & (probability <= 1))
-        .groupBy(*RECORD_KEY)
-        .agg(F.max(probability).alias("probability"))
-    )
+    """Of the usable entries, one per request and floor."""
+    greatest = F.max("probability").alias("probability")
+    return usable_entries(record).groupBy(*RECORD_KEY).agg(greatest)
 
 
 def with_recorded_probability(rows: DataFrame, record: DataFrame) -> DataFrame:

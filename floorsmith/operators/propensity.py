@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from floorsmith.functions.aggregates import summed
 from floorsmith.functions.rewards import cost_units, reward_totals
+from floorsmith.operators.cleaning import typed_feedback, well_formed_rows
 from floorsmith.operators.exploration import RECORDED, with_recorded_probability
 from floorsmith.operators.features import with_holiday_flag
 from floorsmith.plans.joins import broadcast_if_small, salted_join
@@ -44,27 +45,30 @@ def floor_cells(
     return weigh_cells(cell_totals(rows, rules, [*by, *splits]), by, is_split=bool(splits))
 
 
-def distinct_floor_cells(
-    rows: DataFrame, rules: FeatureRules = DEFAULT_RULES, record: DataFrame | None = None
+def logged_floor_cells(
+    *logs: DataFrame, rules: FeatureRules = DEFAULT_RULES, record: DataFrame | None = None
 ) -> DataFrame:
-    """:func:`floor_cells` of the distinct ones among typed rows.
+    """:func:`floor_cells` of the clean rows of raw feedback logs.
 
     Rows that the exploration ``record`` has a probability for are weighed by that.
     """
+    rows, hot = typed_feedback(*logs, rules=rules), _hot_slots(*logs)
     if record is not None:
         rows = with_recorded_probability(rows, record)
-    cells = [floor_cells(part, rules) for part in _distinct_by_slot(rows)]
+    cells = [floor_cells(part, rules) for part in _distinct_by_slot(rows, hot)]
     return reduce(DataFrame.unionByName, cells)
 
 
-def _distinct_by_slot(rows: DataFrame) -> list[DataFrame]:
-    """The distinct rows of ordinary slots, partitioned by slot, and those of hot slots, if any.
-
-    The sample only chooses between two ways to the same result.
-    """
+def _hot_slots(*logs: DataFrame) -> DataFrame:
+    """The slots that look hot in a sample, which only chooses between two ways to one result."""
     share = min(_SAMPLED_PER_HOT_SLOT / HOT_SLOT_ROWS, 1.0)
-    sampled = rows.sample(share, seed=0).groupBy(*SLOT).count()
-    hot = pin(sampled.where(F.col("count") >= share * HOT_SLOT_ROWS).drop("count"))
+    samples = [well_formed_rows(log.select(SLOT).sample(share, seed=0), SLOT) for log in logs]
+    counts = reduce(DataFrame.unionByName, samples).groupBy(*SLOT).count()
+    return pin(counts.where(F.col("count") >= share * HOT_SLOT_ROWS).drop("count"))
+
+
+def _distinct_by_slot(rows: DataFrame, hot: DataFrame) -> list[DataFrame]:
+    """The distinct rows of ordinary slots, partitioned by slot, and those of hot slots, if any."""
     if hot.isEmpty():
         return [rows.repartition(*SLOT).distinct()]
     ordinary, crowded = (rows.join(broadcast_if_small(hot), SLOT, how) for how in ("anti", "semi"))
@@ -139,7 +143,7 @@ def with_propensity(rows: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> Dat
 
 def distinct_with_propensity(rows: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
     """:func:`with_propensity` of the distinct ones among typed rows."""
-    ordinary, *crowded = _distinct_by_slot(rows)
+    ordinary, *crowded = _distinct_by_slot(rows, _hot_slots(rows))
     by_floor = Window.partitionBy(*hash_led(*CONTEXT)).orderBy("upr")
     frames = {
         "action_rows": by_floor.rangeBetween(Window.currentRow, Window.currentRow),

@@ -63,18 +63,20 @@ def join_lookup(
     keys: Sequence[str],
     row_bytes: int = 1,
     is_small: bool = False,
+    salt_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Left-join a table with one row per key: by broadcast if it is small, else salted.
 
-    ``is_small`` says that it is part of a table whose size has been checked already.
+    ``is_small`` says that it is part of a table whose size has been checked already. Without
+    ``salt_by``, columns that tell the rows apart, they are numbered and stored before salting.
     """
     lookup = lookup if is_small else pin(lookup, row_bytes)
     if is_small or lookup.isLocal():
         return rows.join(F.broadcast(lookup), list(keys), "left")
-    # Stored rows are counted and joined without being computed twice, and hash alike on a retry.
-    rows = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
+    if salt_by is None:
+        rows = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size")).join(lookup, list(keys), "left")
-    return salted_join(rows, sizes, keys, "_size", salt_by=["_row"]).drop("_size", "_row")
+    return salted_join(rows, sizes, keys, "_size", salt_by or ["_row"]).drop("_size", "_row")
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

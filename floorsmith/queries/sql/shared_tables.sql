@@ -142,8 +142,9 @@ slots AS (
 daily_floors AS (SELECT adunit, day, list(upr ORDER BY hour) AS floors FROM slots GROUP BY ALL),
 -- What the outside learner answered for each clean request.
 replies AS (
-    SELECT action, adunit,
-        CASE WHEN regexp_full_match(date, ' *\d{4}-\d\d-\d\d *') THEN try_cast(date AS DATE) END AS date,
+    SELECT action, probability, adunit,
+        CASE WHEN regexp_full_match(date, ' *\d{4}-\d\d-\d\d *')
+            THEN try_cast(date AS DATE) END AS date,
         try_cast(regexp_extract(COLUMNS(['day', 'hour']),
             '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *$', 1) AS DOUBLE) + 0
     FROM outside_predictions

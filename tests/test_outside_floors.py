@@ -12,7 +12,7 @@ from floorsmith.jobs import cycle
 from floorsmith.jobs.examples import attach_predictions, publish_predictions
 from floorsmith.jobs.publishing import PublishedProbabilities
 from floorsmith.operators import propensity
-from floorsmith.operators.cleaning import clean_requests, typed_feedback
+from floorsmith.operators.cleaning import clean_requests
 from floorsmith.plans.materialize import local_frame
 from floorsmith.queries import inputs, scheduling
 from floorsmith.schema import RAW_FEEDBACK, RAW_REQUESTS
@@ -65,8 +65,8 @@ def test_recorded_probabilities_replace_logged_shares(spark, monkeypatch, hot_sl
     log += [(*request(9), "2", value, "1") for value in ("1", "2")]
     entries = [("1.0", 0.05), ("1", 0.1), ("1", 1.5), ("2", 0.0), ("3", 0.2)]
     record = [(*request("09"), *entry) for entry in entries]
-    cells = propensity.distinct_floor_cells(
-        typed_feedback(local_frame(spark, log, RAW_FEEDBACK)),
+    cells = propensity.logged_floor_cells(
+        local_frame(spark, log, RAW_FEEDBACK),
         record=local_frame(spark, record, f"{RAW_REQUESTS}, upr string, probability double"),
     )
     expected = [(1.0, 1, 0.1, 10.0), (1.0, 1, 0.5, 2.0), (2.0, 2, 0.5, 4.0)]

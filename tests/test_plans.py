@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from floorsmith import numerics
 from floorsmith.functions.rewards import mean_order
-from floorsmith.operators.cleaning import typed_feedback
-from floorsmith.operators.propensity import distinct_floor_cells
+from floorsmith.operators.propensity import logged_floor_cells
 from floorsmith.plans import joins
 from floorsmith.plans.concurrency import side_by_side
 from floorsmith.plans.joins import broadcast_if_small, salted_join, unseen_rows
@@ -179,7 +178,7 @@ def test_all_jobs_of_a_query_together_read_the_log_once(spark, sample_dir, monke
 
 
 def test_ordinary_slots_are_shuffled_once(wide_spark, sample_dir, final_plan):
-    cells = distinct_floor_cells(typed_feedback(inputs.earlier_feedback(wide_spark, sample_dir)))
+    cells = logged_floor_cells(inputs.earlier_feedback(wide_spark, sample_dir))
     assert final_plan(cells).count("Exchange hashpartitioning") == 1
     examples = training.prepare_training(wide_spark, sample_dir)
     assert final_plan(examples).count("Exchange hashpartitioning") == 1

@@ -132,6 +132,23 @@ def test_the_cycle_prices_with_the_retrained_policy(spark, awkward_dir, both, re
     assert_same_rows(scheduling.retrain_and_publish(spark, awkward_dir), expected, TOLERANCE)
 
 
+def test_the_exploring_cycle_trains_on_recorded_probabilities(spark, awkward_dir, both, requests):
+    recorded = """
+        SELECT date, adunit, day, hour, upr, max(probability) AS recorded
+        FROM replies JOIN action_vocab USING (action)
+        WHERE probability > 0 AND probability <= 1 AND day IN range(7) AND hour IN range(24)
+        GROUP BY ALL
+    """
+    rows = both.merge(select(awkward_dir, recorded), how="left")
+    assert 100 < rows["recorded"].count() < len(rows)
+    rows["action_probability"] = rows["recorded"].fillna(rows["action_probability"])
+    slots = requests.sort_values("is_holiday").drop_duplicates(SLOT)
+    floors, costs = brute_force.pick(slots, brute_force.fit(rows))
+    expected = slots[[*SLOT, "is_holiday"]].assign(greedy_upr=floors, predicted_cost=costs)
+    found = scheduling.explore_and_publish(spark, awkward_dir)
+    assert_same_rows(found.select(*expected.columns), expected, TOLERANCE)
+
+
 def test_guards_cap_importance_and_drop_rare_floors(spark, awkward_dir, earlier, requests):
     eligible = earlier.groupby("upr").filter(lambda logged: len(logged) >= 30)
     assert eligible["upr"].nunique() < earlier["upr"].nunique()

@@ -25,7 +25,7 @@ from floorsmith.llm.tokenizing import TextEncoder
 from floorsmith.llm.words import text_chunks
 
 _TOKENS = "doc_id bigint, offset bigint, n_tokens bigint, ids array<int>"
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 1 << 20
 # Version 2 of the format stores integers as deltas wherever it is told to use no dictionary.
 _ID_ENCODINGS = {
     "dictionary": {"parquet.enable.dictionary#ids.list.element": "true"},
@@ -80,6 +80,8 @@ def write_tokens(
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "encoder" not in shared.value:
+            # Arrow's allocator would otherwise sit on whatever earlier jobs needed.
+            pa.default_memory_pool().release_unused()
             shared.value["encoder"] = TextEncoder(shared.value["definition"])
         encoder, written = shared.value["encoder"], 0
         for chunk in text_chunks(batches, _CHUNK_BYTES):
@@ -94,7 +96,6 @@ def write_tokens(
                 }
             )
             written += len(ids)
-        pa.default_memory_pool().release_unused()
 
     order = "doc_id", F.xxhash64("text")
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")

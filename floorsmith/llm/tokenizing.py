@@ -1,18 +1,21 @@
 """Encoding the texts of one task with a tokenizer of the ``tokenizers`` library."""
 
 import codecs
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from floorsmith.llm.arrays import as_binary, as_lists, bytes_of
+from floorsmith.llm.arrays import as_binary, as_lists, bounds_of, bytes_of
+from floorsmith.llm.words import hash_spans
 
-# The pieces whose ids are remembered have at most so many bytes of text.
-MAX_REMEMBERED_BYTES = 8 << 20
+CACHE_SLOTS = 1 << 20
+# A slot holds a piece's bytes and its ids, each followed by their number.
+_SLOT_BYTES, _SLOT_IDS = 24, 12
 _TEXTS_AT_ONCE = 512
 # A word of Latin or Cyrillic letters, which the tokenizer's own pattern would not split further.
 _ONE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
@@ -38,6 +41,34 @@ _BYTE_SYMBOLS = _byte_symbols()
 _SAFE_CUTS = _safe_cuts()
 
 
+class _PieceCache:
+    """The ids of short pieces, in a table of fixed size where a new piece evicts an old one."""
+
+    def __init__(self, vocabulary_size: int):
+        self._keys = np.zeros((CACHE_SLOTS, _SLOT_BYTES // 8), np.uint64)
+        self._ids = np.zeros((CACHE_SLOTS, _SLOT_IDS), np.min_scalar_type(vocabulary_size))
+
+    def ids_of(self, pieces: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """A list of ids for each piece; those that are not in the table are encoded and added."""
+        data, bounds = bytes_of(pieces)
+        keys = _slot_rows(data, bounds, _SLOT_BYTES).view(np.uint64)
+        slots = (hash_spans(data, bounds[:-1], np.diff(bounds)) % len(self._keys)).astype(np.int64)
+        is_new = (self._keys.take(slots, axis=0) != keys).any(axis=1)
+        rows = self._ids.take(slots[~is_new], axis=0)
+        known_ids = rows[np.arange(_SLOT_IDS) < rows[:, -1:]].astype(np.int32)
+
+        encoded, new = encode(pieces.filter(is_new)), np.flatnonzero(is_new)
+        lengths = encoded.value_lengths().to_numpy()
+        fitting = np.flatnonzero((np.diff(bounds)[new] < _SLOT_BYTES) & (lengths < _SLOT_IDS))
+        filled, winners = np.unique(slots[new[fitting]], return_index=True)
+        new_rows = _slot_rows(encoded.flatten().to_numpy(), bounds_of(lengths), _SLOT_IDS)
+        self._keys[filled] = keys[new[fitting[winners]]]
+        self._ids[filled] = new_rows[fitting[winners]]
+
+        known_first = pa.concat_arrays([as_lists(known_ids, bounds_of(rows[:, -1])), encoded])
+        return known_first.take(_places_after_split(is_new))
+
+
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode`` without special tokens, padding or truncation.
 
@@ -61,8 +92,7 @@ class TextEncoder:
             and not splitter.add_prefix_space
             and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
         )
-        self._known = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._cache = _PieceCache(tokenizer.get_vocab_size())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text's. Null is empty."""
@@ -70,14 +100,8 @@ class TextEncoder:
             return _flatten(self._encode_each(texts.fill_null("").to_pylist()))
         data, text_bounds = bytes_of(texts)
         cuts = _piece_bounds(data, text_bounds)
-        # The known pieces come first, and so keep their numbers.
-        numbered = pa.concat_arrays([self._known, as_binary(data, cuts)]).dictionary_encode()
-        pieces, new = numbered.dictionary, slice(len(self._known), None)
-        ids = pa.concat_arrays([self._ids, self._encode_pieces(pieces[new])])
-        encoded = ids.take(numbered.indices[new])
-        # Common pieces turn up early, so the ones to forget are those that were met last.
-        kept = np.searchsorted(bytes_of(pieces)[1][1:], MAX_REMEMBERED_BYTES)
-        self._known, self._ids = pieces[:kept], ids[:kept]
+        pieces = as_binary(data, cuts).dictionary_encode()
+        encoded = self._cache.ids_of(pieces.dictionary, self._encode_pieces).take(pieces.indices)
         bounds = encoded.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
         return encoded.flatten().to_numpy(), bounds.astype(np.int64)
 
@@ -86,7 +110,7 @@ class TextEncoder:
         is_word, pieces = (each.to_numpy(zero_copy_only=False) for each in (is_word, pieces))
         others = [piece.decode(errors="replace") for piece in pieces[~is_word]]
         words_first = chain(self._encode_words(pieces[is_word]), self._encode_each(others))
-        return as_lists(*_flatten(words_first)).take(np.argsort(~is_word, kind="stable").argsort())
+        return as_lists(*_flatten(words_first)).take(_places_after_split(~is_word))
 
     def _encode_words(self, words: Iterable[bytes]) -> Iterator[list[int]]:
         merge = self._tokenizer.model.tokenize
@@ -100,6 +124,22 @@ class TextEncoder:
                 yield encoding.ids
 
 
+def _slot_rows(values: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
+    """Runs of values as rows, padded with zeros and ending in their length, at most ``width``."""
+    lengths = np.minimum(np.diff(bounds), width)
+    padded = np.concatenate([values, np.zeros(width, values.dtype)])
+    rows = sliding_window_view(padded, width)[bounds[:-1]]
+    rows *= np.tri(width + 1, width, -1, values.dtype).take(lengths, axis=0)
+    rows[:, -1] = lengths
+    return rows
+
+
+def _places_after_split(comes_last: np.ndarray) -> np.ndarray:
+    """Where each item stands once the marked ones have been moved to the end."""
+    among_last = np.cumsum(comes_last) + np.count_nonzero(~comes_last)
+    return np.where(comes_last, among_last, np.cumsum(~comes_last)) - 1
+
+
 def _flatten(lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     ids, bounds = [], [0]
     for each in lists:

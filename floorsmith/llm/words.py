@@ -85,7 +85,7 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> Words:
     continues[text_bounds] = False
     starts = np.flatnonzero(inside & ~continues[:-1])
     ends = np.flatnonzero(inside & ~continues[1:]) + 1
-    hashes = _hash_spans(data, starts, ends - starts)
+    hashes = hash_spans(data, starts, ends - starts)
     return Words(hashes, starts, ends, np.searchsorted(starts, text_bounds))
 
 
@@ -95,7 +95,7 @@ def count_per_text(text: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, ..
     return (pairs >> 52).astype(np.int64), pairs & np.uint64((1 << 52) - 1), counts
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash spans eight bytes at a time. Most words end within their first eight."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight_from = np.ndarray(len(data), "<u8", padded, strides=(1,))

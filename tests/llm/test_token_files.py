@@ -50,8 +50,9 @@ def test_encoding_by_piece_changes_no_id(encoder, plain_ids, texts):
     assert encoded(encoder, texts) == [plain_ids(text) for text in texts]
 
 
-def test_a_full_memory_and_a_special_tokens_spelling(encoder, plain_ids, monkeypatch):
-    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_BYTES", 1000)
+def test_a_crowded_cache_and_a_special_tokens_spelling(tokenizer_file, plain_ids, monkeypatch):
+    monkeypatch.setattr(tokenizing, "CACHE_SLOTS", 16)
+    encoder = TextEncoder(Path(tokenizer_file).read_text(encoding="utf-8"))
     for text in [prose(1, 100), prose(2, 100), prose(1, 100), "a<|endoftext|>"]:
         assert encoded(encoder, [text]) == [plain_ids(text)]
     assert len(encoded(encoder, ["<|endoftext|>"])[0]) > 1

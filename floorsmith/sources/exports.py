@@ -59,6 +59,7 @@ def lines_of_folder(spark: SparkSession, folder: str, skip: DataFrame | None = N
         # These are no more names than Spark's own listing of the folder holds.
         new_names = [name for (name,) in files.collect()]
         texts = texts.where(F.col("_metadata.file_path").isin(new_names))
+    texts = _serialised(texts)
     splits = _splits(texts)
     empty = files.join(splits, "file_name", "left_anti").withColumn("content", F.lit(""))
     return _numbered_lines(texts, splits).unionByName(lines_of_contents(empty))
@@ -66,25 +67,30 @@ def lines_of_folder(spark: SparkSession, folder: str, skip: DataFrame | None = N
 
 def lines_of_path(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a file, or of all files in a folder, whatever their names."""
-    texts = spark.read.text(path, lineSep="\n")
+    texts = _serialised(spark.read.text(path, lineSep="\n"))
     return _numbered_lines(texts, _splits(texts))
 
 
 def _serialised(texts: DataFrame) -> DataFrame:
-    return texts.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.regexp_replace("value", r"\r\z", "").alias("text"),
+    """Each line with its split and a serial number, from a single read of the files.
+
+    They are stored because splits depend on the number of executors, which may change at any time.
+    """
+    return checkpoint(
+        texts.select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.regexp_replace("value", r"\r\z", "").alias("text"),
+        )
     )
 
 
 def _splits(texts: DataFrame) -> DataFrame:
-    """A first pass: each split's header, and the ``shift`` from its serials to line numbers."""
+    """Each split's header, and the ``shift`` from its serials to line numbers."""
     earlier = Window.partitionBy("file_name").orderBy("split_start")
     splits = (
-        _serialised(texts)
-        .groupBy(*_SPLIT)
+        texts.groupBy(*_SPLIT)
         .agg(F.count("*").alias("size"), F.min(F.struct("serial", "text")).alias("first"))
         .select(
             *_SPLIT,
@@ -97,7 +103,7 @@ def _splits(texts: DataFrame) -> DataFrame:
 
 def _numbered_lines(texts: DataFrame, splits: DataFrame) -> DataFrame:
     line_no = (F.col("serial") + F.col("shift") + 1).cast("int")
-    lines = _serialised(texts).join(broadcast_if_small(splits, row_bytes=512), _SPLIT)
+    lines = texts.join(broadcast_if_small(splits, row_bytes=512), _SPLIT)
     return _without_blanks(lines.withColumn("line_no", line_no))
 
 

@@ -139,7 +139,8 @@ def _fit(examples: DataFrame, settings: QualitySettings) -> QualityModel:
 
     examples = examples.coalesce(math.ceil(rows / _ROWS_PER_TASK))
     sums = reduce_partitions(examples, normal_equations, (size + 1, size), np.float64)
-    inverse = np.linalg.inv(sums[:size] + settings.penalty * np.eye(size))
+    # The threaded LU behind ``inv`` can deadlock in a process that has forked, as PySpark's has.
+    inverse = np.linalg.pinv(sums[:size] + settings.penalty * np.eye(size), hermitian=True)
     weights = inverse @ sums[size]
 
     def left_out_scores(batches: Iterable[pa.RecordBatch]) -> np.ndarray:

@@ -17,6 +17,7 @@ ROWS_PER_SALT = 50_000
 MAX_SALTED_KEYS = 100_000
 OFFSET_SLICES = 1024
 _SEGMENT_BYTES = 1 << 15
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 
 
 class Store:
@@ -36,10 +37,25 @@ class Store:
         return self(spread(frame))
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand rows to Python a few megabytes at a time in the jobs that run within the block.
+
+    By default a batch of documents is tens of megabytes, and an executor holds several copies of
+    it outside its heap. No result depends on the size.
+    """
+    usual = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, usual)
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Store]:
     """A store in the shared folder. It is removed on exit, so checkpoint a result within it."""
-    with Storage(spark).staging(shared_folder(spark)) as folder:
+    with small_batches(spark), Storage(spark).staging(shared_folder(spark)) as folder:
         yield Store(folder)
 
 

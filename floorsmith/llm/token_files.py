@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floorsmith.llm.arrays import as_lists, bounds_of
-from floorsmith.llm.frames import broadcast_if_fits
+from floorsmith.llm.frames import broadcast_if_fits, small_batches
 from floorsmith.llm.tokenizing import TextEncoder
 from floorsmith.llm.words import text_chunks
+from floorsmith.plans.materialize import checkpoint
 
 _TOKENS = "doc_id bigint, offset bigint, n_tokens bigint, ids array<int>"
 _CHUNK_BYTES = 1 << 20
@@ -101,7 +102,8 @@ def write_tokens(
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     writer = ordered.mapInArrow(encode, _TOKENS).withColumn("shard", F.spark_partition_id()).write
-    writer.options(**layout.writer_options()).parquet(f"{path}/tokens")
+    with small_batches(spark):
+        writer.options(**layout.writer_options()).parquet(f"{path}/tokens")
     shared.unpersist()
 
     # This window sees one row per shard.
@@ -154,7 +156,9 @@ def token_checksums(tokens: DataFrame) -> DataFrame:
             sums = [zlib.crc32(ids[start:end]) for start, end in pairwise(bounds)]
             yield batch.drop_columns("ids").append_column("ids_crc32", pa.array(sums, pa.int64()))
 
-    return tokens.mapInArrow(checksum, tokens.drop("ids").schema.add("ids_crc32", "long"))
+    schema = tokens.drop("ids").schema.add("ids_crc32", "long")
+    with small_batches(tokens.sparkSession):
+        return checkpoint(tokens.mapInArrow(checksum, schema))
 
 
 def _token_rows(spark: SparkSession, path: str) -> DataFrame:

@@ -65,8 +65,14 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark):
     assert found == sorted((node, root) for node, root in expected.items() if node != root)
 
 
-def test_a_workspace_leaves_nothing_behind(spark):
+def test_a_workspace_keeps_batches_small_and_leaves_nothing_behind(spark):
+    def batch_sizes(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(0, 1000, numPartitions=1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+    sizes = texts.mapInArrow(batch_sizes, "bytes bigint")
     before = Storage(spark).names(shared_folder(spark))
     with workspace(spark) as store:
-        assert store(spark.range(3)).count() == 3
+        assert max(rows_of(store(sizes))) < (3 << 20,)
+    assert sizes.count() == 1
     assert Storage(spark).names(shared_folder(spark)) == before

@@ -70,13 +70,15 @@ def smoothed_probabilities(
         return pa.ListArray.from_arrays(bounds, values)
 
     placed = join_lookup(cells, floors, ["upr"])
-    joined, evidence = contexts if all_rows else contexts.limit(0), []
+    joined, evidence = contexts if all_rows else contexts.limit(0), {}
     for number, level in enumerate(levels):
         rows, counts = f"_rows{number}", f"_counts{number}"
         known = _floor_counts(placed, level.keys).toDF(*level.keys, rows, counts)
         joined = joined.join(known, level.keys, "left")
-        evidence.append(F.struct(rows, F.try_element_at(counts, F.col("block"))))
+        evidence[f"_level{number}"] = F.struct(rows, F.try_element_at(counts, F.col("block")))
     each_block = joined.withColumn("block", F.explode(F.expr(f"sequence(0L, {last_block}L)")))
+    # A block's row keeps only its own part of the counts before it waits for Python.
+    each_block = each_block.withColumns(evidence).select(*contexts.columns, "block", *evidence)
     estimated = join_lookup(each_block, blocks, ["block"], 8 * FLOORS_PER_BLOCK).select(
         *contexts.columns, "block", estimate("shares", *evidence).alias("probabilities")
     )

@@ -14,6 +14,7 @@ from tests.awkward_tables import awkward_rows, write_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
+        "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

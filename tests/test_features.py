@@ -17,7 +17,7 @@ from floorsmith.operators.features import (
 )
 from floorsmith.operators.preparation import prepare_requests, prepare_training
 from floorsmith.plans.materialize import local_frame
-from floorsmith.schema import ACTION_VOCAB, FEATURE_VOCAB, RAW_FEEDBACK
+from floorsmith.schema import ACTION_VOCAB, FEATURE_VOCAB, RAW_FEEDBACK, REQUESTS
 from floorsmith.settings import FeatureRules
 from floorsmith.sources.tables import read_table
 from tests.support import assert_same_rows, rows_of
@@ -160,10 +160,10 @@ def test_decoding_inverts_encoding(spark):
     ]
 
 
-def test_outside_predictions_are_attached_by_line(spark):
-    examples = local_frame(spark, [(1, "| 0"), (2, "| 1"), (3, "| 0")], "key int, example string")
-    predictions = local_frame(spark, [("| 0", 1)], "example string, action bigint")
-    attached = attach_predictions(
-        examples, predictions, local_frame(spark, [(1, 2.0)], ACTION_VOCAB)
-    )
-    assert rows_of(attached.select("key", "upr")) == [(1, 2.0), (2, None), (3, 2.0)]
+def test_outside_predictions_are_attached_by_key(spark):
+    keys = [(date(2023, 5, 22), "/1/AT_cars/top", 0, hour) for hour in range(3)]
+    examples = local_frame(spark, [(*key, "| 1") for key in keys], f"{REQUESTS}, example string")
+    picks = local_frame(spark, [(*keys[1], 0), (*keys[0], 1)], f"{REQUESTS}, action bigint")
+    floors = local_frame(spark, [(0, 0.5), (1, 2.0)], ACTION_VOCAB)
+    attached = attach_predictions(examples, picks, floors).select("hour", "action", "upr")
+    assert rows_of(attached) == [(0, 1, 2.0), (1, 0, 0.5), (2, None, None)]

@@ -8,7 +8,7 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 # A table within both limits is small: it may be held in the plan and broadcast.
 SMALL_TABLE_ROWS = 100_000
@@ -57,11 +57,39 @@ def rewritten(frame: DataFrame) -> DataFrame:
 def fetch_if_small(frame: DataFrame, row_bytes: int = 1) -> pa.Table | None:
     """All rows of the table if it proves to be small, else None.
 
-    ``row_bytes`` says how wide its rows can be, so that the check itself fetches little.
+    The check itself stays within both limits: of a row that is wider than its share of the bytes,
+    executors send only the width. Such rows are fetched once the widths prove the table small.
+    ``row_bytes`` says how wide rows usually are at most, which spares that second job.
     """
     max_rows = min(SMALL_TABLE_ROWS, SMALL_TABLE_BYTES // row_bytes)
-    head = frame.limit(max_rows + 1).toArrow()
-    return head if head.num_rows <= max_rows and head.nbytes <= SMALL_TABLE_BYTES else None
+    numbered = frame.toDF(*[f"_{index}" for index in range(len(frame.columns))])
+    width = sum(_width(F.col(field.name), field.dataType) for field in numbered.schema)
+    share = SMALL_TABLE_BYTES // max_rows
+    narrow = [f"if(width <= {share}, {name}, null) AS {name}" for name in numbered.columns]
+    measured = numbered.withColumn("width", width).selectExpr("width", *narrow)
+    head = measured.limit(max_rows + 1).toArrow()
+    widths = head["width"].to_numpy()
+    if len(widths) > max_rows or widths.sum() > SMALL_TABLE_BYTES:
+        return None
+    if (widths > share).any():
+        return frame.toArrow()
+    return head.drop_columns("width").rename_columns(frame.columns)
+
+
+def _width(value: Column, kind: DataType) -> Column:
+    """About how many bytes a value takes: eight, and whatever it holds."""
+    own = F.lit(8).cast("bigint")
+    if isinstance(kind, StringType | BinaryType):
+        return own + F.nvl(F.octet_length(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return sum((_width(value[field.name], field.dataType) for field in kind), own)
+    if isinstance(kind, MapType):
+        keys = _width(F.map_keys(value), ArrayType(kind.keyType))
+        return keys + _width(F.map_values(value), ArrayType(kind.valueType))
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(value, own, lambda total, item: total + _width(item, kind.elementType))
+        return F.nvl(items, own)
+    return own
 
 
 def pin(frame: DataFrame, row_bytes: int = 1) -> DataFrame:

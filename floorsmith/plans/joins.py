@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorsmith.plans.keys import hash_led
@@ -12,7 +12,7 @@ from floorsmith.plans.materialize import checkpoint, fetch_if_small, pin
 
 ROWS_PER_SALT = 10_000
 MAX_SALTS = 100_000
-MAX_SALTED_KEYS = 10_000
+MAX_SALTED_KEYS = 250_000
 
 
 def broadcast_if_small(lookup: DataFrame, row_bytes: int = 1) -> DataFrame:
@@ -33,28 +33,36 @@ def salted_join(
 ) -> DataFrame:
     """Left-join a summary with one row per key to the rows, splitting hot keys over many tasks.
 
-    The summary's column ``size`` counts the key's rows. The hottest keys, of which a bounded
-    number are broadcast, get one salt per :data:`ROWS_PER_SALT` rows; all others join unsalted.
+    The summary's column ``size`` counts the key's rows. The :data:`MAX_SALTED_KEYS` hottest keys
+    get one salt per :data:`ROWS_PER_SALT` rows. They are broadcast as hashes, a few megabytes
+    however long the keys are. A key that misses that list cannot hold more than one row in
+    :data:`MAX_SALTED_KEYS`, and joins unsalted.
 
     A row's salt is hashed from ``salt_by``, by default all its columns. They must come out the
     same if a task is run again, which sums of doubles do not. Rows with a null in the key match
     nothing, and are spread over all tasks.
     """
-    salts = F.least(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(MAX_SALTS))
-    hot_keys = (
+    needed = F.least(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(MAX_SALTS))
+    hot_keys = F.broadcast(
         summary.where(F.col(size) > ROWS_PER_SALT)
-        .select(*keys, salts.alias("_salts"))
-        .orderBy(F.desc("_salts"), *keys)
+        .select(F.xxhash64(*keys).alias("_key"), needed.alias("_salts"))
+        .orderBy(F.desc("_salts"), "_key")
         .limit(MAX_SALTED_KEYS)
+        .groupBy("_key")
+        .agg(F.max("_salts").alias("_salts"))
     )
+    salts = F.coalesce("_salts", F.lit(1))
+    key_hash, *salted_keys = hash_led(*keys, "_salt")
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_key", F.xxhash64(*keys)).join(hot_keys, "_key", "left")
+        return marked.withColumn("_salt", salt).withColumn("_hash", key_hash).drop("_key", "_salts")
+
     draw = F.xxhash64(*(salt_by or rows.columns))
     has_null = reduce(or_, map(F.isnull, keys))
-    salt = F.when(has_null, draw).otherwise(F.coalesce(F.pmod(draw, "_salts"), F.lit(0)))
-    salted = rows.join(F.broadcast(hot_keys), list(keys), "left").withColumn("_salt", salt)
-    copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    key_hash, *salted_keys = hash_led(*keys, "_salt")
-    left, right = (side.withColumn("_hash", key_hash) for side in (salted, copies))
-    return left.join(right, ["_hash", *salted_keys], "left").drop("_hash", "_salt", "_salts")
+    dealt = salted(rows, F.when(has_null, draw).otherwise(F.pmod(draw, salts)))
+    copies = salted(summary, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copies, ["_hash", *salted_keys], "left").drop("_hash", "_salt")
 
 
 def join_lookup(

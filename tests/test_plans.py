@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from floorsmith import numerics
 from floorsmith.functions.rewards import mean_order
 from floorsmith.operators.propensity import logged_floor_cells
-from floorsmith.plans import joins
+from floorsmith.plans import joins, materialize
 from floorsmith.plans.concurrency import side_by_side
 from floorsmith.plans.joins import broadcast_if_small, salted_join, unseen_rows
 from floorsmith.plans.materialize import local_frame, pin, shared_folder
@@ -57,6 +57,39 @@ def test_a_table_of_few_but_wide_rows_is_not_small(spark):
     assert not pin(spark.range(40).select(F.repeat(F.lit("x"), 1 << 20).alias("text"))).isLocal()
 
 
+@pytest.mark.parametrize("holder", ["text", "array(text)", "map(id, named_struct('text', text))"])
+def test_wide_rows_are_measured_before_they_are_fetched(spark, monkeypatch, holder):
+    wide = spark.range(40).selectExpr("id", "repeat('x', 1000 + id) AS text").selectExpr(holder)
+    fetched, to_arrow = [], type(wide).toArrow
+
+    def fetch_and_note(frame):
+        fetched.append(to_arrow(frame))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(wide), "toArrow", fetch_and_note)
+    monkeypatch.setattr(materialize, "SMALL_TABLE_BYTES", 10_000)
+    assert materialize.fetch_if_small(wide) is None
+    assert sum(table.nbytes for table in fetched) < 1000
+
+
+def test_a_small_table_is_pinned_whole_with_its_one_wide_row(spark):
+    rows = spark.range(4).selectExpr("id AS `a.b`", "if(id > 0, repeat('x', 1 << 4 * id), null) x")
+    for table in (rows, rows.limit(2), rows.where("false")):
+        pinned = pin(table)
+        assert pinned.isLocal() and pinned.schema == table.schema
+        assert sorted(pinned.collect()) == sorted(table.collect())
+
+
+def test_hot_keys_with_one_hash_neither_lose_nor_double_rows(wide_spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
+    # Hashing skips nulls, so (1, null) and (null, 1) have the same hash.
+    keys = "if(id % 3 = 0, null, 1) AS a", "if(id % 3 = 1, null, 1) AS b"
+    rows = wide_spark.range(90).selectExpr(*keys, "id")
+    summary = rows.groupBy("a", "b").count()
+    joined = salted_join(rows, summary, ["a", "b"], "count")
+    assert_same_rows(joined, rows.join(summary, ["a", "b"], "left"))
+
+
 def test_salting_spreads_a_hot_key_and_loses_nothing(wide_spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
     monkeypatch.setattr(joins, "MAX_SALTED_KEYS", 2)

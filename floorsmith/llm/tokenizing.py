@@ -16,7 +16,6 @@ from floorsmith.llm.words import hash_spans
 CACHE_SLOTS = 1 << 20
 # A slot holds a piece's bytes and its ids, each followed by their number.
 _SLOT_BYTES, _SLOT_IDS = 24, 12
-_TEXTS_AT_ONCE = 512
 # A word of Latin or Cyrillic letters, which the tokenizer's own pattern would not split further.
 _ONE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
 
@@ -118,10 +117,8 @@ class TextEncoder:
             yield [token.id for token in merge(codecs.charmap_decode(word, None, _BYTE_SYMBOLS)[0])]
 
     def _encode_each(self, texts: list[str]) -> Iterator[list[int]]:
-        for start in range(0, len(texts), _TEXTS_AT_ONCE):
-            some = texts[start : start + _TEXTS_AT_ONCE]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield encoding.ids
+        # The batch methods start a thread and a heap per core of the machine, but a task has one.
+        return (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
 
 
 def _slot_rows(values: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:

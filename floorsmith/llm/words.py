@@ -26,19 +26,17 @@ ALPHANUMERIC = np.array([bytes([code]).isalnum() or code > 127 for code in range
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def chunk_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Runs of whole texts of about ``chunk_bytes``, so that work arrays stay small."""
+def chunk_slices(texts: pa.Array) -> Iterator[slice]:
+    """Runs of whole texts of about :data:`CHUNK_BYTES`, so that work arrays stay small."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES
-    starts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // chunk_bytes, prepend=-1))
+    starts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // CHUNK_BYTES, prepend=-1))
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
 
 
-def text_chunks(
-    batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
-) -> Iterator[pa.RecordBatch]:
+def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches cut into non-empty chunks by the size of their column ``text``."""
     for batch in batches:
-        for rows in chunk_slices(batch["text"], chunk_bytes):
+        for rows in chunk_slices(batch["text"]):
             yield batch[rows]
 
 

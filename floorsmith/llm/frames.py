@@ -37,15 +37,20 @@ class Store:
         return self(spread(frame))
 
 
-@contextmanager
-def small_batches(spark: SparkSession) -> Iterator[None]:
-    """Hand rows to Python a few megabytes at a time in the jobs that run within the block.
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python a few megabytes at a time in the session's jobs from now on.
 
     By default a batch of documents is tens of megabytes, and an executor holds several copies of
     it outside its heap. No result depends on the size.
     """
-    usual = spark.conf.get(_BATCH_SETTING)
     spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """:func:`use_small_batches` for the jobs that run within the block."""
+    usual = spark.conf.get(_BATCH_SETTING)
+    use_small_batches(spark)
     try:
         yield
     finally:

@@ -69,6 +69,7 @@ def test_a_workspace_keeps_batches_small_and_leaves_nothing_behind(spark):
     def batch_sizes(batches):
         return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
 
+    spark = spark.newSession()
     texts = spark.range(0, 1000, numPartitions=1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
     sizes = texts.mapInArrow(batch_sizes, "bytes bigint")
     before = Storage(spark).names(shared_folder(spark))

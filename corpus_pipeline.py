@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from floorsmith.llm import recipe
 from floorsmith.llm.decontamination import drop_contaminated
-from floorsmith.llm.frames import workspace
+from floorsmith.llm.frames import use_small_batches, workspace
 from floorsmith.llm.quality import drop_low_quality
 from floorsmith.llm.selection import take_documents
 from floorsmith.llm.text_dedup import drop_near_duplicates
@@ -24,7 +24,11 @@ from floorsmith.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. Null scores as empty; without labels, all stay."""
+    """Drop what the quality classifier rejects. Null scores as empty; without labels, all stay.
+
+    Texts are scored only when the caller writes the result, so the session keeps small batches.
+    """
+    use_small_batches(spark)
     return drop_low_quality(docs, recipe.quality_model(docs, read_table(spark, sf_dir, "labels")))
 
 

@@ -18,14 +18,15 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorsmith.llm.arrays import as_lists, run_sums
-from floorsmith.llm.frames import join_hot_keys, reduce_partitions, workspace
+from floorsmith.llm.frames import join_hot_keys, small_batches, workspace
 from floorsmith.llm.maxent import (
     BRANCHES,
+    FEATURES,
     PRIOR_EVIDENCE,
     ClassTree,
     context_features,
@@ -37,6 +38,9 @@ from floorsmith.plans.materialize import checkpoint
 
 _END_MARK = 1
 _TOKENS_COUNTED_AT_ONCE = 1 << 22
+_BLOCK_ROWS = 1 << 12
+_FETCH_BYTES = 8 << 20
+_CHANGES = "first_row bigint, content binary"
 _PARTLY_SCORED = (
     "doc_id bigint, n_tokens bigint, log_counts double, log_score double, rare array<bigint>"
 )
@@ -46,14 +50,25 @@ _PARTLY_SCORED = (
 class LanguageModelSettings:
     """What is broadcast is bounded by ``frequent_tokens`` and ``2 ** hash_bits`` rows of weights.
 
+    Unless ``hash_bits`` is given, the table has a row for each feature of each training token, as
+    far as ``max_hash_bits`` allows. That bounds memory, of which a training task needs 80 bytes a
+    row. Beyond it more contexts share a row, and all are still learned and scored.
+
     Each of the ``steps`` learns from its share of the texts, in tasks of ``tokens_per_task`` or
     more, so that the weights that a task sends are small beside what it has read.
     """
 
     frequent_tokens: int = 1 << 19
-    hash_bits: int = 18
+    hash_bits: int | None = None
     steps: int = 4
     tokens_per_task: int = 5_000_000
+    max_hash_bits: int = 21
+
+    def table_rows(self, train_tokens: int) -> int:
+        """The number of rows of weights for a corpus of this size, a power of two."""
+        if self.hash_bits is not None:
+            return 1 << self.hash_bits
+        return 1 << min((len(FEATURES) * train_tokens).bit_length(), self.max_hash_bits)
 
 
 @dataclass(frozen=True)
@@ -94,18 +109,15 @@ def train_language_model(
     tree = ClassTree.by_frequency(np.append(smoothed, rare_total))
     vocabulary = context.broadcast((frequent["token"].to_numpy(), smoothed, *tree))
 
-    weights = np.zeros((1 << settings.hash_bits, BRANCHES), np.float32)
+    weights = np.zeros((settings.table_rows(total), BRANCHES), np.float32)
     evidence = np.full(len(weights), PRIOR_EVIDENCE)
     for step in range(settings.steps if total else 0):
         tasks = math.ceil(total / settings.steps / settings.tokens_per_task)
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(settings.steps)) == step)
         start = context.broadcast((weights, evidence))
         update = partial(_local_update, vocabulary, start)
-        shape = len(weights), BRANCHES + 1
-        merged = reduce_partitions(share.coalesce(tasks), update, shape, np.float32)
-        start.unpersist()
-        evidence = evidence + merged[:, -1]
-        weights = weights + (merged[:, :-1] / evidence[:, None]).astype(np.float32)
+        _merge_into(weights, evidence, share.coalesce(tasks).mapInArrow(update, _CHANGES))
+        start.destroy()
     weights = context.broadcast(weights)
     return LanguageModel(vocabulary, weights, rare_counts, rare_total, total, distinct)
 
@@ -194,8 +206,11 @@ class _Encoder:
 
 def _local_update(
     vocabulary: Broadcast, start: Broadcast, batches: Iterable[pa.RecordBatch]
-) -> np.ndarray:
-    """Per row, the change in its weights times its evidence, and the evidence gained."""
+) -> Iterator[pa.RecordBatch]:
+    """Per row, the change in its weights times its evidence, and the evidence gained.
+
+    Rows leave block by block, so that sending them takes no further copy of the table.
+    """
     encoder = _Encoder(vocabulary)
     first_weights, first_evidence = start.value
     # Unpickled arrays carry a copy of their dtype, which puts ``np.add.at`` on its slow path.
@@ -204,8 +219,41 @@ def _local_update(
         tokens, bounds = _tokens(chunk["text"])
         features = context_features(tokens, np.diff(bounds))
         learn(encoder.tree, weights, evidence, features, encoder.encode(tokens))
-    weighted_change = (weights - first_weights) * evidence[:, None]
-    return np.column_stack([weighted_change, evidence - first_evidence])
+    for first_row in range(0, len(weights), _BLOCK_ROWS):
+        rows = slice(first_row, first_row + _BLOCK_ROWS)
+        gained = evidence[rows] - first_evidence[rows]
+        if gained.any():
+            weighted_change = (weights[rows] - first_weights[rows]) * evidence[rows, None]
+            yield _block(first_row, np.column_stack([weighted_change, gained]))
+
+
+def _block(first_row: int, change: np.ndarray) -> pa.RecordBatch:
+    content = change.astype(np.float32).tobytes()
+    return pa.record_batch({"first_row": [first_row], "content": [content]})
+
+
+def _sum_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = {}
+    for batch in batches:
+        for first_row, content in zip(batch["first_row"].to_pylist(), batch["content"]):
+            change = np.frombuffer(content.as_py(), np.float32)
+            totals[first_row] = totals.get(first_row, 0) + change
+    return (_block(first_row, total) for first_row, total in totals.items())
+
+
+def _merge_into(weights: np.ndarray, evidence: np.ndarray, changes: DataFrame) -> None:
+    """Have executors sum the tasks' changes, and apply the sums in place, a part at a time."""
+    with small_batches(changes.sparkSession):
+        sums = changes.repartition("first_row").mapInArrow(_sum_blocks, _CHANGES).rdd
+        sums.persist(StorageLevel.DISK_ONLY).count()
+    parts = math.ceil(weights.nbytes / _FETCH_BYTES)
+    for first_row, content in sums.coalesce(parts).toLocalIterator():
+        rows = slice(first_row, first_row + _BLOCK_ROWS)
+        merged = np.frombuffer(content, np.float32).reshape(-1, BRANCHES + 1)
+        evidence[rows] += merged[:, -1]
+        weights[rows] += merged[:, :-1] / evidence[rows, None]
+    # Each task's changes are as large as the table, and would stay on disk through later steps.
+    sums.unpersist().cleanShuffleDependencies(blocking=True)
 
 
 def _score(

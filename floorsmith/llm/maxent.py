@@ -4,7 +4,6 @@ The softmax is factored by classes (Goodman, 2001): a token's probability is tha
 times that of the token within the class. Classes are nested, eight to a class, so that a token
 costs a few softmaxes of eight however large the vocabulary is. Features are hashed together with
 the class into one table of weights (Mikolov and others, 2011), a row of eight for each.
-Narrow classes are seen too rarely to learn much for, so only the bigram feature applies in them.
 """
 
 import math
@@ -20,8 +19,6 @@ FEATURES = ((1,), (1, 2), (2,), (3,))
 # A row moves as if it had already seen this many tokens and found them to be as expected.
 PRIOR_EVIDENCE = 100.0
 _STEP_SIZE = 2.0
-# All features apply in this many classes, the widest ones.
-_WIDE_CLASSES = 1 + BRANCHES + BRANCHES**2
 _TOKENS_AT_ONCE = 4096
 _ONES = np.ones(BRANCHES, np.float32)
 
@@ -108,7 +105,7 @@ def learn(
         for feature_rows in rows:
             np.add.at(evidence, feature_rows, 1.0)
             rates = np.reciprocal(evidence.take(feature_rows), dtype=np.float32)
-            steps = gradient[: len(feature_rows)] * rates[:, None]
+            steps = gradient * rates[:, None]
             for column, values in zip(_column_pairs(weights), _column_pairs(steps)):
                 np.add.at(column, feature_rows, values)
 
@@ -124,8 +121,7 @@ def _choices(
     """Every choice among eight on the way from the root to each token.
 
     Returns the token that a choice belongs to, the index of its outcome in the flattened odds,
-    each feature's weight rows, and the unnormalised odds of its eight outcomes. Choices in wide
-    classes come first, and a feature has rows for as many choices as it applies to.
+    each feature's weight rows, and the unnormalised odds of its eight outcomes.
     """
     owners, seats = [np.arange(len(tokens))], [tree.token_seats.take(tokens)]
     while len(seats[-1]):
@@ -133,17 +129,12 @@ def _choices(
         below_root = np.flatnonzero(above >= 0)
         owners.append(owners[-1].take(below_root))
         seats.append(above.take(below_root))
-    token, seat = np.concatenate(owners), np.concatenate(seats)
-    is_wide = seat >= (len(tree.class_seats) - _WIDE_CLASSES) * BRANCHES
-    wide = np.flatnonzero(is_wide)
-    order = np.concatenate([wide, np.flatnonzero(~is_wide)])
-    token, seat = token.take(order), seat.take(order).astype(np.int64)
+    token, seat = np.concatenate(owners), np.concatenate(seats).astype(np.int64)
     group = seat // BRANCHES
     logits, rows = tree.log_shares.take(group, axis=0), []
     for hashes in features:
-        applies = slice(len(wide) if rows else None)
         # Wide classes have neighbouring numbers, so a context's rows share cache lines.
-        rows.append((hashes.take(token[applies]) + group[applies]) & (len(weights) - 1))
-        logits[applies] += weights.take(rows[-1], axis=0)
+        rows.append((hashes.take(token) + group) & (len(weights) - 1))
+        logits += weights.take(rows[-1], axis=0)
     chosen = (np.arange(len(seat)) - group) * BRANCHES + seat
     return token, chosen, rows, np.exp(np.clip(logits, -80, 80, out=logits), out=logits)

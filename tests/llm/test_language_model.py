@@ -12,7 +12,14 @@ from floorsmith.llm.language_model import (
     score_documents,
     train_language_model,
 )
-from floorsmith.llm.maxent import BRANCHES, FEATURES, ClassTree, log_probabilities
+from floorsmith.llm.maxent import (
+    BRANCHES,
+    FEATURES,
+    PRIOR_EVIDENCE,
+    ClassTree,
+    learn,
+    log_probabilities,
+)
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 from tests.support import assert_same_rows, rows_of
 
@@ -55,6 +62,28 @@ def test_held_out_texts_gain_from_word_order(spark):
     assert out_of_order.score < in_order.base_score < 2 * in_order.score
 
 
+@pytest.mark.parametrize("telling", range(len(FEATURES)))
+def test_each_feature_alone_tells_apart_the_words_of_a_narrow_class(telling):
+    tree = ClassTree.by_frequency(np.ones(BRANCHES**4))
+    siblings = np.flatnonzero(tree.token_seats // BRANCHES == 0)
+    chance = np.random.default_rng(0)
+    tokens = np.resize(siblings, 64)
+    features = np.repeat(chance.integers(0, 2**32, (len(FEATURES), 1), np.uint32), 64, axis=1)
+    features[telling] = chance.integers(0, 2**32, BRANCHES**4, np.uint32)[tokens]
+    weights, evidence = np.zeros((1 << 16, BRANCHES), np.float32), np.full(1 << 16, PRIOR_EVIDENCE)
+    for _ in range(200):
+        learn(tree, weights, evidence, features, tokens)
+    assert np.exp(log_probabilities(tree, weights, features, tokens)).min() > 0.5
+
+
+def test_the_table_of_weights_grows_with_the_corpus(spark):
+    def rows(words):
+        texts = documents(spark, [(0, chained(0, words))])
+        return len(train_language_model(texts, LanguageModelSettings(steps=1)).weights.value)
+
+    assert rows(100) < len(FEATURES) * 100_000 <= rows(100_000)
+
+
 def test_without_gradient_steps_the_model_is_the_unigram_one(spark):
     rows = documents(spark, enumerate([prose(0, 2000), "unseen words"]))
     model = train_language_model(rows.where("doc_id = 0"), LanguageModelSettings(50, 10, steps=0))

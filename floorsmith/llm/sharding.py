@@ -20,14 +20,13 @@ from floorsmith.plans.materialize import checkpoint, spread
 class ShardSettings:
     """While documents move, a shard may exceed its capacity by the share ``slack``.
 
-    Passes end when the share of linked documents that move falls to ``tolerance``, or after
-    ``max_passes``. Either way all documents are placed and the shards are even.
+    Passes end when one in each direction grants no move, or after ``max_passes``. Either way all
+    documents are placed and the shards are even.
     """
 
     shards: int
     max_passes: int = 12
     slack: float = 0.1
-    tolerance: float = 0.01
     seed: int = 0
 
 
@@ -100,7 +99,6 @@ def _propagate(
         .join(edges.select("id").distinct(), "id")
         .withColumn("shard", hashed)
     )
-    negligible = settings.tolerance * (labels.agg(F.sum("load")).first()[0] or 0)
     wishes = store.compact(_wishes(labels, edges))
     quiet_passes = 0
     for number in range(settings.max_passes):
@@ -109,7 +107,7 @@ def _propagate(
         asking = wishes.select("id", "load", "shard", F.col(target).alias("target"))
         quotas = store.compact(_quotas(asking, capacity * (1 + settings.slack)))
         granted = quotas.agg(F.sum("quota")).first()[0] or 0
-        quiet_passes = quiet_passes + 1 if granted <= negligible else 0
+        quiet_passes = 0 if granted else quiet_passes + 1
         if quiet_passes == 2:
             break
         if quiet_passes == 0:

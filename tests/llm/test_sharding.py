@@ -50,6 +50,19 @@ def test_copies_stay_together_unless_they_exceed_a_shard(spark, request):
     assert rows_of(assign_shards(docs.repartition(7), links, ShardSettings(5))) == rows_of(placed)
 
 
+def test_small_groups_unite_outside_the_shard_that_a_large_one_fills(spark):
+    settings, docs = ShardSettings(20), spark.range(9000).toDF("doc_id")
+    hashed = F.pmod(F.xxhash64(F.lit(settings.seed), "doc_id"), F.lit(settings.shards))
+    start = dict(docs.select("doc_id", hashed).collect())
+    leaders = [number for number in range(3000, 6000) if start[number] == start[0]]
+    followers = [number for number in range(6000, 9000) if start[number] != start[0]]
+    pairs = list(zip(followers, leaders[:10]))
+    links = local_frame(spark, [(number, 0) for number in range(1, 3000)] + pairs, LINKS)
+    placed = assign_shards(docs, links, settings)
+    assert [len(rows) for rows in by_shard(placed).values()] == [450] * 20
+    assert cut_share(placed, pairs) <= 0.1
+
+
 def test_weights_are_even_and_odd_rows_and_links_do_no_harm(spark):
     rows = [(number, number % 9) for number in range(200)]
     rows += [(None, 4), (3, 3), (300, None), (1, -2)]

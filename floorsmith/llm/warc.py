@@ -23,6 +23,10 @@ RECORD_SCHEMA = "header string, block binary"
 _MAGIC = b"WARC/1."
 _BLANK_LINE = b"\r\n\r\n"
 _LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r\n", re.IGNORECASE)
+_VERSION = re.compile(rb"\d+\r\n")
+_SINGLE_FIELD = re.compile(
+    rb"\r\n(warc-(?:type|record-id|date|target-uri)|content-(?:type|length)):"
+)
 _GZIP_FORMAT = 31
 _BATCH_BYTES = 4 << 20
 
@@ -103,14 +107,22 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The records of plain or gzipped WARC files, streamed, with ``intact`` telling their state.
 
     Bytes that do not make a whole record, such as the end of a cut file, come back as a row that
-    is not ``intact`` and has no header. Plain files are read in splits; a record whose own content
-    holds ``WARC/1.`` and that straddles two splits comes back that way too.
+    is not ``intact`` and has no header. Headers and blocks may themselves hold ``WARC/1.``.
+
+    Only the records before it tell a record from one quoted in a block, so each file is parsed in
+    order by one task. Plain files are read in splits, which a shuffle brings together for that.
     """
     pieces = spark.read.text(path, lineSep=_MAGIC.decode()).select(
-        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_name").endswith(".gz").alias("gzipped"),
+        F.col("_metadata.file_block_start").alias("split"),
         F.col("value").cast("binary"),
     )
-    return pieces.mapInArrow(_parse, f"{RECORD_SCHEMA}, intact boolean")
+    if not all(name.endswith(".gz") for name in pieces.inputFiles()):
+        plain = pieces.where("not gzipped").withColumn("place", F.monotonically_increasing_id())
+        in_order = plain.repartition("file").sortWithinPartitions("file", "split", "place")
+        pieces = pieces.where("gzipped").union(in_order.drop("place"))
+    return pieces.select("file", "value").mapInArrow(_parse, f"{RECORD_SCHEMA}, intact boolean")
 
 
 def record_batches(records: Iterable[tuple[str | None, bytes]]) -> Iterator[pa.RecordBatch]:
@@ -139,8 +151,8 @@ def _gzip_member(record: bytes, level: int) -> bytes:
 
 def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = chain.from_iterable(zip(batch[0].to_pylist(), batch[1]) for batch in batches)
-    for _, split in groupby(rows, key=itemgetter(0)):
-        for batch in record_batches(_records(piece.as_py() for _, piece in split)):
+    for _, file in groupby(rows, key=itemgetter(0)):
+        for batch in record_batches(_records(piece.as_py() for _, piece in file)):
             yield batch.append_column("intact", batch["header"].is_valid())
 
 
@@ -152,6 +164,11 @@ def _records(pieces: Iterator[bytes]) -> Iterator[tuple[str | None, bytes]]:
         return ahead.popleft() if ahead else next(pieces, None)
 
     while (piece := next_piece()) is not None:
+        while _BLANK_LINE not in piece and (more := next_piece()) is not None:
+            if not _continues_header(piece, more):
+                ahead.appendleft(more)
+                break
+            piece += _MAGIC + more
         header_end = piece.find(_BLANK_LINE)
         stated = _LENGTH.search(piece, 0, header_end + 2)
         if not stated:
@@ -171,3 +188,15 @@ def _records(pieces: Iterator[bytes]) -> Iterator[tuple[str | None, bytes]]:
         else:
             ahead.extendleft(reversed(taken[1:]))
             yield None, _MAGIC + piece
+
+
+def _continues_header(start: bytes, more: bytes) -> bool:
+    """Whether the ``WARC/1.`` between them is in a field's value, and not after a cut header."""
+    line = start.rpartition(b"\r\n")[2]
+    if not _VERSION.match(start) or not (b":" in line or line.startswith((b" ", b"\t"))):
+        return False
+    if not _VERSION.match(more):
+        return True
+    # A value may end like a version line, but only a new record repeats these fields.
+    later = _SINGLE_FIELD.findall(more.partition(_BLANK_LINE)[0].lower())
+    return set(_SINGLE_FIELD.findall(start.lower())).isdisjoint(later)

@@ -8,16 +8,19 @@ came from. The work is row by row and needs no shuffle.
 import base64
 import hashlib
 import json
+import logging
 import uuid
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from floorsmith.llm.warc import RECORD_SCHEMA, field, read_warc, record_batches, write_warc
 from floorsmith.llm.web_pages import parse_fields, parse_response, read_page
 
+logger = logging.getLogger(__name__)
+
 # Fields that describe the response record itself. A derivative repeats all the others.
 _OWN_FIELDS = {
     "content-length",
@@ -59,8 +62,14 @@ def derive_records(records: DataFrame) -> DataFrame:
 
 
 def build_derivatives(spark: SparkSession, archive: str, output: str) -> DataFrame:
-    """Write the derivatives of a folder of WARC files into a new folder, and read them back."""
-    write_warc(derive_records(read_warc(spark, archive)), output)
+    """Write the derivatives of a folder of WARC files into a new folder, and read them back.
+
+    Rows of the archive that are not intact give no derivatives; a warning says how many there are.
+    """
+    seen, damaged = Observation(), F.count_if(~F.col("intact")).alias("damaged")
+    write_warc(derive_records(read_warc(spark, archive).observe(seen, damaged)), output)
+    if count := seen.get["damaged"]:
+        logger.warning("%d rows of %s are not intact and have no derivatives", count, archive)
     return read_warc(spark, output)
 
 

@@ -60,6 +60,35 @@ def test_damage_is_reported_and_costs_no_other_record(spark, tmp_path):
     assert found == rows_of([(False, too_long), (False, good[:-6])] + [(True, b"good")] * 4)
 
 
+@pytest.mark.parametrize("name, pack", [("a.warc", bytes), ("a.warc.gz", gzip.compress)])
+def test_headers_may_hold_the_version_string(spark, tmp_path, name, pack):
+    urls = [f"http://a.test/{end}" for end in ("WARC/1.1/", "WARC/1.1", "WARC/1.WARC/1.0")]
+    records = [record(b"page", "WARC-Type: response", f"WARC-Target-URI: {url}") for url in urls]
+    cut = b"WARC/1.0\r\nWARC-Type: resp"
+    (tmp_path / name).write_bytes(pack(cut + b"".join(as_bytes(*each) for each in records)))
+    expected = [(None, cut, False), *((*each, True) for each in records)]
+    assert rows_of(read_warc(spark, str(tmp_path))) == rows_of(expected)
+
+
+def test_records_that_quote_others_are_whole_across_splits(spark, tmp_path):
+    quoted = b"see WARC/1.1 " + as_bytes(*record(b"inner"))
+    records = [record(quoted * count, "WARC-Type: resource") for count in range(20)]
+    content = b"".join(as_bytes(*each) for each in records)
+    (tmp_path / "a.warc").write_bytes(content)
+    (tmp_path / "b.warc").write_bytes(content)
+    (tmp_path / "c.warc.gz").write_bytes(gzip.compress(content))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "400")
+    assert rows_of(read_warc(session, str(tmp_path))) == rows_of((*r, True) for r in records * 3)
+
+
+def test_building_derivatives_counts_damaged_rows(spark, tmp_path, caplog):
+    good = as_bytes(*record(b"HTTP/1.1 200 OK\r\n\r\n<p>page", "WARC-Type: response"))
+    (tmp_path / "a.warc").write_bytes(good[:25] + good + good[:-6])
+    assert build_derivatives(spark, str(tmp_path / "a.warc"), str(tmp_path / "out")).count() > 0
+    assert f"2 rows of {tmp_path / 'a.warc'} are not intact" in caplog.text
+
+
 def test_derivatives_point_to_their_response_and_keep_its_fields(spark, tmp_path):
     pages = [(1, "http://a.test/", MARKUP), (2, None, None), (None, "http://b.test/\r\nX: y", "")]
     pages += [(4, "http://c.test/", "<p>long" * 200_000)]

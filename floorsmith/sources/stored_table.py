@@ -18,9 +18,8 @@ from floorsmith.sources.storage import Storage
 from floorsmith.sources.tables import read_parquet
 from floorsmith.sources.versions import Manifest, Version, Versions
 
-# Appended folders start in tier 0. Once a partition has more than this many in one tier, they are
-# rewritten as one folder of the next. A row is thus rewritten a logarithmic number of times.
-MAX_FOLDERS_PER_TIER = 8
+# Once a partition has more folders than this, the next append first rewrites them as one.
+MAX_FOLDERS = 8
 
 Parts = Mapping[str, list[str]]
 BatchId = int | str
@@ -112,13 +111,9 @@ class StoredTable:
         return self.append(unseen_rows(incoming, self.read_near(incoming, keys), keys), batch_id)
 
     def _compact(self) -> None:
-        for tier in range(max(self._tiers().values(), default=0) + 1):
-            tiers, crowded = self._tiers(), []
-            for folders in self._parts().values():
-                peers = [folder for folder in folders if tiers.get(folder, 0) == tier]
-                crowded += peers if len(peers) > MAX_FOLDERS_PER_TIER else []
-            if crowded:
-                self._commit(self._fold(self._read(crowded)), set(crowded), tier=tier + 1)
+        crowded = [name for name, folders in self._parts().items() if len(folders) > MAX_FOLDERS]
+        if crowded:
+            self._commit(self.read(crowded), self._folders(crowded))
 
     def _written_by(self, batch_id: BatchId) -> Version | None:
         latest = self._versions.latest()
@@ -128,10 +123,6 @@ class StoredTable:
         version = self._versions.latest()
         return version.manifest["parts"] if version else {}
 
-    def _tiers(self) -> Mapping[str, int]:
-        version = self._versions.latest()
-        return version.manifest.get("tiers", {}) if version else {}
-
     def _folders(self, partitions: Iterable[str]) -> set[str]:
         parts = self._parts()
         return {folder for name in partitions for folder in parts.get(name, [])}
@@ -144,7 +135,6 @@ class StoredTable:
         rows: DataFrame,
         dropped: Collection[str] = (),
         batch_id: BatchId | None = None,
-        tier: int = 0,
     ) -> Version:
         """Drop these folders from the table and add the rows."""
 
@@ -163,11 +153,9 @@ class StoredTable:
             for name, folder in [*stored, *written.items()]:
                 if folder not in dropped:
                     parts.setdefault(name, []).append(folder)
-            tiers = {**self._tiers(), **dict.fromkeys(written.values(), tier)}
             return {
                 "schema": self._schema,
                 "parts": parts,
-                "tiers": {each: n for each, n in tiers.items() if n and each not in dropped},
                 "written": list(written.values()),
                 "batch_id": batch_id,
             }

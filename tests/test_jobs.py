@@ -277,7 +277,7 @@ def test_restatements_may_arrive_twice_and_in_any_order(spark, awkward_dir, tmp_
 
 
 def test_appends_are_compacted_and_can_be_replayed(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_FOLDERS_PER_TIER", 1)
+    monkeypatch.setattr(stored_table, "MAX_FOLDERS", 1)
     table = stored_table.StoredTable(spark, str(tmp_path), "id bigint")
     for batch_id in (0, 1, 1, 2, 3, 4, 4):
         appended = table.append_unseen(spark.range(batch_id + 1), ["id"], batch_id)
@@ -286,6 +286,18 @@ def test_appends_are_compacted_and_can_be_replayed(spark, tmp_path, monkeypatch)
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_compaction_folds_all_earlier_batches_into_one_folder(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    schema = "id bigint, n bigint"
+    table = stored_table.StoredTable(spark, str(tmp_path), schema, fold=add_up)
+    for batch_id in range(18):
+        table.append(local_frame(spark, [(0, 1)], schema), batch_id)
+    assert rows_of(table.read()) == [(0, 18)]
+    assert rows_of(spark.read.parquet(*table.read().inputFiles())) == rows_of([(0, 1), (0, 17)])
+
+
 def test_exports_are_loaded_once(spark, awkward_dir, tmp_path):
     store, files = ExportStore(spark, str(tmp_path)), inputs.export_files(spark, awkward_dir)
     store.load_contents(files.where("file_name < 'n'"))

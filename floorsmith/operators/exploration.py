@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorsmith.functions.draws import uniform
 from floorsmith.operators.cleaning import clean_requests, well_formed_rows
+from floorsmith.operators.hot_keys import split_hot
 from floorsmith.plans.joins import broadcast_if_small, join_lookup
+from floorsmith.plans.keys import hash_led
 from floorsmith.plans.ordering import with_rank
 from floorsmith.schema import REQUEST_COLUMNS, REQUESTS, SLOT
 
@@ -78,3 +80,27 @@ def with_recorded_probability(rows: DataFrame, record: DataFrame) -> DataFrame:
     """Add ``recorded_probability`` to typed feedback; null where the record has no such entry."""
     entries = greatest_probabilities(record).withColumnRenamed("probability", RECORDED)
     return join_lookup(rows, entries, RECORD_KEY, row_bytes=256)
+
+
+def distinct_with_recorded_probability(
+    rows: DataFrame, record: DataFrame, hot_slots: DataFrame
+) -> list[DataFrame]:
+    """:func:`with_recorded_probability` of the distinct rows of ordinary slots, and of hot ones.
+
+    The record grows with the log, so a join would shuffle the log again. Instead the entries of
+    ordinary slots travel with their rows, which end up partitioned by slot.
+    """
+    entries = usable_entries(record)
+    logged, recorded = split_hot(rows, hot_slots), split_hot(entries, hot_slots)
+    greatest = F.max("probability").over(Window.partitionBy(*hash_led(*RECORD_KEY)))
+    ordinary = (
+        logged.ordinary.unionByName(recorded.ordinary, allowMissingColumns=True)
+        .repartition(*SLOT)
+        .withColumn(RECORDED, greatest)
+        .where(F.isnull("probability"))
+        .drop("probability")
+        .distinct()
+    )
+    if logged.crowded is None:
+        return [ordinary]
+    return [ordinary, with_recorded_probability(logged.crowded.distinct(), recorded.crowded)]

@@ -15,18 +15,17 @@ from pyspark.sql import functions as F
 
 from floorsmith.functions.aggregates import summed
 from floorsmith.functions.rewards import cost_units, reward_totals
-from floorsmith.operators.cleaning import typed_feedback, well_formed_rows
-from floorsmith.operators.exploration import RECORDED, with_recorded_probability
+from floorsmith.operators.cleaning import typed_feedback
+from floorsmith.operators.exploration import RECORDED, distinct_with_recorded_probability
 from floorsmith.operators.features import with_holiday_flag
-from floorsmith.plans.joins import broadcast_if_small, salted_join
+from floorsmith.operators.hot_keys import HOT_KEY_ROWS, distinct_by_key, hot_among, key_sizes
+from floorsmith.plans.joins import salted_join
 from floorsmith.plans.keys import hash_led
-from floorsmith.plans.materialize import pin
 from floorsmith.schema import CONTEXT, SLOT
 from floorsmith.settings import DEFAULT_RULES, FeatureRules
 
 # A slot with about this many rows or more is never sent to a single task.
-HOT_SLOT_ROWS = 100_000
-_SAMPLED_PER_HOT_SLOT = 50
+HOT_SLOT_ROWS = HOT_KEY_ROWS
 
 CELL_TOTALS = (
     "adunit string, day int, hour int, is_holiday int, upr double, examples bigint, "
@@ -52,27 +51,17 @@ def logged_floor_cells(
 
     Rows that the exploration ``record`` has a probability for are weighed by that.
     """
-    rows, hot = typed_feedback(*logs, rules=rules), _hot_slots(*logs)
-    if record is not None:
-        rows = with_recorded_probability(rows, record)
-    cells = [floor_cells(part, rules) for part in _distinct_by_slot(rows, hot)]
-    return reduce(DataFrame.unionByName, cells)
+    rows = typed_feedback(*logs, rules=rules)
+    if record is None:
+        parts = distinct_by_key(rows, hot_slots(*logs))
+    else:
+        parts = distinct_with_recorded_probability(rows, record, hot_slots(*logs, record))
+    return reduce(DataFrame.unionByName, [floor_cells(part, rules) for part in parts])
 
 
-def _hot_slots(*logs: DataFrame) -> DataFrame:
-    """The slots that look hot in a sample, which only chooses between two ways to one result."""
-    share = min(_SAMPLED_PER_HOT_SLOT / HOT_SLOT_ROWS, 1.0)
-    samples = [well_formed_rows(log.select(SLOT).sample(share, seed=0), SLOT) for log in logs]
-    counts = reduce(DataFrame.unionByName, samples).groupBy(*SLOT).count()
-    return pin(counts.where(F.col("count") >= share * HOT_SLOT_ROWS).drop("count"))
-
-
-def _distinct_by_slot(rows: DataFrame, hot: DataFrame) -> list[DataFrame]:
-    """The distinct rows of ordinary slots, partitioned by slot, and those of hot slots, if any."""
-    if hot.isEmpty():
-        return [rows.repartition(*SLOT).distinct()]
-    ordinary, crowded = (rows.join(broadcast_if_small(hot), SLOT, how) for how in ("anti", "semi"))
-    return [ordinary.repartition(*SLOT).distinct(), crowded.distinct()]
+def hot_slots(*logs: DataFrame) -> DataFrame:
+    """The slots that look hot in a sample. Of raw logs, only that sample has to be parsed."""
+    return hot_among(key_sizes(logs, SLOT, HOT_SLOT_ROWS))
 
 
 def cell_totals(
@@ -143,7 +132,7 @@ def with_propensity(rows: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> Dat
 
 def distinct_with_propensity(rows: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
     """:func:`with_propensity` of the distinct ones among typed rows."""
-    ordinary, *crowded = _distinct_by_slot(rows, _hot_slots(rows))
+    ordinary, *crowded = distinct_by_key(rows, hot_slots(rows))
     by_floor = Window.partitionBy(*hash_led(*CONTEXT)).orderBy("upr")
     frames = {
         "action_rows": by_floor.rangeBetween(Window.currentRow, Window.currentRow),

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from floorsmith.operators import propensity
+from floorsmith.operators import hot_keys, propensity
 from floorsmith.plans import joins, materialize, median
 from floorsmith.session import create_session
 from tests.awkward_tables import awkward_rows, write_tables
@@ -51,4 +51,5 @@ def nothing_is_small(monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
     monkeypatch.setattr(joins, "MAX_SALTED_KEYS", 5)
     monkeypatch.setattr(propensity, "HOT_SLOT_ROWS", 10)
+    monkeypatch.setattr(hot_keys, "HOT_KEY_ROWS", 10)
     monkeypatch.setattr(median, "MAX_VALUES_PER_GROUP", 3)

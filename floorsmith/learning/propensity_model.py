@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorsmith.operators.cleaning import rows_after
-from floorsmith.operators.features import with_holiday_flag
-from floorsmith.operators.propensity import cell_totals
+from floorsmith.operators.propensity import distinct_cell_totals, hot_slots
 from floorsmith.plans.joins import join_lookup
+from floorsmith.plans.keys import hash_led
 from floorsmith.plans.materialize import checkpoint, pin
 from floorsmith.plans.ordering import with_rank
 from floorsmith.schema import CONTEXT
@@ -71,7 +71,8 @@ def smoothed_probabilities(
 
     placed = join_lookup(cells, floors, ["upr"])
     joined, evidence = contexts if all_rows else contexts.limit(0), {}
-    for number, level in enumerate(levels):
+    # Coarse levels have the longest lists. Joined last, those are not shuffled with each context.
+    for number, level in reversed(list(enumerate(levels))):
         rows, counts = f"_rows{number}", f"_counts{number}"
         known = _floor_counts(placed, level.keys).toDF(*level.keys, rows, counts)
         joined = joined.join(known, level.keys, "left")
@@ -80,7 +81,7 @@ def smoothed_probabilities(
     # A block's row keeps only its own part of the counts before it waits for Python.
     each_block = each_block.withColumns(evidence).select(*contexts.columns, "block", *evidence)
     estimated = join_lookup(each_block, blocks, ["block"], 8 * FLOORS_PER_BLOCK).select(
-        *contexts.columns, "block", estimate("shares", *evidence).alias("probabilities")
+        *contexts.columns, "block", estimate("shares", *reversed(evidence)).alias("probabilities")
     )
     if last_block == 0:
         return estimated.drop("block")
@@ -103,11 +104,23 @@ def _floor_counts(placed: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def predict_later_contexts(
-    earlier: DataFrame, later: DataFrame, rules: FeatureRules = DEFAULT_RULES
+    earlier: DataFrame,
+    later: DataFrame,
+    rules: FeatureRules = DEFAULT_RULES,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
-    """Train on the earlier clean rows, and predict for the contexts of rows dated after them."""
-    cells = checkpoint(cell_totals(earlier, rules).select(*CONTEXT, "upr", "examples", "last_date"))
-    test_rows = with_holiday_flag(rows_after(later, cells), rules)
-    return smoothed_probabilities(
-        cells, test_rows.groupBy(*CONTEXT).agg(F.count("*").alias("test_rows"))
+    """Train on the earlier typed rows, and predict for the contexts of rows dated after them.
+
+    Repeated rows count once. ``hot`` may give the logs' hot slots, which spares a pass over them.
+    """
+    hot = hot_slots(earlier, later) if hot is None else hot
+    totals = distinct_cell_totals(earlier, hot, rules)
+    # An ad unit has at most a cell per context and floor, however many rows it logged. With its
+    # cells side by side, the coarser levels are summed before their shuffles.
+    cells = checkpoint(
+        totals.select(*CONTEXT, "upr", "examples", "last_date")
+        .repartition("adunit")
+        .sortWithinPartitions(*hash_led("adunit"), "hour", "day")
     )
+    contexts = distinct_cell_totals(rows_after(later, cells), hot, rules).groupBy(*CONTEXT)
+    return smoothed_probabilities(cells, contexts.agg(F.sum("examples").alias("test_rows")))

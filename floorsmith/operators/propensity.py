@@ -84,6 +84,14 @@ def cell_totals(
     )
 
 
+def distinct_cell_totals(
+    rows: DataFrame, hot: DataFrame, rules: FeatureRules = DEFAULT_RULES
+) -> DataFrame:
+    """:func:`cell_totals` of the distinct ones among typed rows with these :func:`hot_slots`."""
+    totals = [cell_totals(part, rules) for part in distinct_by_key(rows, hot)]
+    return reduce(DataFrame.unionByName, totals)
+
+
 def add_cell_totals(totals: DataFrame) -> DataFrame:
     """Add up the totals that belong to the same cell."""
     sums = summed("examples", "reward_sum", "cost_units", "cost_squares")

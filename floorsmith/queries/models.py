@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floorsmith.learning import clusters, demand, effects, reward_model
 from floorsmith.learning.propensity_model import predict_later_contexts
+from floorsmith.operators.cleaning import typed_feedback
+from floorsmith.operators.propensity import hot_slots
 from floorsmith.plans.materialize import scratch_folder
 from floorsmith.queries import inputs
 
@@ -33,5 +35,6 @@ def adunit_reward_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed logging probabilities for the contexts of later feedback."""
-    earlier, new = inputs.earlier_rows(spark, data_dir), inputs.new_rows(spark, data_dir)
-    return predict_later_contexts(earlier, new)
+    logs = inputs.earlier_feedback(spark, data_dir), inputs.new_feedback(spark, data_dir)
+    earlier, new = map(typed_feedback, logs)
+    return predict_later_contexts(earlier, new, hot=hot_slots(*logs))

@@ -6,7 +6,7 @@ import pytest
 
 from floorsmith.operators import propensity
 from floorsmith.plans import materialize
-from floorsmith.queries import inputs
+from floorsmith.queries import inputs, models
 from tests.support import assert_same_rows, rows_of
 
 
@@ -51,3 +51,10 @@ def test_a_large_record_shares_the_shuffle_of_the_log(session, awkward_dir, shuf
     expected = rows_of(cells)
     monkeypatch.setattr(propensity, "HOT_SLOT_ROWS", 5)
     assert_same_rows(propensity.logged_floor_cells(log, record=record), expected)
+
+
+def test_an_ad_units_counts_are_not_shuffled_with_each_context(session, awkward_dir, shuffles):
+    carried = shuffles(models.propensity_model(session, awkward_dir))
+    with_contexts = [columns for columns in carried if "test_rows" in columns]
+    assert any("_counts2" in columns for columns in with_contexts)
+    assert not any("_counts0" in columns for columns in with_contexts)

@@ -138,9 +138,14 @@ def with_propensity(rows: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> Dat
     )
 
 
-def distinct_with_propensity(rows: DataFrame, rules: FeatureRules = DEFAULT_RULES) -> DataFrame:
-    """:func:`with_propensity` of the distinct ones among typed rows."""
-    ordinary, *crowded = distinct_by_key(rows, hot_slots(rows))
+def distinct_with_propensity(
+    rows: DataFrame, rules: FeatureRules = DEFAULT_RULES, hot: DataFrame | None = None
+) -> DataFrame:
+    """:func:`with_propensity` of the distinct ones among typed rows.
+
+    ``hot`` may give their :func:`hot_slots`, which spares a pass over them.
+    """
+    ordinary, *crowded = distinct_by_key(rows, hot_slots(rows) if hot is None else hot)
     by_floor = Window.partitionBy(*hash_led(*CONTEXT)).orderBy("upr")
     frames = {
         "action_rows": by_floor.rangeBetween(Window.currentRow, Window.currentRow),

@@ -8,7 +8,7 @@ from floorsmith.operators import cleaning, encoding, schedules
 from floorsmith.operators.features import stacked_calendar
 from floorsmith.operators.preparation import requested_features
 from floorsmith.operators.pricing import price, scheduled_slots
-from floorsmith.operators.propensity import with_propensity
+from floorsmith.operators.propensity import distinct_with_propensity, hot_slots
 from floorsmith.queries import inputs
 from floorsmith.schema import FEEDBACK_COLUMNS, SLOT
 from floorsmith.sources.bundles import load_policy
@@ -63,7 +63,8 @@ def union_calendars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def action_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean row of the earlier log with its logging probability and the counts behind it."""
-    return with_propensity(inputs.earlier_rows(spark, data_dir))
+    log = inputs.earlier_feedback(spark, data_dir)
+    return distinct_with_propensity(cleaning.typed_feedback(log), hot=hot_slots(log))
 
 
 def fit_feature_vocab(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ import pytest
 
 from floorsmith.operators import propensity
 from floorsmith.plans import materialize
-from floorsmith.queries import inputs, models
-from tests.support import assert_same_rows, rows_of
+from floorsmith.queries import inputs, models, sql, stages
+from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -58,3 +58,12 @@ def test_an_ad_units_counts_are_not_shuffled_with_each_context(session, awkward_
     with_contexts = [columns for columns in carried if "test_rows" in columns]
     assert any("_counts2" in columns for columns in with_contexts)
     assert not any("_counts0" in columns for columns in with_contexts)
+
+
+def test_logging_probabilities_take_one_shuffle(session, awkward_dir, shuffles, monkeypatch):
+    assert len(shuffles(stages.action_propensity(session, awkward_dir))) == 1
+
+    monkeypatch.setattr(propensity, "HOT_SLOT_ROWS", 5)
+    with_hot_slots = stages.action_propensity(session, awkward_dir)
+    assert len(shuffles(with_hot_slots)) > 1
+    assert_matches_sql(with_hot_slots, awkward_dir, sql.statement("action_propensity"))

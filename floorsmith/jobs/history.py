@@ -5,16 +5,23 @@ the periods it touches. Deliveries may be applied twice, in pieces or in any ord
 :func:`floorsmith.sources.stored_table.expired_folders` lists the copies that were replaced.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floorsmith.functions.calendar import period_start
 from floorsmith.operators.cleaning import all_present, well_formed_rows
-from floorsmith.plans.joins import salted_join
+from floorsmith.operators.hot_keys import hot_among, key_sizes, split_hot
+from floorsmith.plans.joins import broadcast_if_small, salted_join
+from floorsmith.plans.keys import hash_led
+from floorsmith.plans.materialize import pin
 from floorsmith.schema import FEEDBACK, FEEDBACK_COLUMNS
 from floorsmith.sources.stored_table import StoredTable
 
 RESTATEMENT_KEY = ["date", "adunit", "hour", "upr"]
+ROWS_PER_FILE = 250_000
+_FILE = ["_period", "_file"]
 
 
 class TrainingHistory:
@@ -50,7 +57,8 @@ class RestatedFeedback:
 
     def __init__(self, spark: SparkSession, folder: str, period: str = "day"):
         schema = f"{FEEDBACK}, delivered_at timestamp_ntz"
-        self._table = StoredTable(spark, folder, schema, period_start(F.col("date"), period))
+        self._period = period_start(F.col("date"), period)
+        self._table = StoredTable(spark, folder, schema, self._period, is_gathered=True)
 
     def read(self) -> DataFrame:
         """The stored rows."""
@@ -63,14 +71,56 @@ class RestatedFeedback:
         stamped = feedback.withColumn("delivered_at", delivered_at.cast("timestamp_ntz"))
         rows = well_formed_rows(stamped, FEEDBACK_COLUMNS, keep=["delivered_at"])
         if is_delivery or self._table.exists():
-            self._table.merge(rows, _keep_latest_deliveries)
+            folds = _keep_latest_in_files, _keep_latest_deliveries
         else:
-            self._table.replace(rows.distinct())
+            folds = _drop_repeats, _drop_repeats
+        self._table.merge(rows, _folding_by_file(feedback, self._period, *folds))
+
+
+def _folding_by_file(
+    feedback: DataFrame,
+    period: Column,
+    fold_files: Callable[[DataFrame], DataFrame],
+    fold_hot_keys: Callable[[DataFrame], DataFrame],
+) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Combine stored rows with those of the feedback in the one shuffle that deals them to files.
+
+    A period gets a file per :data:`ROWS_PER_FILE` rows, and all rows of a key meet in one of them.
+    Hot keys would overload its task, so they are folded apart and get files of their own.
+    """
+
+    def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        sizes = pin(key_sizes([stored, feedback], RESTATEMENT_KEY))
+        needed = F.ceil(F.sum("size") / ROWS_PER_FILE).alias("_files")
+        files = sizes.groupBy(period.alias("_period")).agg(needed)
+        file = F.pmod(F.xxhash64(*RESTATEMENT_KEY), F.coalesce("_files", F.lit(1)))
+        ordinary, crowded = split_hot(stored.unionByName(incoming), hot_among(sizes))
+        folded = fold_files(
+            ordinary.withColumn("_period", period)
+            .join(broadcast_if_small(files), "_period", "left")
+            .select(*stored.columns, "_period", file.alias("_file"))
+            .repartition(*_FILE)
+        ).select(*stored.columns)
+        if crowded is None:
+            return folded
+        apart = fold_hot_keys(crowded).select(*stored.columns)
+        return folded.unionByName(apart.hint("rebalance", "date"))
+
+    return combine
+
+
+def _drop_repeats(rows: DataFrame) -> DataFrame:
+    return rows.distinct()
+
+
+def _keep_latest_in_files(rows: DataFrame) -> DataFrame:
+    latest = F.max("delivered_at").over(Window.partitionBy(*hash_led(*_FILE, *RESTATEMENT_KEY)))
+    return rows.withColumn("latest", latest).where("delivered_at <=> latest").distinct()
 
 
-def _keep_latest_deliveries(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def _keep_latest_deliveries(rows: DataFrame) -> DataFrame:
     # Spark infers this filter for one side of the join; stated for both, they share a shuffle.
-    rows = stored.unionByName(incoming).where(all_present(RESTATEMENT_KEY)).distinct()
+    rows = rows.where(all_present(RESTATEMENT_KEY)).distinct()
     contested = (
         rows.groupBy(*RESTATEMENT_KEY)
         .agg(F.max("delivered_at").alias("latest"), F.count("*").alias("size"))

@@ -31,6 +31,9 @@ class StoredTable:
     With ``fold``, the stored rows are partial results, such as one batch's sums, and ``fold``
     combines those of each key. It is applied on reading and on compaction, so that keeping such a
     table current takes nothing but appends.
+
+    ``is_gathered`` says that rows arrive with each partition in few tasks, so that writing them
+    needs no shuffle of its own.
     """
 
     def __init__(
@@ -40,12 +43,13 @@ class StoredTable:
         schema: str,
         partition: Column | None = None,
         fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        is_gathered: bool = False,
     ):
         self._spark = spark
         self._versions = Versions(spark, folder)
         self._schema = schema
         self._columns = StructType.fromDDL(schema).names
-        self._is_partitioned = partition is not None
+        self._must_gather = partition is not None and not is_gathered
         self._partition = F.lit("all") if partition is None else partition.cast("string")
         self._fold = fold
 
@@ -140,7 +144,7 @@ class StoredTable:
 
         def write(path: str) -> Manifest:
             labelled = rows.select(*self._columns, self._partition.alias("part"))
-            if self._is_partitioned:
+            if self._must_gather:
                 # Gathers a small partition into one file, and still splits a large one.
                 labelled = labelled.hint("rebalance", "part")
             labelled.write.partitionBy("part").parquet(f"{path}/rows")

@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from floorsmith.operators import propensity
+from floorsmith.jobs import history
+from floorsmith.operators import hot_keys, propensity
 from floorsmith.plans import materialize
-from floorsmith.queries import inputs, models, sql, stages
+from floorsmith.queries import feedback, inputs, models, sql, stages
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 
@@ -41,6 +43,19 @@ def checkpointed(session, monkeypatch):
     return frames
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The frames that get written during a test."""
+    frames, create = [], DataFrameWriter.__init__
+
+    def note_and_create(writer, frame):
+        frames.append(frame)
+        create(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_and_create)
+    return frames
+
+
 def test_a_large_record_shares_the_shuffle_of_the_log(session, awkward_dir, shuffles, monkeypatch):
     monkeypatch.setattr(materialize, "SMALL_TABLE_ROWS", 1)
     log = inputs.earlier_feedback(session, awkward_dir)
@@ -67,3 +82,17 @@ def test_logging_probabilities_take_one_shuffle(session, awkward_dir, shuffles,
     with_hot_slots = stages.action_propensity(session, awkward_dir)
     assert len(shuffles(with_hot_slots)) > 1
     assert_matches_sql(with_hot_slots, awkward_dir, sql.statement("action_propensity"))
+
+
+def test_an_upsert_shuffles_its_rows_once(session, awkward_dir, shuffles, written):
+    feedback.upsert_restated_feedback(session, awkward_dir)
+    assert [len(shuffles(frame)) for frame in written] == [1, 1]
+
+
+def test_an_upsert_splits_large_periods_and_hot_keys(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(hot_keys, "HOT_KEY_ROWS", 3)
+    monkeypatch.setattr(history, "ROWS_PER_FILE", 20)
+    table = history.RestatedFeedback(spark, str(tmp_path), period="month")
+    table.upsert(inputs.earlier_feedback(spark, awkward_dir))
+    table.upsert(inputs.new_feedback(spark, awkward_dir))
+    assert_matches_sql(table.read(), awkward_dir, sql.statement("upsert_restated_feedback"))

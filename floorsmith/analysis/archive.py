@@ -1,5 +1,7 @@
 """The archive of published schedules: how they changed, and whether they were followed."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,11 +9,13 @@ from floorsmith.functions.aggregates import summed
 from floorsmith.functions.calendar import flag, hour_start
 from floorsmith.functions.parsing import finite
 from floorsmith.functions.rewards import reward_totals
-from floorsmith.operators.cleaning import clean_feedback, report_dates
+from floorsmith.operators.cleaning import report_dates, typed_feedback
+from floorsmith.operators.hot_keys import distinct_by_key, hot_among, key_sizes, split_hot
 from floorsmith.plans.joins import join_lookup
 from floorsmith.plans.ordering import with_previous
 
 _PUBLICATION = ["published_at", "schedule_id"]
+_OFFER_KEY = ["adunit", "date"]
 _LONG_RANGE_DAYS = 31
 
 
@@ -65,9 +69,8 @@ def schedule_compliance(archive: DataFrame, *feedback: DataFrame) -> DataFrame:
     has_schedule = F.isnotnull("schedule_id")
     # Rows without a schedule have nothing to compare, and collapse into one per ad unit.
     to_compare = [F.when(has_schedule, F.col(name)).alias(name) for name in logged]
-    rows, offers = clean_feedback(*feedback), _daily_offers(archive, report_dates(*feedback))
     by_schedule = (
-        join_lookup(rows, offers, ["adunit", "date"], row_bytes=256, salt_by=rows.columns)
+        _clean_rows_with_offers(archive, *feedback)
         .withColumn("schedule_id", in_force["schedule_id"])
         .groupBy("adunit", "schedule_id", *to_compare)
         .agg(*reward_totals())
@@ -88,6 +91,19 @@ def schedule_compliance(archive: DataFrame, *feedback: DataFrame) -> DataFrame:
     )
 
 
+def _clean_rows_with_offers(archive: DataFrame, *feedback: DataFrame) -> DataFrame:
+    """One shuffle by ad unit and date both drops repeats and joins; only hot keys are salted."""
+    rows, hot = typed_feedback(*feedback), hot_among(key_sizes(feedback, _OFFER_KEY))
+    offers = split_hot(_daily_offers(archive, report_dates(*feedback)), hot)
+    ordinary, *crowded = distinct_by_key(rows, hot)
+    joined = ordinary.join(_never_broadcast(offers.ordinary), _OFFER_KEY, "left")
+    salted = [
+        join_lookup(part, offers.crowded, _OFFER_KEY, row_bytes=256, salt_by=part.columns)
+        for part in crowded
+    ]
+    return reduce(DataFrame.unionByName, salted, joined)
+
+
 def _daily_offers(archive: DataFrame, dates: DataFrame) -> DataFrame:
     """Per ad unit and date: the last publication to take effect in each hour, so at most 24.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from floorsmith.jobs import history
 from floorsmith.operators import hot_keys, propensity
 from floorsmith.plans import materialize
-from floorsmith.queries import feedback, inputs, models, sql, stages
+from floorsmith.queries import feedback, inputs, models, scheduling, sql, stages
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 
@@ -96,3 +96,11 @@ def test_an_upsert_splits_large_periods_and_hot_keys(spark, awkward_dir, tmp_pat
     table.upsert(inputs.earlier_feedback(spark, awkward_dir))
     table.upsert(inputs.new_feedback(spark, awkward_dir))
     assert_matches_sql(table.read(), awkward_dir, sql.statement("upsert_restated_feedback"))
+
+
+def test_compliance_shuffles_the_log_once_for_a_large_archive(
+    session, awkward_dir, shuffles, monkeypatch
+):
+    monkeypatch.setattr(materialize, "SMALL_TABLE_ROWS", 1)
+    carried = shuffles(scheduling.schedule_compliance(session, awkward_dir))
+    assert sum("fill_rate" in columns for columns in carried) == 1

@@ -28,8 +28,9 @@ class TrainingHistory:
     """Every clean row ever reported, once, with the ``origin`` ``earlier``, ``new`` or ``both``."""
 
     def __init__(self, spark: SparkSession, folder: str, period: str = "day"):
-        partition = period_start(F.col("date"), period)
-        self._table = StoredTable(spark, folder, f"{FEEDBACK}, origin string", partition)
+        schema = f"{FEEDBACK}, origin string"
+        self._period = period_start(F.col("date"), period)
+        self._table = StoredTable(spark, folder, schema, self._period, is_gathered=True)
 
     def read(self) -> DataFrame:
         """The stored rows."""
@@ -40,16 +41,17 @@ class TrainingHistory:
         if origin not in ("earlier", "new"):
             raise ValueError(f"origin must be earlier or new, not {origin!r}")
         rows = well_formed_rows(feedback, FEEDBACK_COLUMNS).withColumn("origin", F.lit(origin))
-        self._table.merge(rows, _combine_origins)
+        combine = _folding_by_file(feedback, self._period, _combine_origins, _combine_origins)
+        self._table.merge(rows, combine)
 
 
-def _combine_origins(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def _combine_origins(rows: DataFrame) -> DataFrame:
     origin = (
         F.when(F.bool_and(F.col("origin") == "earlier"), "earlier")
         .when(F.bool_and(F.col("origin") == "new"), "new")
         .otherwise("both")
     )
-    return stored.unionByName(incoming).groupBy(*FEEDBACK_COLUMNS).agg(origin.alias("origin"))
+    return rows.groupBy(*rows.drop("origin").columns).agg(origin.alias("origin"))
 
 
 class RestatedFeedback:

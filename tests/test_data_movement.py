@@ -104,3 +104,17 @@ def test_compliance_shuffles_the_log_once_for_a_large_archive(
     monkeypatch.setattr(materialize, "SMALL_TABLE_ROWS", 1)
     carried = shuffles(scheduling.schedule_compliance(session, awkward_dir))
     assert sum("fill_rate" in columns for columns in carried) == 1
+
+
+def test_a_merge_shuffles_its_rows_once(session, awkward_dir, shuffles, written):
+    feedback.merge_feedback(session, awkward_dir)
+    assert [len(shuffles(frame)) for frame in written] == [1, 1]
+
+
+def test_a_merge_splits_large_periods_and_hot_keys(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(hot_keys, "HOT_KEY_ROWS", 3)
+    monkeypatch.setattr(history, "ROWS_PER_FILE", 20)
+    table = history.TrainingHistory(spark, str(tmp_path), period="month")
+    table.merge(inputs.earlier_feedback(spark, awkward_dir), origin="earlier")
+    table.merge(inputs.new_feedback(spark, awkward_dir))
+    assert_matches_sql(table.read(), awkward_dir, sql.statement("merge_feedback"))

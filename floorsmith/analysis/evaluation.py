@@ -20,7 +20,7 @@ from floorsmith.operators.encoding import encode_slots
 from floorsmith.operators.exploration import EXPLORATION_RATE
 from floorsmith.operators.features import with_holiday_flag, with_placement
 from floorsmith.operators.pricing import price_slots
-from floorsmith.operators.propensity import floor_cells
+from floorsmith.operators.propensity import distinct_floor_cells, floor_cells, hot_slots
 from floorsmith.operators.scoring import predict_own_floor
 from floorsmith.plans.concurrency import side_by_side
 from floorsmith.plans.joins import broadcast_if_small
@@ -170,19 +170,25 @@ def prediction_errors(rows: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def compare_challengers(earlier: DataFrame, later: DataFrame, stored: Policy) -> DataFrame:
-    """Value three policies on the clean rows dated after all the earlier ones.
+def compare_challengers(
+    earlier: DataFrame, later: DataFrame, stored: Policy, hot: DataFrame | None = None
+) -> DataFrame:
+    """Value three policies on the typed rows dated after all the earlier ones.
 
     They are the ``stored`` policy, one ``refitted`` to the earlier rows, and the best-floor
     ``lookup`` of those rows, which covers only the slots it has seen.
+
+    Repeated rows count once. ``hot`` may give the logs' hot slots, which spares a pass over them.
     """
     vocab, rules = stored.feature_vocab, stored.rules
-    history = checkpoint(floor_cells(earlier, rules))
+    hot = hot_slots(earlier, later) if hot is None else hot
+    unused = ["reward_sum", "weighted_reward", "context_examples", "action_probability"]
+    history = checkpoint(distinct_floor_cells(earlier, hot, rules).drop(*unused))
     pools = pool_cells(encode_slots(history, vocab, rules), rules.features)
     refitted, test = side_by_side(
         earlier.sparkSession,
         lambda: as_policy(fit_weights(pools, rules.features), vocab, rules),
-        lambda: checkpoint(floor_cells(rows_after(later, history), rules)),
+        lambda: checkpoint(distinct_floor_cells(rows_after(later, history), hot, rules)),
     )
     lookup = best_floors(history).select(*SLOT, F.col("upr").alias("pick"))
     picks = {

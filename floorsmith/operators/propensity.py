@@ -44,6 +44,14 @@ def floor_cells(
     return weigh_cells(cell_totals(rows, rules, [*by, *splits]), by, is_split=bool(splits))
 
 
+def distinct_floor_cells(
+    rows: DataFrame, hot: DataFrame, rules: FeatureRules = DEFAULT_RULES
+) -> DataFrame:
+    """:func:`floor_cells` of the distinct ones among typed rows with these :func:`hot_slots`."""
+    cells = [floor_cells(part, rules) for part in distinct_by_key(rows, hot)]
+    return reduce(DataFrame.unionByName, cells)
+
+
 def logged_floor_cells(
     *logs: DataFrame, rules: FeatureRules = DEFAULT_RULES, record: DataFrame | None = None
 ) -> DataFrame:
@@ -53,9 +61,8 @@ def logged_floor_cells(
     """
     rows = typed_feedback(*logs, rules=rules)
     if record is None:
-        parts = distinct_by_key(rows, hot_slots(*logs))
-    else:
-        parts = distinct_with_recorded_probability(rows, record, hot_slots(*logs, record))
+        return distinct_floor_cells(rows, hot_slots(*logs), rules)
+    parts = distinct_with_recorded_probability(rows, record, hot_slots(*logs, record))
     return reduce(DataFrame.unionByName, [floor_cells(part, rules) for part in parts])
 
 

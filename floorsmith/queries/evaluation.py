@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floorsmith.analysis import earnings, evaluation
 from floorsmith.learning import lookup
-from floorsmith.operators.propensity import cell_totals
+from floorsmith.operators.cleaning import typed_feedback
+from floorsmith.operators.propensity import cell_totals, hot_slots
 from floorsmith.queries import inputs
 from floorsmith.sources.bundles import load_policy
 
@@ -35,8 +36,10 @@ def prediction_error_by_floor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def challenger_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored policy, a refitted one and the best-floor lookup, valued on later feedback."""
-    earlier, new = inputs.earlier_rows(spark, data_dir), inputs.new_rows(spark, data_dir)
-    return evaluation.compare_challengers(earlier, new, load_policy(spark, data_dir))
+    logs = inputs.earlier_feedback(spark, data_dir), inputs.new_feedback(spark, data_dir)
+    earlier, new = map(typed_feedback, logs)
+    stored = load_policy(spark, data_dir)
+    return evaluation.compare_challengers(earlier, new, stored, hot_slots(*logs))
 
 
 def best_floor_per_slot(spark: SparkSession, data_dir: str) -> DataFrame:

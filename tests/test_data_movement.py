@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from floorsmith.jobs import history
 from floorsmith.operators import hot_keys, propensity
 from floorsmith.plans import materialize
-from floorsmith.queries import feedback, inputs, models, scheduling, sql, stages
+from floorsmith.queries import evaluation, feedback, inputs, models, scheduling, sql, stages
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 
@@ -118,3 +118,11 @@ def test_a_merge_splits_large_periods_and_hot_keys(spark, awkward_dir, tmp_path,
     table.merge(inputs.earlier_feedback(spark, awkward_dir), origin="earlier")
     table.merge(inputs.new_feedback(spark, awkward_dir))
     assert_matches_sql(table.read(), awkward_dir, sql.statement("merge_feedback"))
+
+
+def test_challengers_are_compared_on_one_shuffle_of_each_log(
+    session, awkward_dir, shuffles, checkpointed
+):
+    evaluation.challenger_evaluation(session, awkward_dir)
+    cells = [frame for frame in checkpointed if "adunit" in frame.columns]
+    assert [len(shuffles(frame)) for frame in cells] == [1, 1]

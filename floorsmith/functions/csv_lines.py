@@ -7,12 +7,14 @@ opposite: a damaged line must be noticed, and every file has a header of its own
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from floorsmith.functions.parsing import is_finite, parse_number
+from floorsmith.functions.parsing import is_finite
 from floorsmith.schema import FEEDBACK_COLUMNS
 
 # A field is either wholly in double quotes, with inner quotes doubled, or free of quotes.
 _FIELD = r'(?>"(?:[^"]++|"")*+"|[^",]*+)'
 _LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
+# A cast that fails is slow, and would fail on every date; only these texts are handed to it.
+_DECIMAL = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
 def split_fields(line: Column) -> Column:
@@ -47,8 +49,9 @@ def type_tests(name: str) -> dict[str, Column]:
     """Whether the column's text fits each type that is narrower than string, narrowest first."""
     field = F.col(name)
     is_special = F.trim(field).isin("NaN", "Infinity", "-Infinity")
+    number = F.when(field.rlike(_DECIMAL), field.try_cast("double"))
     return {
         "empty": field == "",
         "integer": field.rlike(r"^ *+[+-]?[0-9]++ *+\z"),
-        "double": F.coalesce(is_finite(parse_number(name)), is_special),
+        "double": F.coalesce(is_finite(number), is_special),
     }

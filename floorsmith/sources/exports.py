@@ -76,12 +76,14 @@ def _serialised(texts: DataFrame) -> DataFrame:
 
     They are stored because splits depend on the number of executors, which may change at any time.
     """
+    line = F.col("value")
+    trimmed = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1))
     return checkpoint(
         texts.select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("serial"),
-            F.regexp_replace("value", r"\r\z", "").alias("text"),
+            trimmed.otherwise(line).alias("text"),
         )
     )
 
@@ -89,16 +91,21 @@ def _serialised(texts: DataFrame) -> DataFrame:
 def _splits(texts: DataFrame) -> DataFrame:
     """Each split's header, and the ``shift`` from its serials to line numbers."""
     earlier = Window.partitionBy("file_name").orderBy("split_start")
-    splits = (
+    # An aggregate that kept a text would sort all lines, so headers are looked up by their serial.
+    splits = pin(
         texts.groupBy(*_SPLIT)
-        .agg(F.count("*").alias("size"), F.min(F.struct("serial", "text")).alias("first"))
+        .agg(F.count("*").alias("size"), F.min("serial").alias("first"))
         .select(
             *_SPLIT,
-            F.first("first.text").over(earlier).alias("header"),
-            (F.sum("size").over(earlier) - F.col("size") - F.col("first.serial")).alias("shift"),
-        )
+            F.first("first").over(earlier).alias("serial"),
+            (F.sum("size").over(earlier) - F.col("size") - F.col("first")).alias("shift"),
+        ),
+        row_bytes=512,
+    )
+    headed = texts.select("serial", F.col("text").alias("header")).join(
+        broadcast_if_small(splits, row_bytes=512), "serial"
     )
-    return pin(_with_header(splits).drop("header"), row_bytes=512)
+    return pin(_with_header(headed).drop("serial", "header"), row_bytes=512)
 
 
 def _numbered_lines(texts: DataFrame, splits: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import logging
 from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorsmith.functions.csv_lines import type_tests
@@ -18,6 +18,8 @@ from floorsmith.sources.versions import MANIFEST_PATTERN, Versions
 logger = logging.getLogger(__name__)
 
 _PARQUET_MAGIC = b"PAR1"
+_TYPES = ["int", "bigint", "double", "date", "boolean"]
+_FIRST_ROWS = 1000
 
 
 class Report(NamedTuple):
@@ -77,18 +79,38 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _typed(rows: DataFrame) -> DataFrame:
-    """Cast each column to the narrowest type that holds all its values."""
-    inferred = []
-    for name in rows.columns:
-        tests, text = type_tests(name), F.col(name)
-        fits = {
-            "int": tests["integer"] & text.try_cast("int").isNotNull(),
-            "bigint": tests["integer"] & text.try_cast("bigint").isNotNull(),
-            "double": tests["double"],
-            "date": parse_date(name).isNotNull(),
-            "boolean": F.lower(text).isin("true", "false"),
-        }
-        holding = [F.when(F.every(F.when(text.isNotNull(), fits[kind])), kind) for kind in fits]
-        inferred.append(F.coalesce(*holding, F.lit("string")))
-    types = rows.agg(*inferred).first()
-    return rows.select([F.col(name).cast(kind) for name, kind in zip(rows.columns, types)])
+    """Cast each column to the narrowest type that holds all its values.
+
+    The first rows only rule types out. The narrowest one left is tested on every row, and the
+    wider ones only if it fails.
+    """
+    first = _holding(rows.limit(_FIRST_ROWS), dict.fromkeys(rows.columns, _TYPES))
+    left = {name: [kind for kind in _TYPES if first[name][kind] is not False] for name in first}
+    holds = _holding(rows, {name: kinds[:1] for name, kinds in left.items()})
+    failed = [name for name in holds if False in holds[name].values()]
+    holds |= _holding(rows, {name: left[name][1:] for name in failed})
+    fitting = {name: [kind for kind in left[name] if holds[name].get(kind)] for name in left}
+    return rows.select([F.col(name).cast([*fitting[name], "string"][0]) for name in rows.columns])
+
+
+def _holding(rows: DataFrame, types: dict[str, list[str]]) -> dict[str, dict[str, bool | None]]:
+    """Whether each of a column's types holds all its values; None if it has no value."""
+    answers = [
+        F.struct(*[F.every(_fits(name, kind)).alias(kind) for kind in kinds]).alias(name)
+        for name, kinds in types.items()
+        if kinds
+    ]
+    return rows.agg(*answers).first().asDict(recursive=True) if answers else {}
+
+
+def _fits(name: str, kind: str) -> Column:
+    tests, text = type_tests(name), F.col(name)
+    if kind == "double":
+        fits = tests["double"]
+    elif kind == "date":
+        fits = parse_date(name).isNotNull()
+    elif kind == "boolean":
+        fits = F.lower(text).isin("true", "false")
+    else:
+        fits = tests["integer"] & text.try_cast(kind).isNotNull()
+    return F.when(text.isNotNull(), fits)

@@ -8,6 +8,7 @@ import pyarrow as pa
 # The increment and the two multipliers of the SplitMix64 generator.
 STEP = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+_CACHE_LINE = 64
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -25,6 +26,16 @@ def nth_hash(seeds: np.ndarray, index: np.ndarray) -> np.ndarray:
     return scramble(seeds + (index + 1).astype(np.uint64) * STEP)
 
 
+def aligned_copy(values: np.ndarray, dtype: type) -> np.ndarray:
+    """A copy that starts on a cache line, so that fetching a short row touches only one."""
+    size = values.size * np.dtype(dtype).itemsize
+    memory = np.empty(size + _CACHE_LINE, np.uint8)
+    start = -memory.ctypes.data % _CACHE_LINE
+    copy = memory[start : start + size].view(dtype).reshape(values.shape)
+    copy[...] = values
+    return copy
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of these lengths start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

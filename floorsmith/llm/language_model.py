@@ -22,7 +22,7 @@ from pyspark import Broadcast, StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from floorsmith.llm.arrays import as_lists, run_sums
+from floorsmith.llm.arrays import aligned_copy, as_lists, run_sums
 from floorsmith.llm.frames import join_hot_keys, small_batches, workspace
 from floorsmith.llm.maxent import (
     BRANCHES,
@@ -214,7 +214,7 @@ def _local_update(
     encoder = _Encoder(vocabulary)
     first_weights, first_evidence = start.value
     # Unpickled arrays carry a copy of their dtype, which puts ``np.add.at`` on its slow path.
-    weights, evidence = first_weights.astype(np.float32), first_evidence.astype(np.float64)
+    weights, evidence = aligned_copy(first_weights, np.float32), first_evidence.astype(np.float64)
     for chunk in text_chunks(batches):
         tokens, bounds = _tokens(chunk["text"])
         features = context_features(tokens, np.diff(bounds))
@@ -259,12 +259,12 @@ def _merge_into(weights: np.ndarray, evidence: np.ndarray, changes: DataFrame) -
 def _score(
     vocabulary: Broadcast, weights: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = _Encoder(vocabulary)
+    encoder, table = _Encoder(vocabulary), aligned_copy(weights.value, np.float32)
     for chunk in text_chunks(batches):
         tokens, bounds = _tokens(chunk["text"])
         numbers = encoder.encode(tokens)
         features = context_features(tokens, np.diff(bounds))
-        scores = log_probabilities(encoder.tree, weights.value, features, numbers)
+        scores = log_probabilities(encoder.tree, table, features, numbers)
         rare = np.flatnonzero(numbers == encoder.rare)
         yield pa.record_batch(
             {

@@ -20,6 +20,9 @@ FEATURES = ((1,), (1, 2), (2,), (3,))
 PRIOR_EVIDENCE = 100.0
 _STEP_SIZE = 2.0
 _TOKENS_AT_ONCE = 4096
+_ROWS_PER_RUN = 256
+_CHOICES_AT_ONCE = 4096
+_PAIRS = BRANCHES // 2
 _ONES = np.ones(BRANCHES, np.float32)
 
 
@@ -100,19 +103,34 @@ def learn(
         # Striding puts several texts into every batch, so no single one dominates a step.
         batch = slice(first, None, batches)
         _, chosen, rows, odds = _choices(tree, weights, features[:, batch], tokens[batch])
-        gradient = odds * (-_STEP_SIZE / (odds @ _ONES))[:, None]
+        gradient = np.multiply(odds, (-_STEP_SIZE / (odds @ _ONES))[:, None], out=odds)
         gradient.ravel()[chosen] += _STEP_SIZE
-        for feature_rows in rows:
-            np.add.at(evidence, feature_rows, 1.0)
-            rates = np.reciprocal(evidence.take(feature_rows), dtype=np.float32)
-            steps = gradient * rates[:, None]
-            for column, values in zip(_column_pairs(weights), _column_pairs(steps)):
-                np.add.at(column, feature_rows, values)
+        _step(weights, evidence, rows, gradient)
 
 
-def _column_pairs(matrix: np.ndarray) -> np.ndarray:
-    """A view of each two columns as one of complex numbers, which halves the scattered adds."""
-    return matrix.view(np.complex64).T
+def _step(
+    weights: np.ndarray, evidence: np.ndarray, rows: np.ndarray, gradient: np.ndarray
+) -> None:
+    """Add each choice's gradient to its row of every feature, divided by that row's evidence.
+
+    Each two columns count as one of complex numbers, which halves the scattered adds. They are
+    made in short runs of rows, so that a row is still in the cache when its next columns follow.
+    """
+    choices = len(gradient)
+    padded = np.pad(gradient, ((0, -choices % _ROWS_PER_RUN), (0, 0)))
+    runs = padded.view(np.complex64).reshape(-1, _ROWS_PER_RUN, _PAIRS).swapaxes(1, 2).copy()
+    steps, places = padded.reshape(len(runs), _PAIRS, -1), np.empty(runs.shape, np.intp)
+    starts = np.zeros((len(runs), 1, _ROWS_PER_RUN), np.intp)
+    rates = np.zeros((len(runs), 1, 2 * _ROWS_PER_RUN), np.float32)
+    left, right = rates.reshape(-1, 2)[:choices].T
+    table = weights.view(np.complex64).reshape(-1)
+    for feature_rows in rows:
+        np.add.at(evidence, feature_rows, 1.0)
+        left[:] = right[:] = np.reciprocal(evidence.take(feature_rows), dtype=np.float32)
+        np.multiply(runs.view(np.float32), rates, out=steps)
+        np.multiply(feature_rows, _PAIRS, out=starts.ravel()[:choices])
+        np.add(starts, np.arange(_PAIRS)[:, None], out=places)
+        np.add.at(table, places.ravel(), steps.view(np.complex64).ravel())
 
 
 def _choices(
@@ -131,10 +149,17 @@ def _choices(
         seats.append(above.take(below_root))
     token, seat = np.concatenate(owners), np.concatenate(seats).astype(np.int64)
     group = seat // BRANCHES
-    logits, rows = tree.log_shares.take(group, axis=0), []
-    for hashes in features:
-        # Wide classes have neighbouring numbers, so a context's rows share cache lines.
-        rows.append((hashes.take(token) + group) & (len(weights) - 1))
-        logits += weights.take(rows[-1], axis=0)
+    # Wide classes have neighbouring numbers, so a context's rows share cache lines.
+    rows = features.astype(np.int64).take(token, axis=1)
+    rows += group
+    rows &= len(weights) - 1
+    odds = np.empty((len(seat), BRANCHES), np.float32)
+    # Parts are small enough for their sums to stay in the cache.
+    for start in range(0, len(seat), _CHOICES_AT_ONCE):
+        part = slice(start, start + _CHOICES_AT_ONCE)
+        logits = tree.log_shares.take(group[part], axis=0)
+        for feature_rows in rows:
+            logits += weights.take(feature_rows[part], axis=0)
+        np.exp(np.clip(logits, -80, 80, out=logits), out=odds[part])
     chosen = (np.arange(len(seat)) - group) * BRANCHES + seat
-    return token, chosen, rows, np.exp(np.clip(logits, -80, 80, out=logits), out=logits)
+    return token, chosen, rows, odds

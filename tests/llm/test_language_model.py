@@ -7,6 +7,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from floorsmith.llm import maxent
+from floorsmith.llm.arrays import aligned_copy
 from floorsmith.llm.language_model import (
     LanguageModelSettings,
     score_documents,
@@ -76,6 +78,23 @@ def test_each_feature_alone_tells_apart_the_words_of_a_narrow_class(telling):
     assert np.exp(log_probabilities(tree, weights, features, tokens)).min() > 0.5
 
 
+@pytest.mark.parametrize("choices", [1, 256, 1000])
+def test_steps_in_runs_equal_steps_row_by_row_to_the_last_bit(choices):
+    chance = np.random.default_rng(choices)
+    expected, gradient = (chance.standard_normal((n, BRANCHES), np.float32) for n in (64, choices))
+    rows = chance.integers(0, 64, (len(FEATURES), choices))
+    weights, evidence = aligned_copy(expected, np.float32), np.full(64, PRIOR_EVIDENCE)
+    assert weights.ctypes.data % 64 == 0
+    maxent._step(weights, evidence, rows, gradient)
+
+    seen = np.full(64, PRIOR_EVIDENCE, np.float32)
+    for feature_rows in rows:
+        seen += np.bincount(feature_rows, minlength=64)
+        for row, values in zip(feature_rows, gradient):
+            expected[row] += values * np.reciprocal(seen[row])
+    assert (weights == expected).all() and (evidence == seen).all()
+
+
 def test_the_table_of_weights_grows_with_the_corpus(spark):
     def rows(words):
         texts = documents(spark, [(0, chained(0, words))])
